@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pillarcard.functions.text import as_column
+from pillarcard.functions.columns import as_column
 from pillarcard.schema import REPAIRED_SUFFIX, REPORT_SUFFIX
 
 _EXTENSION = r"\.(?<!\A\.)[^.]++\z"
-_READABLE_KEY_LENGTH = 48
+_READABLE_START = "[A-Za-z0-9][A-Za-z0-9 ]{0,47}"
 
 
 def file_name(path: Column | str = "source_path") -> Column:
@@ -21,7 +21,11 @@ def stem(path: Column | str = "source_path") -> Column:
 
 def directorate(path: Column | str = "source_path") -> Column:
     """The directorate that a file belongs to; a repaired copy belongs where its original does."""
-    return F.regexp_replace(stem(path), REPAIRED_SUFFIX + r"\z", "")
+    name = file_name(path)
+    # Nearly all names have a single dot and no suffix, and need no regular expression.
+    first_part = F.substring_index(name, ".", 1)
+    is_plain = (name == F.concat(first_part, F.lit(".xlsx"))) & (first_part != "") & ~name.contains(REPAIRED_SUFFIX)
+    return F.when(is_plain, first_part).otherwise(F.regexp_replace(stem(path), REPAIRED_SUFFIX + r"\z", ""))
 
 
 def repaired_name(path: Column | str = "source_path") -> Column:
@@ -39,8 +43,8 @@ def storage_key(value: Column | str, hint: Column | None = None) -> Column:
     only in case, padding or punctuation never share a folder.
     """
     text = as_column(value)
-    readable = F.regexp_replace(text if hint is None else hint, r"\W+|_", "-")
-    return F.concat(F.substring(readable, 1, _READABLE_KEY_LENGTH), F.lit("-"), F.md5(text))
+    readable = F.regexp_extract(text if hint is None else hint, _READABLE_START, 0)
+    return F.replace(F.trim(F.concat(readable, F.lit(" "), F.md5(text))), F.lit(" "), F.lit("-"))
 
 
 def file_key(path: Column | str = "source_path") -> Column:

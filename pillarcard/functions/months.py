@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pillarcard.functions.text import as_column
+from pillarcard.functions.columns import as_column
 
 
 def month_no(time: Column | str = "measured_at") -> Column:

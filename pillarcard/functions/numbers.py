@@ -5,18 +5,21 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pillarcard.functions.text import as_column, stripped
+from pillarcard.functions.columns import as_column
+from pillarcard.functions.text import stripped
 
 # A plain cast would also accept '3d', '0x1p3', 'NaN' and 'Infinity'.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_COUNT = r"\A[0-9]{1,15}+\z"
 
 
 def number(value: Column | str) -> Column:
     """The finite decimal number that a value spells, or null. Outer white space is ignored."""
     text = as_column(value).cast("string")
-    bare = stripped(text)
-    parsed = F.when(text.rlike(_DECIMAL), text).when(bare.rlike(_DECIMAL), bare).try_cast("double")
-    return F.when(F.abs(parsed) <= sys.float_info.max, parsed)
+    parsed = F.regexp_extract(stripped(text), _DECIMAL, 0).try_cast("double")
+    # Most quantities are plain counts, which parse much faster as integers.
+    count = text.try_cast("long").cast("double")
+    return F.when(text.rlike(_COUNT), count).when(F.abs(parsed) <= sys.float_info.max, parsed)
 
 
 def amount(value: Column | str) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pillarcard.functions.text import as_column, matches, stripped
+from pillarcard.functions.columns import as_column, mapped
+from pillarcard.functions.text import matches, stripped
 from pillarcard.schema import FAILED, PASSED, PERCENTAGE, UNIDENTIFIED_SQUAD
 
 _CLASSES = (PASSED, FAILED, PERCENTAGE)
@@ -15,8 +16,8 @@ def status_class(status: Column | str = "status") -> Column:
     Case and outer white space are ignored. Inner spacing is not: it must be a single plain space.
     """
     text = as_column(status).cast("string")
-    by_spelling = F.create_map(*(F.lit(part) for name in _CLASSES for part in (name.upper(), name)))
-    return F.when(text.isin(*_CLASSES), text).otherwise(F.try_element_at(by_spelling, F.upper(stripped(text))))
+    by_spelling = mapped(F.upper(stripped(text)), {name.upper(): name for name in _CLASSES})
+    return F.when(text.isin(*_CLASSES), text).otherwise(by_spelling)
 
 
 def amount_of(wanted: str) -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pillarcard.functions.columns import as_column
+
 # Every character that counts as white space. The zero-width space U+200B does not.
 WHITESPACE = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -10,15 +12,11 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Ruling out visible ASCII first spares most characters the long list, which the JVM tries one by one.
-_WHITESPACE_RUN = f"[[^!-~]&&[{WHITESPACE}]]+"
+# The same characters as a class that the JVM tests several times faster than the list.
+_WHITESPACE_RUN = r"[[^!-~]&&[\p{Z}\t-\r\x1C-\x1F\x85]]+"
 _BEYOND_PLAIN_ASCII = "[^ -~]"
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def as_text(value: Column | str) -> Column:
     """The value as a string, with null as ''."""
     return F.coalesce(as_column(value).cast("string"), F.lit(""))

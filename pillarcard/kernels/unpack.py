@@ -24,7 +24,6 @@ _ROW = pa.struct([("source_row", pa.int64()), ("cells", pa.list_(pa.string())),
 BLOCKS = pa.schema(
     [
         ("source_path", pa.string()),
-        ("block_no", pa.int32()),
         ("problem", pa.string()),
         ("sheet_name", pa.string()),
         ("date1904", pa.bool_()),
@@ -42,6 +41,7 @@ TABS = pa.schema(
     ]
 )
 
+_BLANK_HEADER = (1, [], "")
 _BLOCK_ROWS = 1000
 _BATCH_BYTES = 8 << 20
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
@@ -53,13 +53,13 @@ _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (source_path, body, sheet_key) into `BLOCKS`. Every file gives a block 0, if only with a problem."""
+    """Turn (source_path, body, sheet_key) into `BLOCKS`. Every file gives a row 1, if only beside a problem."""
     pending, size = [], 0
     for path, body, key in _records(batches):
         try:
             blocks = list(_sheet_blocks(path, body, key))
         except _DAMAGE as error:
-            blocks = [_block(source_path=path, block_no=0, problem=f"{type(error).__name__}: {error}")]
+            blocks = [_block(source_path=path, rows=[_BLANK_HEADER], problem=f"{type(error).__name__}: {error}")]
         for block in blocks:
             pending.append(block)
             size += block.nbytes
@@ -78,7 +78,7 @@ def measure_tabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             book = _Workbook(body)
             for keys, name, part in book.tabs:
                 rows = book.rows(part)
-                _, headers, _ = next(rows, (1, [], ""))
+                _, headers, _ = next(rows, _BLANK_HEADER)
                 sizes = {"n_headers": sum(map(bool, headers)), "n_rows": sum(1 for _ in rows)}
                 tabs.append({"source_path": path, "keys": keys, "sheet_name": name, **sizes})
         except _DAMAGE:
@@ -100,12 +100,11 @@ def _sheet_blocks(path: str, body: bytes, key: str) -> Iterator[pa.RecordBatch]:
     book = _Workbook(body)
     name, part = next(((name, part) for keys, name, part in book.tabs if key in keys), (None, None))
     rows = book.rows(part) if part else iter(())
-    _, headers, _ = next(rows, (1, [], ""))
-    shared = {"source_path": path, "sheet_name": name, "date1904": book.date1904, "header_cells": headers}
-    block_no = 0
-    while (chunk := list(islice(rows, _BLOCK_ROWS))) or block_no == 0:
-        yield _block(**shared, block_no=block_no, rows=chunk)
-        block_no += 1
+    header = next(rows, _BLANK_HEADER)
+    chunk = [header, *islice(rows, _BLOCK_ROWS)]
+    while chunk:
+        yield _block(source_path=path, sheet_name=name, date1904=book.date1904, header_cells=header[1], rows=chunk)
+        chunk = list(islice(rows, _BLOCK_ROWS))
 
 
 class _Workbook:
@@ -176,7 +175,7 @@ class _Workbook:
                 return "#NUM!", ERROR
             return _plain_decimal(value), DATE if cell.get("s", "0") in self.date_styles else NUMBER
         if stored == "b":
-            return "true" if text.strip() in ("1", "true") else "false", BOOLEAN
+            return "1" if text.strip() in ("1", "true") else "0", BOOLEAN
         if stored == "d":
             epoch = datetime(1904, 1, 1) if self.date1904 else datetime(1899, 12, 30)
             moment = datetime.fromisoformat(text if "-" in text else f"{epoch.date()}T{text.lstrip('T')}")

@@ -32,7 +32,6 @@ def requirement_difficulty(
     """Per pair: its teams, their mean result, and the result that an average team would be expected to get."""
     results = materialize(summary.select(*TEAM, *PAIR, capped_pct(result_pct()).alias("result")))
     means = results.groupBy(*PAIR).agg(F.count("*").alias("n_teams"), F.avg("result").alias("mean_pct"))
-    # Numbering the common requirements first lets most teams fall within one tile of the product below.
     pairs = materialize(numbered(means, [], [F.desc("n_teams"), *PAIR], "item"))
     n_pairs, mean = pairs.agg(F.count("*"), F.sum(F.col("mean_pct") * F.col("n_teams")) / F.sum("n_teams")).first()
     if n_pairs == 0:
@@ -43,7 +42,7 @@ def requirement_difficulty(
     targets = observations.groupBy("item").agg(F.sum("residual").alias("target"), F.count("*").alias("n_teams"))
     solve = _solve_directly if n_pairs <= direct_solve_limit else _solve_iteratively
     effects = solve(observations, targets, penalty)
-    return pairs.join(effects, "item").select(*PAIR, "n_teams", "mean_pct", (mean + F.col("effect")).alias("adjusted_pct"))
+    return pairs.join(effects, "item").withColumn("adjusted_pct", mean + F.col("effect")).drop("item", "effect")
 
 
 def _with_team_residual(observations: DataFrame, value: Column, penalty: float) -> DataFrame:

@@ -116,7 +116,8 @@ def _with_features(cases: DataFrame) -> DataFrame:
         return (F.col(f"{level}_failures") + _PRIOR_CASES * prior) / (F.col(f"{level}_cases") + _PRIOR_CASES)
 
     pair_rate, system_rate = rate("pair", _EVEN_ODDS), rate("system", _EVEN_ODDS)
-    pair, system, own = (F.log(it / (1 - it)) for it in (pair_rate, system_rate, rate("own", (pair_rate + system_rate) / 2)))
+    own_rate = rate("own", (pair_rate + system_rate) / 2)
+    pair, system, own = (F.log(share / (1 - share)) for share in (pair_rate, system_rate, own_rate))
     # The broader rates matter most while a case has little history of its own.
     novelty = _PRIOR_CASES / (F.col("own_cases") + _PRIOR_CASES)
     features = F.array(own, pair, system, "last_label", novelty, novelty * pair, novelty * system)

@@ -5,35 +5,40 @@ unresolved row takes the leading team of whichever of its clues is the most deci
 anything is joined and only each clue's leader is kept, so a row meets one candidate per clue.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.functions import filenames
 from pillarcard.functions.months import month_no
 from pillarcard.functions.status import is_unidentified
-from pillarcard.functions.text import normalized
-from pillarcard.operators.joins import join_lookup
+from pillarcard.functions.text import normalized, stripped
+from pillarcard.operators.joins import Lookup, join_lookup
 from pillarcard.operators.owner_review import one_edit_apart
-from pillarcard.operators.ownership import repair, tidy_entries
+from pillarcard.operators.ownership import repair
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import PAIR, SHEET_ROW, TEAM
 
-# The columns that two rows must share for each clue to link them.
-CLUES = {
-    "same check": ("source_path", "measured_at", *PAIR),
-    "system and month": ("acronym", "month_no"),
-    "system": ("acronym",),
-    "train and requirement": ("release_train", "community", *PAIR),
-    "directorate and requirement": ("directorate", "community", *PAIR),
-    "directorate": ("directorate",),
+# The columns that two rows must share for each clue to link them. The clues of one family are counted together.
+_CHECK = {"same check": ("check",)}
+_SYSTEM = {"system and month": ("acronym", "month_no"), "system": ("acronym",)}
+_SURROUNDINGS = {
+    "train and indicator": ("release_train", "community", "indicator"),
+    "directorate and indicator": ("source_file", "community", "indicator"),
+    "directorate": ("source_file",),
 }
-SIMILAR_ACRONYM = "similar acronym"
+_CLUE_FAMILIES = (_CHECK, _SYSTEM, _SURROUNDINGS)
+_CLUES = {name: columns for family in _CLUE_FAMILIES for name, columns in family.items()}
+_SIMILAR_ACRONYM = "similar acronym"
 
-# Added to every clue's votes, so that a few unanimous rows do not make a certainty.
-_DOUBT = 0.1
+# Added to a clue's votes, so that a few unanimous rows do not make a certainty. Rows that merely share their
+# surroundings need many more to agree than rows of the same check or system.
+_DOUBT, _DOUBT_OF_SURROUNDINGS = 0.1, 20.0
 
 # How far a listed acronym one typing slip away is trusted, shared among them if there are several.
-_SIMILAR_CONFIDENCE = 0.9
+_SIMILAR_CONFIDENCE = 0.95
 
 
 def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -42,19 +47,18 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     The team and the clue are null, and the confidence 0, where nothing points to any team.
     """
     lookup = materialize(lookup)
-    described = tidy_entries(repair(rows, lookup)).withColumns(
-        {
-            "acronym": F.nullif("acronym", F.lit("")),
-            "community": normalized("community"),
-            "directorate": normalized(filenames.directorate()),
-            "month_no": month_no(),
-        }
+    check = F.when(F.col("measured_at").isNotNull(), F.xxhash64("source_path", "measured_at", *PAIR))
+    repaired = repair(rows, lookup).withColumns(
+        {"check": check, "month_no": month_no(), "source_file": filenames.file_name()}
+    )
+    unresolved = materialize(
+        repaired.where(is_unidentified() & ~F.col("repaired"))
+        .select(*SHEET_ROW, _cleaned("acronym").alias("acronym"), _clue_keys(_CLUES).alias("keys"))
+        .distinct()
+    )
+    guesses = run_together(
+        rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, lookup)
     )
-    known = described.where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
-    open_rows = described.where(is_unidentified() & ~F.col("repaired"))
-    unresolved = materialize(open_rows.select(*SHEET_ROW, "acronym", _clue_keys().alias("keys")).distinct())
-
-    guesses = run_together(rows.sparkSession, lambda: _by_votes(unresolved, known), lambda: _by_spelling(unresolved, lookup))
     candidates = unresolved.select(*SHEET_ROW, "acronym", F.lit(0.0).alias("confidence"))
     for guess in guesses:
         candidates = candidates.unionByName(guess, allowMissingColumns=True)
@@ -62,26 +66,47 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return best.select(*SHEET_ROW, "acronym", *(f"best.{name}" for name in (*TEAM, "confidence", "clue")))
 
 
-def _clue_keys() -> Column:
+def _cleaned(name: str) -> Column:
+    """A column in the form in which clues compare it."""
+    if name == "acronym":
+        return F.nullif(normalized(name), F.lit(""))
+    if name == "source_file":
+        return normalized(filenames.directorate(name))
+    return F.col(name) if name in ("check", "month_no") else normalized(name)
+
+
+def _clue_keys(clues: dict[str, Sequence[str]]) -> Column:
     """A hash for each clue of a row; null for a clue that it lacks a value for."""
     keys = []
-    for name, columns in CLUES.items():
-        complete = F.least(F.lit(True), *(F.col(column).isNotNull() for column in columns))
-        keys.append(F.when(complete, F.xxhash64(F.lit(name), *columns)))
+    for name, columns in clues.items():
+        values = F.concat(*(F.concat(_cleaned(column).cast("string"), F.lit("\n")) for column in columns))
+        # The hash passes over a null, so a missing value leaves the hash of the name alone.
+        keys.append(F.nullif(F.xxhash64(F.lit(name), values), F.xxhash64(F.lit(name))))
     return F.array(*keys)
 
 
-def _by_votes(unresolved: DataFrame, known: DataFrame) -> DataFrame:
-    asked = unresolved.select(*SHEET_ROW, "acronym", F.posexplode("keys").alias("clue_no", "key")).dropna(subset="key")
-    votes = known.select(*TEAM, F.explode(_clue_keys()).alias("key")).dropna(subset="key").groupBy("key", *TEAM).count()
-    leader = F.max(F.struct("count", *TEAM))
-    leaders = (
-        join_lookup(votes, asked.select("key").distinct(), ["key"])
-        .groupBy("key")
-        .agg(*(leader[name].alias(name) for name in TEAM), (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"))
+def _by_votes(unresolved: DataFrame, repaired: DataFrame) -> DataFrame:
+    clues = F.explode(F.map_from_arrays(F.lit(list(_CLUES)), "keys")).alias("clue", "key")
+    asked = unresolved.select(*SHEET_ROW, "acronym", clues).dropna(subset="key")
+    wanted = Lookup(asked.select("key").distinct(), ["key"])
+    ballots = []
+    for family in _CLUE_FAMILIES:
+        columns = sorted({*TEAM, *(column for columns in family.values() for column in columns)})
+        # Few rows share a check, so counting them first would shuffle nearly every row for nothing.
+        counts = repaired.withColumn("count", F.lit(1)) if family is _CHECK else repaired.groupBy(*columns).count()
+        ballots.append(wanted.join(counts.select(*TEAM, "count", F.explode(_clue_keys(family)).alias("key"))))
+    votes = (
+        materialize(reduce(DataFrame.union, ballots).groupBy("key", *TEAM).agg(F.sum("count").alias("count")))
+        .groupBy("key", *(stripped(name).alias(name) for name in TEAM))
+        .agg(F.sum("count").alias("count"))
+        .where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
     )
-    answered = join_lookup(asked, leaders, ["key"])
-    return answered.withColumn("clue", F.get(F.lit(list(CLUES)), "clue_no")).drop("key", "clue_no")
+    leader = F.max(F.struct("count", *TEAM))
+    leaders = votes.groupBy("key").agg(leader.alias("leader"), F.sum("count").alias("n_votes"))
+    doubt = F.when(F.col("clue").isin(*_SURROUNDINGS), _DOUBT_OF_SURROUNDINGS).otherwise(_DOUBT)
+    confidence = (F.col("leader.count") / (F.col("n_votes") + doubt)).alias("confidence")
+    team = (f"leader.{name}" for name in TEAM)
+    return join_lookup(asked, leaders, ["key"]).select(*SHEET_ROW, "acronym", *team, confidence, "clue")
 
 
 def _by_spelling(unresolved: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -92,4 +117,4 @@ def _by_spelling(unresolved: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("acronym")
         .agg(*(first[name].alias(name) for name in TEAM), (_SIMILAR_CONFIDENCE / F.count("*")).alias("confidence"))
     )
-    return join_lookup(unresolved.drop("keys"), owners, ["acronym"]).withColumn("clue", F.lit(SIMILAR_ACRONYM))
+    return join_lookup(unresolved.drop("keys"), owners, ["acronym"]).withColumn("clue", F.lit(_SIMILAR_ACRONYM))

@@ -43,8 +43,8 @@ def fit_pillar_weights(pillars: DataFrame, weights: DataFrame, ratings: DataFram
 
 def with_learned_weights(weights: DataFrame, fitted: DataFrame) -> DataFrame:
     """Flat weights with the learned pillar weights in place; pillars without a name weigh 0."""
-    learned = weights.join(fitted, "pillar", "left").withColumn("pillar_weight", F.coalesce("learned_weight", F.lit(0.0)))
-    return learned.select(*weights.columns)
+    learned = weights.join(fitted, "pillar", "left").fillna(0.0, "learned_weight")
+    return learned.withColumn("pillar_weight", F.col("learned_weight")).select(*weights.columns)
 
 
 def _best_shares(products: np.ndarray) -> np.ndarray:

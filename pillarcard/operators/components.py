@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup
 from pillarcard.runtime import materialize
 
 
@@ -24,14 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        moves = materialize(_choose_targets(edges, seed))
+        moves = Lookup(_choose_targets(edges, seed), ["_from"])
         steps.append(moves)
         edges = materialize(_simplified(_follow(_follow(edges, "a", moves), "b", moves)))
 
-    labels = steps.pop() if steps else edges.toDF("node", "component")
+    # Going backwards, from the smallest graph, turns each step's moves into moves to the final labels.
+    labels = steps.pop().table if steps else edges
     for moves in reversed(steps):
-        labels = _follow(moves, "component", labels)
-    return labels
+        labels = _follow(moves.table.toDF("a", "b"), "b", Lookup(labels.toDF("_from", "_to"), ["_from"]))
+    return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -44,11 +45,11 @@ def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     favourite = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), favourite.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("_from"), favourite.alias("offer"))
+    return offers.groupBy("_from").agg(F.min_by("offer", priority("offer")).alias("_to"))
 
 
-def _follow(frame: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _follow(frame: DataFrame, column: str, moves: Lookup) -> DataFrame:
     """Replace the nodes in a column by where they moved; nodes that did not move stay."""
-    moved = join_lookup(frame, moves.toDF(column, "_target"), [column], "left")
-    return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    moved = moves.join(frame.withColumn("_from", F.col(column)), "left")
+    return moved.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")

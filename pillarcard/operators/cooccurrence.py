@@ -15,7 +15,7 @@ from pillarcard.kernels import matrices
 from pillarcard.operators.joins import join_lookup
 from pillarcard.runtime import materialize, task_rows
 
-TILE_SIZE = 512
+TILE_SIZE = 128
 _MAX_SHARD_BASKETS = 8192
 
 
@@ -25,7 +25,8 @@ def cooccurrence(
     """For items a <= b, the summed `weight` of the baskets that hold both, as (a, b, together).
 
     `members` has the `basket` columns, an integer `item` and a positive `weight` that is the same throughout
-    a basket. Totals below `min_count` are left out.
+    a basket. Totals below `min_count` are left out. Numbering the common items first keeps most baskets
+    within one tile.
     """
     basket = list(basket)
     tile = F.floor(F.col("item") / tile_size).alias("tile_a")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pillarcard.functions.columns import quoted
 from pillarcard.runtime import broadcast_bytes, materialize, task_rows
 
 _FIELD_OVERHEAD_BYTES = 16
@@ -14,31 +15,41 @@ _FIELD_OVERHEAD_BYTES = 16
 _MAX_SALTED_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join `rows` to `lookup`; `how` is inner, left, left_semi or left_anti.
+class Lookup:
+    """A table that is computed and measured once, to be joined to any number of larger frames.
 
-    The lookup is computed and measured right away. Within the session's broadcast limit it is broadcast
-    and the rows are not shuffled at all. Beyond it the join shuffles, with hot keys salted. Either way the
-    columns of `rows` come first and keep their order.
+    Within the session's broadcast limit it is broadcast, and the other side is not shuffled at all. Beyond
+    the limit the join shuffles, with hot keys salted.
     """
-    keys = list(keys)
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes(rows.sparkSession):
-        joined = rows.join(F.broadcast(lookup), keys, how)
-    else:
-        joined = _salted_join(rows, lookup, keys, how)
-    added = [name for name in lookup.columns if name not in keys] if how in ("inner", "left") else []
-    return joined.select(*map(quoted, [*rows.columns, *added]))
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table = materialize(table)
+        self.keys = list(keys)
+        self.size_in_bytes = _size_in_bytes(self.table)
+
+    def is_empty(self) -> bool:
+        return self.size_in_bytes == 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Equi-join `rows` to the table; `how` is inner, left, left_semi or left_anti.
 
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, even if it holds dots as spreadsheet headers may."""
-    return "`" + name.replace("`", "``") + "`"
+        The columns of `rows` come first and keep their order.
+        """
+        if self.size_in_bytes <= broadcast_bytes(rows.sparkSession):
+            joined = rows.join(F.broadcast(self.table), self.keys, how)
+        else:
+            joined = _salted_join(rows, self.table, self.keys, how)
+        added = [name for name in self.table.columns if name not in self.keys] if how in ("inner", "left") else []
+        return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a `Lookup` that is needed only once."""
+    return Lookup(lookup, keys).join(rows, how)
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
-    fields = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in frame.columns)
-    row_bytes = sum(fields, F.lit(_FIELD_OVERHEAD_BYTES * len(frame.columns)).cast("long"))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _FIELD_OVERHEAD_BYTES * len(frame.columns)
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -1,7 +1,7 @@
 """Running aggregates, numbering, ranks and exact quantiles that never hand a large group to one task.
 
-A window function sorts each group in a single task. Here the groups are counted first. If one is too
-large, the rows are cut into ordered slices, and each slice is given two extra rows that sum up the slices
+A window function sorts each group in a single task. Here the groups are counted first. One that is too
+large is cut into ordered slices, and each slice is given two extra rows that sum up the slices
 before and after it. A window over the slice then gives the same answer as one over the whole group.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup, join_lookup
 from pillarcard.runtime import materialize, task_rows
 
 Order = Sequence[Column | str]
@@ -33,10 +33,12 @@ def running(
     the whole group. `aggregate` must be able to merge its own results, as sum, min and max can.
     """
     values = {**so_far, **(overall or {})}
-    helpers = {"_slice": F.lit(0), "_side": F.lit(_OWN), "_origin": F.spark_partition_id()}
+    helpers = {"_group": _group(keys), "_slice": F.lit(0), "_side": F.lit(_OWN), "_origin": F.spark_partition_id()}
     rows = materialize(frame.withColumns({**values, **helpers}))
-    if _has_hot_group(rows, keys):
-        rows = _sliced(rows, keys, order, list(values), aggregate)
+    if not (hot_groups := _hot_groups(rows, keys)).isEmpty():
+        hot = Lookup(hot_groups, ["_group"])
+        slices = _sliced(hot.join(rows, "left_semi"), keys, order, list(values), aggregate)
+        rows = hot.join(rows, "left_anti").unionByName(slices)
     window = Window.partitionBy(*keys, "_slice").orderBy("_side", *order)
     up_to_row = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -57,7 +59,7 @@ def ranked(frame: DataFrame, score: Column, ranks: Mapping[str, Sequence[str]])
     rows = materialize(frame.withColumns({"_score": score, "_whole": F.lit(0)}))
     result = rows
     for name, keys in ranks.items():
-        if _has_hot_group(rows, keys):
+        if not _hot_groups(rows, keys).isEmpty():
             ties = rows.groupBy(*keys, "_score").agg(F.count("*").alias("_ties"))
             reached = running(ties, keys, [F.desc("_score")], {name: F.col("_ties")})
             places = reached.withColumn(name, F.col(name) - F.col("_ties") + 1).drop("_ties")
@@ -98,9 +100,14 @@ def top_rows(counts: DataFrame, name: str, limit: int) -> DataFrame:
     )
 
 
-def _has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > task_rows(rows.sparkSession)).isEmpty()
+def _group(keys: Sequence[str]) -> Column:
+    """A narrow stand-in for the keys. Should two groups share it, both are merely sliced together."""
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(_group(keys).alias("_group")).count()
+    return sizes.where(F.col("count") > task_rows(rows.sparkSession)).drop("count")
 
 
 def _sliced(

@@ -10,7 +10,7 @@ from pillarcard.functions.status import is_failure
 from pillarcard.functions.text import normalized
 from pillarcard.operators.cooccurrence import cooccurrence
 from pillarcard.operators.inventory import stripped_pair
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup
 from pillarcard.operators.ordering import numbered
 from pillarcard.operators.scoring import (
     counted,
@@ -112,19 +112,19 @@ def cofailing_requirements(rows: DataFrame, min_shared: int = 5) -> DataFrame:
     failed = materialize(_failures(rows).select(*occasion, *stripped_pair()).distinct())
     n_occasions = failed.select(*occasion).distinct().count()
     frequent = failed.groupBy(*PAIR).agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)
-    items = materialize(numbered(frequent, [], PAIR, "item"))
+    items = Lookup(numbered(frequent, [], [F.desc("n"), *PAIR], "item"), PAIR)
 
-    members = join_lookup(failed, items, PAIR).withColumn("weight", F.lit(1.0))
-    shared = cooccurrence(members, occasion, min_shared).where(F.col("a") < F.col("b"))
+    members = items.join(failed).withColumn("weight", F.lit(1.0))
+    shared = cooccurrence(members, occasion, min_shared).where(F.col("a") != F.col("b"))
     for side in "ab":
-        shared = shared.join(items.toDF(f"indicator_{side}", f"requirement_{side}", f"n_{side}", side), side)
-    lift = F.col("together") * n_occasions / (F.col("n_a").cast("double") * F.col("n_b"))
+        named = items.table.select(F.col("item").alias(side), F.struct(*PAIR, "n").alias(f"item_{side}"))
+        shared = shared.join(named, side)
+    in_order = {"a": F.least("item_a", "item_b"), "b": F.greatest("item_a", "item_b")}
     return shared.select(
-        *(f"{name}_{side}" for side in "ab" for name in PAIR),
+        *(item[name].alias(f"{name}_{side}") for side, item in in_order.items() for name in PAIR),
         F.col("together").cast("long").alias("n_both"),
-        "n_a",
-        "n_b",
-        lift.alias("lift"),
+        *(item["n"].alias(f"n_{side}") for side, item in in_order.items()),
+        (F.col("together") * n_occasions / (F.col("item_a.n").cast("double") * F.col("item_b.n"))).alias("lift"),
     )
 
 

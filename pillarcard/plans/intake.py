@@ -56,17 +56,18 @@ def combine_sources(
     skip_invalid: bool = False,
 ) -> DataFrame:
     """Write `measurements`: all rows of the given deliveries, each with its source, file and directorate."""
-    check_inputs_survive(spark, output, ["measurements"], *(it for it in (tables, workbooks, exports) if it is not None))
-    loaders = {
-        "landed": (tables, lambda: with_provenance(load_measurements(spark, tables, ["score"]))),
-        "workbook": (workbooks, lambda: admit_workbooks(spark, workbooks, output, ["score"], sheet, skip_invalid).rows()),
-        "csv": (exports, lambda: admit_exports(spark, exports, output, ["score"], skip_invalid).rows()),
-    }
-    given = {name: load for name, (source, load) in loaders.items() if source is not None}
+    sources = {"landed": tables, "workbook": workbooks, "csv": exports}
+    given = [name for name, source in sources.items() if source is not None]
     if not given:
         raise InputError("At least one input is required")
-    loaded = dict(zip(given, run_together(spark, *given.values()), strict=True))
-    return write_table(stack_sources(loaded), f"{output}/measurements")
+    check_inputs_survive(spark, output, ["measurements"], *(sources[name] for name in given))
+    loaders = {
+        "landed": lambda: with_provenance(load_measurements(spark, tables, ["score"])),
+        "workbook": lambda: admit_workbooks(spark, workbooks, output, ["score"], sheet, skip_invalid).rows(),
+        "csv": lambda: admit_exports(spark, exports, output, ["score"], skip_invalid).rows(),
+    }
+    loaded = run_together(spark, *(loaders[name] for name in given))
+    return write_table(stack_sources(dict(zip(given, loaded, strict=True))), f"{output}/measurements")
 
 
 def _settle(files: DataFrame, rejected_path: str, skip_invalid: bool) -> None:

@@ -24,7 +24,7 @@ from pillarcard.sinks.workbooks import FILE_LIST, MAX_DATA_ROWS, WrittenWorkbook
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_lookup
 from pillarcard.sources.weight_files import load_weights
-from pillarcard.sources.workbooks import FIRST_SHEET, Sheets, block_rows, cell_kind
+from pillarcard.sources.workbooks import FIRST_SHEET, Sheets, cell_kind
 
 log = logging.getLogger(__name__)
 
@@ -100,18 +100,15 @@ def score_workbooks(
 def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRepairRun:
     lookup = materialize(lookup)
     file = F.concat_ws("/", filenames.file_key(), filenames.repaired_name())
-    blocks = sheets.accepted_blocks().withColumns({"file": file, "sheet_no": F.lit(0)})
-    files = blocks.where(F.col("block_no") == 0)
+    files = sheets.header_rows().select(file.alias("file"), "source_path")
 
     def write_copies() -> WrittenWorkbooks:
-        owned = ownership.with_owner(block_rows(blocks), lookup, is_unidentified())
-        parts = (
-            (files.withColumn("source_row", F.lit(1)), F.transform("header_cells", cells.text_cell)),
-            (owned, F.transform("cells", _repaired_cell)),
-        )
-        head, body = (sheet_rows(rows, F.array_join(xml, ""), [], ["source_row"]) for rows, xml in parts)
-        listed = files.select("file", "source_path", filenames.repaired_name().alias("output_name"))
-        return write_files(head.unionByName(body, True), listed, [(REPAIRED_SHEET_NAME, "")], output)
+        owned = ownership.with_owner(sheets.accepted(), lookup, is_unidentified())
+        # A row may end before the columns that it is to be given.
+        padded = F.zip_with("cells", "headers", lambda cell, _: cell)
+        xml = F.array_join(F.transform(cells.escaped(F.transform(padded, _repaired_text)), _repaired_cell), "")
+        rows = sheet_rows(owned, xml, [], ["source_row"]).withColumns({"file": file, "sheet_no": F.lit(0)})
+        return write_files(rows, files, [(REPAIRED_SHEET_NAME, "")], output)
 
     def write_findings() -> tuple[DataFrame, DataFrame]:
         tally = materialize(ownership.tally_repairs(sheets.rows(), lookup))
@@ -126,8 +123,7 @@ def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRep
 
 
 def suggest_from_sheets(sheets: Sheets, pillars: DataFrame, scope: Scope, output: str) -> SuggestionRun:
-    n_files = sheets.accepted_blocks().where(F.col("block_no") == 0).count()
-    return run_suggestion(sheets.rows(), pillars, scope, output, n_files)
+    return run_suggestion(sheets.rows(), pillars, scope, output, sheets.header_rows().count())
 
 
 def score_sheets(
@@ -138,8 +134,7 @@ def score_sheets(
     name: str | None = None,
     rows_per_sheet: int = MAX_DATA_ROWS,
 ) -> ScoreRun:
-    files = sheets.accepted_blocks().where(F.col("block_no") == 0)
-    n_files, first_stem = files.agg(F.count("*"), F.min(filenames.stem())).first()
+    n_files, first_stem = sheets.header_rows().agg(F.count("*"), F.min(filenames.stem())).first()
     name = name or (first_stem if n_files == 1 else COMBINED_REPORT_NAME)
 
     def publish(report):
@@ -148,8 +143,14 @@ def score_sheets(
     return run_scoring(sheets.rows(), weights, scope, publish, n_files)
 
 
-def _repaired_cell(text: Column, index: Column) -> Column:
-    in_team_column = (F.when(index == F.col(f"at.{name}"), F.col(f"owner_{name}")) for name in TEAM)
-    new_text = F.coalesce(*in_team_column)
-    kind = F.when(new_text.isNull(), cell_kind(index)).otherwise(unpack.TEXT)
-    return cells.copied_cell(F.coalesce(new_text, text), kind)
+def _owner_text(index: Column) -> Column:
+    """The owner's release train or squad, if the row has an owner and the column is one of those two."""
+    return F.coalesce(*(F.when(index == F.col(f"at.{name}"), F.col(f"owner_{name}")) for name in TEAM))
+
+
+def _repaired_text(text: Column, index: Column) -> Column:
+    return F.coalesce(_owner_text(index), text)
+
+
+def _repaired_cell(content: Column, index: Column) -> Column:
+    return cells.cell(content, F.when(_owner_text(index).isNull(), cell_kind(index)).otherwise(unpack.TEXT))

@@ -46,7 +46,8 @@ def suggest_weights(
     """Write the `inventory` of measurement tables, and `suggested_weights` as JSON that scoring can load."""
     check_inputs_survive(spark, output, SUGGESTION_TABLES, inputs)
     pillars = equal_pillars(spark, pillar_count)
-    return run_suggestion(load_measurements(spark, inputs, ["inventory"]), pillars, Scope(directorate, community), output)
+    rows = load_measurements(spark, inputs, ["inventory"])
+    return run_suggestion(rows, pillars, Scope(directorate, community), output)
 
 
 def run_suggestion(

@@ -65,7 +65,7 @@ def repair_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Write a repaired copy of each workbook, and return the copies' non-empty rows as read back."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "repaired-workbooks")
     run = spreadsheets.repair_workbooks(spark, tables["workbooks"], tables["acronym_owners"], output, skip_invalid=True)
-    rows = workbooks.block_rows(workbooks.decode(run.workbooks.bodies(known_as="source_path")))
+    rows = workbooks.Sheets.open(run.workbooks.bodies(known_as="source_path"), ["repair"]).rows()
     named = rows.select(*SHEET_ROW, repaired_name().alias("output_name"), *CELL_HEADERS)
     return named.dropna(how="all", subset=list(CELL_HEADERS))
 

@@ -73,7 +73,8 @@ REPAIR_AS_OF = statement(
         FROM (SELECT * FROM marked WHERE unidentified) m
         LEFT JOIN lookup l ON l.acronym = system_key
         LEFT JOIN usable_edits e ON e.acronym = system_key AND e.edited_at <= coalesce(measured_at, delivered_at)
-        QUALIFY row_number() OVER (PARTITION BY source_path, source_row ORDER BY edited_at DESC, e.edit_id DESC) = 1)""",
+        QUALIFY row_number() OVER (
+            PARTITION BY source_path, source_row ORDER BY edited_at DESC, e.edit_id DESC) = 1)""",
     **_EDIT_STEPS,
 )
 

@@ -6,62 +6,65 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pillarcard.kernels import unpack
+from pillarcard.functions.columns import mapped
 from pillarcard.kernels.pack import DATE_STYLE
+from pillarcard.kernels.unpack import BOOLEAN, DATE, ERROR, NUMBER, TEXT
 from pillarcard.sources.workbooks import SECONDS_PER_DAY, SERIAL_EPOCH
 
-EMPTY_CELL = "<c/>"
+# What goes before and after a value of each kind. Text is an inline string, which spreadsheet programs never
+# evaluate, even if it starts with '='.
+_MARKUP = {
+    TEXT: ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"),
+    NUMBER: ("<c><v>", "</v></c>"),
+    DATE: (f'<c s="{DATE_STYLE}"><v>', "</v></c>"),
+    BOOLEAN: ('<c t="b"><v>', "</v></c>"),
+    ERROR: ('<c t="e"><v>', "</v></c>"),
+}
+_EMPTY_CELL = "<c/>"
+_TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # Characters that XML cannot hold, and text that a reader would mistake for the escape of one.
 _UNWRITABLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x\p{XDigit}{4})"
-_MAYBE_SPECIAL = r"[^ -\x{FFFD}]|[&<>_]"
+_CONTROL_CHARACTER = r"[^ -\x{FFFD}]"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def text_cell(text: Column) -> Column:
-    """An inline string, which spreadsheet programs never evaluate, even if it starts with '='."""
-    return _cell('<c t="inlineStr"><is><t xml:space="preserve">', _escaped(text), "</t></is></c>")
+def escaped(texts: Column) -> Column:
+    """An array of texts, each made safe to stand in a cell."""
+    return F.transform(texts, _escaped)
 
 
-def typed_cell(value: Column, data_type: T.DataType) -> Column:
-    """The cell for a value of a table column."""
-    if isinstance(data_type, T.NumericType):
-        overflow = F.abs(value.cast("double")) > sys.float_info.max
-        return F.when(overflow, '<c t="e"><v>#NUM!</v></c>').otherwise(_value_cell(value))
-    if isinstance(data_type, T.BooleanType):
-        return _value_cell(value.cast("int"), ' t="b"')
-    if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        elapsed = value.cast("timestamp_ntz") - F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
-        serial = elapsed.cast("interval second").cast("decimal(20, 6)").cast("double") / SECONDS_PER_DAY
-        return _value_cell(serial, f' s="{DATE_STYLE}"')
-    return text_cell(value.cast("string"))
-
+def is_written_as_text(data_type: T.DataType) -> bool:
+    return not isinstance(data_type, (T.NumericType, T.BooleanType, *_TIME_TYPES))
 
-def copied_cell(text: Column, kind: Column) -> Column:
-    """The cell for a raw value read from another workbook, of the same kind."""
-    return (
-        F.when(kind == unpack.NUMBER, _value_cell(text))
-        .when(kind == unpack.DATE, _value_cell(text, f' s="{DATE_STYLE}"'))
-        .when(kind == unpack.BOOLEAN, _value_cell((text == "true").cast("int"), ' t="b"'))
-        .when(kind == unpack.ERROR, _value_cell(_escaped(text), ' t="e"'))
-        .otherwise(text_cell(text))
-    )
 
+def cell(content: Column, kind: Column | str = TEXT) -> Column:
+    """The cell for escaped content of a kind; an empty cell for null."""
+    if isinstance(kind, str):
+        opening, closing = map(F.lit, _MARKUP[kind])
+    else:
+        opening, closing = (mapped(kind, {key: ends[side] for key, ends in _MARKUP.items()}) for side in (0, 1))
+    return F.coalesce(F.concat(opening, content.cast("string"), closing), F.lit(_EMPTY_CELL))
 
-def _value_cell(value: Column, attributes: str = "") -> Column:
-    return _cell(f"<c{attributes}><v>", value.cast("string"), "</v></c>")
 
-
-def _cell(opening: str, content: Column, closing: str) -> Column:
-    return F.coalesce(F.concat(F.lit(opening), content, F.lit(closing)), F.lit(EMPTY_CELL))
+def value_cell(value: Column, data_type: T.DataType) -> Column:
+    """The cell for a number, boolean or time."""
+    if isinstance(data_type, T.BooleanType):
+        return cell(value.cast("int"), BOOLEAN)
+    if isinstance(data_type, _TIME_TYPES):
+        elapsed = value.cast("timestamp_ntz") - F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
+        return cell(elapsed.cast("decimal(18, 6)").cast("double") / SECONDS_PER_DAY, DATE)
+    overflow = F.abs(value.cast("double")) > sys.float_info.max
+    return F.when(overflow, "#NUM!".join(_MARKUP[ERROR])).otherwise(cell(value, NUMBER))
 
 
 def _escaped(text: Column) -> Column:
     def with_first_escaped(piece: Column) -> Column:
-        escaped = F.concat(F.format_string("_x%04X_", F.ascii(piece)), F.substr(piece, F.lit(2)))
-        return F.when(piece.rlike(rf"\A(?:{_UNWRITABLE})"), escaped).otherwise(piece)
+        coded = F.concat(F.format_string("_x%04X_", F.ascii(piece)), F.substr(piece, F.lit(2)))
+        return F.when(piece.rlike(rf"\A(?:{_UNWRITABLE})"), coded).otherwise(piece)
 
-    safe = F.array_join(F.transform(F.split(text, f"(?={_UNWRITABLE})"), with_first_escaped), "")
+    coded = F.array_join(F.transform(F.split(text, f"(?={_UNWRITABLE})"), with_first_escaped), "")
+    safe = F.when(text.rlike(_CONTROL_CHARACTER) | text.contains("_x"), coded).otherwise(text)
     for character, entity in _ENTITIES.items():
         safe = F.replace(safe, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(_MAYBE_SPECIAL), safe).otherwise(text)
+    return safe

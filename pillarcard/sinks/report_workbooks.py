@@ -1,22 +1,25 @@
 """The five-sheet report as workbooks: one for everything, or one per release train."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.errors import InputError
+from pillarcard.functions.columns import computed_once
 from pillarcard.functions.filenames import storage_key
 from pillarcard.kernels import unpack
 from pillarcard.operators.catalogs import copy_for_each
 from pillarcard.operators.joins import join_lookup
-from pillarcard.operators.scope import Scope, in_scope, with_provenance
+from pillarcard.operators.scope import Scope, in_scope
 from pillarcard.operators.scoring import Report
-from pillarcard.runtime import materialize
+from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import DECLARATION_ORDER, HEADERS, PAIR, REPORT_SHEETS, TEAM
 from pillarcard.sinks import cells
 from pillarcard.sinks.workbooks import MAX_DATA_ROWS, Sheet, WrittenWorkbooks, sheet_rows, write_books
-from pillarcard.sources.workbooks import DAYS_1900_TO_1904, Sheets, block_rows, cell_kind, cell_value
+from pillarcard.sources.headers import unless_null_word
+from pillarcard.sources.workbooks import DAYS_1900_TO_1904, Sheets, cell_kind
 
 # For each table, the text columns and then the numeric columns that its sheet is sorted by.
 _SORT_KEYS = {
@@ -33,8 +36,7 @@ def write_single_report(
     report: Report, folder: str, name: str, filtered: Sheet | None = None, rows_per_sheet: int = MAX_DATA_ROWS
 ) -> WrittenWorkbooks:
     """Write the report as `<name>_filtrado.xlsx`. `filtered` takes the place of the first sheet if given."""
-    first, *others = _report_sheets(report)
-    sheets = [replace(it, rows=it.rows.withColumn("book", F.lit(name))) for it in (filtered or first, *others)]
+    sheets = [replace(it, rows=it.rows.withColumn("book", F.lit(name))) for it in _report_sheets(report, filtered)]
     books = report.pillars.sparkSession.range(1, numPartitions=1).select(F.lit(name).alias("book"))
     return write_books(books, sheets, folder, rows_per_sheet)
 
@@ -55,32 +57,35 @@ def write_train_reports(report: Report, folder: str, rows_per_sheet: int = MAX_D
 
 def copied_filtered_sheet(sheets: Sheets, scope: Scope) -> Sheet:
     """The rows in scope with every column of every input workbook, aligned by header and keeping their kinds."""
-    blocks = sheets.accepted_blocks()
     derived = [HEADERS[name] for name in _DERIVED]
-    headers = _all_headers(blocks, without=derived)
+    headers = _all_headers(sheets.header_rows(), without=derived)
     wanted = F.lit(headers).cast("array<string>")
     places = F.transform(wanted, lambda header: (F.array_position("headers", header) - 1).cast("int"))
-    rows = in_scope(block_rows(with_provenance(blocks).withColumn("places", places)), scope)
-    copied = F.array_join(F.transform("places", _copied_value), "")
-    xml = F.concat(copied, *(cells.text_cell(F.col(name)) for name in _DERIVED))
+    rows = in_scope(sheets.data_rows(), scope).withColumn("_safe", computed_once(cells.escaped(F.col("cells"))))
+    added = F.transform(cells.escaped(F.array(*_DERIVED)), lambda text: cells.cell(text))
+    xml = F.concat_ws("", F.transform(places, _copied_cell), added)
     return Sheet(REPORT_SHEETS["filtered"], headers + derived, sheet_rows(rows, xml, *_SORT_KEYS["filtered"]))
 
 
-def _report_sheets(report: Report) -> list[Sheet]:
-    published = report.unnumbered().tables()
-    sheets = []
-    for name, table in report.tables().items():
-        texts, numbers = ([key for key in keys if key in table.columns] for keys in _SORT_KEYS[name])
-        sheets.append(Sheet.of_table(REPORT_SHEETS[name], table, published[name].columns, texts, numbers))
-    return sheets
+def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]:
+    """The five sheets. The four small ones are rendered right away, since they are both counted and written."""
+    tables, published = report.tables(), report.unnumbered().tables()
 
+    def render(name: str) -> Sheet:
+        if name == "filtered" and filtered:
+            return filtered
+        texts, numbers = ([key for key in keys if key in tables[name].columns] for keys in _SORT_KEYS[name])
+        sheet = Sheet.of_table(REPORT_SHEETS[name], tables[name], published[name].columns, texts, numbers)
+        return sheet if name == "filtered" else replace(sheet, rows=materialize(sheet.rows))
 
-def _all_headers(blocks: DataFrame, without: list[str]) -> list[str]:
+    return run_together(report.pillars.sparkSession, *(partial(render, name) for name in tables))
+
+
+def _all_headers(header_rows: DataFrame, without: list[str]) -> list[str]:
     """The distinct headers of all files in order of first appearance, provided that one sheet can hold them."""
     room = unpack.MAX_COLUMNS - len(without)
     found = (
-        blocks.where(F.col("block_no") == 0)
-        .select("source_path", F.posexplode("headers").alias("index", "header"))
+        header_rows.select("source_path", F.posexplode("headers").alias("index", "header"))
         .where(~F.col("header").isin(without))
         .groupBy("header")
         .agg(F.min(F.struct("source_path", "index")).alias("first_seen"))
@@ -92,7 +97,8 @@ def _all_headers(blocks: DataFrame, without: list[str]) -> list[str]:
     return [row.header for row in found]
 
 
-def _copied_value(index: Column) -> Column:
-    text, kind = F.when(cell_value(index).isNotNull(), F.get("cells", index)), cell_kind(index)
-    in_1900_system = (text.cast("double") + DAYS_1900_TO_1904).cast("string")
-    return cells.copied_cell(F.when((kind == unpack.DATE) & F.col("date1904"), in_1900_system).otherwise(text), kind)
+def _copied_cell(index: Column) -> Column:
+    content, kind = F.get("_safe", index), cell_kind(index)
+    in_1900_system = (content.cast("double") + DAYS_1900_TO_1904).cast("string")
+    has_value = (kind != unpack.ERROR) & unless_null_word(F.get("cells", index)).isNotNull()
+    return cells.cell(F.when(F.col("date1904") & (kind == unpack.DATE), in_1900_system).when(has_value, content), kind)

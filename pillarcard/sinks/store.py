@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
+from pillarcard.functions.columns import quoted
 from pillarcard.operators.joins import join_lookup
 
 # A keyed table with more folders than this is rewritten as one, which bounds the work of reading it.
@@ -78,6 +79,8 @@ class Transaction(_Tables):
         return self._tables[name]["segments"] if self.has(name) else []
 
     def _write(self, name: str, rows: DataFrame, keys: list[str], earlier: list[str]) -> DataFrame:
+        if earlier:
+            rows = _fitted(rows, StructType.fromJson(self._tables[name]["schema"]))
         segment = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{segment}")
         table = {"schema": rows.drop("_removed").schema.jsonValue(), "keys": keys, "segments": [*earlier, segment]}
@@ -111,5 +114,12 @@ class Store(_Tables):
         return f"{self.folder}/commits/{version:09d}.json"
 
 
+def _fitted(rows: DataFrame, stored: StructType) -> DataFrame:
+    """Rows with all the stored columns, in their order and types, followed by any new ones."""
+    values = {name: F.col(quoted(name)) for name in rows.columns}
+    known = (values.get(it.name, F.lit(None)).cast(it.dataType).alias(it.name) for it in stored.toNullable())
+    return rows.select(*known, *(quoted(name) for name in rows.columns if name not in stored.names))
+
+
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("_removed").isNull()).drop("_removed")

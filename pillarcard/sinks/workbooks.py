@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
+from pillarcard.functions.columns import quoted
 from pillarcard.kernels import pack, unpack
 from pillarcard.operators.catalogs import counting_up
-from pillarcard.operators.joins import join_lookup, quoted
+from pillarcard.operators.joins import Lookup
 from pillarcard.operators.ordering import numbered
 from pillarcard.runtime import evaluate, materialize
 from pillarcard.schema import HEADERS, REPORT_SUFFIX
@@ -45,8 +46,17 @@ class Sheet:
         cls, name: str, table: DataFrame, columns: Sequence[str], texts: Sequence[str], numbers: Sequence[str]
     ) -> "Sheet":
         """A sheet of a table's `columns`, sorted by the `texts` columns and then by the `numbers` columns."""
-        xml = F.concat(*(cells.typed_cell(F.col(quoted(name)), table.schema[name].dataType) for name in columns))
-        return cls(name, [HEADERS.get(name, name) for name in columns], sheet_rows(table, xml, texts, numbers))
+        types = {column: table.schema[column].dataType for column in columns}
+        labels = [column for column in columns if cells.is_written_as_text(types[column])]
+        safe = cells.escaped(F.array(*(F.col(quoted(column)).cast("string") for column in labels)))
+        parts = (
+            cells.cell(F.col("_safe")[labels.index(column)])
+            if column in labels
+            else cells.value_cell(F.col(quoted(column)), types[column])
+            for column in columns
+        )
+        rows = sheet_rows(table.withColumn("_safe", safe), F.concat(*parts), texts, numbers)
+        return cls(name, [HEADERS.get(column, column) for column in columns], rows)
 
 
 @dataclass(frozen=True)
@@ -70,7 +80,7 @@ class WrittenWorkbooks:
         damaged = F.raise_error(F.concat_ws(": ", "source_path", "problem"))
         rows = blocks.select("*", F.inline(F.when(F.col("problem").isNull(), F.col("rows")).otherwise(damaged)))
         values = (F.get("cells", F.col(f"at.{it.name}")).try_cast(it.dataType).alias(it.name) for it in schema)
-        return rows.select(
+        return rows.where(F.col("source_row") > 1).select(
             F.col("source_path").alias("file"), F.col("sheet_name").alias("sheet"), "source_row", *values
         )
 
@@ -97,8 +107,9 @@ def write_books(
     if long_sheets.isEmpty():
         rows = rows.withColumn("part", F.lit(1))
     else:
-        continued = numbered(join_lookup(rows, long_sheets, sheet, "left_semi"), sheet, _ORDER, "row_no")
-        whole = join_lookup(rows, long_sheets, sheet, "left_anti").withColumn("row_no", F.lit(1))
+        too_long = Lookup(long_sheets, sheet)
+        continued = numbered(too_long.join(rows, "left_semi"), sheet, _ORDER, "row_no")
+        whole = too_long.join(rows, "left_anti").withColumn("row_no", F.lit(1))
         rows = continued.unionByName(whole).withColumn("part", F.ceil(F.col("row_no") / rows_per_sheet))
 
     continuation = F.when(F.col("part") > 1, F.format_string("_part%d", "part")).otherwise("")
@@ -132,4 +143,4 @@ def write_files(
 
 
 def _header_xml(headers: Sequence[str]) -> Column:
-    return F.array_join(F.transform(F.lit(list(headers)), cells.text_cell), "")
+    return F.array_join(F.transform(cells.escaped(F.lit(list(headers))), lambda text: cells.cell(text)), "")

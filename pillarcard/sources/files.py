@@ -31,25 +31,25 @@ def existing_paths(spark: SparkSession, source: Source) -> list[str]:
     return paths
 
 
-def extension_filter(extension: str) -> str:
-    """A glob for the files with an extension, in any letter case."""
-    return "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+def anywhere_below(extension: str) -> dict[str, str]:
+    """Reader options for the files with an extension, in any letter case, at any depth of a folder."""
+    pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
+    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
 
 
 def as_bodies(binary_files: DataFrame) -> DataFrame:
     return binary_files.select("path", "content").toDF("source_path", "body")
 
 
-def load_bodies(spark: SparkSession, source: Source, extension: str) -> DataFrame:
+def load_bodies(spark: SparkSession, source: Source, extension: str, **read_options: str) -> DataFrame:
     """Load the named files, and the files with the extension anywhere below the named folders."""
     if isinstance(source, DataFrame):
         return source.select("source_path", "body")
     paths = existing_paths(spark, source)
     folders = {path for path in paths if filesystem.is_folder(spark, path)}
-    below_folders = {"recursiveFileLookup": "true", "pathGlobFilter": extension_filter(extension)}
-    groups = ((sorted(folders), below_folders), ([path for path in paths if path not in folders], {}))
+    groups = ((sorted(folders), anywhere_below(extension)), ([path for path in paths if path not in folders], {}))
     scans = [
-        as_bodies(spark.read.load([*map(filesystem.literal, group)], "binaryFile", **options))
+        as_bodies(spark.read.load([*map(filesystem.literal, group)], "binaryFile", **options, **read_options))
         for group, options in groups
         if group
     ]

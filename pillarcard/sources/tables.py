@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError, MissingColumnsError
-from pillarcard.operators.joins import quoted
+from pillarcard.functions.columns import quoted
 from pillarcard.operators.ownership import ownership_lookup
 from pillarcard.schema import CELL_HEADERS, HEADERS, TEAM, required_columns
 from pillarcard.sources.csv_exports import Exports

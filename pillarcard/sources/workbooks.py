@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pillarcard.functions.columns import computed_once, mapped
 from pillarcard.functions.text import stripped
 from pillarcard.kernels import unpack
 from pillarcard.operators.catalogs import absent_entries
@@ -28,6 +29,8 @@ _END_OF_CALENDAR = 2_958_466
 SECONDS_PER_DAY = 86_400
 SERIAL_EPOCH = "1899-12-30"
 
+_KIND_NAMES = {unpack.TEXT: "text", unpack.NUMBER: "number", unpack.DATE: "date", unpack.BOOLEAN: "boolean"}
+
 
 def sheet_key(selector: Column) -> Column:
     """What a selector looks for: '#n' for an integer, which is a position in tab order, else '=name'."""
@@ -56,63 +59,73 @@ def cell_value(index: Column) -> Column:
     text, kind = F.get("cells", index), cell_kind(index)
     return (
         F.when(kind == unpack.TEXT, headers.unless_null_word(text))
+        .when(kind == unpack.NUMBER, text)
         .when(kind == unpack.DATE, _date_text(text))
-        .when(kind != unpack.ERROR, text)
+        .when(kind == unpack.BOOLEAN, (text == "1").cast("string"))
     )
 
 
-def block_rows(blocks: DataFrame) -> DataFrame:
-    """One row per sheet row: the columns of its block, its raw `cells` and the nine measurement values."""
-    rows = headers.with_positions(blocks, CELL_HEADERS).select("*", F.inline("rows")).drop("rows")
-    return rows.withColumns({name: cell_value(F.col(f"at.{name}")) for name in CELL_HEADERS})
-
-
 @dataclass(frozen=True)
 class Sheets:
-    """One decoded sheet of each of many workbooks, judged against the headers that some jobs need."""
+    """One decoded sheet of each of many workbooks, judged against the headers that some jobs need.
 
-    blocks: DataFrame
+    `table` has a row for each sheet row, with its raw `cells` and `kinds`, its nine measurement values and what is
+    known of its file. Every file has a row 1; only accepted files have further rows.
+    """
+
+    table: DataFrame
 
     @classmethod
     def open(cls, workbooks: DataFrame, jobs: Sequence[str] = ("score",), sheet: str | int = FIRST_SHEET) -> "Sheets":
+        """Decode (source_path, body) rows."""
         blocks = decode(spread(workbooks.select("source_path", "body")), [sheet])
-        return cls(headers.with_verdict(blocks, headers.required_headers(*jobs)))
+        judged = headers.with_verdict(blocks, headers.required_headers(*jobs))
+        kept_rows = F.when(F.col("verdict") == headers.OK, F.col("rows")).when(
+            F.col("rows")[0]["source_row"] == 1, F.slice("rows", 1, 1)
+        )
+        rows = (
+            headers.with_positions(with_provenance(judged), CELL_HEADERS)
+            .select("*", F.inline(kept_rows))
+            .drop("rows", "header_cells")
+            .withColumn("values", computed_once(F.transform(F.array("at.*"), cell_value)))
+        )
+        values = {name: F.col("values")[index] for index, name in enumerate(CELL_HEADERS)}
+        return cls(rows.withColumns(values).drop("values"))
 
     def staged(self) -> "Sheets":
         """The same sheets, decoded once for a job that reads them several times."""
-        return Sheets(stage(self.blocks, "sheets"))
+        return Sheets(stage(self.table, "sheets"))
 
     def files(self) -> DataFrame:
         """The verdict on each workbook, with its missing and available headers or its problem."""
-        return headers.verdicts(self.blocks.where(F.col("block_no") == 0))
+        return headers.verdicts(self.table.where(F.col("source_row") == 1))
 
     def rejected(self) -> DataFrame:
         return self.files().where(F.col("verdict") != headers.OK)
 
-    def accepted_blocks(self) -> DataFrame:
-        return self.blocks.where(F.col("verdict") == headers.OK)
+    def accepted(self) -> DataFrame:
+        return self.table.where(F.col("verdict") == headers.OK)
+
+    def header_rows(self) -> DataFrame:
+        return self.accepted().where(F.col("source_row") == 1)
+
+    def data_rows(self) -> DataFrame:
+        return self.table.where(F.col("source_row") > 1)
 
     def rows(self) -> DataFrame:
         """The measurement rows of the accepted workbooks, tagged with file and directorate."""
-        rows = with_provenance(self.accepted_blocks()).transform(block_rows)
-        return rows.select(*SHEET_ROW, "source_file", "directorate", *CELL_HEADERS)
+        return self.data_rows().select(*SHEET_ROW, "source_file", "directorate", *CELL_HEADERS)
 
     def extra_cells(self) -> DataFrame:
         """One row per value under any other header than the nine of a measurement."""
-        columns = F.transform("headers", lambda header, index: F.struct(header.alias("header"), index.alias("index")))
-        extras = F.filter(columns, lambda column: ~column["header"].isin(*CELL_HEADERS.values()))
-        cells = (
-            self.accepted_blocks()
-            .withColumn("extras", extras)
-            .select("source_path", "date1904", "extras", F.inline("rows"))
-            .select("*", F.inline("extras"))
-        )
+        columns = self.data_rows().select("*", F.posexplode("headers").alias("index", "header"))
         index = F.col("index")
-        names = {unpack.TEXT: "text", unpack.NUMBER: "number", unpack.DATE: "date", unpack.BOOLEAN: "boolean"}
-        kind = F.try_element_at(F.create_map(*map(F.lit, sum(names.items(), ()))), cell_kind(index))
-        return cells.select(
-            *SHEET_ROW, "header", kind.alias("cell_kind"), cell_value(index).alias("cell_value")
-        ).where(F.col("cell_value").isNotNull())
+        kind = mapped(cell_kind(index), _KIND_NAMES)
+        return (
+            columns.where(~F.col("header").isin(*CELL_HEADERS.values()))
+            .select(*SHEET_ROW, "header", kind.alias("cell_kind"), computed_once(cell_value(index)).alias("cell_value"))
+            .where(F.col("cell_value").isNotNull())
+        )
 
 
 def validate(workbooks: DataFrame, sheet: str | int = FIRST_SHEET) -> DataFrame:
@@ -120,7 +133,8 @@ def validate(workbooks: DataFrame, sheet: str | int = FIRST_SHEET) -> DataFrame:
     needs = (
         F.struct(F.lit(job).alias("job"), headers.required_headers(job).alias("required")) for job in REQUIRED_COLUMNS
     )
-    files = decode(spread(workbooks.select("source_path", "body")), [sheet]).where(F.col("block_no") == 0)
+    blocks = decode(spread(workbooks.select("source_path", "body")), [sheet])
+    files = blocks.where(F.col("rows")[0]["source_row"] == 1)
     per_job = files.select("source_path", "problem", "headers", F.inline(F.array(*needs)))
     return headers.with_verdict(per_job, F.col("required")).select(
         "source_path", "job", "verdict", "missing", "available"

@@ -10,7 +10,7 @@ from pillarcard import filesystem
 from pillarcard.runtime import runs_locally, scratch_folder, session_settings
 from pillarcard.schema import MEASUREMENT_SCHEMA
 from pillarcard.sinks.store import Store, Transaction
-from pillarcard.sources.files import as_bodies, extension_filter
+from pillarcard.sources.files import anywhere_below, as_bodies
 
 FILES_PER_BATCH = 1000
 
@@ -36,8 +36,8 @@ def table_feed(
 def workbook_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The .xlsx files that arrive anywhere below a folder, as (source_path, body)."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": extension_filter("xlsx")}
-    return as_bodies(reader.options(maxFilesPerTrigger=files_per_batch, **options).load(filesystem.literal(str(folder))))
+    options = {"maxFilesPerTrigger": files_per_batch, **anywhere_below("xlsx")}
+    return as_bodies(reader.load(filesystem.literal(str(folder)), **options))
 
 
 def replay_table(spark: SparkSession, path: str, schema: str = MEASUREMENT_SCHEMA, batches: int = 3) -> DataFrame:

@@ -51,7 +51,7 @@ def land_workbooks(
     """
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        sheets = Sheets(materialize(Sheets.open(batch, ["score"], sheet).blocks))
+        sheets = Sheets(materialize(Sheets.open(batch, ["score"], sheet).table))
         landed, _ = run_together(
             batch.sparkSession,
             partial(changes.append, "landed", sheets.rows()),
