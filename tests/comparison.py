@@ -5,9 +5,12 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from pillarcard.schema import CELL_HEADERS, SHEET_ROW
+
 TABLES = (
     "measurements",
     "resent_measurements",
@@ -32,6 +35,13 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def add_measurements(database: duckdb.DuckDBPyConnection, rows: list[tuple]) -> None:
+    """Insert rows of a path, a row number and nine cells."""
+    names = [*SHEET_ROW, *CELL_HEADERS]
+    database.register("loaded", pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in rows]))
+    database.execute("INSERT INTO measurements BY NAME SELECT * FROM loaded")
+
+
 def rows_of(result: DataFrame | Iterable) -> list[tuple]:
     if isinstance(result, DataFrame):
         return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
