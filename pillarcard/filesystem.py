@@ -38,6 +38,17 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
+def first_names_in(spark: SparkSession, folder: str, limit: int) -> list[str]:
+    """Names of up to `limit` entries of a folder, however large it is; for a file, its own name."""
+    system, location = _locate(spark, folder)
+    names = []
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while len(names) < limit and entries.hasNext():
+            names.append(entries.next().getPath().getName())
+    return names
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -27,7 +27,7 @@ BLOCKS = pa.schema(
         ("problem", pa.string()),
         ("sheet_name", pa.string()),
         ("date1904", pa.bool_()),
-        ("header_cells", pa.list_(pa.string())),
+        ("header", _ROW),
         ("rows", pa.list_(_ROW)),
     ]
 )
@@ -103,7 +103,7 @@ def _sheet_blocks(path: str, body: bytes, key: str) -> Iterator[pa.RecordBatch]:
     header = next(rows, _BLANK_HEADER)
     chunk = [header, *islice(rows, _BLOCK_ROWS)]
     while chunk:
-        yield _block(source_path=path, sheet_name=name, date1904=book.date1904, header_cells=header[1], rows=chunk)
+        yield _block(source_path=path, sheet_name=name, date1904=book.date1904, header=header, rows=chunk)
         chunk = list(islice(rows, _BLOCK_ROWS))
 
 

@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pillarcard import filesystem
+from pillarcard.errors import InputError
 from pillarcard.functions.months import month_no
 from pillarcard.functions.status import is_failure
 from pillarcard.operators.joins import join_lookup
@@ -40,8 +42,11 @@ class Forecast:
 def train_and_evaluate(rows: DataFrame, month: str, output: str) -> Forecast:
     """Learn from the cases before a month ('YYYY-MM'), predict its cases, and write `model` and `error`.
 
+    An earlier model is never replaced, so each training needs an output folder of its own.
     With no earlier case there is nothing to learn: no model is saved and every probability is one half.
     """
+    if filesystem.exists(rows.sparkSession, f"{output}/model"):
+        raise InputError(f"{output} holds a model already")
     cases = materialize(_cases_up_to(rows, month))
     earlier, held_out = (cases.where(test) for test in (~_is_in(month), _is_in(month)))
     failing_share = earlier.agg(F.avg("label")).first()[0]
@@ -51,7 +56,7 @@ def train_and_evaluate(rows: DataFrame, month: str, output: str) -> Forecast:
     else:
         model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-5).fit(_with_features(earlier))
         predicted = _predicted(model, held_out)
-        actions.append(lambda: model.write().overwrite().save(f"{output}/model"))
+        actions.append(lambda: model.save(f"{output}/model"))
 
     errors = predicted.agg(
         F.count("*").alias("n_cases"),

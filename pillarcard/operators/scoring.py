@@ -6,7 +6,8 @@ the large table carries one partial total per unit and requirement.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pillarcard.functions.numbers import amount, result_pct, weighted
 from pillarcard.functions.status import amount_of, status_class
 from pillarcard.functions.text import normalized
+from pillarcard.operators.joins import join_lookup
 from pillarcard.schema import (
     DECLARATION_ORDER,
     FAILED,
@@ -28,6 +30,15 @@ from pillarcard.schema import (
 
 _WEIGHTS = ("pillar_weight", "indicator_weight", "requirement_weight")
 
+# The order in which people read each table: by its text columns, then by its numeric ones.
+READING_ORDER = {
+    "filtered": (["source_path"], ["source_row"]),
+    "requirements": ([*TEAM, *PAIR], ["match_no"]),
+    "indicators": ([*TEAM, "pillar", "indicator"], ["pillar_weight", "indicator_weight"]),
+    "pillars": ([*TEAM, "pillar"], ["pillar_weight"]),
+    "weights": ([], list(DECLARATION_ORDER)),
+}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -42,18 +53,22 @@ class Report:
     def tables(self) -> dict[str, DataFrame]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
+    def scores(self) -> dict[str, DataFrame]:
+        """All tables but the filtered rows."""
+        return {name: table for name, table in self.tables().items() if name != "filtered"}
+
     def map(self, change: Callable[[DataFrame], DataFrame]) -> "Report":
         return Report(*map(change, self.tables().values()))
 
+    def with_sorted_scores(self) -> "Report":
+        """The same tables in reading order, but for the filtered rows, which are too many to sort."""
+        tables = {name: table.orderBy(*chain(*READING_ORDER[name])) for name, table in self.scores().items()}
+        return replace(self, **tables)
+
     def unnumbered(self) -> "Report":
         """The tables as they are published, without the columns that only record an order."""
-        return Report(
-            self.filtered,
-            self.requirements.drop("match_no"),
-            self.indicators,
-            self.pillars,
-            self.weights.drop(*DECLARATION_ORDER),
-        )
+        requirements, weights = self.requirements.drop("match_no"), self.weights.drop(*DECLARATION_ORDER)
+        return replace(self, requirements=requirements, weights=weights)
 
 
 def classified(rows: DataFrame) -> DataFrame:
@@ -94,18 +109,21 @@ def merge_summaries(parts: DataFrame, unit: Sequence[str] = TEAM, extras: Sequen
     return parts.groupBy(*unit, *PAIR).agg(*sums, total, *extras)
 
 
-def requirement_scores(summary: DataFrame, weights: DataFrame, unit: Sequence[str] = TEAM) -> DataFrame:
+def requirement_scores(
+    summary: DataFrame, weights: DataFrame, unit: Sequence[str] = TEAM, join: Callable[..., DataFrame] | None = None
+) -> DataFrame:
     """Give each summary row its weights, result and score.
 
     A pair that is configured twice appears twice, numbered by `match_no`. A pair that is not configured
-    stays, with zero weights, under the unconfigured pillar.
+    stays, with zero weights, under the unconfigured pillar. The join is left to Spark, which broadcasts
+    hand-written weights by their size; pass `join_lookup` as `join` for weights that may be large.
     """
     match_no = F.row_number().over(Window.partitionBy(*PAIR).orderBy(*DECLARATION_ORDER))
     configured = weights.select(*WEIGHT_COLUMNS, match_no.alias("match_no"))
     defaults = {"match_no": 1, "pillar": UNCONFIGURED_PILLAR, **dict.fromkeys(_WEIGHTS, 0.0)}
+    joined = join(summary, configured, PAIR, "left") if join else summary.join(configured, list(PAIR), "left")
     return (
-        summary.join(configured, list(PAIR), "left")
-        .fillna(defaults)
+        joined.fillna(defaults)
         .select(*unit, *PAIR, "match_no", *MEASURES, "pillar", *_WEIGHTS, result_pct().alias("result_pct"))
         .withColumn("requirement_score", weighted("result_pct", "requirement_weight"))
     )
@@ -161,8 +179,8 @@ def total_scores(
 def build_report(
     filtered: DataFrame, summary: DataFrame, weights: DataFrame, unit: Sequence[str] = TEAM
 ) -> Report:
-    """The five tables for the rows in scope and their summary."""
-    requirements = requirement_scores(summary, weights, unit)
+    """The five tables for the rows in scope and their summary, under weights of any size."""
+    requirements = requirement_scores(summary, weights, unit, join_lookup)
     return Report(
         filtered, requirements, indicator_scores(requirements, unit), pillar_scores(requirements, unit), weights
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarcard import filesystem
+from pillarcard.errors import InputError
 from pillarcard.functions.filenames import file_key
 from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized
@@ -52,17 +53,16 @@ def repair(spark: SparkSession, inputs: Source, owners: Source, output: str, wav
     With several `waves`, the files are committed in that many steps, so that a stop loses only one step's work.
     Each wave reads the input again.
     """
-    job = _Job(spark, inputs, load_lookup(spark, owners), output)
+    job = _Job(spark, inputs, load_lookup(spark, owners), output, waves)
     if job.ledger.version:
         with job.ledger.transaction() as changes:
-            for name in ("files", "tally"):
-                changes.replace(name, changes.read(name).limit(0))
-    return job.complete(waves)
+            changes.start_afresh()
+    return job.complete()
 
 
 def resume_repair(spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int = 1) -> RepairRun:
     """Repair the files that the output folder does not log as finished, and leave the others untouched."""
-    return _Job(spark, inputs, load_lookup(spark, owners), output).complete(waves)
+    return _Job(spark, inputs, load_lookup(spark, owners), output, waves).complete()
 
 
 def backfill(spark: SparkSession, inputs: Source, lookup: DataFrame, output: str) -> DataFrame:
@@ -88,24 +88,28 @@ def read_repaired_file(spark: SparkSession, output: str, source_path: str) -> Da
 
 
 class _Job:
-    def __init__(self, spark: SparkSession, inputs: Source, lookup: DataFrame, output: str):
+    def __init__(self, spark: SparkSession, inputs: Source, lookup: DataFrame, output: str, waves: int = 1):
+        if waves < 1:
+            raise InputError(f"There must be at least 1 wave, not {waves}")
         check_inputs_survive(spark, output, ["rows"], inputs)
         self.spark = spark
+        self.waves = waves
         self.rows = load_measurements(spark, inputs, ["repair"]).drop("repaired", "file_key")
         self.lookup = materialize(lookup)
         self.table = f"{output}/rows"
         self.ledger = Store(spark, f"{output}/log")
 
-    def complete(self, waves: int = 1) -> RepairRun:
-        pending, earlier = self.rows, None
-        if self.ledger.version:
-            finished = self.ledger.read("files")
-            earlier = finished.agg(F.max("attempt")).first()[0]
-            pending = join_lookup(self.rows, finished.select(*_FILE), _FILE, "left_anti")
-        if earlier is None or not pending.isEmpty():
-            for wave in range(waves):
-                share = pending.where(F.pmod(F.xxhash64(*_FILE), F.lit(waves)) == wave) if waves > 1 else pending
-                self._write(share, (earlier or 0) + 1, keep_others=earlier is not None or wave > 0)
+    def complete(self) -> RepairRun:
+        """Write the files that are not finished."""
+        attempt = self.ledger.properties.get("attempts", 0) + 1
+        pending = self.rows
+        if attempt > 1:
+            pending = join_lookup(pending, self.ledger.read("files").select(*_FILE), _FILE, "left_anti")
+        if attempt == 1 or not pending.isEmpty():
+            wave_of_file = F.pmod(F.xxhash64(*_FILE), F.lit(self.waves))
+            for wave in range(self.waves):
+                share = pending.where(wave_of_file == wave) if self.waves > 1 else pending
+                self._write(share, attempt, keep_others=attempt > 1 or wave > 0)
         schema = self.rows.withColumns({"repaired": F.lit(True), "file_key": file_key()}).schema
         return RepairRun(lambda: read_table(self.spark, self.table, schema).drop("file_key"), self.ledger)
 
@@ -121,6 +125,7 @@ class _Job:
 
         with self.ledger.transaction() as changes:
             _, files = run_together(self.spark, write_rows, write_log)
+            changes.properties["attempts"] = attempt
         totals = files.agg(F.count("*"), F.sum("n_repaired"), F.sum("n_unresolved")).fillna(0).first()
         log.info("Wrote %d files: %d rows repaired, %d unresolved", *totals)
 

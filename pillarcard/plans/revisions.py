@@ -4,11 +4,13 @@ A corrected file replaces the whole earlier one. Both jobs record the revision t
 corrections may come in any order and more than once.
 """
 
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pillarcard.errors import InputError
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope, in_scope, with_provenance
 from pillarcard.operators.scoring import build_report, counted, status_summary
@@ -22,10 +24,9 @@ _SCORE_TABLES = ("requirements", "indicators", "pillars")
 
 def store_measurements(store: Store, rows: DataFrame) -> None:
     """Store first deliveries as the `measurements` table at revision 0. Rows loaded twice are kept once."""
-    original = rows.distinct().withColumn("revision", F.lit(0))
+    _require_empty(store)
     with store.transaction() as changes:
-        changes.replace("measurements", original)
-        changes.replace("revisions", original.select(*_FILE, "revision").limit(0))
+        changes.replace("measurements", rows.distinct().withColumn("revision", F.lit(0)))
 
 
 def merge_resent_files(store: Store, resent: DataFrame) -> None:
@@ -43,20 +44,12 @@ def merge_resent_files(store: Store, resent: DataFrame) -> None:
 
 def store_report(store: Store, rows: DataFrame, weights: DataFrame, scope: Scope = DEFAULT_SCOPE) -> None:
     """Score the rows, each sheet row once, and store the five tables with the scope that a refresh must use."""
-    spark = rows.sparkSession
-    settings = spark.range(1, numPartitions=1).select(
-        F.lit(scope.directorate).alias("directorate"), F.lit(scope.community).alias("community")
-    )
-    tables = {
-        "filtered": with_provenance(in_scope(rows, scope).distinct()),
-        "weights": weights,
-        "scope": settings,
-        "revisions": rows.select(*_FILE, F.lit(0).alias("revision")).limit(0),
-    }
+    _require_empty(store)
     with store.transaction() as changes:
-        filtered, weights, *_ = run_together(spark, *(partial(changes.replace, *it) for it in tables.items()))
-        scores = _score_tables(filtered, weights, refreshed=False)
-        run_together(spark, *(partial(changes.replace, *it) for it in scores.items()))
+        changes.properties["scope"] = asdict(scope)
+        filtered = changes.replace("filtered", with_provenance(in_scope(rows, scope).distinct()))
+        tables = {**_score_tables(filtered, weights, refreshed=False), "weights": weights}
+        run_together(store.spark, *(partial(changes.replace, name, table) for name, table in tables.items()))
 
 
 def refresh_report(store: Store, resent: DataFrame) -> None:
@@ -68,7 +61,7 @@ def refresh_report(store: Store, resent: DataFrame) -> None:
     revisions = _newer_revisions(store, resent)
     if revisions.isEmpty():
         return
-    scope = Scope(*store.read("scope").first())
+    scope = Scope(**store.properties["scope"])
     with store.transaction() as changes:
         outgoing = join_lookup(store.read("filtered"), revisions.select(*_FILE), _FILE, "left_semi")
         corrected = with_provenance(_rows_of(in_scope(resent, scope), revisions).drop("revision"))
@@ -83,10 +76,17 @@ def refresh_report(store: Store, resent: DataFrame) -> None:
         )
 
 
+def _require_empty(store: Store) -> None:
+    if store.version:
+        raise InputError(f"{store.folder} is in use already; storing first deliveries would undo its corrections")
+
+
 def _newer_revisions(store: Store, resent: DataFrame) -> DataFrame:
     offered = resent.groupBy(*_FILE).agg(F.max("revision").alias("revision"))
-    compared = offered.join(store.read("revisions").withColumnRenamed("revision", "stored"), _FILE, "left")
-    return materialize(compared.where(F.col("stored").isNull() | (F.col("revision") > F.col("stored"))).drop("stored"))
+    if store.has("revisions"):
+        compared = offered.join(store.read("revisions").withColumnRenamed("revision", "stored"), _FILE, "left")
+        offered = compared.where(F.col("stored").isNull() | (F.col("revision") > F.col("stored"))).drop("stored")
+    return materialize(offered)
 
 
 def _rows_of(resent: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pillarcard.plans.suggest import SUGGESTION_TABLES, SuggestionRun, run_sugge
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, REPORT_SHEETS, REQUIRED_COLUMNS
 from pillarcard.sinks.tables import check_inputs_survive, write_report
+from pillarcard.sinks.workbooks import MAX_DATA_ROWS
 from pillarcard.sources.files import Source
 from pillarcard.sources.headers import raise_on_rejected
 from pillarcard.sources.tables import load_lookup, load_measurements
@@ -66,6 +67,7 @@ def workbook_workflow(
     community: str = DEFAULT_COMMUNITY,
     pillar_count: int = DEFAULT_PILLAR_COUNT,
     skip_invalid: bool = False,
+    rows_per_sheet: int = MAX_DATA_ROWS,
 ) -> WorkflowRun:
     """The procedure on files: write `repaired` workbooks, then a suggestion and a `report` from those copies."""
     check_inputs_survive(spark, output, [*SUGGESTION_TABLES, "repaired", "report"], workbooks, owners, weights)
@@ -78,6 +80,6 @@ def workbook_workflow(
     suggestion, scoring = run_together(
         spark,
         lambda: suggest_from_sheets(copies, pillars, scope, output),
-        lambda: score_sheets(copies, flat, scope, f"{output}/report"),
+        lambda: score_sheets(copies, flat, scope, f"{output}/report", rows_per_sheet=rows_per_sheet),
     )
     return WorkflowRun(suggestion, scoring, repair)

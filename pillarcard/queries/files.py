@@ -14,6 +14,9 @@ from pillarcard.schema import CELL_HEADERS, REPORT_SHEETS, SHEET_ROW
 from pillarcard.sinks.workbooks import MAX_DATA_ROWS, WrittenWorkbooks
 from pillarcard.sources import workbooks
 
+# Sheets well below the format's limit let many tasks write a large report side by side.
+_REPORT_OPTIONS = {"skip_invalid": True, "rows_per_sheet": 100_000}
+
 _PILLAR_SHEET = (
     "release_train string, squad string, pillar string, pillar_weight double, passed double, failed double, "
     "pct_obtained double, total double, pillar_result_pct double, pillar_score double"
@@ -79,15 +82,15 @@ def suggest_weights_from_workbooks(spark: SparkSession, folder: str) -> DataFram
 def score_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Score the workbooks into a five-sheet report, and return its pillar sheet as read back."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "workbook-report")
-    run = spreadsheets.score_workbooks(spark, tables["workbooks"], tables["pillar_config"], output, skip_invalid=True)
-    return _pillar_sheet(run.output)
+    inputs = (tables[name] for name in ("workbooks", "pillar_config"))
+    return _pillar_sheet(spreadsheets.score_workbooks(spark, *inputs, output, **_REPORT_OPTIONS).output)
 
 
 def workbook_workflow(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the workbooks, then take inventory of the copies and score them; return the pillar sheet."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "workbook-workflow")
     inputs = (tables[name] for name in ("workbooks", "acronym_owners", "pillar_config"))
-    return _pillar_sheet(workflow.workbook_workflow(spark, *inputs, output, skip_invalid=True).scoring.output)
+    return _pillar_sheet(workflow.workbook_workflow(spark, *inputs, output, **_REPORT_OPTIONS).scoring.output)
 
 
 def report_workbooks_by_train(spark: SparkSession, folder: str) -> DataFrame:

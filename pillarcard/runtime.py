@@ -95,11 +95,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has fewer splits than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions at once, so that the tail of one overlaps the others."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -13,22 +13,14 @@ from pillarcard.kernels import unpack
 from pillarcard.operators.catalogs import copy_for_each
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import Scope, in_scope
-from pillarcard.operators.scoring import Report
+from pillarcard.operators.scoring import READING_ORDER, Report
 from pillarcard.runtime import materialize, run_together
-from pillarcard.schema import DECLARATION_ORDER, HEADERS, PAIR, REPORT_SHEETS, TEAM
+from pillarcard.schema import HEADERS, REPORT_SHEETS
 from pillarcard.sinks import cells
 from pillarcard.sinks.workbooks import MAX_DATA_ROWS, Sheet, WrittenWorkbooks, sheet_rows, write_books
 from pillarcard.sources.headers import unless_null_word
 from pillarcard.sources.workbooks import DAYS_1900_TO_1904, Sheets, cell_kind
 
-# For each table, the text columns and then the numeric columns that its sheet is sorted by.
-_SORT_KEYS = {
-    "filtered": (["source_path"], ["source_row"]),
-    "requirements": ([*TEAM, *PAIR], ["match_no"]),
-    "indicators": ([*TEAM, "pillar", "indicator"], ["pillar_weight", "indicator_weight"]),
-    "pillars": ([*TEAM, "pillar"], ["pillar_weight"]),
-    "weights": ([], list(DECLARATION_ORDER)),
-}
 _DERIVED = ("source_file", "directorate")
 
 
@@ -64,7 +56,7 @@ def copied_filtered_sheet(sheets: Sheets, scope: Scope) -> Sheet:
     rows = in_scope(sheets.data_rows(), scope).withColumn("_safe", computed_once(cells.escaped(F.col("cells"))))
     added = F.transform(cells.escaped(F.array(*_DERIVED)), lambda text: cells.cell(text))
     xml = F.concat_ws("", F.transform(places, _copied_cell), added)
-    return Sheet(REPORT_SHEETS["filtered"], headers + derived, sheet_rows(rows, xml, *_SORT_KEYS["filtered"]))
+    return Sheet(REPORT_SHEETS["filtered"], headers + derived, sheet_rows(rows, xml, *READING_ORDER["filtered"]))
 
 
 def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]:
@@ -74,7 +66,7 @@ def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]
     def render(name: str) -> Sheet:
         if name == "filtered" and filtered:
             return filtered
-        texts, numbers = ([key for key in keys if key in tables[name].columns] for keys in _SORT_KEYS[name])
+        texts, numbers = ([key for key in keys if key in tables[name].columns] for keys in READING_ORDER[name])
         sheet = Sheet.of_table(REPORT_SHEETS[name], tables[name], published[name].columns, texts, numbers)
         return sheet if name == "filtered" else replace(sheet, rows=materialize(sheet.rows))
 

@@ -25,10 +25,13 @@ MAX_SEGMENTS = 16
 
 
 class _Tables:
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict]):
+    """Named tables, and `properties`: a few plain values that are committed along with them."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict], properties: dict):
         self.spark = spark
         self.folder = folder
-        self._tables = tables
+        self.properties = dict(properties)
+        self._tables = dict(tables)
 
     def has(self, name: str) -> bool:
         return name in self._tables
@@ -55,7 +58,11 @@ class _Tables:
 
 
 class Transaction(_Tables):
-    """Changes that are written but not yet visible. Each method returns the rows that it wrote."""
+    """Changes that are written but not yet visible. Each write returns the rows that it wrote."""
+
+    def start_afresh(self) -> None:
+        """Forget all tables and properties. Their files stay where they are."""
+        self._tables, self.properties = {}, {}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
@@ -92,19 +99,21 @@ class Store(_Tables):
     """The tables in a folder as of its latest commit. `version` counts the commits. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, str(folder), {})
+        super().__init__(spark, str(folder), {}, {})
         commits = filesystem.names_in(spark, f"{folder}/commits", "*.json")
         self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
         if self.version:
-            self._tables = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
+            commit = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
+            self._tables, self.properties = commit["tables"], commit["properties"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made inside the block, unless it fails."""
-        changes = Transaction(self.spark, self.folder, dict(self._tables))
+        changes = Transaction(self.spark, self.folder, self._tables, self.properties)
         yield changes
-        filesystem.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(changes._tables))
-        self._tables = changes._tables
+        commit = json.dumps({"tables": changes._tables, "properties": changes.properties})
+        filesystem.publish_text(self.spark, self._commit_path(self.version + 1), commit)
+        self._tables, self.properties = changes._tables, changes.properties
         self.version += 1
 
     def live_folders(self) -> list[str]:

@@ -3,21 +3,26 @@
 Each table is a folder of its own that Spark replaces; whatever else the output folder holds is left alone.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
 from pillarcard.operators.scoring import Report
-from pillarcard.runtime import leaves_cores_idle, run_together
+from pillarcard.runtime import run_together
 from pillarcard.schema import HEADERS
 from pillarcard.sources.files import Source, paths_of
 
+# Data files, partition folders and hidden bookkeeping.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|[_.]")
+_INSPECTED_ENTRIES = 50
+
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -37,12 +42,25 @@ def check_inputs_survive(spark: SparkSession, output: str, tables: Iterable[str]
             raise InputError(f"The input {path} lies in a table that this job writes; choose another output")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if a path holds something that does not look like a table written by an earlier run."""
+    for name in filesystem.first_names_in(spark, path, _INSPECTED_ENTRIES):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise InputError(f"{path} holds {name}, which is no earlier output; choose another output folder")
+
+
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of the earlier output at a path."""
+    check_replaceable(frame.sparkSession, path)
+    return frame.write.mode("overwrite")
+
+
 def save_table(frame: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False) -> None:
     """Write a Parquet table in place of an earlier one.
 
     With `keep_others`, only the partitions that the frame has rows for are replaced.
     """
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer = replacing(frame, path).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
 
 
@@ -62,7 +80,7 @@ def write_csv(frame: DataFrame, path: str) -> DataFrame:
     Null is an empty field and '' a quoted one, so the two stay apart.
     """
     headed = frame.toDF(*(HEADERS.get(name, name) for name in frame.columns))
-    headed.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    replacing(headed, path).options(**_CSV_DIALECT).csv(path)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
@@ -82,15 +100,21 @@ def write_report(report: Report, output: str, write: Callable[[DataFrame, str],
     return Report(*run_together(report.pillars.sparkSession, *writes))
 
 
+def write_csv_report(report: Report, output: str) -> Report:
+    """Write the five tables as CSV, with the scores in reading order, and return them as read back."""
+    return write_report(report.with_sorted_scores(), output, write_csv)
+
+
 def gathered(scan: DataFrame, key: str) -> DataFrame:
     """Scanned rows, arranged so that writing one folder per `key` makes few files.
 
     Landed tables usually keep a key's rows together already. Reading that one column tells whether they do,
     and saves shuffling all the others. Otherwise the rows are rebalanced, which also splits a large key.
     """
-    if leaves_cores_idle(scan):
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        return scan.withColumn("_split", F.spark_partition_id()).repartition(cores, key, "_split").drop("_split")
-    located = scan.select(key, F.spark_partition_id().alias("_split"))
-    pieces, keys = located.agg(F.approx_count_distinct(F.xxhash64(key, "_split")), F.approx_count_distinct(key)).first()
-    return scan if pieces <= 2 * (keys + scan.rdd.getNumPartitions()) else scan.hint("rebalance", key)
+    located = scan.withColumn("_split", F.spark_partition_id())
+    counts = (F.approx_count_distinct(it) for it in (F.xxhash64(key, "_split"), key, "_split"))
+    pieces, keys, splits = located.agg(*counts).first()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if splits < cores:
+        return located.repartition(cores, key, "_split").drop("_split")
+    return scan if pieces <= 2 * (keys + splits) else scan.hint("rebalance", key)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
-from pillarcard.runtime import leaves_cores_idle
 
 # What a job accepts as an input: a frame that is already loaded, one path or several.
 Source = DataFrame | str | os.PathLike | Sequence[str | os.PathLike]
@@ -58,6 +57,5 @@ def load_bodies(spark: SparkSession, source: Source, extension: str, **read_opti
 
 def spread(bodies: DataFrame) -> DataFrame:
     """Share files out over all cores when they sit in few splits: decoding costs far more than moving them."""
-    if not leaves_cores_idle(bodies):
-        return bodies
-    return bodies.repartition(bodies.sparkSession.sparkContext.defaultParallelism, "source_path")
+    cores = bodies.sparkSession.sparkContext.defaultParallelism
+    return bodies.repartition(cores, "source_path") if bodies.rdd.getNumPartitions() < cores else bodies

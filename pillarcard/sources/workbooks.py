@@ -45,24 +45,23 @@ def decode(workbooks: DataFrame, selectors: Sequence[str | int] = (FIRST_SHEET,)
     wanted = workbooks.select("source_path", "body", F.explode(keys).alias("sheet_key"))
     blocks = wanted.mapInArrow(unpack.read_blocks, from_arrow_schema(unpack.BLOCKS))
     no_such_sheet = F.when(F.col("sheet_name").isNull(), "the requested sheet does not exist")
-    return blocks.withColumns(
-        {"headers": headers.unique_headers(F.col("header_cells")), "problem": F.coalesce("problem", no_such_sheet)}
+    shown = F.transform("header.cells", lambda text, index: _shown(text, cell_kind(index, "header.kinds")))
+    return (
+        blocks.withColumn("header", shown)
+        .withColumn("headers", headers.unique_headers(F.col("header")))
+        .withColumn("problem", F.coalesce("problem", no_such_sheet))
+        .drop("header")
     )
 
 
-def cell_kind(index: Column) -> Column:
-    return F.substring("kinds", index + 1, F.lit(1))
+def cell_kind(index: Column, kinds: str = "kinds") -> Column:
+    return F.substring(kinds, index + 1, F.lit(1))
 
 
 def cell_value(index: Column) -> Column:
-    """The text of a row's cell: null if it is empty, an error or a null word, with dates spelled out."""
-    text, kind = F.get("cells", index), cell_kind(index)
-    return (
-        F.when(kind == unpack.TEXT, headers.unless_null_word(text))
-        .when(kind == unpack.NUMBER, text)
-        .when(kind == unpack.DATE, _date_text(text))
-        .when(kind == unpack.BOOLEAN, (text == "1").cast("string"))
-    )
+    """The text of a row's cell: null if it is empty, an error or a null word."""
+    kind = cell_kind(index)
+    return _shown(F.when(kind != unpack.ERROR, headers.unless_null_word(F.get("cells", index))), kind)
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ class Sheets:
         rows = (
             headers.with_positions(with_provenance(judged), CELL_HEADERS)
             .select("*", F.inline(kept_rows))
-            .drop("rows", "header_cells")
+            .drop("rows")
             .withColumn("values", computed_once(F.transform(F.array("at.*"), cell_value)))
         )
         values = {name: F.col("values")[index] for index, name in enumerate(CELL_HEADERS)}
@@ -154,6 +153,12 @@ def resolve_sheets(workbooks: DataFrame, selectors: DataFrame) -> DataFrame:
     return found.unionByName(not_found, allowMissingColumns=True)
 
 
+def _shown(text: Column, kind: Column) -> Column:
+    """A raw cell with dates and booleans spelled out."""
+    as_boolean = (text == "1").cast("string")
+    return F.when(kind == unpack.DATE, _date_text(text)).when(kind == unpack.BOOLEAN, as_boolean).otherwise(text)
+
+
 def _date_text(serial_text: Column) -> Column:
     """A serial date as 'YYYY-MM-DD HH:MM:SS', to the nearest second; null if it is outside the calendar."""
     serial = serial_text.cast("double")

@@ -62,17 +62,18 @@ def maintain(
 ) -> StreamingQuery:
     """Start a query that hands each batch to `apply` inside one transaction on the store at `output`.
 
-    Commit n holds batch n - 1. A batch that is delivered again after a stop is thus recognized, and changes nothing.
+    Each commit records its batch, so one that is delivered again after a stop is recognized and changes nothing.
     """
     store = Store(stream.sparkSession, output)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < store.version:
+        if batch_id <= store.properties.get("batch_id", -1):
             # The batch must still be computed, or the stream's own state would not take it in.
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as changes:
             apply(batch, changes)
+            changes.properties["batch_id"] = batch_id
 
     return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(commit), output, interval)
 

@@ -63,7 +63,7 @@ def test_gaps_stay_and_trailing_empty_rows_go_in_a_sheet_of_several_blocks(spark
 
 
 def test_extra_columns_with_repeated_and_absent_headers(spark):
-    headers = [*ALL_HEADERS, "Status", None, "Status.1", 2024, "When"]
+    headers = [*ALL_HEADERS, "Status", None, "Status.1", 2024, '<c s="2"><v>0</v></c>']
     body = simple_workbook(
         headers, [*cells(), "again", "lost", '<c t="b"><v>1</v></c>', 1.5, '<c s="1"><v>1.5</v></c>'], date1904=True
     )
@@ -73,7 +73,7 @@ def test_extra_columns_with_repeated_and_absent_headers(spark):
             ("Status.2", "text", "again"),
             ("Status.1", "boolean", "true"),
             ("2024", "number", "1.5"),
-            ("When", "date", "1904-01-02 12:00:00"),
+            ("1904-01-01 00:00:00", "date", "1904-01-02 12:00:00"),
         ],
     )
 
@@ -145,13 +145,14 @@ def test_csv_layouts(spark, tmp_path, output):
         "trailing.csv": f'{CSV_HEADER}\n"a"b,c\n',
         "semicolons.csv": CSV_HEADER.replace(",", ";"),
         "blank.csv": "\n\n",
+        "latin.csv": f"{CSV_HEADER}\nAção".encode("latin-1"),
     }
     exports = admit_exports(spark, save_files(tmp_path / "in", contents), output, skip_invalid=True)
     assert_same_rows(
         exports.rows().select("source_row", "quantity", "squad", "acronym"),
         [(2, " 1 ", 'a,"b"\r\n\nc', None), (3, None, None, None), (4, "2", '5" disk\\', None)],
     )
-    assert_same_rows(exports.rejected().groupBy("verdict").count(), [("unreadable", 3), ("missing_columns", 1)])
+    assert_same_rows(exports.rejected().groupBy("verdict").count(), [("unreadable", 4), ("missing_columns", 1)])
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -168,7 +169,7 @@ def test_delivered_workbook_rows(spark, medium_folder, first_sheets):
     assert_same_rows(untagged(files.workbook_scan(spark, medium_folder)), plain_readers.measurement_rows(first_sheets))
 
 
-def test_delivered_csv_rows(spark, medium_folder, csv_sheets):
+def test_delivered_csv_rows(spark, medium_folder, csv_sheets, at_both_scales):
     assert_same_rows(untagged(files.csv_scan(spark, medium_folder)), plain_readers.measurement_rows(csv_sheets))
 
 

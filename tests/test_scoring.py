@@ -12,7 +12,7 @@ from pillarcard.runtime import literal_frame
 from pillarcard.schema import HEADERS
 from pillarcard.sources.tables import load_measurements
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import PILLARS, data_files, hierarchy, measurements
+from tests.samples import PILLARS, data_files, hierarchy, measurements, save_files
 
 FILE_B = "in/DIR B_squads_atualizadas.xlsx"
 ROWS = [
@@ -129,6 +129,13 @@ def test_unusable_inputs_fail_before_anything_is_written(spark, rows, output):
     assert not data_files(output)
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, rows, tmp_path):
+    save_files(tmp_path, {"weights/mine.json": "[]"})
+    with pytest.raises(InputError, match="holds mine.json"):
+        score(spark, rows, hierarchy(spark), str(tmp_path))
+    assert (tmp_path / "weights/mine.json").exists()
+
+
 def test_tables_under_spreadsheet_headers_are_combined_by_name(spark, tmp_path):
     headed = measurements(spark, {}).drop("source_path", "note").withColumns({"quantity": F.lit(4), "a.b": F.lit(1)})
     headed.withColumnsRenamed(HEADERS).toPandas().to_parquet(tmp_path / "DIR A+B 100%.parquet", coerce_timestamps="us")
@@ -165,10 +172,13 @@ def test_a_request_without_rows_gets_a_warning_with_the_available_values(spark,
     assert (warning.request_id, warning["filter"], warning.available[0]) == (2, "community", ("CYBER SECURITY", 15))
 
 
-def test_csv_tables_carry_the_spreadsheet_headers(spark, rows, tmp_path):
+def test_csv_tables_are_sorted_and_carry_the_spreadsheet_headers(spark, rows, tmp_path):
     run = score(spark, rows, hierarchy(spark), str(tmp_path), table_format="csv")
     assert_same_rows(run.output.pillars, EXPECTED_PILLARS)
-    assert next((tmp_path / "pillars").glob("*.csv")).read_text().splitlines()[0] == (
+    (file,) = (tmp_path / "pillars").glob("*.csv")
+    header, *lines = file.read_text().splitlines()
+    assert [tuple(line.split(",")[:3]) for line in lines] == [row[:3] for row in EXPECTED_PILLARS]
+    assert header == (
         "Release Train,Squad,Pilar,Peso Pilar %,PASSED,FAILED,Percentual obtido,TOTAL,"
         "Resultado Pilar %,Pontuacao Pilar Final"
     )
