@@ -10,6 +10,7 @@ from pillarcard.functions.text import stripped
 
 # A plain cast would also accept '3d', '0x1p3', 'NaN' and 'Infinity'.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL_COMMA = r"\A[+-]?(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+),[0-9]+\z"
 _COUNT = r"\A[0-9]{1,15}+\z"
 
 
@@ -27,6 +28,13 @@ def amount(value: Column | str) -> Column:
     return F.coalesce(number(value), F.lit(0.0))
 
 
+def local_amount(value: Column | str) -> Column:
+    """Like `amount`, but also reading a percent sign and the decimal comma of '85,5' or '1.204,00'."""
+    bare = F.regexp_replace(stripped(value), r"%\z", "")
+    with_point = F.when(bare.rlike(_DECIMAL_COMMA), F.translate(bare, ",.", ".")).otherwise(bare)
+    return F.coalesce(number(value), amount(with_point))
+
+
 def pass_rate(passed: Column | str = "passed", failed: Column | str = "failed") -> Column:
     """The passed share in percent; 0 unless passed and failed add up to more than 0."""
     total = as_column(passed) + as_column(failed)

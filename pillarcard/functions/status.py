@@ -20,9 +20,9 @@ def status_class(status: Column | str = "status") -> Column:
     return F.when(text.isin(*_CLASSES), text).otherwise(by_spelling)
 
 
-def amount_of(wanted: str) -> Column:
+def amount_of(wanted: str, amount: str = "amount") -> Column:
     """Aggregate of classified rows: the total amount of one status class, 0 if it has no row."""
-    return F.sum(F.when(F.col("status_class") == wanted, F.col("amount")).otherwise(0.0))
+    return F.sum(F.when(F.col("status_class") == wanted, F.col(amount)).otherwise(0.0))
 
 
 def is_failure() -> Column:

@@ -1,21 +1,32 @@
 """Data quality reports: how raw cells are read, and which rows distort or never reach a score."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarcard.functions.numbers import amount, number, pass_rate
-from pillarcard.functions.status import status_class
+from pillarcard.functions.numbers import amount, local_amount, number, pass_rate
+from pillarcard.functions.status import amount_of, status_class
 from pillarcard.functions.text import label, normalized, stripped
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.ordering import order_statistics
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope
-from pillarcard.operators.scoring import counted, of_named_systems, status_summary
+from pillarcard.operators.scoring import counted, merge_summaries, of_named_systems, status_summary, total_scores
+from pillarcard.operators.weights import with_near_pair
 from pillarcard.runtime import materialize
-from pillarcard.schema import PAIR, PERCENTAGE, SHEET_ROW, TEAM
+from pillarcard.schema import FAILED, PAIR, PASSED, PERCENTAGE, SHEET_ROW, TEAM
 
 LABEL_COLUMNS = ("community", *TEAM, "acronym", *PAIR)
 MEASUREMENT_CELLS = (*LABEL_COLUMNS, "status", "quantity", "measured_at")
 
+_STATUS_OF_MEASURE = {"passed": PASSED, "failed": FAILED, "pct_obtained": PERCENTAGE}
+
+# For each way of cleaning: the reading of quantities that it uses, and whether it corrects misspelt pairs.
+_CLEANUPS = {
+    "as_delivered": ("amount", False),
+    "with_local_numbers": ("local", False),
+    "with_pairs_respelt": ("amount", True),
+    "with_both": ("local", True),
+}
+
 
 def label_forms(rows: DataFrame) -> DataFrame:
     """Every distinct value of the label columns, with its row count and its three cleaned forms."""
@@ -142,3 +153,28 @@ def quantity_outliers(rows: DataFrame, min_group: int = 8, spreads: float = 3.0)
     )
     outliers = join_lookup(counts, suspect_groups, group).where(~F.col("amount").between(floor, ceiling))
     return outliers.drop(*group).distinct()
+
+
+def cleanup_impact(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each team's total as delivered, and if local number formats were read, misspelt pairs matched, or both.
+
+    This tells whether the dirt that the other reports list is worth cleaning. The rows are read once.
+    """
+    sums = (
+        amount_of(status, reading).alias(f"{measure}_{reading}")
+        for reading in ("amount", "local")
+        for measure, status in _STATUS_OF_MEASURE.items()
+    )
+    summary = materialize(counted(rows).withColumn("local", local_amount("quantity")).groupBy(*TEAM, *PAIR).agg(*sums))
+    near = with_near_pair(summary.select(*PAIR).distinct(), weights)
+
+    def variant(name: str, reading: str, respelt: bool) -> Column:
+        pair = (F.coalesce(f"near_{it}", it).alias(it) if respelt else it for it in PAIR)
+        measures = (F.col(f"{it}_{reading}").alias(it) for it in _STATUS_OF_MEASURE)
+        return F.struct(F.lit(name).alias("variant"), *pair, *measures)
+
+    variants = F.array(*(variant(name, *cleanup) for name, cleanup in _CLEANUPS.items()))
+    parts = join_lookup(summary, near, PAIR, "left").select(*TEAM, F.inline(variants))
+    unit = ("variant", *TEAM)
+    scores = (F.max(F.when(F.col("variant") == name, F.col("total_score"))).alias(name) for name in _CLEANUPS)
+    return total_scores(merge_summaries(parts, unit), weights, unit).groupBy(*TEAM).agg(*scores)

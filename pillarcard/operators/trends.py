@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarcard.functions.months import month_label, month_no
+from pillarcard.functions.numbers import comparable, result_pct, weighted
 from pillarcard.functions.status import is_failure
 from pillarcard.functions.text import normalized
 from pillarcard.operators.cooccurrence import cooccurrence
@@ -16,6 +17,7 @@ from pillarcard.operators.scoring import (
     counted,
     merge_summaries,
     of_named_systems,
+    pair_worth,
     status_summary,
     status_totals,
     total_scores,
@@ -49,6 +51,34 @@ def monthly_scores(rows: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def score_changes(rows: DataFrame, weights: DataFrame, places: int = 3) -> DataFrame:
+    """The requirements that moved each team's total the most from one calendar month to the next.
+
+    A requirement that is measured in only one of the two months has null points in the other, and counts as 0.
+    """
+    unit = (*TEAM, "month_no")
+    points = F.coalesce(weighted(result_pct(), "worth"), F.lit(0.0))
+    # Each month's points take part in two comparisons: as the later month, and as the earlier one.
+    lag = F.col("lag")
+    compared = (
+        status_summary(dated(rows), unit)
+        .join(pair_worth(weights), list(PAIR), "left")
+        .withColumn("lag", F.explode(F.lit([0, 1])))
+        .withColumn("month_no", F.col("month_no") + lag)
+        .repartition(*unit)
+        .groupBy(*unit, *PAIR)
+        .agg(F.max(F.when(lag == 1, points)).alias("points_before"), F.max(F.when(lag == 0, points)).alias("points"))
+        .withColumn("change", F.zeroifnull("points") - F.zeroifnull("points_before"))
+    )
+    month, size = Window.partitionBy(*unit), comparable(F.abs("change"))
+    has_both_months = (F.count("points_before").over(month) > 0) & (F.count("points").over(month) > 0)
+    return (
+        compared.withColumns({"both": has_both_months, "place": F.row_number().over(month.orderBy(size.desc(), *PAIR))})
+        .where(F.col("both") & (size > 0) & (F.col("place") <= places))
+        .select(*TEAM, month_label().alias("month"), "place", *PAIR, "points_before", "points", "change")
+    )
+
+
 def latest_per(checks: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Of rows that are unique per `keys` and `time`, the latest per key. A null time is the oldest."""
     values = [name for name in checks.columns if name not in (*keys, time)]

@@ -49,19 +49,20 @@ def audit(hierarchy: DataFrame, summary: DataFrame) -> DataFrame:
 
 def unconfigured_pairs(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Measured pairs that no weight matches, each with the first configured pair that it may misspell."""
-    measured = (
-        counted(rows)
-        .groupBy(*PAIR)
-        .agg(F.count_distinct(*TEAM).alias("n_teams"), F.count("*").alias("n_rows"))
-        .join(weights.select(*PAIR), list(PAIR), "left_anti")
-    )
+    measured = counted(rows).groupBy(*PAIR).agg(F.count_distinct(*TEAM).alias("n_teams"), F.count("*").alias("n_rows"))
+    return with_near_pair(measured, weights)
+
+
+def with_near_pair(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Those of some distinct pairs that are not configured, with `near_indicator` and `near_requirement`."""
+    unconfigured = pairs.join(weights.select(*PAIR), list(PAIR), "left_anti")
     first = F.min(F.struct(*DECLARATION_ORDER, *PAIR))
     near = (
         weights.dropna(subset=PAIR)
         .groupBy(pair_spelling().alias("spelling"))
         .agg(*(first[name].alias(f"near_{name}") for name in PAIR))
     )
-    return measured.withColumn("spelling", pair_spelling()).join(near, "spelling", "left").drop("spelling")
+    return unconfigured.withColumn("spelling", pair_spelling()).join(near, "spelling", "left").drop("spelling")
 
 
 def merge_suggestion(stored: DataFrame, suggested: DataFrame) -> DataFrame:

@@ -60,6 +60,12 @@ def monthly_score_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trends.monthly_scores(tables.scoped(), tables.weights())
 
 
+def score_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The three requirements that moved each team's total the most from one month to the next."""
+    tables = Tables(spark, folder)
+    return trends.score_changes(tables.scoped(), tables.weights())
+
+
 def latest_check_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Pillar scores from only the latest check of each system on each requirement."""
     tables = Tables(spark, folder)

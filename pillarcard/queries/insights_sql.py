@@ -11,13 +11,17 @@ from pillarcard.queries.tables_sql import (
     counted_rows,
     normalized,
     pillars_of,
+    requirements_of,
     statement,
     stripped,
+    summary_of,
 )
 from pillarcard.queries.weights_sql import DRAFT_STEPS
 
 _WORTH = "pillar_weight * indicator_weight * requirement_weight / 10000"
 _MONTH = "strftime(measured_at, '%Y-%m') AS month, year(measured_at) * 12 + month(measured_at) AS month_no"
+_DATED = f"SELECT *, {_MONTH} FROM counted WHERE measured_at IS NOT NULL"
+_TEAM_MONTH = f"{TEAM}, month_no"
 _FAILURES = f"""
     SELECT {normalized("acronym")} AS system_key, indicator, requirement, amount, {_MONTH}
     FROM counted
@@ -110,12 +114,34 @@ MONTHLY_SCORE_TREND = statement(
     FROM monthly m JOIN monthly e
         ON e.release_train = m.release_train AND e.squad = m.squad AND m.month_no - e.month_no BETWEEN 0 AND 2
     GROUP BY m.release_train, m.squad, m.month, m.total_score""",
-    dated=f"SELECT *, {_MONTH} FROM counted WHERE measured_at IS NOT NULL",
+    dated=_DATED,
     monthly=f"""
         SELECT {TEAM}, month, month_no, sum(pillar_score) AS total_score
         FROM ({pillars_of("dated", f"{TEAM}, month, month_no")}) GROUP BY {TEAM}, month, month_no""",
 )
 
+SCORE_CHANGE_CAUSES = statement(
+    f"""
+    SELECT {TEAM}, month,
+        row_number() OVER (
+            PARTITION BY {TEAM}, month ORDER BY round(abs(change) + 1e-11, 6) DESC, indicator, requirement
+        )::INTEGER AS place,
+        indicator, requirement, points_before, points, change
+    FROM (
+        SELECT *, coalesce(points, 0) - coalesce(points_before, 0) AS change
+        FROM earned FULL JOIN (
+            SELECT {TEAM}, month_no + 1 AS month_no, indicator, requirement, points AS points_before FROM earned
+        ) USING ({TEAM}, month_no, indicator, requirement))
+    JOIN (SELECT DISTINCT {TEAM}, month_no, month FROM dated) USING ({TEAM}, month_no)
+    SEMI JOIN (SELECT {TEAM}, month_no + 1 AS month_no FROM dated) USING ({TEAM}, month_no)
+    WHERE round(abs(change), 6) > 0 QUALIFY place <= 3""",
+    dated=_DATED,
+    earned=f"""
+        SELECT {TEAM}, month_no, indicator, requirement, sum(result_pct * {_WORTH} / 100) AS points
+        FROM ({requirements_of(f"({summary_of('dated', _TEAM_MONTH)})", _TEAM_MONTH)})
+        GROUP BY {TEAM}, month_no, indicator, requirement""",
+)
+
 LATEST_CHECK_SCORES = statement(
     pillars_of("latest"),
     latest=f"""

@@ -47,3 +47,9 @@ def team_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Counts far outside what the same system usually reports for a requirement."""
     return quality.quantity_outliers(Tables(spark, folder).scoped())
+
+
+def cleanup_score_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each team's total would be if decimal commas were read and misspelt requirements matched."""
+    tables = Tables(spark, folder)
+    return quality.cleanup_impact(tables.scoped(), tables.weights())

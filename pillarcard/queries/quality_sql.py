@@ -1,6 +1,16 @@
 """The results of the data quality queries, stated in DuckDB SQL."""
 
-from pillarcard.queries.tables_sql import IN_SCOPE, STATUS_CLASS, TEAM, amount, normalized, number, statement, stripped
+from pillarcard.queries.tables_sql import (
+    IN_SCOPE,
+    STATUS_CLASS,
+    TEAM,
+    amount,
+    normalized,
+    number,
+    pillars_of,
+    statement,
+    stripped,
+)
 
 _LABEL_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS column_name, {name} AS raw_value, count(*) AS n_rows FROM measurements GROUP BY {name}"
@@ -83,3 +93,36 @@ QUANTITY_OUTLIERS = statement(
         WHERE status_class IN ('PASSED', 'FAILED') AND {number("quantity")} IS NOT NULL
             AND {normalized("acronym")} <> ''""",
 )
+
+_WITHOUT_PERCENT = f"regexp_replace({stripped('quantity')}, '%$', '')"
+_CLEANED_TOTALS = [
+    f"(SELECT {TEAM}, sum(pillar_score) AS {name} FROM ({pillars_of(f'(SELECT {columns} FROM both_readings)')}) "
+    f"GROUP BY {TEAM})"
+    for name, columns in {
+        "as_delivered": "*",
+        "with_local_numbers": "* REPLACE (local_amount AS amount)",
+        "with_pairs_respelt": "* REPLACE (meant[1] AS indicator, meant[2] AS requirement)",
+        "with_both": "* REPLACE (local_amount AS amount, meant[1] AS indicator, meant[2] AS requirement)",
+    }.items()
+]
+
+CLEANUP_SCORE_IMPACT = statement(
+    "SELECT * FROM " + " NATURAL JOIN ".join(_CLEANED_TOTALS),
+    meanings=f"""
+        SELECT m.*, [coalesce(w.indicator, m.indicator), coalesce(w.requirement, m.requirement)] AS meant
+        FROM (SELECT DISTINCT indicator, requirement FROM counted) m
+        LEFT JOIN (SELECT * FROM weights WHERE indicator IS NOT NULL AND requirement IS NOT NULL) w
+            ON {normalized("w.indicator")} = {normalized("m.indicator")}
+            AND {normalized("w.requirement")} = {normalized("m.requirement")}
+        QUALIFY row_number() OVER (
+            PARTITION BY m.indicator, m.requirement
+            ORDER BY w.indicator <> m.indicator OR w.requirement <> m.requirement,
+                pillar_no, indicator_no, requirement_no) = 1""",
+    both_readings=f"""
+        SELECT *, {amount("pointed")} AS local_amount FROM (
+            SELECT *, CASE
+                WHEN regexp_full_match({_WITHOUT_PERCENT}, '[+-]?([0-9]+|[0-9]{{1,3}}([.][0-9]{{3}})+),[0-9]+')
+                THEN replace(replace({_WITHOUT_PERCENT}, '.', ''), ',', '.') ELSE {_WITHOUT_PERCENT} END AS pointed
+            FROM counted)
+        JOIN meanings USING (indicator, requirement)""",
+)
