@@ -17,6 +17,11 @@ MANIFEST = "file string, sheet_rows array<bigint>"
 # Index of the date style in the style sheet below.
 DATE_STYLE = 1
 
+# Text cells are shuffled in a short form. They are written as inline strings, which spreadsheet programs never
+# evaluate, even if they start with '='.
+SHORT_TEXT_CELL = ("<t>", "</t>")
+_TEXT_CELL = ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>")
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -94,7 +99,7 @@ def _write_sheet(archive: zipfile.ZipFile, number: int, header: str, rows: Itera
     """Write one sheet and return the number of its rows after the first."""
     row_numbers = count(1)
     lines = (f'<row r="{next(row_numbers)}">{cells}</row>' for cells in chain([header] if header else [], rows))
-    pieces = iter(lambda: "".join(islice(lines, _ROWS_PER_PIECE)).encode(), b"")
+    pieces = iter(lambda: _in_full("".join(islice(lines, _ROWS_PER_PIECE))), b"")
     held = bytearray(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
     while len(held) <= _ZIP64_FROM_BYTES and (piece := next(pieces, None)):
         held += piece
@@ -104,6 +109,13 @@ def _write_sheet(archive: zipfile.ZipFile, number: int, header: str, rows: Itera
     return max(next(row_numbers) - 2, 0)
 
 
+def _in_full(rows: str) -> bytes:
+    xml = rows.encode()
+    for short, full in zip(SHORT_TEXT_CELL, _TEXT_CELL, strict=True):
+        xml = xml.replace(short.encode(), full.encode())
+    return xml
+
+
 def _fixed_parts(names: Sequence[str], date1904: bool) -> dict[str, str]:
     parts = [("worksheet", f"worksheets/sheet{number}.xml") for number in range(1, len(names) + 1)]
     parts.append(("styles", "styles.xml"))

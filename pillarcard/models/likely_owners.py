@@ -79,9 +79,10 @@ def _clue_keys(clues: dict[str, Sequence[str]]) -> Column:
     """A hash for each clue of a row; null for a clue that it lacks a value for."""
     keys = []
     for name, columns in clues.items():
-        values = F.concat(*(F.concat(_cleaned(column).cast("string"), F.lit("\n")) for column in columns))
-        # The hash passes over a null, so a missing value leaves the hash of the name alone.
-        keys.append(F.nullif(F.xxhash64(F.lit(name), values), F.xxhash64(F.lit(name))))
+        key = F.xxhash64(F.lit(name), *map(_cleaned, columns))
+        for column in {"check", "acronym", "month_no"}.intersection(columns):
+            key = F.when(_cleaned(column).isNotNull(), key)
+        keys.append(key)
     return F.array(*keys)
 
 

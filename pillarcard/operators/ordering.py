@@ -38,7 +38,10 @@ def running(
     if not (hot_groups := _hot_groups(rows, keys)).isEmpty():
         hot = Lookup(hot_groups, ["_group"])
         slices = _sliced(hot.join(rows, "left_semi"), keys, order, list(values), aggregate)
-        rows = hot.join(rows, "left_anti").unionByName(slices)
+        # Slices are dealt out by number, since hashing a few large ones would put several in one task.
+        n_tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        others = hot.join(rows, "left_anti").withColumn("_slice", F.pmod("_group", F.lit(n_tasks)).cast("int"))
+        rows = others.unionByName(slices).repartitionById(n_tasks, "_slice")
     window = Window.partitionBy(*keys, "_slice").orderBy("_side", *order)
     up_to_row = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,11 +16,11 @@ from pillarcard.schema import PAIR, TEAM
 def system_reports(rows: DataFrame, *extras: Column) -> DataFrame:
     """How many rows each team reports for each system, with the names tidied as in the owner list.
 
-    Rows are counted under their raw names first, so that each spelling is cleaned once and not once per
-    row. A tidied key can therefore occur more than once.
+    Rows are counted under their raw names, and the counts stored, so that each spelling is cleaned and tested
+    once and not once per row. A tidied key can therefore occur more than once.
     """
     spellings = rows.groupBy("acronym", *TEAM).agg(F.count("*").alias("n_rows"), *extras)
-    return tidy_entries(spellings)
+    return materialize(tidy_entries(spellings))
 
 
 def is_identified() -> Column:
@@ -74,7 +74,7 @@ def ownership_conflicts(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def propose_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """For each unresolved system, the team that reports it most often elsewhere, if any does."""
-    reports = materialize(system_reports(rows))
+    reports = system_reports(rows)
     votes = reports.where(is_identified()).groupBy("acronym", *TEAM).agg(F.sum("n_rows").alias("n_votes"))
     winner = F.min(F.struct((-F.col("n_votes")).alias("fewer"), *TEAM))
     elected = votes.groupBy("acronym").agg(
@@ -127,9 +127,7 @@ def ownership_groups(rows: DataFrame) -> DataFrame:
     The teams of a system are each linked to one of them, its anchor. That connects the same teams as
     linking them all to each other, with one link per team.
     """
-    reports = materialize(
-        system_reports(rows).where(is_identified()).select("acronym", *_normalized_team()).distinct()
-    )
+    reports = system_reports(rows).where(is_identified()).select("acronym", *_normalized_team())
     teams = materialize(reports.select(*TEAM).distinct().withColumn("node", F.monotonically_increasing_id()))
     members = materialize(join_lookup(reports, teams, TEAM).select("acronym", "node"))
     anchors = members.groupBy("acronym").agg(F.min("node").alias("anchor"))

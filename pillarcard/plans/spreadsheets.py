@@ -20,7 +20,7 @@ from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, TEAM
 from pillarcard.sinks import cells
 from pillarcard.sinks.report_workbooks import copied_filtered_sheet, write_single_report
 from pillarcard.sinks.tables import check_inputs_survive, write_table
-from pillarcard.sinks.workbooks import FILE_LIST, MAX_DATA_ROWS, WrittenWorkbooks, sheet_rows, write_files
+from pillarcard.sinks.workbooks import FILE_LIST, MAX_DATA_ROWS, WrittenWorkbooks, rendered, write_files
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_lookup
 from pillarcard.sources.weight_files import load_weights
@@ -106,8 +106,8 @@ def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRep
         owned = ownership.with_owner(sheets.accepted(), lookup, is_unidentified())
         # A row may end before the columns that it is to be given.
         padded = F.zip_with("cells", "headers", lambda cell, _: cell)
-        xml = F.array_join(F.transform(cells.escaped(F.transform(padded, _repaired_text)), _repaired_cell), "")
-        rows = sheet_rows(owned, xml, [], ["source_row"]).withColumns({"file": file, "sheet_no": F.lit(0)})
+        xml = F.array_join(F.transform(padded, _repaired_cell), "")
+        rows = rendered(owned, xml, ([], ["source_row"])).withColumns({"file": file, "sheet_no": F.lit(0)})
         return write_files(rows, files, [(REPAIRED_SHEET_NAME, "")], output)
 
     def write_findings() -> tuple[DataFrame, DataFrame]:
@@ -143,14 +143,7 @@ def score_sheets(
     return run_scoring(sheets.rows(), weights, scope, publish, n_files)
 
 
-def _owner_text(index: Column) -> Column:
-    """The owner's release train or squad, if the row has an owner and the column is one of those two."""
-    return F.coalesce(*(F.when(index == F.col(f"at.{name}"), F.col(f"owner_{name}")) for name in TEAM))
-
-
-def _repaired_text(text: Column, index: Column) -> Column:
-    return F.coalesce(_owner_text(index), text)
-
-
-def _repaired_cell(content: Column, index: Column) -> Column:
-    return cells.cell(content, F.when(_owner_text(index).isNull(), cell_kind(index)).otherwise(unpack.TEXT))
+def _repaired_cell(text: Column, index: Column) -> Column:
+    from_owner = F.coalesce(*(F.when(index == F.col(f"at.{name}"), F.col(f"owner_{name}")) for name in TEAM))
+    kind = F.when(from_owner.isNull(), cell_kind(index)).otherwise(unpack.TEXT)
+    return cells.cell(F.coalesce(from_owner, text), kind)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pillarcard.functions.columns import mapped
-from pillarcard.kernels.pack import DATE_STYLE
+from pillarcard.kernels.pack import DATE_STYLE, SHORT_TEXT_CELL
 from pillarcard.kernels.unpack import BOOLEAN, DATE, ERROR, NUMBER, TEXT
 from pillarcard.sources.workbooks import SECONDS_PER_DAY, SERIAL_EPOCH
 
-# What goes before and after a value of each kind. Text is an inline string, which spreadsheet programs never
-# evaluate, even if it starts with '='.
+# What goes before and after a value of each kind.
 _MARKUP = {
-    TEXT: ('<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"),
+    TEXT: SHORT_TEXT_CELL,
     NUMBER: ("<c><v>", "</v></c>"),
     DATE: (f'<c s="{DATE_STYLE}"><v>', "</v></c>"),
     BOOLEAN: ('<c t="b"><v>', "</v></c>"),
@@ -25,46 +24,46 @@ _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 # Characters that XML cannot hold, and text that a reader would mistake for the escape of one.
 _UNWRITABLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x\p{XDigit}{4})"
-_CONTROL_CHARACTER = r"[^ -\x{FFFD}]"
+_ORDINARY_TEXT = r"\A[ -\x{D7FF}]*+\z"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
-def escaped(texts: Column) -> Column:
-    """An array of texts, each made safe to stand in a cell."""
-    return F.transform(texts, _escaped)
-
-
-def is_written_as_text(data_type: T.DataType) -> bool:
-    return not isinstance(data_type, (T.NumericType, T.BooleanType, *_TIME_TYPES))
-
-
-def cell(content: Column, kind: Column | str = TEXT) -> Column:
-    """The cell for escaped content of a kind; an empty cell for null."""
+def cell(content: Column, kind: Column | str) -> Column:
+    """The cell for content of a kind; an empty cell for null. A row of cells must then go through `writable`."""
+    text = content.cast("string")
     if isinstance(kind, str):
         opening, closing = map(F.lit, _MARKUP[kind])
     else:
         opening, closing = (mapped(kind, {key: ends[side] for key, ends in _MARKUP.items()}) for side in (0, 1))
-    return F.coalesce(F.concat(opening, content.cast("string"), closing), F.lit(_EMPTY_CELL))
+    if not isinstance(kind, str) or kind == TEXT:
+        for character, entity in _ENTITIES.items():
+            text = F.replace(text, F.lit(character), F.lit(entity))
+    return F.coalesce(F.concat(opening, text, closing), F.lit(_EMPTY_CELL))
 
 
-def value_cell(value: Column, data_type: T.DataType) -> Column:
-    """The cell for a number, boolean or time."""
+def text_cell(content: Column) -> Column:
+    return cell(content, TEXT)
+
+
+def typed_cell(value: Column, data_type: T.DataType) -> Column:
+    """The cell for a value of a table column."""
     if isinstance(data_type, T.BooleanType):
         return cell(value.cast("int"), BOOLEAN)
     if isinstance(data_type, _TIME_TYPES):
         elapsed = value.cast("timestamp_ntz") - F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
         return cell(elapsed.cast("decimal(18, 6)").cast("double") / SECONDS_PER_DAY, DATE)
+    if not isinstance(data_type, T.NumericType):
+        return text_cell(value)
     overflow = F.abs(value.cast("double")) > sys.float_info.max
     return F.when(overflow, "#NUM!".join(_MARKUP[ERROR])).otherwise(cell(value, NUMBER))
 
 
-def _escaped(text: Column) -> Column:
-    def with_first_escaped(piece: Column) -> Column:
+def writable(xml: Column) -> Column:
+    """A row of cells with the characters that XML cannot hold spelled as '_xHHHH_'."""
+
+    def with_first_coded(piece: Column) -> Column:
         coded = F.concat(F.format_string("_x%04X_", F.ascii(piece)), F.substr(piece, F.lit(2)))
         return F.when(piece.rlike(rf"\A(?:{_UNWRITABLE})"), coded).otherwise(piece)
 
-    coded = F.array_join(F.transform(F.split(text, f"(?={_UNWRITABLE})"), with_first_escaped), "")
-    safe = F.when(text.rlike(_CONTROL_CHARACTER) | text.contains("_x"), coded).otherwise(text)
-    for character, entity in _ENTITIES.items():
-        safe = F.replace(safe, F.lit(character), F.lit(entity))
-    return safe
+    coded = F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), with_first_coded), "")
+    return F.when(xml.rlike(_ORDINARY_TEXT) & ~xml.contains("_x"), xml).otherwise(coded)

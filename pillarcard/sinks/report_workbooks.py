@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.errors import InputError
-from pillarcard.functions.columns import computed_once
 from pillarcard.functions.filenames import storage_key
 from pillarcard.kernels import unpack
 from pillarcard.operators.catalogs import copy_for_each
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup
 from pillarcard.operators.scope import Scope, in_scope
 from pillarcard.operators.scoring import READING_ORDER, Report
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import HEADERS, REPORT_SHEETS
 from pillarcard.sinks import cells
-from pillarcard.sinks.workbooks import MAX_DATA_ROWS, Sheet, WrittenWorkbooks, sheet_rows, write_books
+from pillarcard.sinks.workbooks import BOOK, MAX_DATA_ROWS, Sheet, WrittenWorkbooks, write_books
 from pillarcard.sources.headers import unless_null_word
 from pillarcard.sources.workbooks import DAYS_1900_TO_1904, Sheets, cell_kind
 
@@ -28,23 +27,22 @@ def write_single_report(
     report: Report, folder: str, name: str, filtered: Sheet | None = None, rows_per_sheet: int = MAX_DATA_ROWS
 ) -> WrittenWorkbooks:
     """Write the report as `<name>_filtrado.xlsx`. `filtered` takes the place of the first sheet if given."""
-    sheets = [replace(it, rows=it.rows.withColumn("book", F.lit(name))) for it in _report_sheets(report, filtered)]
-    books = report.pillars.sparkSession.range(1, numPartitions=1).select(F.lit(name).alias("book"))
+    sheets = [replace(it, rows=it.rows.withColumn(BOOK, F.lit(name))) for it in _report_sheets(report, filtered)]
+    books = report.pillars.sparkSession.range(1, numPartitions=1).select(F.lit(name).alias(BOOK))
     return write_books(books, sheets, folder, rows_per_sheet)
 
 
 def write_train_reports(report: Report, folder: str, rows_per_sheet: int = MAX_DATA_ROWS) -> WrittenWorkbooks:
     """Write a report for each raw release train that has scores, with its own rows and all the weights."""
     trains = report.requirements.select("release_train").distinct()
-    books = materialize(trains.withColumn("book", storage_key("release_train")))
+    books = Lookup(trains.withColumn(BOOK, storage_key("release_train")), ["release_train"])
     filtered, *scores, weights = _report_sheets(report)
-    weight_rows = weights.rows.select("sort_texts", "sort_numbers", "xml")
     sheets = [
-        replace(filtered, rows=join_lookup(filtered.rows.drop("book"), books, ["release_train"])),
-        *(replace(it, rows=it.rows.withColumn("book", storage_key("release_train"))) for it in scores),
-        replace(weights, rows=copy_for_each(books, weight_rows)),
+        replace(filtered, rows=books.join(filtered.rows)),
+        *(replace(it, rows=it.rows.withColumn(BOOK, storage_key("release_train"))) for it in scores),
+        replace(weights, rows=copy_for_each(books.table, weights.rows)),
     ]
-    return write_books(books, sheets, folder, rows_per_sheet)
+    return write_books(books.table, sheets, folder, rows_per_sheet)
 
 
 def copied_filtered_sheet(sheets: Sheets, scope: Scope) -> Sheet:
@@ -53,24 +51,23 @@ def copied_filtered_sheet(sheets: Sheets, scope: Scope) -> Sheet:
     headers = _all_headers(sheets.header_rows(), without=derived)
     wanted = F.lit(headers).cast("array<string>")
     places = F.transform(wanted, lambda header: (F.array_position("headers", header) - 1).cast("int"))
-    rows = in_scope(sheets.data_rows(), scope).withColumn("_safe", computed_once(cells.escaped(F.col("cells"))))
-    added = F.transform(cells.escaped(F.array(*_DERIVED)), lambda text: cells.cell(text))
-    xml = F.concat_ws("", F.transform(places, _copied_cell), added)
-    return Sheet(REPORT_SHEETS["filtered"], headers + derived, sheet_rows(rows, xml, *READING_ORDER["filtered"]))
+    rows = in_scope(sheets.data_rows(), scope)
+    xml = F.concat_ws("", F.transform(places, _copied_cell), *(cells.text_cell(F.col(name)) for name in _DERIVED))
+    return Sheet(REPORT_SHEETS["filtered"], headers + derived, rows, xml, READING_ORDER["filtered"])
 
 
 def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]:
-    """The five sheets. The four small ones are rendered right away, since they are both counted and written."""
+    """The five sheets. The four small tables are computed right away, since they are both counted and written."""
     tables, published = report.tables(), report.unnumbered().tables()
 
-    def render(name: str) -> Sheet:
+    def sheet_of(name: str) -> Sheet:
         if name == "filtered" and filtered:
             return filtered
-        texts, numbers = ([key for key in keys if key in tables[name].columns] for keys in READING_ORDER[name])
-        sheet = Sheet.of_table(REPORT_SHEETS[name], tables[name], published[name].columns, texts, numbers)
-        return sheet if name == "filtered" else replace(sheet, rows=materialize(sheet.rows))
+        table = tables[name] if name == "filtered" else materialize(tables[name])
+        texts, numbers = ([key for key in keys if key in table.columns] for keys in READING_ORDER[name])
+        return Sheet.of_table(REPORT_SHEETS[name], table, published[name].columns, (texts, numbers))
 
-    return run_together(report.pillars.sparkSession, *(partial(render, name) for name in tables))
+    return run_together(report.pillars.sparkSession, *(partial(sheet_of, name) for name in tables))
 
 
 def _all_headers(header_rows: DataFrame, without: list[str]) -> list[str]:
@@ -90,7 +87,7 @@ def _all_headers(header_rows: DataFrame, without: list[str]) -> list[str]:
 
 
 def _copied_cell(index: Column) -> Column:
-    content, kind = F.get("_safe", index), cell_kind(index)
+    content, kind = F.get("cells", index), cell_kind(index)
     in_1900_system = (content.cast("double") + DAYS_1900_TO_1904).cast("string")
-    has_value = (kind != unpack.ERROR) & unless_null_word(F.get("cells", index)).isNotNull()
+    has_value = (kind != unpack.ERROR) & unless_null_word(content).isNotNull()
     return cells.cell(F.when(F.col("date1904") & (kind == unpack.DATE), in_1900_system).when(has_value, content), kind)

@@ -8,6 +8,7 @@ written beside the workbooks lists those of the latest run.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pillarcard.kernels import pack, unpack
 from pillarcard.operators.catalogs import counting_up
 from pillarcard.operators.joins import Lookup
 from pillarcard.operators.ordering import numbered
-from pillarcard.runtime import evaluate, materialize
+from pillarcard.runtime import evaluate, materialize, run_together
 from pillarcard.schema import HEADERS, REPORT_SUFFIX
 from pillarcard.sinks import cells
 from pillarcard.sinks.tables import write_table
@@ -29,34 +30,29 @@ from pillarcard.sources.workbooks import decode
 
 MAX_DATA_ROWS = unpack.MAX_ROWS - 1
 FILE_LIST = "files"
+BOOK = "_book"
 
+# The text columns, and after them the numeric columns, that rows are sorted by. Rendered rows carry them as two
+# arrays, so that the rows of different sheets fit one frame.
+SortOrder = tuple[Sequence[str], Sequence[str]]
 _ORDER = ("sort_texts", "sort_numbers")
 
 
 @dataclass(frozen=True)
 class Sheet:
-    """A sheet of one or more workbooks. Each of its `rows` has its `xml` and its two sort keys."""
+    """A sheet of one or more workbooks: its `rows`, how to render one as `xml`, and how they are sorted."""
 
     name: str
     headers: Sequence[str]
     rows: DataFrame
+    xml: Column
+    order: SortOrder
 
     @classmethod
-    def of_table(
-        cls, name: str, table: DataFrame, columns: Sequence[str], texts: Sequence[str], numbers: Sequence[str]
-    ) -> "Sheet":
-        """A sheet of a table's `columns`, sorted by the `texts` columns and then by the `numbers` columns."""
-        types = {column: table.schema[column].dataType for column in columns}
-        labels = [column for column in columns if cells.is_written_as_text(types[column])]
-        safe = cells.escaped(F.array(*(F.col(quoted(column)).cast("string") for column in labels)))
-        parts = (
-            cells.cell(F.col("_safe")[labels.index(column)])
-            if column in labels
-            else cells.value_cell(F.col(quoted(column)), types[column])
-            for column in columns
-        )
-        rows = sheet_rows(table.withColumn("_safe", safe), F.concat(*parts), texts, numbers)
-        return cls(name, [HEADERS.get(column, column) for column in columns], rows)
+    def of_table(cls, name: str, table: DataFrame, columns: Sequence[str], order: SortOrder) -> "Sheet":
+        """A sheet that shows some columns of a table under their spreadsheet headers."""
+        xml = F.concat(*(cells.typed_cell(F.col(quoted(it)), table.schema[it].dataType) for it in columns))
+        return cls(name, [HEADERS.get(it, it) for it in columns], table, xml, order)
 
 
 @dataclass(frozen=True)
@@ -85,39 +81,33 @@ class WrittenWorkbooks:
         )
 
 
-def sheet_rows(table: DataFrame, xml: Column, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+def rendered(rows: DataFrame, xml: Column, order: SortOrder) -> DataFrame:
+    """Rows with their `xml` and their sort keys, as `write_files` takes them."""
+    texts, numbers = order
     keys = (F.array(*texts).cast("array<string>"), F.array(*numbers).cast("array<double>"))
-    return table.withColumns({"xml": xml, **dict(zip(_ORDER, keys, strict=True))})
+    keyed = rows.withColumns({"xml": xml, **dict(zip(_ORDER, keys, strict=True))})
+    return keyed.withColumn("xml", cells.writable(F.col("xml")))
 
 
 def write_books(
     books: DataFrame, sheets: Sequence[Sheet], folder: str, rows_per_sheet: int = MAX_DATA_ROWS
 ) -> WrittenWorkbooks:
-    """Write a report for each row of `books`, from the rows of the sheets that have its `book` name.
+    """Write a report for each row of `books`, from the rows of the sheets that have its name in column `BOOK`.
 
     A sheet with more than `rows_per_sheet` rows continues, in order, in further workbooks of the same book.
     """
     if not 1 <= rows_per_sheet <= MAX_DATA_ROWS:
         raise InputError(f"A sheet holds between 1 and {MAX_DATA_ROWS} rows below its header")
-    tagged = (it.rows.select("book", F.lit(n).alias("sheet_no"), *_ORDER, "xml") for n, it in enumerate(sheets))
-    rows = reduce(DataFrame.union, tagged)
-    sheet = ["book", "sheet_no"]
-    lengths = materialize(rows.groupBy(*sheet).agg(F.ceil(F.count("*") / rows_per_sheet).alias("n_parts")))
-    long_sheets = lengths.where(F.col("n_parts") > 1).select(*sheet)
-    if long_sheets.isEmpty():
-        rows = rows.withColumn("part", F.lit(1))
-    else:
-        too_long = Lookup(long_sheets, sheet)
-        continued = numbered(too_long.join(rows, "left_semi"), sheet, _ORDER, "row_no")
-        whole = too_long.join(rows, "left_anti").withColumn("row_no", F.lit(1))
-        rows = continued.unionByName(whole).withColumn("part", F.ceil(F.col("row_no") / rows_per_sheet))
+    paging = (partial(_paged, sheet, number, rows_per_sheet) for number, sheet in enumerate(sheets))
+    paged_sheets = run_together(books.sparkSession, *paging)
+    rows, lengths = (reduce(DataFrame.union, frames) for frames in zip(*paged_sheets, strict=True))
 
     continuation = F.when(F.col("part") > 1, F.format_string("_part%d", "part")).otherwise("")
-    file = F.concat("book", continuation, F.lit(f"{REPORT_SUFFIX}.xlsx"))
-    sized = books.join(lengths.groupBy("book").agg(F.max("n_parts").alias("n_parts")), "book", "left")
-    files = counting_up(sized, F.coalesce("n_parts", F.lit(1)), "part").withColumn("file", file).drop("book", "n_parts")
+    file = F.concat(BOOK, continuation, F.lit(f"{REPORT_SUFFIX}.xlsx"))
+    sized = books.join(lengths.groupBy(BOOK).agg(F.max("n_parts").alias("n_parts")), BOOK, "left")
+    files = counting_up(sized, F.coalesce("n_parts", F.lit(1)), "part").withColumn("file", file).drop(BOOK, "n_parts")
     # A placeholder row for each book makes sure that even one without any rows is written.
-    placeholders = books.select("book", F.lit(1).alias("part"), F.lit(0).alias("sheet_no"))
+    placeholders = books.select(BOOK, F.lit(1).alias("part"), F.lit(0).alias("sheet_no"))
     rows = rows.unionByName(placeholders, allowMissingColumns=True)
     header_rows = evaluate(books.sparkSession, *(_header_xml(it.headers) for it in sheets))
     layout = [(it.name, xml) for it, xml in zip(sheets, header_rows, strict=True)]
@@ -142,5 +132,20 @@ def write_files(
     return WrittenWorkbooks(folder, write_table(materialize(written).join(files, "file"), f"{folder}/{FILE_LIST}"))
 
 
+def _paged(sheet: Sheet, sheet_no: int, rows_per_sheet: int) -> tuple[DataFrame, DataFrame]:
+    """The rendered rows of a sheet, each with the part of its book that it goes to, and the parts per book."""
+    lengths = materialize(sheet.rows.groupBy(BOOK).agg(F.ceil(F.count("*") / rows_per_sheet).alias("n_parts")))
+    rows = sheet.rows.withColumn("_row_no", F.lit(1))
+    if not (long_books := lengths.where(F.col("n_parts") > 1).select(BOOK)).isEmpty():
+        too_long = Lookup(long_books, [BOOK])
+        continued = numbered(too_long.join(rows, "left_semi"), [BOOK], list(chain(*sheet.order)), "_row_no")
+        rows = too_long.join(rows, "left_anti").unionByName(continued)
+    part = F.ceil(F.col("_row_no") / rows_per_sheet).alias("part")
+    placed = rendered(rows, sheet.xml, sheet.order).select(
+        BOOK, part, F.lit(sheet_no).alias("sheet_no"), *_ORDER, "xml"
+    )
+    return placed, lengths
+
+
 def _header_xml(headers: Sequence[str]) -> Column:
-    return F.array_join(F.transform(cells.escaped(F.lit(list(headers))), lambda text: cells.cell(text)), "")
+    return cells.writable(F.array_join(F.transform(F.lit(list(headers)), cells.text_cell), ""))

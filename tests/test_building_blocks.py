@@ -51,7 +51,7 @@ def test_a_group_of_equal_rows_is_numbered_by_several_tasks(spark, scaled_out):
     copies = numbered(spark.range(400, numPartitions=8).select(F.lit("same").alias("x")), [], ["x"], "n")
     located = rows_of(copies.select("n", F.spark_partition_id()))
     assert sorted(n for n, _ in located) == list(range(1, 401))
-    assert max(Counter(task for _, task in located).values()) < 400
+    assert max(Counter(task for _, task in located).values()) <= 150
 
 
 def test_ranks_equal_window_ranks(skewed, at_both_scales):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pillarcard.operators import ownership
+from pillarcard.operators.ordering import numbered
 from pillarcard.queries import estimates, files, insights, scores
 from pillarcard.queries.tables import Tables
 from pillarcard.runtime import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -40,6 +41,11 @@ def test_rows_are_shuffled_for_writing_only_if_their_files_are_scattered(spark):
     assert shuffles(gathered(rows.withColumn("file", F.col("id") % 40), "file")) == 1
 
 
+def test_slices_of_a_hot_group_are_not_shuffled_again_for_their_window(spark, scaled_out):
+    plan = plan_of(numbered(spark.range(100), [], ["id"], "n"))
+    assert re.search(r"\bExchange (\w+)", plan)[1].lower() == "shufflepartitionidpassthrough"
+
+
 def test_the_sample_is_cut_down_before_teams_are_gathered(spark, small_folder):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(estimates.audit_sample(spark, small_folder)))
 
