@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized, stripped
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup
 from pillarcard.operators.ordering import numbered
 from pillarcard.schema import TEAM
 
@@ -29,11 +29,17 @@ def ownership_lookup(entries: DataFrame) -> DataFrame:
     return complete.groupBy("acronym").agg(last.alias("last")).select("acronym", "last.*")
 
 
-def with_owner(rows: DataFrame, lookup: DataFrame, wanted: Column) -> DataFrame:
+def prepared(lookup: DataFrame | Lookup) -> Lookup:
+    """A lookup made ready for the functions below, for a job that calls them more than once."""
+    if isinstance(lookup, Lookup):
+        return lookup
+    return Lookup(lookup.select("acronym", *TEAM).toDF("_system", *OWNER), ["_system"])
+
+
+def with_owner(rows: DataFrame, lookup: DataFrame | Lookup, wanted: Column) -> DataFrame:
     """Add the listed owner of its system to each `wanted` row, and nulls to the others."""
-    owners = lookup.select("acronym", *TEAM).toDF("_system", *OWNER)
     keyed = rows.withColumn("_system", F.when(wanted, normalized("acronym")))
-    return join_lookup(keyed, owners, ["_system"], "left").drop("_system")
+    return prepared(lookup).join(keyed, "left").drop("_system")
 
 
 def has_owner() -> Column:
@@ -45,7 +51,7 @@ def repaired_team() -> dict[str, Column]:
     return {name: F.coalesce(owner, name) for name, owner in zip(TEAM, OWNER, strict=True)}
 
 
-def repair(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def repair(rows: DataFrame, lookup: DataFrame | Lookup) -> DataFrame:
     """Replace the team of each unidentified row whose system is listed, and flag it as `repaired`.
 
     The release train is replaced even where the row had one. No row is added or lost.
@@ -59,7 +65,7 @@ def repair_outcome() -> Column:
     return F.when(F.col("repaired"), "repaired").when(is_unidentified(), "unresolved").otherwise("untouched")
 
 
-def tally_repairs(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def tally_repairs(rows: DataFrame, lookup: DataFrame | Lookup) -> DataFrame:
     """What a repair of the raw rows does, in few rows.
 
     Each file has one row for all its identified rows, and one for each raw acronym and release train among

@@ -37,7 +37,7 @@ def audit(hierarchy: DataFrame, summary: DataFrame) -> DataFrame:
     entries = _leaves(pillars).select(
         *DECLARATION_ORDER,
         *PAIR,
-        "requirement_sum",
+        _list_sum(F.col("_indicator.requirements.requirement_weight")).alias("requirement_sum"),
         "indicator_sum",
         pillar_sum.alias("pillar_sum"),
         sum(number(name).isNull().cast("int") for name in _LEVEL_WEIGHTS).alias("n_unusable"),
@@ -93,7 +93,6 @@ def _leaves(hierarchy: DataFrame) -> DataFrame:
             "indicator_no": F.col("_i") + 1,
             "indicator": F.col("_indicator.indicator"),
             "indicator_weight": F.col("_indicator.indicator_weight"),
-            "requirement_sum": _list_sum(F.col("_indicator.requirements.requirement_weight")),
         }
     )
     leaves = indicators.select("*", F.posexplode("_indicator.requirements").alias("_r", "_requirement"))

@@ -48,7 +48,7 @@ class RepairRun:
 
 
 def repair(spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int = 1) -> RepairRun:
-    """Repair all files, replacing earlier output.
+    """Repair measurement tables into one output per input file, replacing earlier output.
 
     With several `waves`, the files are committed in that many steps, so that a stop loses only one step's work.
     Each wave reads the input again.
@@ -95,7 +95,7 @@ class _Job:
         self.spark = spark
         self.waves = waves
         self.rows = load_measurements(spark, inputs, ["repair"]).drop("repaired", "file_key")
-        self.lookup = materialize(lookup)
+        self.lookup = ownership.prepared(lookup)
         self.table = f"{output}/rows"
         self.ledger = Store(spark, f"{output}/log")
 

@@ -98,12 +98,13 @@ def score_workbooks(
 
 
 def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRepairRun:
-    lookup = materialize(lookup)
+    """Repair sheets that are decoded already."""
+    owners = ownership.prepared(lookup)
     file = F.concat_ws("/", filenames.file_key(), filenames.repaired_name())
     files = sheets.header_rows().select(file.alias("file"), "source_path")
 
     def write_copies() -> WrittenWorkbooks:
-        owned = ownership.with_owner(sheets.accepted(), lookup, is_unidentified())
+        owned = ownership.with_owner(sheets.accepted(), owners, is_unidentified())
         # A row may end before the columns that it is to be given.
         padded = F.zip_with("cells", "headers", lambda cell, _: cell)
         xml = F.array_join(F.transform(padded, _repaired_cell), "")
@@ -111,7 +112,7 @@ def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRep
         return write_files(rows, files, [(REPAIRED_SHEET_NAME, "")], output)
 
     def write_findings() -> tuple[DataFrame, DataFrame]:
-        tally = materialize(ownership.tally_repairs(sheets.rows(), lookup))
+        tally = materialize(ownership.tally_repairs(sheets.rows(), owners))
         counts = files.select("source_path").join(ownership.repair_counts(tally), "source_path", "left").fillna(0)
         findings = zip((counts, ownership.unmatched_acronyms(tally)), _REPAIR_TABLES, strict=True)
         return tuple(write_table(table, f"{output}/{name}") for table, name in findings)

@@ -27,6 +27,8 @@ def existing_paths(spark: SparkSession, source: Source) -> list[str]:
     for path in paths:
         if not filesystem.exists(spark, path):
             raise InputError(f"Input not found: {path}")
+        if path.rpartition("/")[2].startswith(("_", ".")) and not filesystem.is_folder(spark, path):
+            raise InputError(f"Spark would skip {path}, since its name starts with '_' or '.'")
     return paths
 
 

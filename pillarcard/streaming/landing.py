@@ -28,10 +28,10 @@ def land_once(feed: DataFrame, output: str, interval: str | None = None) -> Stre
 
 def land_repaired(feed: DataFrame, lookup: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append every row to the store's `repaired` table with its `outcome`, and unresolved ones to `review`."""
-    lookup = materialize(lookup)
+    owners = ownership.prepared(lookup)
 
     def apply(batch: DataFrame, changes: Transaction) -> None:
-        repaired = ownership.repair(batch, lookup).withColumn("outcome", ownership.repair_outcome())
+        repaired = ownership.repair(batch, owners).withColumn("outcome", ownership.repair_outcome())
         landed = changes.append("repaired", repaired.drop("repaired"))
         changes.append("review", landed.where(F.col("outcome") == "unresolved"))
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -189,6 +190,13 @@ def test_without_earlier_cases_the_odds_are_even(spark, output):
     assert rows_of(cases) == [("AAA", "I1", "R1", 0.5, True)]
 
 
+@pytest.mark.parametrize(("status", "probability"), [("PASSED", 0), ("FAILED", 1)])
+def test_a_history_with_one_outcome_predicts_that_outcome(spark, output, status, probability):
+    rows = measurements(spark, {"status": status}, {"acronym": "NEW", "measured_at": datetime(2025, 2, 1)})
+    cases = forecast.train_and_evaluate(rows, "2025-02", output).cases
+    assert rows_of(cases) == [("NEW", "I1", "R1", probability, False)]
+
+
 def test_hidden_owners_are_recovered(spark, medium_folder):
     rows = Tables(spark, medium_folder)["measurements"]
     draw = F.pmod(F.xxhash64("source_path", "source_row"), F.lit(100))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pillarcard.functions import filenames
-from pillarcard.functions.numbers import amount, comparable, equal_share, number
+from pillarcard.functions.numbers import amount, comparable, equal_share, local_amount, number
 from pillarcard.functions.status import is_unidentified, status_class
 from pillarcard.functions.text import WHITESPACE, label, matches, normalized, stripped
 from pillarcard.runtime import evaluate, literal_frame
@@ -56,6 +56,11 @@ def test_numbers(spark):
     assert_maps(spark, amount("x"), {**usable, **dict.fromkeys(unusable, 0)})
 
 
+def test_numbers_in_local_formats(spark):
+    expected = {"85,5": 85.5, " 85,5% ": 85.5, "7%": 7, "-1.204,00": -1204, "1.204": 1.204, "12.04,0": 0, "1,2,3": 0}
+    assert_maps(spark, local_amount("x"), {**expected, None: 0})
+
+
 def test_equal_shares_round_exact_halves_to_even(spark):
     count = F.col("id")
     for n, *shares in rows_of(spark.range(1, 20_001).select(count, equal_share(count, 2), equal_share(count, 4))):

@@ -131,6 +131,8 @@ def test_a_folder_of_workbooks_is_admitted_strictly_or_with_a_list_of_rejects(sp
         admit_workbooks(spark, [f"{folder}/x=1", f"{folder}/notes.txt"], output)
     with pytest.raises(InputError, match="sheet does not exist"):
         admit_workbooks(spark, f"{folder}/x=1/DIR Ç+D [100%].XLSX", output, sheet="Other")
+    with pytest.raises(InputError, match="would skip"):
+        admit_workbooks(spark, f"{save_files(tmp_path, {'_A.xlsx': good})}/_A.xlsx", output)
     with pytest.raises(InputError, match="no file"):
         admit_exports(spark, folder, output)
 

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pillarcard.cli import main
+from pillarcard.kernels import pack
 from pillarcard.plans.score import score_to_train_workbooks
 from pillarcard.plans.spreadsheets import repair_workbooks
 from pillarcard.queries import files, owners_sql, scores_sql, weights_sql
@@ -13,6 +15,7 @@ from pillarcard.queries.tables_sql import statement
 from pillarcard.schema import CELL_HEADERS
 from tests import plain_readers
 from tests.comparison import add_measurements, assert_matches_sql, connect, rows_of
+from tests.faults import Stop
 from tests.samples import (
     ALL_HEADERS,
     UNIDENTIFIED,
@@ -136,6 +139,25 @@ def test_long_sheets_continue_in_order_and_any_text_survives(spark, output, at_b
     assert [(row[1], row[9]) for row in pillars] == [(("text", f"S{n}"), ("number", "21")) for n in range(3, 10)]
 
 
+def test_a_task_that_is_lost_midway_leaves_the_earlier_workbook_whole(tmp_path):
+    def rows(value: int, lost: bool):
+        yield pa.record_batch(
+            {"file": ["a.xlsx"], "sheet_no": [0], "xml": [f"<c><v>{value}</v></c>"], "date1904": [False]}
+        )
+        if lost:
+            raise Stop
+
+    def write(value: int, lost: bool = False) -> None:
+        list(pack.write_files(rows(value, lost), tmp_path.as_uri(), [("Data", "")]))
+
+    write(1)
+    with pytest.raises(Stop):
+        write(2, lost=True)
+    assert opened(tmp_path, "a.xlsx") == {"Data": [{0: ("number", "1")}]}
+    write(2)
+    assert opened(tmp_path, "a.xlsx") == {"Data": [{0: ("number", "2")}]}
+
+
 def test_a_repaired_workbook_differs_only_in_its_teams(spark, output):
     headers = ["When", "Sigla", None, "Squad", "Flag", "Squad", "Release Train"]
     rest = ['<c s="2"><v>44000.123456789</v></c>', " abc", 1.5, UNIDENTIFIED, '<c t="b"><v>1</v></c>']
