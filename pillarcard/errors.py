@@ -1,4 +1,4 @@
-"""Errors that a job raises about its inputs, before it writes any output."""
+"""Errors that a job raises about its inputs and options."""
 
 from collections.abc import Iterable
 

@@ -1,8 +1,8 @@
 """Running aggregates, numbering, ranks and exact quantiles that never hand a large group to one task.
 
 A window function sorts each group in a single task. Here the groups are counted first. One that is too
-large is cut into ordered slices, and each slice is given two extra rows that sum up the slices
-before and after it. A window over the slice then gives the same answer as one over the whole group.
+large is cut into ordered slices, and each slice is given two extra rows that sum up the slices before and
+after it. A window over the slice then gives the same answer as one over the whole group.
 """
 
 from collections.abc import Callable, Mapping, Sequence

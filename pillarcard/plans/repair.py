@@ -2,7 +2,8 @@
 
 The output folder holds `rows`, a Parquet table with one partition per input file, and `log`, a store of the
 files that are finished and of the owners that they were given. A file is logged only after its rows are
-committed, so a half-written output is never taken for a finished one.
+committed, so a half-written output is never taken for a finished one. Two more tables report, per file, the
+`repair_counts` and the sorted `unmatched_acronyms`.
 """
 
 import logging
@@ -18,16 +19,18 @@ from pillarcard.functions.filenames import file_key
 from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized
 from pillarcard.operators import ownership
-from pillarcard.operators.joins import join_lookup
+from pillarcard.operators.joins import Lookup, join_lookup
 from pillarcard.runtime import evaluate, materialize, run_together
 from pillarcard.schema import SHEET_ROW, TEAM
-from pillarcard.sinks.store import Store
-from pillarcard.sinks.tables import check_inputs_survive, gathered, read_table, save_table
+from pillarcard.sinks.store import Store, Transaction
+from pillarcard.sinks.tables import check_inputs_survive, gathered, read_table, save_table, write_table
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_lookup, load_measurements
 
 log = logging.getLogger(__name__)
 
+FINDINGS = ("repair_counts", "unmatched_acronyms")
+
 _FILE = ["source_path"]
 
 
@@ -87,15 +90,31 @@ def read_repaired_file(spark: SparkSession, output: str, source_path: str) -> Da
     return spark.read.parquet(filesystem.literal(f"{output}/rows/file_key={key}"))
 
 
+def report_findings(counts: DataFrame, tally: DataFrame, output: str) -> list[DataFrame]:
+    """Write the repair counts and the sorted unmatched acronyms of each file, and log their totals."""
+    counts_path, unmatched_path = (f"{output}/{name}" for name in FINDINGS)
+    *tables, totals = run_together(
+        counts.sparkSession,
+        lambda: write_table(counts, counts_path),
+        lambda: write_table(ownership.unmatched_acronyms(tally), unmatched_path),
+        counts.agg(F.count("*"), F.sum("n_repaired"), F.sum("n_unresolved")).fillna(0).first,
+    )
+    log.info("In %d files, %d rows are repaired and %d unresolved; see %s", *totals, unmatched_path)
+    return tables
+
+
 class _Job:
+    """The loaded inputs of a repair and the state of its output folder."""
+
     def __init__(self, spark: SparkSession, inputs: Source, lookup: DataFrame, output: str, waves: int = 1):
         if waves < 1:
             raise InputError(f"There must be at least 1 wave, not {waves}")
-        check_inputs_survive(spark, output, ["rows"], inputs)
+        check_inputs_survive(spark, output, ["rows", *FINDINGS], inputs)
         self.spark = spark
         self.waves = waves
         self.rows = load_measurements(spark, inputs, ["repair"]).drop("repaired", "file_key")
         self.lookup = ownership.prepared(lookup)
+        self.output = output
         self.table = f"{output}/rows"
         self.ledger = Store(spark, f"{output}/log")
 
@@ -118,19 +137,17 @@ class _Job:
             repaired = ownership.repair(gathered(rows, "source_path"), self.lookup)
             save_table(repaired.withColumn("file_key", file_key()), self.table, "file_key", keep_others)
 
-        def write_log() -> DataFrame:
+        def write_log(changes: Transaction) -> None:
             tally = changes.upsert("tally", ownership.tally_repairs(rows, self.lookup), _FILE)
-            counts = ownership.repair_counts(tally).withColumn("attempt", F.lit(attempt))
-            return changes.upsert("files", counts, _FILE)
+            changes.upsert("files", ownership.repair_counts(tally).withColumn("attempt", F.lit(attempt)), _FILE)
+            changes.properties["attempts"] = attempt
+            report_findings(changes.read("files"), changes.read("tally"), self.output)
 
         with self.ledger.transaction() as changes:
-            _, files = run_together(self.spark, write_rows, write_log)
-            changes.properties["attempts"] = attempt
-        totals = files.agg(F.count("*"), F.sum("n_repaired"), F.sum("n_unresolved")).fillna(0).first()
-        log.info("Wrote %d files: %d rows repaired, %d unresolved", *totals)
+            run_together(self.spark, write_rows, lambda: write_log(changes))
 
 
-def _changed_owners(tally: DataFrame, lookup: DataFrame) -> DataFrame:
+def _changed_owners(tally: DataFrame, lookup: Lookup) -> DataFrame:
     """The (file, normalized acronym) whose logged owner differs from the lookup's, with the `outcome`."""
     owner = F.when(ownership.has_owner(), F.struct(*ownership.OWNER))
     logged = tally.where("unidentified").select(*_FILE, normalized("acronym").alias("acronym"), owner.alias("before"))

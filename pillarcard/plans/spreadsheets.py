@@ -1,6 +1,5 @@
 """The three jobs from workbooks to workbooks: repair, inventory and scoring."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,24 +12,22 @@ from pillarcard.operators import ownership
 from pillarcard.operators.inventory import equal_pillars
 from pillarcard.operators.scope import Scope
 from pillarcard.plans.intake import admit_workbooks
+from pillarcard.plans.repair import FINDINGS, report_findings
 from pillarcard.plans.score import ScoreRun, run_scoring
 from pillarcard.plans.suggest import SuggestionRun, run_suggestion
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, TEAM
 from pillarcard.sinks import cells
 from pillarcard.sinks.report_workbooks import copied_filtered_sheet, write_single_report
-from pillarcard.sinks.tables import check_inputs_survive, write_table
+from pillarcard.sinks.tables import check_inputs_survive
 from pillarcard.sinks.workbooks import FILE_LIST, MAX_DATA_ROWS, WrittenWorkbooks, rendered, write_files
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_lookup
 from pillarcard.sources.weight_files import load_weights
 from pillarcard.sources.workbooks import FIRST_SHEET, Sheets, cell_kind
 
-log = logging.getLogger(__name__)
-
 COMBINED_REPORT_NAME = "scorecard"
 REPAIRED_SHEET_NAME = "Sheet1"
-_REPAIR_TABLES = ("repair_counts", "unmatched_acronyms")
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ def repair_workbooks(
 
     Each copy is named after its input and lies in a folder of its own, so inputs of equal name never meet.
     """
-    check_inputs_survive(spark, output, [FILE_LIST, *_REPAIR_TABLES], workbooks, owners)
+    check_inputs_survive(spark, output, [FILE_LIST, *FINDINGS], workbooks, owners)
     lookup = load_lookup(spark, owners)
     return repair_sheets(admit_workbooks(spark, workbooks, output, ["repair"], sheet, skip_invalid), lookup, output)
 
@@ -111,19 +108,17 @@ def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRep
         rows = rendered(owned, xml, ([], ["source_row"])).withColumns({"file": file, "sheet_no": F.lit(0)})
         return write_files(rows, files, [(REPAIRED_SHEET_NAME, "")], output)
 
-    def write_findings() -> tuple[DataFrame, DataFrame]:
+    def write_findings() -> list[DataFrame]:
         tally = materialize(ownership.tally_repairs(sheets.rows(), owners))
         counts = files.select("source_path").join(ownership.repair_counts(tally), "source_path", "left").fillna(0)
-        findings = zip((counts, ownership.unmatched_acronyms(tally)), _REPAIR_TABLES, strict=True)
-        return tuple(write_table(table, f"{output}/{name}") for table, name in findings)
+        return report_findings(counts, tally, output)
 
     written, (counts, unmatched) = run_together(lookup.sparkSession, write_copies, write_findings)
-    totals = counts.agg(F.count("*"), F.sum("n_repaired"), F.sum("n_unresolved")).fillna(0).first()
-    log.info("Wrote %d workbooks: %d rows repaired, %d unresolved", *totals)
     return WorkbookRepairRun(written, counts, unmatched)
 
 
 def suggest_from_sheets(sheets: Sheets, pillars: DataFrame, scope: Scope, output: str) -> SuggestionRun:
+    """Take inventory of sheets that are decoded already."""
     return run_suggestion(sheets.rows(), pillars, scope, output, sheets.header_rows().count())
 
 
@@ -135,6 +130,7 @@ def score_sheets(
     name: str | None = None,
     rows_per_sheet: int = MAX_DATA_ROWS,
 ) -> ScoreRun:
+    """Score sheets that are decoded already."""
     n_files, first_stem = sheets.header_rows().agg(F.count("*"), F.min(filenames.stem())).first()
     name = name or (first_stem if n_files == 1 else COMBINED_REPORT_NAME)
 

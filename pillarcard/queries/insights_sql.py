@@ -8,6 +8,7 @@ from pillarcard.queries.tables_sql import (
     STATUS_CLASS,
     TEAM,
     amount,
+    comparable,
     counted_rows,
     normalized,
     pillars_of,
@@ -28,17 +29,17 @@ _FAILURES = f"""
     WHERE status_class = 'FAILED' AND amount > 0 AND measured_at IS NOT NULL AND {normalized("acronym")} <> ''"""
 
 TEAM_LEADERBOARD = statement(
-    """
-    SELECT *, rank() OVER (ORDER BY round(total_score, 6) DESC) AS overall_rank,
-        rank() OVER (PARTITION BY release_train ORDER BY round(total_score, 6) DESC) AS train_rank
+    f"""
+    SELECT *, rank() OVER (ORDER BY {comparable("total_score")} DESC) AS overall_rank,
+        rank() OVER (PARTITION BY release_train ORDER BY {comparable("total_score")} DESC) AS train_rank
     FROM team_totals"""
 )
 
 WHAT_IF_WEIGHTS = statement(
     f"""
     SELECT draft_id, {TEAM}, total_score AS current_score,
-        rank() OVER (PARTITION BY draft_id ORDER BY round(total_score, 6) DESC) AS current_rank, draft_score,
-        rank() OVER (PARTITION BY draft_id ORDER BY round(draft_score, 6) DESC) AS draft_rank
+        rank() OVER (PARTITION BY draft_id ORDER BY {comparable("total_score")} DESC) AS current_rank, draft_score,
+        rank() OVER (PARTITION BY draft_id ORDER BY {comparable("draft_score")} DESC) AS draft_rank
     FROM (
         SELECT draft_id, {TEAM}, coalesce(sum({RESULT_PCT} * {_WORTH} / 100), 0) AS draft_score
         FROM (SELECT * FROM team_summary, (SELECT DISTINCT draft_id FROM draft_weights))
@@ -49,10 +50,10 @@ WHAT_IF_WEIGHTS = statement(
 )
 
 RELEASE_TRAIN_SCORECARD = statement(
-    """
+    f"""
     SELECT release_train, pillar, pillar_weight, n_squads, count(*) AS n_measured,
         sum(pillar_score) / n_squads AS mean_score, min(pillar_score) AS min_score, max(pillar_score) AS max_score,
-        first(squad ORDER BY round(pillar_score, 6), squad) AS weakest_squad
+        first(squad ORDER BY {comparable("pillar_score")}, squad) AS weakest_squad
     FROM team_pillars
     JOIN (SELECT release_train, count(*) AS n_squads FROM team_totals GROUP BY release_train) USING (release_train)
     GROUP BY release_train, pillar, pillar_weight, n_squads"""
@@ -92,12 +93,12 @@ IMPROVEMENT_PRIORITIES = statement(
     f"""
     SELECT {TEAM},
         row_number() OVER (
-            PARTITION BY {TEAM} ORDER BY round(points_lost, 6) DESC, indicator, requirement)::INTEGER AS place,
+            PARTITION BY {TEAM} ORDER BY {comparable("points_lost")} DESC, indicator, requirement)::INTEGER AS place,
         indicator, requirement, result_pct, points_lost
     FROM (
         SELECT {TEAM}, indicator, requirement, result_pct, sum({_WORTH}) * (100 - result_pct) / 100 AS points_lost
         FROM team_requirements GROUP BY {TEAM}, indicator, requirement, result_pct)
-    WHERE round(points_lost, 6) > 0 QUALIFY place <= 3"""
+    WHERE {comparable("points_lost")} > 0 QUALIFY place <= 3"""
 )
 
 REQUIREMENT_BENCHMARKS = statement(
@@ -124,7 +125,7 @@ SCORE_CHANGE_CAUSES = statement(
     f"""
     SELECT {TEAM}, month,
         row_number() OVER (
-            PARTITION BY {TEAM}, month ORDER BY round(abs(change) + 1e-11, 6) DESC, indicator, requirement
+            PARTITION BY {TEAM}, month ORDER BY {comparable("abs(change)")} DESC, indicator, requirement
         )::INTEGER AS place,
         indicator, requirement, points_before, points, change
     FROM (
@@ -134,7 +135,7 @@ SCORE_CHANGE_CAUSES = statement(
         ) USING ({TEAM}, month_no, indicator, requirement))
     JOIN (SELECT DISTINCT {TEAM}, month_no, month FROM dated) USING ({TEAM}, month_no)
     SEMI JOIN (SELECT {TEAM}, month_no + 1 AS month_no FROM dated) USING ({TEAM}, month_no)
-    WHERE round(abs(change), 6) > 0 QUALIFY place <= 3""",
+    WHERE {comparable("abs(change)")} > 0 QUALIFY place <= 3""",
     dated=_DATED,
     earned=f"""
         SELECT {TEAM}, month_no, indicator, requirement, sum(result_pct * {_WORTH} / 100) AS points

@@ -30,6 +30,11 @@ def amount(text: str) -> str:
     return f"coalesce({number(text)}, 0)"
 
 
+def comparable(score: str) -> str:
+    """A score to 6 decimals, without letting summation noise part equal scores that lie on a half."""
+    return f"round(({score})::DECIMAL(38, 10), 6)"
+
+
 def half_even(numerator: str, denominator: str) -> str:
     """The quotient of two positive integers, rounded to an integer with halves going to even."""
     quotient, twice_rest = f"({numerator}) // ({denominator})", f"2 * (({numerator}) % ({denominator}))"

@@ -52,5 +52,5 @@ def weights_merge_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_draft_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge and flatten the saved JSON drafts; the accepted ones are written as weight tables."""
+    """Check and flatten the saved JSON drafts; the accepted ones are written as weight tables."""
     return upkeep.import_weight_drafts(Tables(spark, folder)["weight_drafts"], scratch_folder(spark, "drafts"))

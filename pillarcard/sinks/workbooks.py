@@ -5,12 +5,13 @@ No file holds more rows than its sheets allow, which bounds the work of a task.
 written beside the workbooks lists those of the latest run.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,14 +25,18 @@ from pillarcard.operators.ordering import numbered
 from pillarcard.runtime import evaluate, materialize, run_together
 from pillarcard.schema import HEADERS, REPORT_SUFFIX
 from pillarcard.sinks import cells
-from pillarcard.sinks.tables import write_table
+from pillarcard.sinks.tables import check_replaceable, read_table, write_table
 from pillarcard.sources.headers import with_positions
 from pillarcard.sources.workbooks import decode
 
+log = logging.getLogger(__name__)
+
 MAX_DATA_ROWS = unpack.MAX_ROWS - 1
 FILE_LIST = "files"
 BOOK = "_book"
 
+_NAMED_STALE_FILES = 20
+
 # The text columns, and after them the numeric columns, that rows are sorted by. Rendered rows carry them as two
 # arrays, so that the rows of different sheets fit one frame.
 SortOrder = tuple[Sequence[str], Sequence[str]]
@@ -111,7 +116,12 @@ def write_books(
     rows = rows.unionByName(placeholders, allowMissingColumns=True)
     header_rows = evaluate(books.sparkSession, *(_header_xml(it.headers) for it in sheets))
     layout = [(it.name, xml) for it, xml in zip(sheets, header_rows, strict=True)]
-    return write_files(rows.withColumns({"file": file, "date1904": F.lit(False)}), files, layout, folder)
+    earlier = _listed_files(books.sparkSession, folder)
+    written = write_files(rows.withColumns({"file": file, "date1904": F.lit(False)}), files, layout, folder)
+    if earlier is not None and (stale := earlier.subtract(written.files.select("file")).take(_NAMED_STALE_FILES)):
+        names = ", ".join(row.file for row in stale)
+        log.warning("%s still holds workbooks of the run before that are no part of this one: %s", folder, names)
+    return written
 
 
 def write_files(
@@ -132,6 +142,14 @@ def write_files(
     return WrittenWorkbooks(folder, write_table(materialize(written).join(files, "file"), f"{folder}/{FILE_LIST}"))
 
 
+def _listed_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    path = f"{folder}/{FILE_LIST}"
+    check_replaceable(spark, path)
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return materialize(read_table(spark, path, StructType.fromDDL("file string")))
+
+
 def _paged(sheet: Sheet, sheet_no: int, rows_per_sheet: int) -> tuple[DataFrame, DataFrame]:
     """The rendered rows of a sheet, each with the part of its book that it goes to, and the parts per book."""
     lengths = materialize(sheet.rows.groupBy(BOOK).agg(F.ceil(F.count("*") / rows_per_sheet).alias("n_parts")))

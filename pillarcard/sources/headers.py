@@ -57,7 +57,7 @@ def required_headers(*jobs: str) -> Column:
 
 
 def with_verdict(files: DataFrame, required: Column) -> DataFrame:
-    """Judge files that have `headers` and, if they could not be read, a `problem`."""
+    """Give a verdict on files that have `headers` and, if they could not be read, a `problem`."""
     readable = F.col("problem").isNull()
     missing = F.array_except(required, "headers")
     return files.withColumns(

@@ -71,4 +71,9 @@ def _close(a, b, tolerance: float) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     labels = [repr(value) for value in row if not isinstance(value, (int, float))]
-    return labels, [float(f"{value + 1e-7 / 3:.9g}") for value in row if isinstance(value, (int, float))]
+    return labels, [_without_noise(value) for value in row if isinstance(value, (int, float))]
+
+
+def _without_noise(value: float) -> float:
+    # The odd offset keeps values with few decimals away from the points at which rounding flips.
+    return round(value + 1e-7 / 3, 5)

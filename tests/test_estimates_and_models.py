@@ -77,6 +77,14 @@ def test_frequent_systems_are_found_among_more_than_the_sketch_can_hold(spark):
     assert all(abs(count - true_counts[name]) <= 0.005 * total for _, name, total, count in found)
 
 
+def test_frequent_systems_of_each_directorate(spark, folder):
+    failed = f"{sql.STATUS_CLASS} = 'FAILED' AND {sql.amount('quantity')} > 0 AND {SYSTEM} <> ''"
+    listed = f"SELECT {sql.normalized(sql.DIRECTORATE)} AS d, {SYSTEM} AS s FROM measurements WHERE {failed}"
+    truth = exact(folder, f"SELECT d, s, sum(count(*)) OVER (PARTITION BY d), count(*) FROM ({listed}) GROUP BY d, s")
+    needed, allowed = ({row for row in truth if row[3] >= share * row[2]} for share in (0.02, 0.015))
+    assert needed <= set(rows_of(estimates.frequent_failing_systems(spark, folder))) <= allowed
+
+
 def test_the_audit_sample_is_complete_even_and_repeatable(spark, folder):
     passed = f"""
         SELECT DISTINCT {sql.TEAM}, source_path, source_row FROM counted WHERE status_class = 'PASSED' AND amount > 0"""
@@ -93,9 +101,17 @@ def test_the_audit_sample_is_complete_even_and_repeatable(spark, folder):
     assert_same_rows(audit_sample(rows.union(rows).repartition(7)), sample)
 
 
-@pytest.mark.parametrize("limit", [difficulty.DIRECT_SOLVE_LIMIT, 0], ids=["direct", "iterative"])
-def test_difficulty_equals_dense_ridge_regression(spark, odd_folder, limit):
-    observed = exact(odd_folder, f"SELECT {sql.TEAM}, indicator, requirement, {sql.RESULT_PCT} FROM team_summary")
+@pytest.mark.parametrize(
+    ("folder", "limit"),
+    [
+        ("medium_folder", difficulty.DIRECT_SOLVE_LIMIT),
+        ("odd_folder", difficulty.DIRECT_SOLVE_LIMIT),
+        ("odd_folder", 0),
+    ],
+    indirect=["folder"],
+)
+def test_difficulty_equals_dense_ridge_regression(spark, folder, limit):
+    observed = exact(folder, f"SELECT {sql.TEAM}, indicator, requirement, {sql.RESULT_PCT} FROM team_summary")
     results = np.clip([row[4] for row in observed], 0, 100)
     teams, pairs = list({row[:2] for row in observed}), list({row[2:4] for row in observed})
     design = np.array([[row[2:4] == it for it in pairs] + [row[:2] == it for it in teams] for row in observed]) * 1.0
@@ -104,7 +120,7 @@ def test_difficulty_equals_dense_ridge_regression(spark, odd_folder, limit):
         (*pair, design[:, n].sum(), np.average(results, weights=design[:, n]), results.mean() + effects[n])
         for n, pair in enumerate(pairs)
     ]
-    found = difficulty.requirement_difficulty(Tables(spark, odd_folder).summary(), direct_solve_limit=limit)
+    found = difficulty.requirement_difficulty(Tables(spark, folder).summary(), direct_solve_limit=limit)
     assert_same_rows(found, expected, tolerance=1e-7)
 
 

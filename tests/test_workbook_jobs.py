@@ -139,6 +139,16 @@ def test_long_sheets_continue_in_order_and_any_text_survives(spark, output, at_b
     assert [(row[1], row[9]) for row in pillars] == [(("text", f"S{n}"), ("number", "21")) for n in range(3, 10)]
 
 
+def test_a_shorter_rerun_replaces_its_workbooks_and_names_those_left_over(spark, output, caplog):
+    weights = hierarchy(spark)
+    score_to_train_workbooks(spark, measurements(spark, *[{}] * 6), weights, output, rows_per_sheet=5)
+    written = score_to_train_workbooks(spark, measurements(spark, {}), weights, output).output
+
+    ((file,),) = rows_of(written.files.select("file"))
+    assert len(opened(output, file)[SHEETS[0]]) == 2
+    assert file.replace("_filtrado", "_part2_filtrado") in caplog.text
+
+
 def test_a_task_that_is_lost_midway_leaves_the_earlier_workbook_whole(tmp_path):
     def rows(value: int, lost: bool):
         yield pa.record_batch(
