@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,7 +24,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path, which means the same on every machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
 
 
 def literal(path: str) -> str:
@@ -49,6 +49,13 @@ def first_names_in(spark: SparkSession, folder: str, limit: int) -> list[str]:
     return names
 
 
+def some_files_of(frame: DataFrame, limit: int = 20) -> list[str]:
+    """Paths of up to `limit` of the files that a frame reads, without fetching the list of all of them."""
+    jvm, files = frame.sparkSession._jvm, frame._jdf.inputFiles()
+    chosen = range(0, len(files), len(files) // limit + 1)
+    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[index])).toString() for index in chosen]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -37,9 +37,10 @@ _CSV_DIALECT = {
 def check_inputs_survive(spark: SparkSession, output: str, tables: Iterable[str], *sources: Source) -> None:
     """Fail if replacing the named tables of an output folder would replace one of the job's own inputs."""
     targets = tuple(f"{filesystem.uri(spark, f'{output}/{table}')}/" for table in tables)
-    for path in (path for source in sources for path in paths_of(source)):
-        if f"{filesystem.uri(spark, path)}/".startswith(targets):
-            raise InputError(f"The input {path} lies in a table that this job writes; choose another output")
+    for source in sources:
+        for path in filesystem.some_files_of(source) if isinstance(source, DataFrame) else paths_of(source):
+            if f"{filesystem.uri(spark, path)}/".startswith(targets):
+                raise InputError(f"The input {path} lies in a table that this job writes; choose another output")
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:

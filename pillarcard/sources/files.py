@@ -3,7 +3,8 @@
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
@@ -13,9 +14,7 @@ Source = DataFrame | str | os.PathLike | Sequence[str | os.PathLike]
 
 
 def paths_of(source: Source) -> list[str]:
-    """The paths that a source names; none for a frame."""
-    if isinstance(source, DataFrame):
-        return []
+    """The paths that a source other than a frame names."""
     return [os.fspath(path) for path in ([source] if isinstance(source, (str, os.PathLike)) else source)]
 
 
@@ -32,6 +31,19 @@ def existing_paths(spark: SparkSession, source: Source) -> list[str]:
     return paths
 
 
+def single_path(spark: SparkSession, source: Source) -> str:
+    """The path of a source that must be one file or folder."""
+    path, *others = existing_paths(spark, source)
+    if others:
+        raise InputError(f"Only one path can be used here, but {others[0]} was given besides {path}")
+    return path
+
+
+def body_text() -> Column:
+    """A file's `body` as UTF-8 text, without a byte order mark."""
+    return F.regexp_replace(F.col("body").cast("string"), r"\A\x{FEFF}", "")
+
+
 def anywhere_below(extension: str) -> dict[str, str]:
     """Reader options for the files with an extension, in any letter case, at any depth of a folder."""
     pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)

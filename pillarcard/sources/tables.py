@@ -12,7 +12,7 @@ from pillarcard.functions.columns import quoted
 from pillarcard.operators.ownership import ownership_lookup
 from pillarcard.schema import CELL_HEADERS, HEADERS, TEAM, required_columns
 from pillarcard.sources.csv_exports import Exports
-from pillarcard.sources.files import Source, existing_paths, load_bodies
+from pillarcard.sources.files import Source, body_text, existing_paths, load_bodies, single_path
 from pillarcard.sources.headers import raise_on_rejected
 from pillarcard.sources.workbooks import Sheets
 
@@ -55,26 +55,30 @@ def stack_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
 def load_lookup(spark: SparkSession, owners: Source) -> DataFrame:
     """Load the owner list as a lookup.
 
-    The list is a frame or Parquet table with `entry_id`, or one .csv or .xlsx file headed Sigla, Squad and
-    Release Train, whose later rows override earlier ones.
+    The list is a frame or Parquet table with `entry_id`, a .csv or .xlsx file headed Sigla, Squad and Release
+    Train, or a .json object from acronyms to objects with the latter two keys. Later entries override earlier ones.
     """
-    if isinstance(owners, DataFrame):
-        entries = owners
-    else:
-        path, *others = existing_paths(spark, owners)
-        if others:
-            raise InputError("The owner list must be a single file or table")
-        extension = path.rpartition(".")[2].lower()
-        if reader := {"csv": Exports, "xlsx": Sheets}.get(extension):
-            sheet = reader.open(load_bodies(spark, path, extension), ["repair"])
-            raise_on_rejected(sheet.files())
-            entries = sheet.rows().withColumnRenamed("source_row", "entry_id")
-        else:
-            entries = spark.read.parquet(filesystem.literal(path))
+    entries = owners if isinstance(owners, DataFrame) else _read_owner_list(spark, single_path(spark, owners))
     require_columns(entries, ["entry_id", "acronym", *TEAM], "The owner list")
     return ownership_lookup(entries)
 
 
+def _read_owner_list(spark: SparkSession, path: str) -> DataFrame:
+    extension = path.rpartition(".")[2].lower()
+    if reader := {"csv": Exports, "xlsx": Sheets}.get(extension):
+        sheet = reader.open(load_bodies(spark, path, extension), ["repair"])
+        raise_on_rejected(sheet.files())
+        return sheet.rows().withColumnRenamed("source_row", "entry_id")
+    if extension == "json":
+        team = ", ".join(f"{quoted(HEADERS[name])}: string" for name in TEAM)
+        owners = F.from_json(body_text(), f"map<string, struct<{team}>>")
+        file = load_bodies(spark, path, extension)
+        if file.where(owners.isNotNull()).isEmpty():
+            raise InputError(f"{path} does not hold a JSON object of owners")
+        return file.select(F.posexplode(owners)).select("pos", "key", "value.*").toDF("entry_id", "acronym", *TEAM)
+    return spark.read.parquet(filesystem.literal(path))
+
+
 def _read_with_path(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(filesystem.literal(path))
     if "source_path" in table.columns:

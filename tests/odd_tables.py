@@ -33,27 +33,24 @@ STATUSES = ["PASSED"] * 5 + ["FAILED"] * 6 + [" passed", "Percentual obtido", "P
 QUANTITIES = ["1", "2", "3"] * 8
 QUANTITIES += ["0", "-2", "2.5", " 4\t", "1e2", "+.5", "5.", "900", "1e999", "85,5", "NaN", "", None]
 NOTES = [None] * 8 + ["", " ", "NaN"]
-NOTES += ['"', '""', "a\\", "\\\"", "a\r\nb", "a\rb", "\r", "\n", "#x", "=1+1", "\x00", "ü" * 30_000]
+NOTES += ['"', '""', "a\\", '\\"', "a\r\nb", "a\rb", "\r", "\n", "#x", "=1+1", "\x00", "ü" * 30_000]
 WEIGHTS = ["50", "25", " 12.5 ", "100", "0", "-10", "trinta", None]
 
 
-def write_odd_tables(folder: Path, n_rows: int = 2500, seed: int = 1) -> str:
-    """Write all tables but the workbooks and CSV exports. With no rows, the growing tables are empty."""
+def write_odd_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
+    """Write all tables but the workbooks and CSV exports. If `empty`, only weights and requests have rows."""
     draw = random.Random(seed)
-    few = 40 if n_rows else 0
-    tables = {
-        "measurements": (_sheet_rows(draw, PATHS, max(n_rows, 100)), n_rows and None),
-        "resent_measurements": (_resent_rows(draw), n_rows and None),
-        "acronym_owners": ([{"entry_id": n, **_owner(draw, ACRONYMS[7:12] + ["", None])} for n in range(40)], few),
-        "owner_edits": (_edits(draw), few),
-        "team_ratings": (_ratings(draw), few),
-        "pillar_config": (_pillars(draw), None),
-        "weight_drafts": (_drafts(), None),
-        "run_requests": (_requests(), None),
+    deliveries = {
+        "measurements": _sheet_rows(draw, PATHS, 2500),
+        "resent_measurements": _resent_rows(draw),
+        "acronym_owners": [{"entry_id": n, **_owner(draw, ACRONYMS[7:12] + ["", None])} for n in range(40)],
+        "owner_edits": _edits(draw),
+        "team_ratings": _ratings(draw),
     }
-    for name, (rows, limit) in tables.items():
+    settings = {"pillar_config": _pillars(draw), "weight_drafts": _drafts(), "run_requests": _requests()}
+    for name, rows in {**deliveries, **settings}.items():
         draw.shuffle(rows)
-        table = pa.Table.from_pylist(rows).slice(0, limit)
+        table = pa.Table.from_pylist(rows).slice(0, 0 if empty and name in deliveries else None)
         fields = (it.with_type(pa.int32()) if it.name in ("revision", "pillar_count") else it for it in table.schema)
         pq.write_table(table.cast(pa.schema(fields)), folder / f"{name}.parquet")
     return str(folder)
