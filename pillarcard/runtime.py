@@ -65,7 +65,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, in storage that outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Naming the columns anew gives them identities of their own, so the result can be joined to its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
