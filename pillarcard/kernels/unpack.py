@@ -1,6 +1,7 @@
 """Unpacking .xlsx files into blocks of raw cells. What the cells mean is worked out in Spark."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -44,7 +45,20 @@ TABS = pa.schema(
 _BLANK_HEADER = (1, [], "")
 _BLOCK_ROWS = 1000
 _BATCH_BYTES = 8 << 20
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+
+# What damaged bytes can raise. A file is in memory by then, so an OSError too comes from its content.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 # Ids of the built-in date and time formats, and the parts of a custom format that are only decoration.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}

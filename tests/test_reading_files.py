@@ -3,12 +3,14 @@
 import csv
 import io
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pillarcard.errors import InputError, MissingColumnsError
+from pillarcard.kernels.unpack import read_blocks
 from pillarcard.plans.intake import admit_exports, admit_workbooks
 from pillarcard.queries import files
 from pillarcard.runtime import literal_frame
@@ -103,6 +105,14 @@ def test_validation_goes_on_past_damaged_files(spark):
     assert_same_rows(validate(bodies(spark, given_files)).where("job = 'repair'").drop("job"), readable + unreadable)
 
 
+def test_no_damaged_byte_stops_the_decoder():
+    # The damage is made up for the test. In the right place, 12 and 14 name other compression methods.
+    body = simple_workbook(ALL_HEADERS, cells())
+    damaged = [body[:n] + bytes([value]) + body[n + 1 :] for n in range(len(body)) for value in (12, 14, 255)]
+    batch = pa.RecordBatch.from_pylist([{"source_path": "a", "body": it, "sheet_key": "#0"} for it in damaged])
+    assert sum(map(len, read_blocks([batch]))) == len(damaged)
+
+
 def test_sheets_are_picked_by_position_or_by_exact_name(spark):
     body = workbook({"2024": sheet_xml(["cover"]), "Data": sheet_xml(ALL_HEADERS, [], ['<c t="e"><v>#N/A</v></c>'])})
     cover, data, nothing = ("2024", 1, 0), ("Data", 9, 2), (None, None, None)
