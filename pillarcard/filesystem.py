@@ -6,24 +6,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of a path, which means the same on every machine."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
 
 
@@ -34,13 +35,13 @@ def literal(path: str) -> str:
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of a folder that match a glob pattern; none if there is no such folder."""
-    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    system, location = locate(spark, f"{literal(folder)}/{pattern}")
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
 def first_names_in(spark: SparkSession, folder: str, limit: int) -> list[str]:
     """Names of up to `limit` entries of a folder, however large it is; for a file, its own name."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     names = []
     if system.exists(location):
         entries = system.listStatusIterator(location)
@@ -57,7 +58,7 @@ def some_files_of(frame: DataFrame, limit: int = 20) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -67,7 +68,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that is either absent or complete. Fails if the path is taken."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pillarcard import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 TASK_ROWS_SETTING = "spark.pillarcard.taskRows"
@@ -62,6 +64,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed with its contents at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    system, location = filesystem.locate(spark, folder)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"Could not create {folder}")
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, in storage that outlives any executor."""
     shared_folder(frame.sparkSession)
