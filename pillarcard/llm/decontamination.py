@@ -223,7 +223,7 @@ def _passages(
         columns = {
             "doc_id": batch["doc_id"].take(rows),
             "text_hash": batch["text_hash"].take(rows),
-            "first": firsts,
+            "first": firsts - words.bounds[rows],
             "words": pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), own_words),
             "hits": struct_lists(bounds_of(n_hits), seed=grams[hits], at=places),
         }
