@@ -63,7 +63,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
     settings, context = settings or LeakSettings(), docs.sparkSession.sparkContext
     texts = docs.select(id_of(docs), text_hash(docs), F.make_valid_utf8(text_of(docs)).alias("text"))
     with working_tables(docs.sparkSession) as store:
-        items = benchmark.select(benchmark["item_id"], _word_hashes(F.make_valid_utf8(text_of(benchmark))).alias("item"))
+        items = benchmark.select("item_id", _word_hashes(F.make_valid_utf8(text_of(benchmark))).alias("item"))
         items = store(items.withColumn("item_no", F.monotonically_increasing_id()))
         seeds = store(_rare_seeds(items, context.broadcast(_word_bits(texts, items)), settings))
         passages = texts.mapInArrow(
@@ -83,7 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
         aligned = pairs.join(items, "item_no").withColumn("best", _aligned("item", "words"))
         perfect, offset = MATCH * F.size("item"), F.col("first") + F.col("low")
         needed = F.greatest(perfect * settings.min_similarity, F.lit(MATCH * settings.min_words))
-        leaks = aligned.where(F.col("best.score") >= F.least(needed, perfect, F.lit(MATCH * settings.sure_words))).select(
+        enough = F.least(needed, perfect, F.lit(MATCH * settings.sure_words))
+        leaks = aligned.where(F.col("best.score") >= enough).select(
             "doc_id",
             "text_hash",
             "item_id",
@@ -189,7 +190,8 @@ def _rare_seeds(items: DataFrame, word_bits: Broadcast, settings: LeakSettings)
     grams = grams.join(grams.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
     place = F.row_number().over(Window.partitionBy("item_no").orderBy("n_items", F.desc("bits"), "seed"))
     rare = (F.col("bits") >= settings.min_seed_bits) & (F.col("n_items") <= settings.max_seed_items)
-    return grams.withColumn("place", place).where(rare | (F.col("place") <= _MIN_SEEDS_PER_ITEM)).select("seed", "item_no")
+    seeds = grams.withColumn("place", place).where(rare | (F.col("place") <= _MIN_SEEDS_PER_ITEM))
+    return seeds.select("seed", "item_no")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:

@@ -38,7 +38,8 @@ class Packing:
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """Per sequence its `n_tokens`, `pieces` and `ids`, padded to the window unless they number a power of two."""
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
-        grouped = self.placed_pieces().groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+        n_tokens = F.sum("length").alias("n_tokens")
+        grouped = self.placed_pieces().groupBy("sequence_id").agg(n_tokens, parts.alias("parts"))
         size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(self.window) * ID_TYPE.itemsize
         ids = F.aggregate("parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
         return grouped.select(
@@ -87,7 +88,9 @@ def pack_documents(
     return Packing(pieces, placed.select("piece_id", "sequence_id", offset.alias("offset")), window)
 
 
-def _cut(definition: Broadcast, window: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    definition: Broadcast, window: int, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     # Spark gives a task one core, so the tokenizer is not to start threads of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = Encoder(definition.value)

@@ -10,6 +10,7 @@ The features describe the form of a text and not its vocabulary, so one model se
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,8 @@ def fit_quality_model(described: DataFrame, trusted: DataFrame, max_examples: in
 
     first = descend(logistic_gradient, np.zeros(good.shape[1]), steps=200, rate=0.1)
     prior = _estimate_prior(distinct, model(first, 0.5))
-    return model(descend(lambda w: non_negative_risk_gradient(w, good, mixed, prior), first, steps=400, rate=0.1), prior)
+    risk_gradient = partial(non_negative_risk_gradient, good=good, mixed=mixed, prior=prior)
+    return model(descend(risk_gradient, first, steps=400, rate=0.1), prior)
 
 
 def non_negative_risk_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:

@@ -15,16 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.functions.columns import computed_once
-from pillarcard.llm.arrays import (
-    Words,
-    binaries,
-    bounds_of,
-    changes,
-    portions,
-    ranges,
-    suffix_array,
-    text_bytes,
-)
+from pillarcard.llm.arrays import Words, binaries, changes, portions, ranges, suffix_array, text_bytes
 from pillarcard.llm.corpus import id_of, text_of
 
 CHUNK_BYTES = 1024

@@ -23,7 +23,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
     packing = pack_documents(table(spark, folder, "documents"))
-    pieces = packing.pieces.select("piece_id", "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = packing.pieces.select("piece_id", "doc_id", "start", "length", checksum, "doc_tokens")
     return pieces.join(packing.places, "piece_id").drop("piece_id")
 
 

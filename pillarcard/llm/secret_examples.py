@@ -1,4 +1,4 @@
-"""Labelled findings to train a secret scanner on until reviewed ones are at hand. Every value is made up from hashes."""
+"""Labelled findings to train a secret scanner on until reviewed ones are at hand. All values are made up."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +63,9 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         joined("eyJ", part("mixed", 17, 30), ".", F.reverse(part("mixed", 40, 70)), ".", part("hex", 43, 43)),
         joined("-----BEGIN PRIVATE KEY-----\n", F.repeat("encoded", 1 + draw("lines", 20))),
     )
-    random_value = one_of("alphabet", part("hex", 12, 64), part("mixed", 8, 48), part("encoded", 20, 64), part("typed", 8, 24))
+    random_value = one_of(
+        "alphabet", part("hex", 12, 64), part("mixed", 8, 48), part("encoded", 20, 64), part("typed", 8, 24)
+    )
     placeholder = one_of(
         "placeholder",
         words[0],

@@ -100,13 +100,13 @@ def train_forest(
     """
     parts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
     sample = bounded_sample(findings.dropna(subset=["value", "is_secret"]), max_findings, *parts)
-    examples = sample.select(
-        array_to_vector(features(*parts, dictionary)).alias("features"), F.col("is_secret").cast("double").alias("label")
-    ).cache()
+    vectors = array_to_vector(features(*parts, dictionary)).alias("features")
+    examples = sample.select(vectors, F.col("is_secret").cast("double").alias("label")).cache()
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
     try:
         if examples.select("label").distinct().count() < 2:
             raise ValueError("The findings must include both secrets and false alarms")
-        model = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1).fit(examples)
+        model = learner.fit(examples)
     finally:
         examples.unpersist()
     return SecretForest(tuple(_tree(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees), dictionary)
@@ -152,7 +152,8 @@ def _with_candidates(
         return F.struct(F.lit("secret").alias("kind"), *place, forest.score(match, path).alias("score"))
 
     candidates = F.transform(F.transform(matches(text_of(docs), _CANDIDATE), without_assignment), scored)
-    found = docs.select(carried, docs["text"].cast("string").alias("text"), computed_once(candidates).alias("candidates"))
+    text = docs["text"].cast("string").alias("text")
+    found = docs.select(carried, text, computed_once(candidates).alias("candidates"))
     secrets = F.filter("candidates", lambda candidate: candidate["score"] >= min_score)
     return found.withColumns(
         {"n_candidates": F.size("candidates").cast("long"), "secrets": secrets, "text": masked(F.col("text"), secrets)}

@@ -43,7 +43,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -62,8 +62,8 @@ def masked(text: Column, spans: Column) -> Column:
         kept = F.decode(F.concat(F.lit(_UTF32_MARK), F.substring(bound["wide"], resume * 4 + 1, size)), "UTF-32")
         return F.concat_ws("", kept, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
 
-    joined = let(parts, lambda bound: F.array_join(F.transform(bound["resumes"], lambda r, i: stretch(bound, r, i)), ""))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    stretches = let(parts, lambda bound: F.transform(bound["resumes"], lambda resume, i: stretch(bound, resume, i)))
+    return F.when(F.size(spans) > 0, F.array_join(stretches, "")).otherwise(text)
 
 
 def _running_sums(values: Column) -> Column:

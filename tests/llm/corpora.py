@@ -43,7 +43,7 @@ def odd_documents() -> list[Document]:
         (None, f"{passage} {prose(903, 60)}"),
         (None, prose(904, 60)),
         (None, None),
-        (-7, "﻿😀 no break    wide　 \x1c\x00 <|endoftext|>  it's\r\n\r\n\n" * 9),
+        (-7, "\ufeff😀 no\u00a0break \u00a0  wide\u3000 \x1c\x00 <|endoftext|>  it's\r\n\r\n\n" * 9),
         (1007, "a" * 3_000),
         (1008, "ab cd " * 900),
         (2**62, f"{prose(905, 30_000)} {passage}"),

@@ -65,5 +65,6 @@ def test_the_report_flags_every_document_that_holds_an_item(spark, medium_folder
         return {tuple(words[at : at + 8]) for at in range(len(words) - 7)}
 
     quoted = set().union(*(runs(item.text) for item in items))
-    flagged = {row.doc_id for row in queries.benchmark_contamination(spark, medium_folder).collect() if row.contaminated}
+    report = queries.benchmark_contamination(spark, medium_folder).collect()
+    flagged = {row.doc_id for row in report if row.contaminated}
     assert flagged and flagged == {row.doc_id for row in documents if runs(row.text) & quoted}

@@ -36,7 +36,8 @@ def brute_force(doc_id, text):
 
 def test_the_report_matches_plain_patterns(spark, tmp_path):
     chance = random.Random(3)
-    parts = [*"@@..--  +_()😀é\n", "a", "b.c", "x@y.z", "1", "25", "0000007", "256", "1.2.3", "4111 1111 1111 1111", "+55 11"]
+    parts = [*"@@..--  +_()😀é\n", "a", "b.c", "x@y.z", "1", "25", "0000007", "256", "1.2.3"]
+    parts += ["4111 1111 1111 1111", "+55 11"]
     documents = [(n, "".join(chance.choices(parts, k=40))) for n in range(600)] + odd_documents()
     documents += [(700, "7 " * 60_000), (701, "a@b" + ".c" * 60_000), (702, "é 10.0.0.1, " * 8_000)]
     frame(spark, documents).write.parquet(f"{tmp_path}/documents.parquet")
@@ -54,7 +55,7 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
         "see 078-05-1120": None,
         "call (212) 555-0142 or 212-555-0143, mobile": "call [LOCAL_PHONE] or [LOCAL_PHONE], mobile",
         "call about order 212-555-0142": None,
-        "﻿😀 a@10.0.0.1﻿!": "﻿😀 [EMAIL][IP]﻿!",
+        "\ufeff😀 a@10.0.0.1\ufeff!": "\ufeff😀 [EMAIL][IP]\ufeff!",
     }
     result = find_personal_data(frame(spark, list(enumerate(expected)))).orderBy("doc_id").collect()
     assert [row.text for row in result] == [masked or text for text, masked in expected.items()]

@@ -80,7 +80,7 @@ def test_remaining_texts_stay_readable(spark):
         2: " new\n\nend\n",
         3: "x\nè",
     }
-    assert remove_repeated_bytes(docs, 10).where("doc_id = 3").first().text == "x\n�"
+    assert remove_repeated_bytes(docs, 10).where("doc_id = 3").first().text == "x\n\ufffd"
 
 
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases])
