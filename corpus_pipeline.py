@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies, that with the least id. Texts without words are in no group and stay."""
+    """Keep one row of each group of near copies, that with the least id. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -34,7 +34,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and bring `n_chars` up to date. Every row stays, and a null text stays null."""
     cleaned = mask_secrets(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
+    if "n_chars" not in docs.columns:
+        return cleaned
+    n_chars = F.when(F.col("text").contains("[SECRET]"), F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
