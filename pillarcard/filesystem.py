@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,28 +35,46 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the entries of a folder that match a glob pattern; none if there is no such folder."""
-    system, location = locate(spark, f"{literal(folder)}/{pattern}")
-    return [status.getPath().getName() for status in system.globStatus(location) or []]
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path with its scheme, not encoded."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
-def first_names_in(spark: SparkSession, folder: str, limit: int) -> list[str]:
-    """Names of up to `limit` entries of a folder, however large it is; for a file, its own name."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all entries of a folder, fetched in one call; none if it is absent, and for a file its own name."""
     system, location = locate(spark, folder)
-    names = []
-    if system.exists(location):
-        entries = system.listStatusIterator(location)
-        while len(names) < limit and entries.hasNext():
-            names.append(entries.next().getPath().getName())
-    return names
-
-
-def some_files_of(frame: DataFrame, limit: int = 20) -> list[str]:
-    """Paths of up to `limit` of the files that a frame reads, without fetching the list of all of them."""
-    jvm, files = frame.sparkSession._jvm, frame._jdf.inputFiles()
-    chosen = range(0, len(files), len(files) // limit + 1)
-    return [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[index])).toString() for index in chosen]
+    if not system.exists(location):
+        return []
+    if not system.isDirectory(location):
+        return [location.getName()]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def count_files(frame: DataFrame) -> int:
+    return len(frame._jdf.inputFiles())
+
+
+def file_read_below(frame: DataFrame, folder_uris: Iterable[str]) -> str | None:
+    """One of the files that a frame reads below any of the folders. All of them are looked at."""
+    files = frame.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", frame._jdf.inputFiles())
+    folders = "|".join(map(re.escape, folder_uris))
+    found = re.search(f"(?m)^(?:{folders}).*", files.replace(":///", ":/"))
+    return unquote(found[0]) if found else None
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.createNewFile(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,4 +1,4 @@
-"""The helpers that run inside Python tasks: unpacking and packing workbooks, and small matrix products.
+"""The helpers that run inside Python tasks: handling files, unpacking and packing workbooks, and matrix products.
 
 They import nothing from the rest of the library and travel with the task, so executors need only NumPy
 and PyArrow installed.

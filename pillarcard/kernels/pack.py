@@ -1,16 +1,15 @@
 """Zipping sheet rows, which Spark has rendered as XML and sorted, into .xlsx files on shared storage."""
 
 import posixpath
-import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
-from urllib.parse import quote
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
-from pyarrow import fs
+
+from pillarcard.kernels.storage import open_folder, replacing_file
 
 MANIFEST = "file string, sheet_rows array<bigint>"
 
@@ -51,34 +50,15 @@ def write_files(
     """Write sorted rows (file, sheet_no, xml, date1904) and return one `MANIFEST` row per file.
 
     `sheets` gives the name and the header XML of each sheet. A row with null XML only makes its file exist.
-    A file takes its name once it is complete, so a task that is lost or run twice leaves no partial one.
     """
-    system, root = _open_folder(folder)
+    system, root = open_folder(folder)
     rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
     for name, file_rows in groupby(rows, itemgetter(0)):
-        target = posixpath.join(root, name)
-        draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-        system.create_dir(posixpath.dirname(target))
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        with replacing_file(system, posixpath.join(root, name)) as stream:
             sheet_rows = _write_package(stream, sheets, file_rows)
-        system.move(draft, target)
         yield pa.record_batch({"file": [name], "sheet_rows": [sheet_rows]})
 
 
-def read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Turn (source_path, file) into (source_path, body), with `file` relative to the folder."""
-    system, root = _open_folder(folder)
-    for batch in batches:
-        for source_path, name in zip(*batch.to_pydict().values(), strict=True):
-            with system.open_input_stream(posixpath.join(root, name), compression=None) as stream:
-                yield pa.record_batch({"source_path": [source_path], "body": [stream.read()]})
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    ascii_uri = quote(uri, safe="%/:@")
-    return fs.FileSystem.from_uri("s3" + ascii_uri[3:] if uri.startswith("s3a:") else ascii_uri)
-
-
 def _write_package(stream, sheets: Sequence[tuple[str, str]], rows: Iterator[tuple]) -> list[int]:
     first = next(rows)
     date1904 = first[3]

@@ -85,19 +85,27 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def measure_tabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (source_path, body) into `TABS`, up to the first tab that cannot be read."""
+    """Turn (source_path, body) into `TABS`.
+
+    A damaged tab has a name but no size. A file whose first tab is damaged is unreadable and gives no row.
+    """
     for path, body in _records(batches):
-        tabs = []
         try:
             book = _Workbook(body)
-            for keys, name, part in book.tabs:
-                rows = book.rows(part)
-                _, headers, _ = next(rows, _BLANK_HEADER)
-                sizes = {"n_headers": sum(map(bool, headers)), "n_rows": sum(1 for _ in rows)}
-                tabs.append({"source_path": path, "keys": keys, "sheet_name": name, **sizes})
         except _DAMAGE:
-            pass
-        yield pa.RecordBatch.from_pylist(tabs, TABS)
+            continue
+        tabs = [(path, keys, name, *_tab_size(book, part)) for keys, name, part in book.tabs]
+        if tabs[0][-1] is not None:
+            yield pa.RecordBatch.from_struct_array(pa.array(tabs, pa.struct(TABS)))
+
+
+def _tab_size(book: "_Workbook", part: str) -> tuple[int | None, int | None]:
+    try:
+        rows = book.rows(part)
+        _, headers, _ = next(rows, _BLANK_HEADER)
+        return sum(map(bool, headers)), sum(1 for _ in rows)
+    except _DAMAGE:
+        return None, None
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

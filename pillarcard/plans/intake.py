@@ -41,7 +41,7 @@ def admit_exports(
     spark: SparkSession, exports: Source, output: str, jobs: Sequence[str] = ("score",), skip_invalid: bool = False
 ) -> Exports:
     """Like `admit_workbooks` for CSV files; those left out are listed in `rejected_exports`."""
-    parsed = Exports.open(load_bodies(spark, exports, "csv"), jobs)
+    parsed = Exports.open(load_bodies(spark, exports, "csv"), jobs).staged()
     _settle(parsed.files(), f"{output}/{REJECTED_EXPORTS}", skip_invalid)
     return parsed
 

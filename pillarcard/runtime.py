@@ -64,16 +64,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder inside the shared one, which is removed with its contents at the end of the block."""
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty folder that is made now, inside the shared one."""
     folder = scratch_folder(spark, purpose)
     system, location = filesystem.locate(spark, folder)
     if system.exists(location) or not system.mkdirs(location):
         raise OSError(f"Could not create {folder}")
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is removed with its contents at the end of the block."""
+    folder = new_folder(spark, purpose)
     try:
         yield folder
     finally:
+        system, location = filesystem.locate(spark, folder)
         system.delete(location, True)
 
 

@@ -92,3 +92,6 @@ WORKBOOK_SCHEMA = "source_path string, delivered_at timestamp_ntz, body binary"
 def required_columns(*jobs: str) -> list[str]:
     """The columns that any of the named jobs needs, each once."""
     return list(dict.fromkeys(column for job in jobs for column in REQUIRED_COLUMNS[job]))
+
+# The tables beside written workbooks that list those of the latest run, and those of all runs.
+FILE_LIST, FILE_HISTORY = "files", "files_of_all_runs"

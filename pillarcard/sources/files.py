@@ -1,17 +1,33 @@
-"""Finding input files, and loading whole files as rows of (source_path, body)."""
+"""Finding input files, and loading whole files as rows of (source_path, body).
 
+Spark's own file source passes over empty files and names that start with '_' or '.'. A delivery that is lost in this
+way would lower scores unseen, so folders are listed and files are read by tasks that leave nothing out.
+"""
+
+import logging
 import os
+import posixpath
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
+from pillarcard.kernels import storage
+from pillarcard.runtime import literal_frame, materialize
+from pillarcard.schema import FILE_HISTORY, FILE_LIST
+
+log = logging.getLogger(__name__)
 
 # What a job accepts as an input: a frame that is already loaded, one path or several.
 Source = DataFrame | str | os.PathLike | Sequence[str | os.PathLike]
 
+_TASK_BYTES = 32 << 20
+_OPENING_COST_BYTES = 64 << 10
+
 
 def paths_of(source: Source) -> list[str]:
     """The paths that a source other than a frame names."""
@@ -26,11 +42,16 @@ def existing_paths(spark: SparkSession, source: Source) -> list[str]:
     for path in paths:
         if not filesystem.exists(spark, path):
             raise InputError(f"Input not found: {path}")
-        if path.rpartition("/")[2].startswith(("_", ".")) and not filesystem.is_folder(spark, path):
-            raise InputError(f"Spark would skip {path}, since its name starts with '_' or '.'")
     return paths
 
 
+def for_spark(spark: SparkSession, path: str) -> str:
+    """A path as Spark's readers take it, provided that they would not skip it."""
+    if path.rpartition("/")[2].startswith(("_", ".")) and not filesystem.is_folder(spark, path):
+        raise InputError(f"Spark would skip {path}, since its name starts with '_' or '.'")
+    return filesystem.literal(path)
+
+
 def single_path(spark: SparkSession, source: Source) -> str:
     """The path of a source that must be one file or folder."""
     path, *others = existing_paths(spark, source)
@@ -44,32 +65,82 @@ def body_text() -> Column:
     return F.regexp_replace(F.col("body").cast("string"), r"\A\x{FEFF}", "")
 
 
-def anywhere_below(extension: str) -> dict[str, str]:
-    """Reader options for the files with an extension, in any letter case, at any depth of a folder."""
-    pattern = "*." + "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
-
-
 def as_bodies(binary_files: DataFrame) -> DataFrame:
     return binary_files.select("path", "content").toDF("source_path", "body")
 
 
-def load_bodies(spark: SparkSession, source: Source, extension: str, **read_options: str) -> DataFrame:
-    """Load the named files, and the files with the extension anywhere below the named folders."""
+def has_extension(extension: str) -> Column:
+    return F.lower("source_path").endswith(f".{extension}")
+
+
+def common_folder(spark: SparkSession, source: Source) -> str | None:
+    """The deepest folder that holds all the files of a source; None for a frame or for several file systems."""
     if isinstance(source, DataFrame):
-        return source.select("source_path", "body")
-    paths = existing_paths(spark, source)
-    folders = {path for path in paths if filesystem.is_folder(spark, path)}
-    groups = ((sorted(folders), anywhere_below(extension)), ([path for path in paths if path not in folders], {}))
-    scans = [
-        as_bodies(spark.read.load([*map(filesystem.literal, group)], "binaryFile", **options, **read_options))
-        for group, options in groups
-        if group
+        return None
+    folders = [posixpath.join(folder, "") for folder, _ in _folders_and_names(spark, source)]
+    shared = os.path.commonprefix(folders)
+    shared = shared[: shared.rfind("/") + 1]
+    return shared if ":/" in shared and not shared.endswith("://") else None
+
+
+def list_files(spark: SparkSession, source: Source) -> DataFrame:
+    """Each file that is `named` or lies below a named folder, once, with its `source_path` and `n_bytes`.
+
+    `file` is its path below `root`, the URI of the folder that was named or that holds the named file.
+    """
+    starts = [
+        (filesystem.uri(spark, folder), name, posixpath.join(folder, name))
+        for folder, name in _folders_and_names(spark, source)
     ]
-    return scans[0] if len(scans) == 1 else scans[0].union(scans[1])
+    pending, levels = literal_frame(spark, starts, "root string, file string, source_path string"), []
+    named = pending.select("source_path", F.lit(True).alias("named"))
+    while not pending.isEmpty():
+        shared_out = pending.repartition(spark.sparkContext.defaultParallelism, "source_path") if levels else pending
+        entries = materialize(shared_out.mapInArrow(storage.list_entries, from_arrow_schema(storage.ENTRIES)))
+        levels.append(entries.where(F.col("n_bytes").isNotNull()))
+        pending = entries.where(F.col("n_bytes").isNull()).drop("n_bytes")
+    files = reduce(DataFrame.union, levels).join(named, "source_path", "left").fillna(False)
+    return materialize(files.dropDuplicates(["source_path"]))
+
+
+def read_listed(files: DataFrame) -> DataFrame:
+    """The (source_path, body) of rows of `list_files`, read by as many tasks as their sizes call for."""
+    size = files.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    n_tasks = max(size // _TASK_BYTES, files.sparkSession.sparkContext.defaultParallelism)
+    wanted = files.select("root", "file", "source_path").repartition(n_tasks, "source_path")
+    return wanted.mapInArrow(storage.read_files, "source_path string, body binary")
+
+
+def load_bodies(spark: SparkSession, source: Source, extension: str) -> DataFrame:
+    """Load the named files, and the files with the extension anywhere below the named folders.
+
+    In a folder that a job wrote workbooks to, those that its latest run did not write are out of date and left out.
+    """
+    if isinstance(source, DataFrame):
+        return source.select("source_path", "body")
+    files, history = list_files(spark, source), f"/{FILE_HISTORY}/_SUCCESS"
+    found = files.where(~F.col("named") & has_extension(extension))
+    for (path,) in files.where(F.col("source_path").endswith(history)).select("source_path").collect():
+        found = found.join(_out_of_date(spark, path.removesuffix(history)), "source_path", "left_anti")
+    return read_listed(files.where("named").unionByName(found))
 
 
 def spread(bodies: DataFrame) -> DataFrame:
     """Share files out over all cores when they sit in few splits: decoding costs far more than moving them."""
     cores = bodies.sparkSession.sparkContext.defaultParallelism
     return bodies.repartition(cores, "source_path") if bodies.rdd.getNumPartitions() < cores else bodies
+
+
+def _folders_and_names(spark: SparkSession, source: Source) -> list[tuple[str, str]]:
+    """Each path as a folder and the name of a file in it, which is '' if the path is the folder."""
+    paths = [filesystem.qualified(spark, path) for path in existing_paths(spark, source)]
+    return [(path, "") if filesystem.is_folder(spark, path) else posixpath.split(path) for path in paths]
+
+
+def _out_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    if not filesystem.exists(spark, f"{folder}/{FILE_LIST}/_SUCCESS"):
+        raise InputError(f"The job that writes workbooks to {folder} has not finished")
+    reader = spark.read.schema("file string")
+    ever, latest = (reader.parquet(filesystem.literal(f"{folder}/{name}")) for name in (FILE_HISTORY, FILE_LIST))
+    log.info("Of the workbooks that were written to %s, only those of the latest run are read", folder)
+    return ever.subtract(latest).select(F.concat(F.lit(f"{folder}/"), "file").alias("source_path"))

@@ -6,13 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarcard import filesystem
 from pillarcard.errors import InputError, MissingColumnsError
 from pillarcard.functions.columns import quoted
 from pillarcard.operators.ownership import ownership_lookup
 from pillarcard.schema import CELL_HEADERS, HEADERS, TEAM, required_columns
 from pillarcard.sources.csv_exports import Exports
-from pillarcard.sources.files import Source, body_text, existing_paths, load_bodies, single_path
+from pillarcard.sources.files import Source, body_text, existing_paths, for_spark, load_bodies, single_path
 from pillarcard.sources.headers import raise_on_rejected
 from pillarcard.sources.workbooks import Sheets
 
@@ -76,11 +75,11 @@ def _read_owner_list(spark: SparkSession, path: str) -> DataFrame:
         if file.where(owners.isNotNull()).isEmpty():
             raise InputError(f"{path} does not hold a JSON object of owners")
         return file.select(F.posexplode(owners)).select("pos", "key", "value.*").toDF("entry_id", "acronym", *TEAM)
-    return spark.read.parquet(filesystem.literal(path))
+    return spark.read.parquet(for_spark(spark, path))
 
 
 def _read_with_path(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(filesystem.literal(path))
+    table = spark.read.parquet(for_spark(spark, path))
     if "source_path" in table.columns:
         return table
     # The path comes percent-encoded but with '+' left as it is, which URL decoding would take for a space.

@@ -23,13 +23,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_folder(data_folder):
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_folder(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

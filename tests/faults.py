@@ -1,10 +1,13 @@
-"""Stopping a job at its most awkward moment: after its data is written and before it is committed."""
+"""Stopping a job after its data is written and before it is committed, and watching what it reads."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameReader
+
 from pillarcard import filesystem
 
 
@@ -37,3 +40,32 @@ def stopped_after_commit() -> Iterator[None]:
 
     with patch.object(filesystem, "publish_text", failing):
         yield
+
+
+@contextmanager
+def recorded_reads() -> Iterator[list[str]]:
+    """Gives a list of the paths that are opened as Parquet inside the block."""
+    read, paths = DataFrameReader.parquet, []
+
+    def recording(reader, *given, **options):
+        paths.extend(given)
+        return read(reader, *given, **options)
+
+    with patch.object(DataFrameReader, "parquet", recording):
+        yield paths
+
+
+def buckets_in(paths: Iterable[str], table: str) -> set[str]:
+    return {path.rpartition("/")[2] for path in paths if f"/{table}/" in path}
+
+
+def with_read_count(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many are fetched."""
+    fetched = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            fetched.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counting, frame.schema), fetched
