@@ -1,6 +1,7 @@
 """Writing named tables below a job's output folder, as Parquet or CSV.
 
-Each table is a folder of its own that Spark replaces; whatever else the output folder holds is left alone.
+Each table is a folder of its own that Spark replaces; whatever else the output folder holds is left alone. A hidden
+marker beside the folder says that a job made it, and no folder without one is replaced.
 """
 
 import re
@@ -21,7 +22,6 @@ from pillarcard.sources.files import Source, paths_of
 
 # Data files, partition folders and hidden bookkeeping.
 _WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|[_.]")
-_INSPECTED_ENTRIES = 50
 
 _CSV_DIALECT = {
     "header": "true",
@@ -38,31 +38,41 @@ def check_inputs_survive(spark: SparkSession, output: str, tables: Iterable[str]
     """Fail if replacing the named tables of an output folder would replace one of the job's own inputs."""
     targets = tuple(f"{filesystem.uri(spark, f'{output}/{table}')}/" for table in tables)
     for source in sources:
-        for path in filesystem.some_files_of(source) if isinstance(source, DataFrame) else paths_of(source):
-            if f"{filesystem.uri(spark, path)}/".startswith(targets):
-                raise InputError(f"The input {path} lies in a table that this job writes; choose another output")
-
-
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if a path holds something that does not look like a table written by an earlier run."""
-    for name in filesystem.first_names_in(spark, path, _INSPECTED_ENTRIES):
-        if not _WRITTEN_BY_SPARK.match(name):
+        if isinstance(source, DataFrame):
+            path = filesystem.file_read_below(source, targets)
+        else:
+            path = next((it for it in paths_of(source) if f"{filesystem.uri(spark, it)}/".startswith(targets)), None)
+        if path:
+            raise InputError(f"The input {path} lies in a table that this job writes; choose another output")
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a table, or the table of a partition, as a job's own. Fail if it holds anything but earlier output."""
+    path = re.sub(r"/\w+=[^/]*\Z", "", path)
+    parent, _, table = filesystem.qualified(spark, path).rpartition("/")
+    marked = filesystem.exists(spark, marker := f"{parent}/.{table}.pillarcard")
+    for name in filesystem.names_in(spark, path):
+        if not (marked and _WRITTEN_BY_SPARK.match(name)):
             raise InputError(f"{path} holds {name}, which is no earlier output; choose another output folder")
+    if not marked:
+        filesystem.touch(spark, marker)
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of the earlier output at a path."""
-    check_replaceable(frame.sparkSession, path)
-    return frame.write.mode("overwrite")
+    claim(frame.sparkSession, path)
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def save_table(frame: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False) -> None:
-    """Write a Parquet table in place of an earlier one.
+def save_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a Parquet table in place of an earlier one."""
+    replacing(frame, path).parquet(path, partitionBy=partition_by)
 
-    With `keep_others`, only the partitions that the frame has rows for are replaced.
-    """
-    writer = replacing(frame, path).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+
+def append_table(frame: DataFrame, path: str) -> None:
+    """Add to a Parquet table that keeps a record over all runs."""
+    claim(frame.sparkSession, path)
+    frame.write.parquet(path, mode="append")
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
