@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pillarcard.errors import InputError
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope, in_scope, with_provenance
-from pillarcard.operators.scoring import build_report, counted, status_summary
+from pillarcard.operators.scoring import build_report, merge_summaries, status_summary
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import TEAM
 from pillarcard.sinks.store import Store
 
 _FILE = ["source_path"]
+_TEAM_IN_FILE = [*TEAM, *_FILE]
 _SCORE_TABLES = ("requirements", "indicators", "pillars")
 
 
@@ -26,7 +27,7 @@ def store_measurements(store: Store, rows: DataFrame) -> None:
     """Store first deliveries as the `measurements` table at revision 0. Rows loaded twice are kept once."""
     _require_empty(store)
     with store.transaction() as changes:
-        changes.replace("measurements", rows.distinct().withColumn("revision", F.lit(0)))
+        changes.replace("measurements", rows.distinct().withColumn("revision", F.lit(0)), _FILE)
 
 
 def merge_resent_files(store: Store, resent: DataFrame) -> None:
@@ -43,34 +44,44 @@ def merge_resent_files(store: Store, resent: DataFrame) -> None:
 
 
 def store_report(store: Store, rows: DataFrame, weights: DataFrame, scope: Scope = DEFAULT_SCOPE) -> None:
-    """Score the rows, each sheet row once, and store the five tables with the scope that a refresh must use."""
+    """Score the rows, each sheet row once, and store the five tables with what a refresh needs.
+
+    That is the scope, each team's summary file by file, and the teams of each file.
+    """
     _require_empty(store)
     with store.transaction() as changes:
         changes.properties["scope"] = asdict(scope)
-        filtered = changes.replace("filtered", with_provenance(in_scope(rows, scope).distinct()))
-        tables = {**_score_tables(filtered, weights, refreshed=False), "weights": weights}
-        run_together(store.spark, *(partial(changes.replace, name, table) for name, table in tables.items()))
+        filtered = changes.replace("filtered", with_provenance(in_scope(rows, scope).distinct()), _FILE)
+        parts = changes.upsert("file_summaries", status_summary(filtered, _TEAM_IN_FILE), _TEAM_IN_FILE, bucket_by=TEAM)
+        scores = _score_tables(parts, weights, refreshed=False)
+        run_together(
+            store.spark,
+            partial(changes.replace, "weights", weights),
+            partial(changes.replace, "file_teams", parts.select(*_TEAM_IN_FILE).distinct(), _FILE),
+            *(partial(changes.replace, name, table, TEAM) for name, table in scores.items()),
+        )
 
 
 def refresh_report(store: Store, resent: DataFrame) -> None:
     """Take corrected files into a stored report, rescoring only the teams in their old or new rows.
 
-    Those teams are scored afresh and not adjusted by differences, which would leave a rounding residue where a
-    withdrawn percentage should leave none.
+    No stored sheet row is read. Those teams are scored afresh from their summaries and not adjusted by differences,
+    which would leave a rounding residue where a withdrawn percentage should leave none.
     """
     revisions = _newer_revisions(store, resent)
     if revisions.isEmpty():
         return
     scope = Scope(**store.properties["scope"])
     with store.transaction() as changes:
-        outgoing = join_lookup(store.read("filtered"), revisions.select(*_FILE), _FILE, "left_semi")
+        outgoing = materialize(store.look_up("file_teams", revisions))
         corrected = with_provenance(_rows_of(in_scope(resent, scope), revisions).drop("revision"))
-        incoming = changes.upsert("filtered", corrected, _FILE, touched=revisions)
-        teams = materialize(counted(outgoing.unionByName(incoming)).select(*TEAM).distinct())
-        their_rows = join_lookup(changes.read("filtered"), teams, TEAM, "left_semi")
-        scores = _score_tables(their_rows, store.read("weights"), refreshed=True)
+        summaries = status_summary(changes.upsert("filtered", corrected, _FILE, touched=revisions), _TEAM_IN_FILE)
+        incoming = changes.upsert("file_summaries", summaries, _TEAM_IN_FILE, outgoing).select(*_TEAM_IN_FILE)
+        teams = materialize(outgoing.unionByName(incoming).select(*TEAM).distinct())
+        scores = _score_tables(changes.look_up("file_summaries", teams), store.read("weights"), refreshed=True)
         run_together(
             store.spark,
+            partial(changes.upsert, "file_teams", incoming.distinct(), _FILE, revisions),
             partial(changes.upsert, "revisions", revisions, _FILE),
             *(partial(changes.upsert, name, table, TEAM, teams) for name, table in scores.items()),
         )
@@ -82,17 +93,18 @@ def _require_empty(store: Store) -> None:
 
 
 def _newer_revisions(store: Store, resent: DataFrame) -> DataFrame:
-    offered = resent.groupBy(*_FILE).agg(F.max("revision").alias("revision"))
-    if store.has("revisions"):
-        compared = offered.join(store.read("revisions").withColumnRenamed("revision", "stored"), _FILE, "left")
-        offered = compared.where(F.col("stored").isNull() | (F.col("revision") > F.col("stored"))).drop("stored")
-    return materialize(offered)
+    offered = materialize(resent.groupBy(*_FILE).agg(F.max("revision").alias("revision")))
+    if not store.has("revisions"):
+        return offered
+    compared = offered.join(store.look_up("revisions", offered).withColumnRenamed("revision", "stored"), _FILE, "left")
+    return materialize(compared.where("stored IS NULL OR revision > stored").drop("stored"))
 
 
 def _rows_of(resent: DataFrame, revisions: DataFrame) -> DataFrame:
     return join_lookup(resent, revisions, [*_FILE, "revision"], "left_semi").distinct()
 
 
-def _score_tables(filtered: DataFrame, weights: DataFrame, refreshed: bool) -> dict[str, DataFrame]:
-    tables = build_report(filtered, materialize(status_summary(filtered)), weights).unnumbered().tables()
+def _score_tables(file_summaries: DataFrame, weights: DataFrame, refreshed: bool) -> dict[str, DataFrame]:
+    summary = materialize(merge_summaries(file_summaries))
+    tables = build_report(file_summaries, summary, weights).unnumbered().tables()
     return {name: tables[name].withColumn("refreshed", F.lit(refreshed)) for name in _SCORE_TABLES}

@@ -47,9 +47,9 @@ def stream_repair(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The measurements as landed by the stream that keeps each sheet row once."""
-    feed, output = _measurements(Tables(spark, folder)), scratch_folder(spark, "live-landing")
-    landing.land_once(feed, output).awaitTermination()
-    return spark.read.schema(feed.schema).parquet(f"{output}/landed")
+    output = scratch_folder(spark, "live-landing")
+    landing.land_once(_measurements(Tables(spark, folder)), output).awaitTermination()
+    return Store(spark, output).read("landed")
 
 
 def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,15 +3,18 @@
 Every write goes to a new folder. A small commit file, published last, names the folders that make up each
 table, so the changes of a run become visible together or not at all and a run that stops can simply be
 repeated. Nothing is deleted; `Store.live_folders` tells a retention job what is still in use.
+
+A table with keys is partitioned into hash buckets. An update writes only its own rows, a lookup reads only the
+buckets of its keys, and only a bucket that has gathered many updates is rewritten.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,16 +23,23 @@ from pillarcard.errors import InputError
 from pillarcard.functions.columns import quoted
 from pillarcard.operators.joins import join_lookup
 
-# A keyed table with more folders than this is rewritten as one, which bounds the work of reading it.
-MAX_SEGMENTS = 16
+BUCKETS_SETTING = "spark.pillarcard.storeBuckets"
+
+# A bucket with more folders than this is rewritten as one, which bounds the work of reading it.
+FOLDERS_PER_BUCKET = 8
+# A table without keys lists this many folders in a commit, and refers to an earlier commit for the others.
+FOLDERS_PER_COMMIT = 100
+
+_MIN_BUCKETS = 16
 
 
 class _Tables:
     """Named tables, and `properties`: a few plain values that are committed along with them."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict], properties: dict):
+    def __init__(self, spark: SparkSession, folder: str, version: int, tables: dict[str, dict], properties: dict):
         self.spark = spark
         self.folder = folder
+        self.version = version
         self.properties = dict(properties)
         self._tables = dict(tables)
 
@@ -38,78 +48,147 @@ class _Tables:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table: for each key, those of the last write that mentions it."""
+        table = self._table(name)
+        rows = self._current(table, table["buckets"]) if table["keys"] else self._scan(table, self._folders(name))
+        return _live(rows)
+
+    def look_up(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in the columns that the table is bucketed by."""
+        table = self._table(name)
+        wanted = wanted.select(*table["bucket_by"]).distinct()
+        buckets = [str(number) for (number,) in wanted.select(_bucket(table)).distinct().collect()]
+        return join_lookup(_live(self._current(table, buckets)), wanted, table["bucket_by"], "left_semi")
+
+    def _table(self, name: str) -> dict:
         if not self.has(name):
             raise InputError(f"{self.folder} holds no table named {name}")
+        return self._tables[name]
+
+    def _folders(self, name: str) -> list[str]:
         table = self._tables[name]
-        keys, segments = table["keys"], table["segments"]
-        if not keys or len(segments) == 1:
-            return _without_removals(self._scan(table, segments))
-        first, *later = (self._scan(table, [path]).withColumn("_age", F.lit(n)) for n, path in enumerate(segments))
-        updates = reduce(DataFrame.union, later)
-        newest = updates.groupBy(*keys).agg(F.max("_age").alias("_newest"))
-        marked = join_lookup(first.union(updates), newest, keys, "left")
-        current = marked.where(F.col("_age") == F.coalesce("_newest", F.lit(0)))
-        return _without_removals(current.drop("_age", "_newest"))
-
-    def _scan(self, table: dict, segments: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table["schema"]).add("_removed", "boolean")
-        paths = (filesystem.literal(f"{self.folder}/{segment}") for segment in segments)
-        return self.spark.read.schema(schema).parquet(*paths)
+        folders = [folder for chain in table["buckets"].values() for folder in chain] + table["appended"]
+        while table["continues"]:
+            table = self._commit(table["continues"])["tables"][name]
+            folders += table["appended"]
+        return folders
+
+    def _current(self, table: dict, buckets: Iterable[str]) -> DataFrame:
+        chains = [table["buckets"][number] for number in buckets if number in table["buckets"]]
+        settled = self._scan(table, [chain[0] for chain in chains if len(chain) == 1])
+        if not (updated := [chain for chain in chains if len(chain) > 1]):
+            return settled
+        first = self._scan(table, [chain[0] for chain in updated])
+        updates = self._scan(table, [folder for chain in updated for folder in chain[1:]])
+        newest = updates.groupBy(*table["keys"]).agg(F.max("_write_no").alias("_newest"))
+        marked = join_lookup(first.union(updates), newest, table["keys"], "left")
+        return settled.union(marked.where("_newest IS NULL OR _write_no = _newest").drop("_newest"))
+
+    def _scan(self, table: dict, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add("_removed", "boolean").add("_write_no", "integer")
+        return self.spark.read.schema(schema).parquet(*(filesystem.literal(f"{self.folder}/{it}") for it in folders))
+
+    def _commit(self, version: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.folder}/commits/{version:09d}.json"
 
 
 class Transaction(_Tables):
     """Changes that are written but not yet visible. Each write returns the rows that it wrote."""
 
+    def __init__(self, store: "Store"):
+        super().__init__(store.spark, store.folder, store.version, store._tables, store.properties)
+        for name, table in store._tables.items():
+            if len(table["appended"]) >= FOLDERS_PER_COMMIT:
+                self._tables[name] = {**table, "appended": [], "continues": store.version}
+
     def start_afresh(self) -> None:
         """Forget all tables and properties. Their files stay where they are."""
         self._tables, self.properties = {}, {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        return self._write(name, rows, keys=[], earlier=[])
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Make `rows` the whole table. With `keys` it then takes upserts, and without them appends."""
+        self._tables.pop(name, None)
+        return self.upsert(name, rows, keys) if keys else self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table that has no keys."""
-        return self._write(name, rows, keys=[], earlier=self._segments(name))
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], touched: DataFrame | None = None) -> DataFrame:
-        """Replace all rows of each key in `rows`. Keys that are only in `touched` lose their rows."""
+        table, rows = self._prepared(name, rows, [], [])
+        folder = f"{name}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        self._tables[name] = {**table, "appended": [*table["appended"], folder]}
+        return _live(self._scan(table, [folder]))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        touched: DataFrame | None = None,
+        bucket_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace all rows of each key in `rows`. Keys that are only in `touched` lose their rows.
+
+        A new table is bucketed by its keys, or by those of them that `bucket_by` names.
+        """
         if touched is not None:
             removals = touched.select(*keys, F.lit(True).alias("_removed"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        written = self._write(name, rows, list(keys), self._segments(name))
-        if len(self._segments(name)) > MAX_SEGMENTS:
-            self.replace(name, self.read(name))
-        return written
-
-    def _segments(self, name: str) -> list[str]:
-        return self._tables[name]["segments"] if self.has(name) else []
-
-    def _write(self, name: str, rows: DataFrame, keys: list[str], earlier: list[str]) -> DataFrame:
-        if earlier:
-            rows = _fitted(rows, StructType.fromJson(self._tables[name]["schema"]))
-        segment = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{segment}")
-        table = {"schema": rows.drop("_removed").schema.jsonValue(), "keys": keys, "segments": [*earlier, segment]}
+        table, rows = self._prepared(name, rows, list(keys), list(bucket_by or keys))
+        written = self._write_buckets(name, table, rows)
+        buckets = table["buckets"] = dict(table["buckets"])
+        buckets.update({number: [*buckets.get(number, []), folder] for number, folder in written.items()})
+        if crowded := [number for number in written if len(buckets[number]) > FOLDERS_PER_BUCKET]:
+            compacted = self._write_buckets(name, table, _live(self._current(table, crowded)))
+            buckets.update({number: [compacted[number]] if number in compacted else [] for number in crowded})
         self._tables[name] = table
-        return _without_removals(self._scan(table, [segment]))
+        return _live(self._scan(table, written.values()))
+
+    def _prepared(self, name: str, rows: DataFrame, keys: list[str], bucket_by: list[str]) -> tuple[dict, DataFrame]:
+        """A table's description for its next write, and the rows in its columns."""
+        if table := self._tables.get(name):
+            if table["keys"] != keys:
+                raise InputError(f"The keys of the stored table {name} are {table['keys']}, not {keys}")
+            rows = _fitted(rows, StructType.fromJson(table["schema"]))
+        else:
+            usual = max(_MIN_BUCKETS, self.spark.sparkContext.defaultParallelism)
+            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
+            table = {"keys": keys, "bucket_by": bucket_by, "n_buckets": n_buckets, "buckets": {}}
+            table |= {"appended": [], "continues": None, "writes": 0}
+        return {**table, "schema": rows.drop("_removed").schema.jsonValue(), "writes": table["writes"] + 1}, rows
+
+    def _write_buckets(self, name: str, table: dict, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder for each bucket that they fall in."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        placed = rows.withColumns({"_write_no": F.lit(table["writes"]), "_bucket": _bucket(table)})
+        placed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.folder}/{folder}")
+        parts = filesystem.names_in(self.spark, f"{self.folder}/{folder}")
+        return {part.removeprefix("_bucket="): f"{folder}/{part}" for part in parts if part.startswith("_bucket=")}
 
 
 class Store(_Tables):
     """The tables in a folder as of its latest commit. `version` counts the commits. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, str(folder), {}, {})
-        commits = filesystem.names_in(spark, f"{folder}/commits", "*.json")
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        super().__init__(spark, str(folder), 0, {}, {})
+
+        def is_free(version: int) -> bool:
+            return not filesystem.exists(spark, self._commit_path(version))
+
+        # Commits are numbered without gaps, so the latest is found without listing them.
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        self.version = bisect_left(range(1, beyond), True, key=is_free)
         if self.version:
-            commit = json.loads(filesystem.read_text(spark, self._commit_path(self.version)))
+            commit = self._commit(self.version)
             self._tables, self.properties = commit["tables"], commit["properties"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made inside the block, unless it fails."""
-        changes = Transaction(self.spark, self.folder, self._tables, self.properties)
+        changes = Transaction(self)
         yield changes
         commit = json.dumps({"tables": changes._tables, "properties": changes.properties})
         filesystem.publish_text(self.spark, self._commit_path(self.version + 1), commit)
@@ -117,10 +196,13 @@ class Store(_Tables):
         self.version += 1
 
     def live_folders(self) -> list[str]:
-        return [f"{self.folder}/{segment}" for table in self._tables.values() for segment in table["segments"]]
+        return [f"{self.folder}/{folder}" for name in self._tables for folder in self._folders(name)]
 
-    def _commit_path(self, version: int) -> str:
-        return f"{self.folder}/commits/{version:09d}.json"
+
+def _bucket(table: dict) -> Column:
+    stored = StructType.fromJson(table["schema"]).toNullable()
+    values = (F.col(name).cast(stored[name].dataType) for name in table["bucket_by"])
+    return F.pmod(F.xxhash64(*values), F.lit(table["n_buckets"]))
 
 
 def _fitted(rows: DataFrame, stored: StructType) -> DataFrame:
@@ -130,5 +212,5 @@ def _fitted(rows: DataFrame, stored: StructType) -> DataFrame:
     return rows.select(*known, *(quoted(name) for name in rows.columns if name not in stored.names))
 
 
-def _without_removals(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_removed").isNull()).drop("_removed")
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("_removed").isNull()).drop("_removed", "_write_no")

@@ -2,17 +2,20 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pillarcard import filesystem
 from pillarcard.runtime import runs_locally, scratch_folder, session_settings
 from pillarcard.schema import MEASUREMENT_SCHEMA
 from pillarcard.sinks.store import Store, Transaction
-from pillarcard.sources.files import anywhere_below, as_bodies
+from pillarcard.sources.files import as_bodies, has_extension, list_files
 
 FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 64 << 30
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -25,32 +28,45 @@ _STATE_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder in which .xlsx files arrive, at any depth."""
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int = FILES_PER_BATCH
+
+    def feed(self) -> DataFrame:
+        """The arrivals that Spark's file source reports, as (source_path, body)."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
+        folder = filesystem.literal(str(self.folder))
+        return as_bodies(reader.load(folder, maxFilesPerTrigger=self.files_per_batch, **options))
+
+    def passed_over(self) -> DataFrame:
+        """The files that it never reports: empty ones, and those with a hidden name on their path."""
+        hidden = F.col("file").rlike(r"(?:\A|/)(?:\.|_(?!metadata|common_metadata)[^/=]*+(?:/|\z))")
+        return list_files(self.spark, self.folder).where(has_extension("xlsx") & (hidden | (F.col("n_bytes") == 0)))
+
+
 def table_feed(
-    spark: SparkSession, folder: str, schema: str = MEASUREMENT_SCHEMA, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: str = MEASUREMENT_SCHEMA, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the Parquet files that arrive in a folder. A batch has at least one file, however large."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(filesystem.literal(str(folder)))
 
 
-def workbook_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The .xlsx files that arrive anywhere below a folder, as (source_path, body)."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"maxFilesPerTrigger": files_per_batch, **anywhere_below("xlsx")}
-    return as_bodies(reader.load(filesystem.literal(str(folder)), **options))
-
-
-def replay_table(spark: SparkSession, path: str, schema: str = MEASUREMENT_SCHEMA, batches: int = 3) -> DataFrame:
-    """A Parquet table as a feed of about `batches` batches, to run history through a streaming job.
+def replay_table(spark: SparkSession, path: str, schema: str = MEASUREMENT_SCHEMA, min_batches: int = 3) -> DataFrame:
+    """A Parquet table as a feed of several batches of bounded size, to run history through a streaming job.
 
-    A table of enough files is streamed where it lies. Any other is first copied into several files.
+    A stream takes whole files, so a table of fewer than `min_batches` is first copied into that many.
     """
     table = spark.read.schema(schema).parquet(filesystem.literal(path))
-    if len(table.inputFiles()) < batches:
+    if filesystem.count_files(table) < min_batches:
         path = scratch_folder(spark, "feed")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    return table_feed(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / min_batches)).parquet(path)
+    return table_feed(spark, path, schema, min(filesystem.size_of(spark, path) // min_batches + 1, BYTES_PER_BATCH))
 
 
 def maintain(

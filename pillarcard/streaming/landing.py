@@ -9,21 +9,40 @@ from pyspark.sql.streaming import StreamingQuery
 from pillarcard.functions import filenames
 from pillarcard.functions.numbers import amount
 from pillarcard.operators import ownership
+from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import SHEET_ROW
-from pillarcard.sinks.store import Transaction
+from pillarcard.sinks.store import Store, Transaction
+from pillarcard.sources.files import read_listed
 from pillarcard.sources.workbooks import FIRST_SHEET, Sheets
-from pillarcard.streaming.feeds import maintain, start
+from pillarcard.streaming.feeds import WatchedFolder, maintain
 
 
 def land_once(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each sheet row to the Parquet table `landed` the first time that it is seen.
+    """Append each sheet row to the store's `landed` table the first time that it is seen.
 
-    A copy may come any time later, so the key of every landed row stays in the stream's state.
+    A copy may come any time later, so nothing is forgotten. The state is the table `seen`, with one bit per landed row
+    in words of 64 rows of a file, of which a batch reads the buckets of its own files.
     """
-    writer = feed.dropDuplicates(list(SHEET_ROW)).writeStream.format("parquet").option("path", f"{output}/landed")
-    return start(feed.sparkSession, writer, output, interval)
+    # The structs make a null path or row number equal to another.
+    place = {"_file": F.struct("source_path"), "_word": F.struct(F.shiftright("source_row", 6).alias("number"))}
+    bit = F.expr("shiftleft(1L, int(coalesce(source_row & 63, 0)))")
+
+    def apply(batch: DataFrame, changes: Transaction) -> None:
+        rows = batch.withColumns(place)
+        words = materialize(rows.groupBy(*place).agg(F.bit_or(bit).alias("_bits")))
+        if changes.has("seen"):
+            known = materialize(changes.look_up("seen", words).join(words, list(place), "left_semi"))
+            rows = join_lookup(rows, known, place, "left").where(F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0)
+            words = words.unionByName(known).groupBy(*place).agg(F.bit_or("_bits").alias("_bits"))
+        run_together(
+            batch.sparkSession,
+            partial(changes.append, "landed", rows.drop(*place, "_bits").dropDuplicates(list(SHEET_ROW))),
+            partial(changes.upsert, "seen", words, place, bucket_by=["_file"]),
+        )
+
+    return maintain(feed, output, apply, interval)
 
 
 def land_repaired(feed: DataFrame, lookup: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -39,7 +58,7 @@ def land_repaired(feed: DataFrame, lookup: DataFrame, output: str, interval: str
 
 
 def land_workbooks(
-    feed: DataFrame,
+    feed: DataFrame | WatchedFolder,
     output: str,
     sheet: str | int = FIRST_SHEET,
     scope: Scope = DEFAULT_SCOPE,
@@ -47,10 +66,11 @@ def land_workbooks(
 ) -> StreamingQuery:
     """Decode arriving workbooks into the store's `landed` table, with a row in `log` for each.
 
-    A file that is unreadable or lacks a header lands nothing and is listed in `quarantine` with the reason.
+    A file that is unreadable or lacks a header lands nothing and is listed in `quarantine` with the reason. In a
+    watched folder, empty and hidden files start no batch; they are taken in at the start and with each batch.
     """
 
-    def apply(batch: DataFrame, changes: Transaction) -> None:
+    def land(batch: DataFrame, changes: Transaction) -> None:
         sheets = Sheets(materialize(Sheets.open(batch, ["score"], sheet).table))
         landed, _ = run_together(
             batch.sparkSession,
@@ -65,4 +85,20 @@ def land_workbooks(
         files = sheets.files().select("source_path", "verdict", filenames.directorate().alias("directorate"))
         changes.append("log", files.join(totals, "source_path", "left").fillna(0))
 
-    return maintain(feed, output, apply, interval)
+    if isinstance(feed, DataFrame):
+        return maintain(feed, output, land, interval)
+
+    def land_passed_over(changes: Transaction) -> None:
+        files = feed.passed_over()
+        if changes.has("passed_over"):
+            files = files.join(changes.look_up("passed_over", files), "source_path", "left_anti")
+        if not files.isEmpty():
+            land(read_listed(changes.upsert("passed_over", files, ["source_path"])), changes)
+
+    def land_both(batch: DataFrame, changes: Transaction) -> None:
+        land(batch, changes)
+        land_passed_over(changes)
+
+    with Store(feed.spark, output).transaction() as changes:
+        land_passed_over(changes)
+    return maintain(feed.feed(), output, land_both, interval)

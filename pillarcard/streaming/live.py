@@ -1,6 +1,7 @@
 """Streams that keep results current: pillar scores, the inventory, weekly rates and open failures.
 
-Each batch writes only the rows that it changes. None of the results depends on the order of arrival.
+Each batch reads only the buckets of its keys and writes only the rows that it changes. None of the results depends on
+the order of arrival.
 """
 
 from pyspark.sql import DataFrame
@@ -29,9 +30,8 @@ def keep_pillar_scores(
     weights = materialize(weights)
 
     def apply(updated: DataFrame, changes: Transaction) -> None:
-        teams = changes.upsert("summary", updated, [*TEAM, *PAIR]).select(*TEAM).distinct()
-        summary = changes.read("summary").join(teams, list(TEAM), "left_semi")
-        changes.upsert("pillars", score_pillars(summary, weights), TEAM)
+        written = changes.upsert("summary", updated, [*TEAM, *PAIR], bucket_by=TEAM)
+        changes.upsert("pillars", score_pillars(changes.look_up("summary", written), weights), TEAM)
 
     return maintain(status_summary(in_scope(feed, scope)), output, apply, interval, "update")
 
@@ -55,8 +55,8 @@ def keep_inventory(
         flagged = updated.join(configured, list(PAIR), "left").fillna(False, "configured")
         alerts = changes.upsert("inventory", flagged, PAIR).where(~F.col("configured"))
         if changes.has("alerts"):
-            alerts = alerts.join(changes.read("alerts"), list(PAIR), "left_anti")
-        changes.append("alerts", alerts.select(*PAIR, "first_delivered_at"))
+            alerts = alerts.join(changes.look_up("alerts", alerts), list(PAIR), "left_anti")
+        changes.upsert("alerts", alerts.select(*PAIR, "first_delivered_at"), PAIR)
 
     return maintain(pairs, output, apply, interval, "update")
 
@@ -94,8 +94,7 @@ def keep_open_failures(
         latest = latest_per(checks, SYSTEM_PAIR, "checked_at")
         if changes.has("latest_checks"):
             arrived = materialize(latest)
-            known = changes.read("latest_checks").join(arrived, list(SYSTEM_PAIR), "left_semi")
-            both = known.unionByName(arrived).groupBy(*check)
+            both = changes.look_up("latest_checks", arrived).unionByName(arrived).groupBy(*check)
             merged = both.agg(*(F.sum(name).alias(name) for name in ("passed", "failed")), F.max("open").alias("open"))
             latest = latest_per(merged, SYSTEM_PAIR, "checked_at")
         latest = changes.upsert("latest_checks", latest, SYSTEM_PAIR)

@@ -11,10 +11,10 @@ from pillarcard.queries import streams
 from pillarcard.queries.tables_sql import IN_SCOPE, amount
 from pillarcard.sinks.store import Store
 from pillarcard.streaming import landing, live
-from pillarcard.streaming.feeds import replay_table, table_feed, workbook_feed
+from pillarcard.streaming.feeds import WatchedFolder, replay_table, table_feed
 from tests import plain_readers
 from tests.comparison import add_measurements, assert_same_rows, connect, rows_of
-from tests.faults import stopped_after_commit, stopped_at_commit
+from tests.faults import buckets_in, recorded_reads, stopped_after_commit, stopped_at_commit
 from tests.samples import (
     ALL_HEADERS,
     UNIDENTIFIED,
@@ -75,10 +75,21 @@ def test_a_batch_that_is_delivered_again_is_not_appended_again(spark, inbox):
 
 
 def test_a_copy_that_comes_after_a_restart_is_not_landed(spark, inbox):
-    for rows in ([{}], [{}, {}]):
-        inbox.deliver(*rows)
+    numbers = [2, 3, 63, 64, 66, 2**40, None]
+    for delivered in (numbers[::2], numbers * 2):
+        inbox.deliver(*({"source_row": number} for number in delivered))
         landing.land_once(inbox.feed, inbox.output).awaitTermination()
-    assert_same_rows(spark.read.parquet(f"{inbox.output}/landed").select("source_row"), [(2,), (3,)])
+    assert_same_rows(inbox.read("landed", "source_row"), [(number,) for number in numbers])
+    assert inbox.read("seen", "*").count() == 4
+
+
+def test_a_batch_reads_only_the_bucket_of_its_team(spark, inbox):
+    for squads in (range(40), [7]):
+        inbox.deliver(*({"squad": str(squad)} for squad in squads))
+        with recorded_reads() as paths:
+            live.keep_pillar_scores(inbox.feed, flatten(hierarchy(spark)), inbox.output).awaitTermination()
+    assert len(buckets_in(paths, "summary")) == 1
+    assert_same_rows(inbox.read("pillars", "squad", "passed"), [(str(n), 1 + (n == 7)) for n in range(40)])
 
 
 def test_a_pair_without_weight_raises_one_alert(spark, inbox):
@@ -117,16 +128,23 @@ def test_workbooks_in_a_watched_folder_land_once(spark, inbox):
     good = simple_workbook(ALL_HEADERS, cells(quantity=2.5), cells(community="other"))
     for arrivals in (
         {"a/A.xlsx": good, "B.xlsx": b"made up, and no workbook"},
-        {"C.xlsx": simple_workbook(ALL_HEADERS)},
+        {"C.xlsx": simple_workbook(ALL_HEADERS), "EMPTY.xlsx": b""},
+        {"_old/D.xlsx": good},
     ):
         save_files(inbox.folder, arrivals)
-        landing.land_workbooks(workbook_feed(spark, inbox.folder), inbox.output).awaitTermination()
+        landing.land_workbooks(WatchedFolder(spark, inbox.folder), inbox.output).awaitTermination()
     assert_same_rows(
         inbox.read("log", "directorate", "verdict", "n_rows", "n_in_scope", "amount_sum"),
-        [("A", "ok", 2, 1, 3.5), ("B", "unreadable", 0, 0, 0), ("C", "ok", 0, 0, 0)],
+        [
+            ("A", "ok", 2, 1, 3.5),
+            ("B", "unreadable", 0, 0, 0),
+            ("C", "ok", 0, 0, 0),
+            ("D", "ok", 2, 1, 3.5),
+            ("EMPTY", "unreadable", 0, 0, 0),
+        ],
     )
-    assert inbox.read("landed", "source_row").count() == 2
-    assert rows_of(inbox.read("quarantine", "problem")) == [("BadZipFile: File is not a zip file",)]
+    assert inbox.read("landed", "source_row").count() == 4
+    assert rows_of(inbox.read("quarantine", "problem")) == [("BadZipFile: File is not a zip file",)] * 2
 
 
 def test_a_table_is_replayed_in_several_batches(spark, small_folder, inbox):
