@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pillarcard.errors import InputError
 from pillarcard.functions.numbers import amount, number
 from pillarcard.functions.text import normalized, stripped
+from pillarcard.operators.ordering import numbered
 from pillarcard.operators.scoring import counted
 from pillarcard.schema import DECLARATION_ORDER, PAIR, TEAM, WEIGHT_COLUMNS
 
@@ -68,18 +69,28 @@ def with_near_pair(pairs: DataFrame, weights: DataFrame) -> DataFrame:
 def merge_suggestion(stored: DataFrame, suggested: DataFrame) -> DataFrame:
     """Add the suggested pairs that the stored weights lack, and give every row an `outcome`.
 
-    Stored rows keep their numbers, names and weights. One that an earlier merge added stays marked as
-    'added' while it is measured, since nobody has set its weight yet.
+    Hand-set rows stay as they are. One that an earlier merge added keeps its names and weights, and stays marked as
+    'added' while it is measured, since nobody has set its weight yet. It takes the numbers of the latest suggestion,
+    or once it is unmeasured is listed under indicator number 0, so no two rows of one outcome have the same numbers.
     """
     key = F.struct(*(stripped(name).alias(name) for name in PAIR))
-    was_added = F.col("outcome") == "added" if "outcome" in stored.columns else F.lit(False)
-    stored = stored.withColumn("key", key)
+    was_added = F.expr("outcome = 'added' OR indicator_no = 0") if "outcome" in stored.columns else F.lit(False)
+    stored = stored.withColumns({"key": key, "was_added": was_added})
     suggested = suggested.withColumn("key", key)
-    outcome = F.when(F.col("measured").isNull(), "unmeasured").when(was_added, "added").otherwise("kept")
-    columns = (*DECLARATION_ORDER, *WEIGHT_COLUMNS)
-    earlier = stored.join(suggested.select("key", F.lit(True).alias("measured")), "key", "left")
-    added = suggested.join(stored.select("key"), "key", "left_anti")
-    return earlier.select(outcome.alias("outcome"), *columns).union(added.select(F.lit("added"), *columns))
+    earlier = stored.join(suggested.select("key", F.struct(*DECLARATION_ORDER).alias("latest")), "key", "left")
+    measured, columns = F.col("latest").isNotNull(), (*DECLARATION_ORDER, *WEIGHT_COLUMNS)
+
+    hand_set, added = earlier.where("NOT was_added"), earlier.where("was_added")
+    still_added = added.where(measured).withColumns({name: F.col(f"latest.{name}") for name in DECLARATION_ORDER[1:]})
+    lapsed = numbered(added.where(~measured), [], PAIR, "number").withColumns(
+        {"indicator_no": F.lit(0), "requirement_no": F.col("number").cast("int")}
+    )
+    return (
+        hand_set.select(F.when(measured, "kept").otherwise("unmeasured").alias("outcome"), *columns)
+        .union(lapsed.select(F.lit("unmeasured"), *columns))
+        .union(still_added.select(F.lit("added"), *columns))
+        .union(suggested.join(stored.select("key"), "key", "left_anti").select(F.lit("added"), *columns))
+    )
 
 
 def pair_spelling() -> Column:

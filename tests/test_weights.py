@@ -119,3 +119,22 @@ def test_a_merge_is_all_or_nothing_and_adds_nothing_the_second_time(spark, outpu
     merged = upkeep.merge_into_weights(Store(spark, output), suggested)
     assert_same_rows(merged.groupBy("outcome").count(), [("added", 1), ("kept", 1), ("unmeasured", 4)])
     assert_same_rows(upkeep.merge_into_weights(Store(spark, output), suggested), merged)
+
+
+def test_different_merges_keep_the_numbers_unique(spark, output):
+    store = Store(spark, output)
+    upkeep.store_weights(store, flatten(hierarchy(spark)))
+    for measured in ("b", "ab", "c", "b"):
+        rows = measurements(spark, *({"requirement": name} for name in measured))
+        suggested = outline_weights(suggest_hierarchy(take_inventory(rows), equal_pillars(spark)))
+        merged = upkeep.merge_into_weights(store, suggested).collect()
+        assert len({row[:4] for row in merged}) == len(merged)
+    added = {row.requirement: (row.outcome, row.requirement_weight) for row in merged if row.requirement in "abc"}
+    assert added == {"a": ("unmeasured", 50), "b": ("added", 100), "c": ("unmeasured", 100)}
+
+
+def test_requests_for_no_pillar_are_listed_as_refused(spark, tmp_path):
+    requests = literal_frame(spark, [(1, 2), (2, 0), (3, -4), (4, None)], "request_id bigint, pillar_count int")
+    pillars = upkeep.split_requested_pillars(requests, str(tmp_path))
+    assert_same_rows(pillars.groupBy("request_id").count(), [(1, 2), (4, 6)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/refused_requests"), [(2, 0), (3, -4)])
