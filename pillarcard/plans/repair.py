@@ -1,9 +1,9 @@
 """The repair job on tables, with restart after a stop and backfill after the owner list has changed.
 
 The output folder holds `rows`, a Parquet table with one partition per input file, and `log`, a store of the
-files that are finished and of the owners that they were given. A file is logged only after its rows are
-committed, so a half-written output is never taken for a finished one. Two more tables report, per file, the
-`repair_counts` and the sorted `unmatched_acronyms`.
+files that are finished and of the owners that they were given. The files are written in waves, each to a folder of
+its own. A wave is logged only after its rows are committed, so a half-written output is never taken for a finished
+one. Further tables report, per file, the `repair_counts` and the sorted `unmatched_acronyms`, the latter also as CSV.
 """
 
 import logging
@@ -20,18 +20,24 @@ from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized
 from pillarcard.operators import ownership
 from pillarcard.operators.joins import Lookup, join_lookup
-from pillarcard.runtime import evaluate, materialize, run_together
+from pillarcard.runtime import evaluate, materialize, run_together, task_rows, temporary_folder
 from pillarcard.schema import SHEET_ROW, TEAM
 from pillarcard.sinks.store import Store, Transaction
-from pillarcard.sinks.tables import check_inputs_survive, gathered, read_table, save_table, write_table
+from pillarcard.sinks.tables import check_inputs_survive, gathered, read_table, replacing, write_csv, write_table
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_lookup, load_measurements
 
 log = logging.getLogger(__name__)
 
-FINDINGS = ("repair_counts", "unmatched_acronyms")
+UNMATCHED_CSV = "unmatched_acronyms_csv"
+FINDINGS = ("repair_counts", "unmatched_acronyms", UNMATCHED_CSV)
 
 _FILE = ["source_path"]
+_WAVE = "repair_wave"
+_USUAL_WAVES = 16
+
+# The log decides what is finished, so tasks may move their own files into place and spare the driver that work.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class RepairRun:
     ledger: Store
 
     def files(self) -> DataFrame:
-        """Per finished file: the attempt that wrote it, and its repaired and unresolved rows."""
+        """Per finished file: the attempt and wave that wrote it, and its repaired and unresolved rows."""
         return self.ledger.read("files")
 
     def unmatched(self) -> DataFrame:
@@ -50,11 +56,11 @@ class RepairRun:
         return ownership.unmatched_acronyms(self.ledger.read("tally"))
 
 
-def repair(spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int = 1) -> RepairRun:
+def repair(spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int | None = None) -> RepairRun:
     """Repair measurement tables into one output per input file, replacing earlier output.
 
-    With several `waves`, the files are committed in that many steps, so that a stop loses only one step's work.
-    Each wave reads the input again.
+    The files are committed in `waves` steps, so that a stop loses only one step's work. By default there are 16, or
+    one for each task's worth of rows if that is fewer. Their number does not change how often the input is read.
     """
     job = _Job(spark, inputs, load_lookup(spark, owners), output, waves)
     if job.ledger.version:
@@ -63,7 +69,9 @@ def repair(spark: SparkSession, inputs: Source, owners: Source, output: str, wav
     return job.complete()
 
 
-def resume_repair(spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int = 1) -> RepairRun:
+def resume_repair(
+    spark: SparkSession, inputs: Source, owners: Source, output: str, waves: int | None = None
+) -> RepairRun:
     """Repair the files that the output folder does not log as finished, and leave the others untouched."""
     return _Job(spark, inputs, load_lookup(spark, owners), output, waves).complete()
 
@@ -72,13 +80,15 @@ def backfill(spark: SparkSession, inputs: Source, lookup: DataFrame, output: str
     """Bring repaired output in line with a changed lookup, and return the sheet rows that changed.
 
     The log tells which files the change affects, and only those are rewritten from the raw `inputs`. They are
-    struck from the finished files first, so that any later run completes them if this one stops.
+    logged as reopened first, so that any later run completes them if this one stops.
     """
     job = _Job(spark, inputs, lookup, output)
     changed = materialize(_changed_owners(job.ledger.read("tally"), job.lookup))
     if not changed.isEmpty():
         with job.ledger.transaction() as changes:
-            changes.upsert("files", changes.read("files").limit(0), _FILE, touched=changed)
+            files = changes.read("files")
+            changes.append("reopened", files.join(changed, _FILE, "left_semi").select(*_FILE, _WAVE))
+            changes.replace("files", files.join(changed, _FILE, "left_anti"))
     rows = job.complete().read_rows().where(F.col("repaired") | is_unidentified())
     systems = rows.select(*SHEET_ROW, *TEAM, normalized("acronym").alias("acronym"))
     return join_lookup(systems, changed, [*_FILE, "acronym"]).drop("acronym").distinct()
@@ -87,32 +97,39 @@ def backfill(spark: SparkSession, inputs: Source, lookup: DataFrame, output: str
 def read_repaired_file(spark: SparkSession, output: str, source_path: str) -> DataFrame:
     """The repaired rows of one input file, read from its own folder."""
     (key,) = evaluate(spark, file_key(F.lit(source_path)))
-    return spark.read.parquet(filesystem.literal(f"{output}/rows/file_key={key}"))
+    return spark.read.parquet(f"{filesystem.literal(output)}/rows/{_WAVE}=*/file_key={key}")
 
 
 def report_findings(counts: DataFrame, tally: DataFrame, output: str) -> list[DataFrame]:
     """Write the repair counts and the sorted unmatched acronyms of each file, and log their totals."""
-    counts_path, unmatched_path = (f"{output}/{name}" for name in FINDINGS)
+    counts_path, unmatched_path, csv_path = (f"{output}/{name}" for name in FINDINGS)
     *tables, totals = run_together(
         counts.sparkSession,
         lambda: write_table(counts, counts_path),
         lambda: write_table(ownership.unmatched_acronyms(tally), unmatched_path),
         counts.agg(F.count("*"), F.sum("n_repaired"), F.sum("n_unresolved")).fillna(0).first,
     )
-    log.info("In %d files, %d rows are repaired and %d unresolved; see %s", *totals, unmatched_path)
+    export_unmatched(tables[1], output)
+    log.info("In %d files, %d rows are repaired and %d unresolved; see %s", *totals, csv_path)
     return tables
 
 
+def export_unmatched(unmatched: DataFrame, output: str) -> DataFrame:
+    """Write the unmatched acronyms as sorted CSV, for whoever keeps the owner list, and return them as read back."""
+    listed = unmatched.select(*_FILE, "acronym", "n_rows").orderBy(*_FILE, "acronym")
+    return write_csv(listed, f"{output}/{UNMATCHED_CSV}")
+
+
 class _Job:
     """The loaded inputs of a repair and the state of its output folder."""
 
-    def __init__(self, spark: SparkSession, inputs: Source, lookup: DataFrame, output: str, waves: int = 1):
-        if waves < 1:
+    def __init__(self, spark: SparkSession, inputs: Source, lookup: DataFrame, output: str, waves: int | None = None):
+        if waves is not None and waves < 1:
             raise InputError(f"There must be at least 1 wave, not {waves}")
         check_inputs_survive(spark, output, ["rows", *FINDINGS], inputs)
         self.spark = spark
         self.waves = waves
-        self.rows = load_measurements(spark, inputs, ["repair"]).drop("repaired", "file_key")
+        self.rows = load_measurements(spark, inputs, ["repair"]).drop("repaired", "file_key", _WAVE)
         self.lookup = ownership.prepared(lookup)
         self.output = output
         self.table = f"{output}/rows"
@@ -120,31 +137,76 @@ class _Job:
 
     def complete(self) -> RepairRun:
         """Write the files that are not finished."""
-        attempt = self.ledger.properties.get("attempts", 0) + 1
-        pending = self.rows
+        attempt, pending = self.ledger.properties.get("attempts", 0) + 1, self.rows
+        if self.ledger.has("reopened") and not self.ledger.read("reopened").isEmpty():
+            self._rewrite_reopened(attempt)
         if attempt > 1:
             pending = join_lookup(pending, self.ledger.read("files").select(*_FILE), _FILE, "left_anti")
-        if attempt == 1 or not pending.isEmpty():
-            wave_of_file = F.pmod(F.xxhash64(*_FILE), F.lit(self.waves))
-            for wave in range(self.waves):
-                share = pending.where(wave_of_file == wave) if self.waves > 1 else pending
-                self._write(share, attempt, keep_others=attempt > 1 or wave > 0)
-        schema = self.rows.withColumns({"repaired": F.lit(True), "file_key": file_key()}).schema
-        return RepairRun(lambda: read_table(self.spark, self.table, schema).drop("file_key"), self.ledger)
-
-    def _write(self, rows: DataFrame, attempt: int, keep_others: bool) -> None:
+        if (n_rows := pending.count()) or attempt == 1:
+            n_waves = self.waves or min(-(-n_rows // task_rows(self.spark)), _USUAL_WAVES)
+            self._write_waves(gathered(pending, "source_path"), n_waves if n_rows else 1, attempt)
+        schema = self._repaired(self.rows).withColumn(_WAVE, F.lit(0)).schema
+        logged = F.col(_WAVE) <= self.ledger.properties["waves"]
+        return RepairRun(
+            lambda: read_table(self.spark, self.table, schema).where(logged).drop(_WAVE, "file_key"), self.ledger
+        )
+
+    def _write_waves(self, rows: DataFrame, n_waves: int, attempt: int) -> None:
+        if n_waves == 1:
+            self._write_wave(rows, attempt, is_last=True)
+            return
+        # One pass sets the waves apart, after which each reads only its own rows.
+        with temporary_folder(self.spark, "waves") as folder:
+            shares = rows.withColumn(_WAVE, F.pmod(F.xxhash64(*_FILE), F.lit(n_waves)))
+            shares.write.parquet(folder, mode="append", partitionBy=_WAVE)
+            names = sorted(name for name in filesystem.names_in(self.spark, folder) if name.startswith(_WAVE))
+            for name in names:
+                self._write_wave(read_table(self.spark, f"{folder}/{name}", rows.schema), attempt, name == names[-1])
+
+    def _write_wave(self, rows: DataFrame, attempt: int, is_last: bool) -> None:
+        wave = self.ledger.properties.get("waves", 0) + 1
+
         def write_rows() -> None:
-            repaired = ownership.repair(gathered(rows, "source_path"), self.lookup)
-            save_table(repaired.withColumn("file_key", file_key()), self.table, "file_key", keep_others)
+            # The first wave takes the place of all earlier output, a later one that of a stopped attempt at it.
+            if wave == 1:
+                frame, path, folders = rows.withColumn(_WAVE, F.lit(1)), self.table, [_WAVE, "file_key"]
+            else:
+                frame, path, folders = rows, f"{self.table}/{_WAVE}={wave}", ["file_key"]
+            replacing(self._repaired(frame), path).options(**_TASKS_COMMIT).parquet(path, partitionBy=folders)
 
         def write_log(changes: Transaction) -> None:
-            tally = changes.upsert("tally", ownership.tally_repairs(rows, self.lookup), _FILE)
-            changes.upsert("files", ownership.repair_counts(tally).withColumn("attempt", F.lit(attempt)), _FILE)
+            counts = ownership.repair_counts(changes.append("tally", ownership.tally_repairs(rows, self.lookup)))
+            changes.append("files", counts.withColumns({"attempt": F.lit(attempt), _WAVE: F.lit(wave)}))
+            changes.properties.update(attempts=attempt, waves=wave)
+            if is_last:
+                report_findings(changes.read("files"), changes.read("tally"), self.output)
+
+        with self.ledger.transaction() as changes:
+            run_together(self.spark, write_rows, lambda: write_log(changes))
+
+    def _rewrite_reopened(self, attempt: int) -> None:
+        reopened = Lookup(self.ledger.read("reopened"), _FILE)
+        rows = materialize(reopened.join(self.rows).hint("rebalance", *_FILE))
+        writer = replacing(self._repaired(rows), self.table).option("partitionOverwriteMode", "dynamic")
+
+        def write_log(changes: Transaction) -> None:
+            tally = materialize(ownership.tally_repairs(rows, self.lookup))
+            counts = reopened.join(ownership.repair_counts(tally)).withColumn("attempt", F.lit(attempt))
+            done = changes.append("files", counts)
+            changes.replace("tally", changes.read("tally").join(done, _FILE, "left_anti").unionByName(tally))
+            changes.replace("reopened", reopened.table.join(done, _FILE, "left_anti"))
             changes.properties["attempts"] = attempt
             report_findings(changes.read("files"), changes.read("tally"), self.output)
 
         with self.ledger.transaction() as changes:
-            run_together(self.spark, write_rows, lambda: write_log(changes))
+            run_together(
+                self.spark,
+                lambda: writer.parquet(self.table, partitionBy=[_WAVE, "file_key"]),
+                lambda: write_log(changes),
+            )
+
+    def _repaired(self, rows: DataFrame) -> DataFrame:
+        return ownership.repair(rows, self.lookup).withColumn("file_key", file_key())
 
 
 def _changed_owners(tally: DataFrame, lookup: Lookup) -> DataFrame:
