@@ -12,6 +12,7 @@ from pillarcard.operators.ordering import top_rows
 from pillarcard.schema import DEFAULT_COMMUNITY
 
 LISTED_VALUES = 20
+CENSUS_KEYS = ("source_path", "community")
 
 # Join key of a filter that is turned off. Normalized text is upper case, so it never equals this.
 _ANY = "any"
@@ -66,7 +67,7 @@ def file_provenance(rows: DataFrame) -> DataFrame:
 
 def take_census(rows: DataFrame) -> DataFrame:
     """Row counts per file and raw community: all that the filter diagnostics need to know."""
-    return rows.groupBy("source_path", "community").agg(F.count("*").alias("n_rows"))
+    return rows.groupBy(*CENSUS_KEYS).agg(F.count("*").alias("n_rows"))
 
 
 def top_communities(census: DataFrame, limit: int = LISTED_VALUES) -> DataFrame:

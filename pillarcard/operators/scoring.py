@@ -7,7 +7,9 @@ the large table carries one partial total per unit and requirement.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import reduce
 from itertools import chain
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pillarcard.functions.numbers import amount, result_pct, weighted
 from pillarcard.functions.status import amount_of, status_class
 from pillarcard.functions.text import normalized
 from pillarcard.operators.joins import join_lookup
+from pillarcard.runtime import materialize
 from pillarcard.schema import (
     DECLARATION_ORDER,
     FAILED,
@@ -102,6 +105,20 @@ def status_summary(rows: DataFrame, unit: Sequence[str] = TEAM, extras: Sequence
     return counted(rows, unit).groupBy(*unit, *PAIR).agg(*status_totals(), *extras)
 
 
+def summary_and_counts(rows: DataFrame, wanted: Column, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """From a single pass: the `status_summary` of the wanted rows, and `n_rows` of all rows by some other columns."""
+    entry = F.struct(*TEAM, *PAIR)
+    counts = reduce(and_, (F.col(name).isNotNull() for name in (*TEAM, *PAIR, "status_class")), wanted)
+    marked = rows.withColumn("status_class", status_class()).withColumn("counts", counts)
+    marked = marked.withColumns(
+        {"entry": F.when(F.col("counts"), entry), "amount": F.when(F.col("counts"), amount("quantity"))}
+    )
+    both = marked.groupingSets([["entry"], list(by)], "entry", *by)
+    both = materialize(both.agg(*status_totals(), F.count("*").alias("n_rows"), F.grouping("entry").alias("is_count")))
+    summary = both.where(F.col("entry").isNotNull()).select("entry.*", *MEASURES)
+    return summary, both.where("is_count = 1").select(*by, "n_rows")
+
+
 def merge_summaries(parts: DataFrame, unit: Sequence[str] = TEAM, extras: Sequence[Column] = ()) -> DataFrame:
     """Add up summaries of a finer grain into one row per unit and requirement."""
     sums = [F.sum(name).alias(name) for name in ("passed", "failed", "pct_obtained")]

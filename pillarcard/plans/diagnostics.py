@@ -38,7 +38,11 @@ class ScopeCheck:
 
 def check_scope(rows: DataFrame, scope: Scope) -> ScopeCheck:
     """Count the files and the rows in scope, and log a warning for each filter after which no row is left."""
-    census = materialize(take_census(rows))
+    return check_census(materialize(take_census(rows)), scope)
+
+
+def check_census(census: DataFrame, scope: Scope) -> ScopeCheck:
+    """`check_scope` for rows whose census is taken already."""
     tests = {"directorate": scope.keeps_directorate(), "community": scope.keeps()}
     left = census.agg(
         F.count_distinct("source_path").alias("files"),

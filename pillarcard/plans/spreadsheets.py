@@ -1,6 +1,8 @@
 """The three jobs from workbooks to workbooks: repair, inventory and scoring."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +12,19 @@ from pillarcard.functions.status import is_unidentified
 from pillarcard.kernels import unpack
 from pillarcard.operators import ownership
 from pillarcard.operators.inventory import equal_pillars
+from pillarcard.operators.joins import Lookup
 from pillarcard.operators.scope import Scope
 from pillarcard.plans.intake import admit_workbooks
 from pillarcard.plans.repair import FINDINGS, report_findings
 from pillarcard.plans.score import ScoreRun, run_scoring
 from pillarcard.plans.suggest import SuggestionRun, run_suggestion
 from pillarcard.runtime import materialize, run_together
-from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, TEAM
+from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, FILE_LIST, TEAM
 from pillarcard.sinks import cells
 from pillarcard.sinks.report_workbooks import copied_filtered_sheet, write_single_report
 from pillarcard.sinks.tables import check_inputs_survive
-from pillarcard.sinks.workbooks import FILE_LIST, MAX_DATA_ROWS, WrittenWorkbooks, rendered, write_files
-from pillarcard.sources.files import Source
+from pillarcard.sinks.workbooks import MAX_DATA_ROWS, Layout, WrittenWorkbooks, rendered, write_files
+from pillarcard.sources.files import Source, common_folder
 from pillarcard.sources.tables import load_lookup
 from pillarcard.sources.weight_files import load_weights
 from pillarcard.sources.workbooks import FIRST_SHEET, Sheets, cell_kind
@@ -49,11 +52,13 @@ def repair_workbooks(
 ) -> WorkbookRepairRun:
     """Write a repaired copy of each workbook's sheet, in which only squads and release trains differ.
 
-    Each copy is named after its input and lies in a folder of its own, so inputs of equal name never meet.
+    Each copy is named after its input, and lies below `output` as that lies below the folder that holds all inputs.
+    The copies of a frame's workbooks get a folder each. Either way, inputs of equal name never meet.
     """
     check_inputs_survive(spark, output, [FILE_LIST, *FINDINGS], workbooks, owners)
     lookup = load_lookup(spark, owners)
-    return repair_sheets(admit_workbooks(spark, workbooks, output, ["repair"], sheet, skip_invalid), lookup, output)
+    sheets = admit_workbooks(spark, workbooks, output, ["repair"], sheet, skip_invalid)
+    return repair_sheets(sheets, lookup, output, common_folder(spark, workbooks))
 
 
 def suggest_weights_from_workbooks(
@@ -94,27 +99,42 @@ def score_workbooks(
     return score_sheets(sheets, flat, Scope(directorate, community), output, name, rows_per_sheet)
 
 
-def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str) -> WorkbookRepairRun:
-    """Repair sheets that are decoded already."""
-    owners = ownership.prepared(lookup)
-    file = F.concat_ws("/", filenames.file_key(), filenames.repaired_name())
-    files = sheets.header_rows().select(file.alias("file"), "source_path")
+def repair_sheets(sheets: Sheets, lookup: DataFrame, output: str, home: str | None = None) -> WorkbookRepairRun:
+    """Repair sheets that are decoded already. `home` is the folder that holds their files, if there is one."""
+    folder = F.concat(filenames.file_key(), F.lit("/"))
+    if home:
+        # Names that differ only in their extensions would give the same copy, so only the usual one is mirrored.
+        mirrored = F.regexp_replace(F.substr("source_path", F.lit(len(home) + 1)), r"[^/]+\z", "")
+        folder = F.when(filenames.file_name().rlike(r"(?s).\.xlsx\z"), mirrored).otherwise(folder)
+    files = sheets.header_rows().select(F.concat(folder, filenames.repaired_name()).alias("file"), "source_path")
+    write = partial(write_files, files=files, folder=output)
+    return WorkbookRepairRun(*write_repaired(sheets, lookup, files, write, output))
 
-    def write_copies() -> WrittenWorkbooks:
-        owned = ownership.with_owner(sheets.accepted(), owners, is_unidentified())
+
+def write_repaired[Written](
+    sheets: Sheets, lookup: DataFrame, files: DataFrame, write: Callable[[DataFrame, Layout], Written], output: str
+) -> tuple[Written, DataFrame, DataFrame]:
+    """Hand `write` the repaired rows of each `source_path` in `files` under its `file`, and report on them.
+
+    Returns what `write` does, the repair counts and the unmatched acronyms.
+    """
+    owners, copies = ownership.prepared(lookup), Lookup(files, ["source_path"])
+
+    def write_copies() -> Written:
+        owned = ownership.with_owner(copies.join(sheets.accepted()), owners, is_unidentified())
         # A row may end before the columns that it is to be given.
         padded = F.zip_with("cells", "headers", lambda cell, _: cell)
         xml = F.array_join(F.transform(padded, _repaired_cell), "")
-        rows = rendered(owned, xml, ([], ["source_row"])).withColumns({"file": file, "sheet_no": F.lit(0)})
-        return write_files(rows, files, [(REPAIRED_SHEET_NAME, "")], output)
+        rows = rendered(owned, xml, ([], ["source_row"])).withColumn("sheet_no", F.lit(0))
+        return write(rows, [(REPAIRED_SHEET_NAME, "")])
 
     def write_findings() -> list[DataFrame]:
-        tally = materialize(ownership.tally_repairs(sheets.rows(), owners))
+        tally = materialize(copies.join(ownership.tally_repairs(sheets.rows(), owners), "left_semi"))
         counts = files.select("source_path").join(ownership.repair_counts(tally), "source_path", "left").fillna(0)
         return report_findings(counts, tally, output)
 
-    written, (counts, unmatched) = run_together(lookup.sparkSession, write_copies, write_findings)
-    return WorkbookRepairRun(written, counts, unmatched)
+    written, findings = run_together(lookup.sparkSession, write_copies, write_findings)
+    return written, *findings
 
 
 def suggest_from_sheets(sheets: Sheets, pillars: DataFrame, scope: Scope, output: str) -> SuggestionRun:

@@ -1,17 +1,17 @@
 """The inventory job: list the measured requirements and write a starting weight hierarchy."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarcard.operators.inventory import equal_pillars, suggest_hierarchy, take_inventory
 from pillarcard.operators.scope import Scope, in_scope
-from pillarcard.plans.diagnostics import ScopeWarning, check_scope
+from pillarcard.plans.diagnostics import ScopeCheck, ScopeWarning, check_scope
 from pillarcard.runtime import run_together
-from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT
-from pillarcard.sinks.tables import check_inputs_survive, write_table
+from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, PAIR
+from pillarcard.sinks.tables import check_inputs_survive, write_csv, write_table
 from pillarcard.sinks.weight_files import save_outline
 from pillarcard.sources.files import Source
 from pillarcard.sources.tables import load_measurements
@@ -19,7 +19,7 @@ from pillarcard.sources.weight_files import read_outline
 
 log = logging.getLogger(__name__)
 
-SUGGESTION_TABLES = ("inventory", "suggested_weights")
+INVENTORY, INVENTORY_CSV, SUGGESTION = SUGGESTION_TABLES = ("inventory", "inventory_csv", "suggested_weights")
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def suggest_weights(
     community: str = DEFAULT_COMMUNITY,
     pillar_count: int = DEFAULT_PILLAR_COUNT,
 ) -> SuggestionRun:
-    """Write the `inventory` of measurement tables, and `suggested_weights` as JSON that scoring can load."""
+    """Write the `inventory` of measurement tables, also as CSV, and `suggested_weights` as JSON for scoring to load."""
     check_inputs_survive(spark, output, SUGGESTION_TABLES, inputs)
     pillars = equal_pillars(spark, pillar_count)
     rows = load_measurements(spark, inputs, ["inventory"])
@@ -54,18 +54,30 @@ def run_suggestion(
     rows: DataFrame, pillars: DataFrame, scope: Scope, output: str, n_files: int | None = None
 ) -> SuggestionRun:
     """Take inventory of loaded rows and place it under `pillars`. Give `n_files` if some files have no rows."""
-    inventory_path, path = (f"{output}/{name}" for name in SUGGESTION_TABLES)
     check, inventory = run_together(
-        rows.sparkSession,
-        lambda: check_scope(rows, scope),
-        lambda: write_table(take_inventory(in_scope(rows, scope)), inventory_path),
+        rows.sparkSession, lambda: check_scope(rows, scope), lambda: write_inventory(rows, scope, output)
     )
-    _, sizes = run_together(
-        rows.sparkSession,
+    return publish_suggestion(inventory, replace(check, n_files=n_files or check.n_files), pillars, output)
+
+
+def write_inventory(rows: DataFrame, scope: Scope, output: str) -> DataFrame:
+    return write_table(take_inventory(in_scope(rows, scope)), f"{output}/{INVENTORY}")
+
+
+def export_inventory(inventory: DataFrame, output: str) -> DataFrame:
+    """Write the pairs as sorted CSV, for whoever sets the weights, and return them as read back."""
+    return write_csv(inventory.select(*PAIR, "n_rows").orderBy(*PAIR), f"{output}/{INVENTORY_CSV}")
+
+
+def publish_suggestion(inventory: DataFrame, check: ScopeCheck, pillars: DataFrame, output: str) -> SuggestionRun:
+    """Write the hierarchy and the CSV list of an inventory."""
+    spark, path = inventory.sparkSession, f"{output}/{SUGGESTION}"
+    *_, sizes = run_together(
+        spark,
         lambda: save_outline(suggest_hierarchy(inventory, pillars), path),
+        lambda: export_inventory(inventory, output),
         inventory.agg(F.count_if(F.col("requirement_no") == 1), F.count("*")).first,
     )
-    counts = (check.n_files if n_files is None else n_files, *sizes)
-    log.info("Took inventory of %d files: %d indicators, %d pairs", *counts)
-    outline = read_outline(rows.sparkSession, path)
-    return SuggestionRun(path, outline, inventory.orderBy("list_no"), *counts, check.warnings)
+    log.info("Took inventory of %d files: %d indicators, %d pairs", check.n_files, *sizes)
+    outline = read_outline(spark, path)
+    return SuggestionRun(path, outline, inventory.orderBy("list_no"), check.n_files, *sizes, check.warnings)

@@ -8,14 +8,14 @@ from pillarcard.operators import ownership
 from pillarcard.operators.inventory import equal_pillars, outline_weights
 from pillarcard.operators.scope import Scope
 from pillarcard.plans.intake import admit_workbooks
-from pillarcard.plans.score import ScoreRun, run_scoring
+from pillarcard.plans.score import ScoreRun, publish_scores, summarize
 from pillarcard.plans.spreadsheets import WorkbookRepairRun, repair_sheets, score_sheets, suggest_from_sheets
-from pillarcard.plans.suggest import SUGGESTION_TABLES, SuggestionRun, run_suggestion
+from pillarcard.plans.suggest import SUGGESTION_TABLES, SuggestionRun, publish_suggestion, write_inventory
 from pillarcard.runtime import materialize, run_together
 from pillarcard.schema import DEFAULT_COMMUNITY, DEFAULT_PILLAR_COUNT, REPORT_SHEETS, REQUIRED_COLUMNS
 from pillarcard.sinks.tables import check_inputs_survive, write_report
 from pillarcard.sinks.workbooks import MAX_DATA_ROWS
-from pillarcard.sources.files import Source
+from pillarcard.sources.files import Source, common_folder
 from pillarcard.sources.headers import raise_on_rejected
 from pillarcard.sources.tables import load_lookup, load_measurements
 from pillarcard.sources.weight_files import load_weights
@@ -48,11 +48,13 @@ def first_scorecard(
     check_inputs_survive(spark, output, [*SUGGESTION_TABLES, *REPORT_SHEETS], inputs, owners)
     rows, lookup = load_measurements(spark, inputs, _ALL_JOBS), load_lookup(spark, owners)
     scope, pillars = Scope(directorate, community), equal_pillars(spark, pillar_count)
-    suggestion, repaired = run_together(
-        spark, lambda: run_suggestion(rows, pillars, scope, output), lambda: ownership.repair(rows, lookup)
+    repaired = ownership.repair(rows, lookup).drop("repaired")
+    inventory, summary = run_together(
+        spark, lambda: write_inventory(rows, scope, output), lambda: summarize(repaired, scope)
     )
+    suggestion = publish_suggestion(inventory, summary.check, pillars, output)
     weights = materialize(outline_weights(suggestion.outline))
-    scoring = run_scoring(repaired.drop("repaired"), weights, scope, lambda report: write_report(report, output))
+    scoring = publish_scores(summary, weights, lambda report: write_report(report, output))
     return WorkflowRun(suggestion, scoring)
 
 
@@ -74,7 +76,7 @@ def workbook_workflow(
     lookup, flat = load_lookup(spark, owners), load_weights(spark, weights)
     scope, pillars = Scope(directorate, community), equal_pillars(spark, pillar_count)
     originals = admit_workbooks(spark, workbooks, output, _ALL_JOBS, sheet, skip_invalid)
-    repair = repair_sheets(originals, lookup, f"{output}/repaired")
+    repair = repair_sheets(originals, lookup, f"{output}/repaired", common_folder(spark, workbooks))
     copies = Sheets.open(repair.workbooks.bodies(), _ALL_JOBS).staged()
     raise_on_rejected(copies.files())
     suggestion, scoring = run_together(

@@ -53,7 +53,7 @@ def copied_filtered_sheet(sheets: Sheets, scope: Scope) -> Sheet:
     places = F.transform(wanted, lambda header: (F.array_position("headers", header) - 1).cast("int"))
     rows = in_scope(sheets.data_rows(), scope)
     xml = F.concat_ws("", F.transform(places, _copied_cell), *(cells.text_cell(F.col(name)) for name in _DERIVED))
-    return Sheet(REPORT_SHEETS["filtered"], headers + derived, rows, xml, READING_ORDER["filtered"])
+    return Sheet(REPORT_SHEETS["filtered"], headers + derived, rows, xml, READING_ORDER["filtered"], in_blocks=True)
 
 
 def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]:
@@ -65,7 +65,8 @@ def _report_sheets(report: Report, filtered: Sheet | None = None) -> list[Sheet]
             return filtered
         table = tables[name] if name == "filtered" else materialize(tables[name])
         texts, numbers = ([key for key in keys if key in table.columns] for keys in READING_ORDER[name])
-        return Sheet.of_table(REPORT_SHEETS[name], table, published[name].columns, (texts, numbers))
+        sheet = Sheet.of_table(REPORT_SHEETS[name], table, published[name].columns, (texts, numbers))
+        return replace(sheet, in_blocks="source_row" in numbers)
 
     return run_together(report.pillars.sparkSession, *(partial(sheet_of, name) for name in tables))
 

@@ -1,57 +1,68 @@
 """Writing many .xlsx workbooks in parallel, and reading them back.
 
 Spark renders the rows, deals them out to files and sorts them; a task then streams each file's rows into a zip.
-No file holds more rows than its sheets allow, which bounds the work of a task. The `files` table that is
-written beside the workbooks lists those of the latest run.
+No file holds more rows than its sheets allow, which bounds the work of a task.
+
+A workbook replaces an earlier one of its name, and none is deleted. Two tables beside them list those of the latest
+run and those of all runs, by which the jobs that read such a folder leave the out-of-date ones aside.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pillarcard import filesystem
 from pillarcard.errors import InputError
 from pillarcard.functions.columns import quoted
-from pillarcard.kernels import pack, unpack
+from pillarcard.kernels import pack, storage, unpack
 from pillarcard.operators.catalogs import counting_up
-from pillarcard.operators.joins import Lookup
-from pillarcard.operators.ordering import numbered
+from pillarcard.operators.joins import Lookup, join_lookup
+from pillarcard.operators.ordering import numbered, running
 from pillarcard.runtime import evaluate, materialize, run_together
-from pillarcard.schema import HEADERS, REPORT_SUFFIX
+from pillarcard.schema import FILE_HISTORY, FILE_LIST, HEADERS, REPORT_SUFFIX
 from pillarcard.sinks import cells
-from pillarcard.sinks.tables import check_replaceable, read_table, write_table
+from pillarcard.sinks.tables import append_table, claim, read_table, write_table
+from pillarcard.sources.files import spread
 from pillarcard.sources.headers import with_positions
 from pillarcard.sources.workbooks import decode
 
 log = logging.getLogger(__name__)
 
 MAX_DATA_ROWS = unpack.MAX_ROWS - 1
-FILE_LIST = "files"
 BOOK = "_book"
 
 _NAMED_STALE_FILES = 20
+_BLOCK_ROWS = 4096
 
 # The text columns, and after them the numeric columns, that rows are sorted by. Rendered rows carry them as two
 # arrays, so that the rows of different sheets fit one frame.
 SortOrder = tuple[Sequence[str], Sequence[str]]
 _ORDER = ("sort_texts", "sort_numbers")
 
+# The name and the header XML of each sheet.
+Layout = Sequence[tuple[str, str]]
+
 
 @dataclass(frozen=True)
 class Sheet:
-    """A sheet of one or more workbooks: its `rows`, how to render one as `xml`, and how they are sorted."""
+    """A sheet of one or more workbooks: its `rows`, how to render one as `xml`, and how they are sorted.
+
+    `in_blocks` says that the numbers of the order are row numbers, so that neighbouring rows can be placed together.
+    """
 
     name: str
     headers: Sequence[str]
     rows: DataFrame
     xml: Column
     order: SortOrder
+    in_blocks: bool = False
 
     @classmethod
     def of_table(cls, name: str, table: DataFrame, columns: Sequence[str], order: SortOrder) -> "Sheet":
@@ -70,10 +81,10 @@ class WrittenWorkbooks:
     def bodies(self, known_as: str = "file") -> DataFrame:
         """Load the workbooks, with the named column of `files` as their `source_path`."""
         spark = self.files.sparkSession
-        n_tasks = max(spark.sparkContext.defaultParallelism, len(self.files.inputFiles()))
-        read = partial(pack.read_files, folder=filesystem.uri(spark, self.folder))
-        wanted = self.files.select(F.col(known_as).alias("source_path"), "file").repartition(n_tasks, "file")
-        return wanted.mapInArrow(read, "source_path string, body binary")
+        n_tasks = max(spark.sparkContext.defaultParallelism, filesystem.count_files(self.files))
+        root = F.lit(filesystem.uri(spark, self.folder)).alias("root")
+        wanted = self.files.select(root, "file", F.col(known_as).alias("source_path")).repartition(n_tasks, "file")
+        return wanted.mapInArrow(storage.read_files, "source_path string, body binary")
 
     def read(self, sheet_names: Sequence[str], schema: StructType) -> DataFrame:
         """The exact values of the named sheets, with each row's `file`, `sheet` and `source_row`."""
@@ -99,7 +110,8 @@ def write_books(
 ) -> WrittenWorkbooks:
     """Write a report for each row of `books`, from the rows of the sheets that have its name in column `BOOK`.
 
-    A sheet with more than `rows_per_sheet` rows continues, in order, in further workbooks of the same book.
+    A sheet with more than `rows_per_sheet` rows continues, in order, in further workbooks of the same book. These
+    lie in a folder of their run, so that the parts of a longer, earlier report never stand among them.
     """
     if not 1 <= rows_per_sheet <= MAX_DATA_ROWS:
         raise InputError(f"A sheet holds between 1 and {MAX_DATA_ROWS} rows below its header")
@@ -107,8 +119,10 @@ def write_books(
     paged_sheets = run_together(books.sparkSession, *paging)
     rows, lengths = (reduce(DataFrame.union, frames) for frames in zip(*paged_sheets, strict=True))
 
-    continuation = F.when(F.col("part") > 1, F.format_string("_part%d", "part")).otherwise("")
-    file = F.concat(BOOK, continuation, F.lit(f"{REPORT_SUFFIX}.xlsx"))
+    runs = [name for name in filesystem.names_in(books.sparkSession, folder) if re.fullmatch(r"continued_\d+", name)]
+    run = max((int(name.partition("_")[2]) for name in runs), default=0) + 1
+    stem = F.when(F.col("part") > 1, F.format_string(f"continued_{run}/%s_part%d", BOOK, "part")).otherwise(F.col(BOOK))
+    file = F.concat(stem, F.lit(f"{REPORT_SUFFIX}.xlsx"))
     sized = books.join(lengths.groupBy(BOOK).agg(F.max("n_parts").alias("n_parts")), BOOK, "left")
     files = counting_up(sized, F.coalesce("n_parts", F.lit(1)), "part").withColumn("file", file).drop(BOOK, "n_parts")
     # A placeholder row for each book makes sure that even one without any rows is written.
@@ -116,38 +130,38 @@ def write_books(
     rows = rows.unionByName(placeholders, allowMissingColumns=True)
     header_rows = evaluate(books.sparkSession, *(_header_xml(it.headers) for it in sheets))
     layout = [(it.name, xml) for it, xml in zip(sheets, header_rows, strict=True)]
-    earlier = _listed_files(books.sparkSession, folder)
-    written = write_files(rows.withColumns({"file": file, "date1904": F.lit(False)}), files, layout, folder)
-    if earlier is not None and (stale := earlier.subtract(written.files.select("file")).take(_NAMED_STALE_FILES)):
-        names = ", ".join(row.file for row in stale)
-        log.warning("%s still holds workbooks of the run before that are no part of this one: %s", folder, names)
-    return written
+    return write_files(rows.withColumns({"file": file, "date1904": F.lit(False)}), layout, files, folder)
 
 
-def write_files(
-    rows: DataFrame, files: DataFrame, layout: Sequence[tuple[str, str]], folder: str
-) -> WrittenWorkbooks:
-    """Write rendered rows into the workbooks that their `file` names, replacing those of the same name.
+def write_files(rows: DataFrame, layout: Layout, files: DataFrame, folder: str) -> WrittenWorkbooks:
+    """Write rendered rows into the workbooks that their `file` names, as the new contents of a job's folder.
 
-    `layout` gives each sheet's name and header XML. `files` describes the files; it is stored beside them with
-    `sheet_rows`, the number of data rows written to each sheet.
+    `files` describes them; it is stored beside them with `sheet_rows`, the number of data rows of each sheet.
     """
+    spark, names = rows.sparkSession, files.select("file")
+    claim(spark, f"{folder}/{FILE_LIST}")
+    append_table(names, f"{folder}/{FILE_HISTORY}")
+    listed = write_table(pack_files(rows, layout, folder).join(files, "file"), f"{folder}/{FILE_LIST}")
+    ever = read_table(spark, f"{folder}/{FILE_HISTORY}", names.schema)
+    if stale := ever.subtract(listed.select("file")).take(_NAMED_STALE_FILES):
+        log.warning("In %s, workbooks of earlier runs are out of date: %s", folder, ", ".join(it.file for it in stale))
+    return WrittenWorkbooks(folder, listed)
+
+
+def pack_files(rows: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Write rendered rows into the workbooks that their `file` names, and return each one's `sheet_rows`."""
     write = partial(pack.write_files, folder=filesystem.uri(rows.sparkSession, folder), sheets=layout)
-    written = (
-        rows.repartition("file")
-        .sortWithinPartitions(F.xxhash64("file"), "file", "sheet_no", *_ORDER)
-        .select("file", "sheet_no", "xml", "date1904")
-        .mapInArrow(write, pack.MANIFEST)
-    )
-    return WrittenWorkbooks(folder, write_table(materialize(written).join(files, "file"), f"{folder}/{FILE_LIST}"))
+    in_order = rows.repartition("file").sortWithinPartitions(F.xxhash64("file"), "file", "sheet_no", *_ORDER)
+    return materialize(in_order.select("file", "sheet_no", "xml", "date1904").mapInArrow(write, pack.MANIFEST))
 
 
-def _listed_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = f"{folder}/{FILE_LIST}"
-    check_replaceable(spark, path)
-    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return materialize(read_table(spark, path, StructType.fromDDL("file string")))
+def save_bodies(bodies: DataFrame, folder: str) -> None:
+    """Save (source_path, body) rows as files below a folder. A path that would not lie there as it is written fails."""
+    if stray := bodies.where(F.col("source_path").rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")).select("source_path").first():
+        raise InputError(f"{stray.source_path!r} is no plain path below {folder}")
+    root = F.lit(filesystem.uri(bodies.sparkSession, folder)).alias("root")
+    files = spread(bodies).select(root, "source_path", F.col("body").cast("binary"))
+    files.mapInArrow(storage.write_bodies, "file string").count()
 
 
 def _paged(sheet: Sheet, sheet_no: int, rows_per_sheet: int) -> tuple[DataFrame, DataFrame]:
@@ -155,9 +169,8 @@ def _paged(sheet: Sheet, sheet_no: int, rows_per_sheet: int) -> tuple[DataFrame,
     lengths = materialize(sheet.rows.groupBy(BOOK).agg(F.ceil(F.count("*") / rows_per_sheet).alias("n_parts")))
     rows = sheet.rows.withColumn("_row_no", F.lit(1))
     if not (long_books := lengths.where(F.col("n_parts") > 1).select(BOOK)).isEmpty():
-        too_long = Lookup(long_books, [BOOK])
-        continued = numbered(too_long.join(rows, "left_semi"), [BOOK], list(chain(*sheet.order)), "_row_no")
-        rows = too_long.join(rows, "left_anti").unionByName(continued)
+        number = partial(_numbered_in_blocks, rows_per_sheet=rows_per_sheet) if sheet.in_blocks else _numbered_singly
+        rows = number(sheet.rows, sheet.order, Lookup(long_books, [BOOK]))
     part = F.ceil(F.col("_row_no") / rows_per_sheet).alias("part")
     placed = rendered(rows, sheet.xml, sheet.order).select(
         BOOK, part, F.lit(sheet_no).alias("sheet_no"), *_ORDER, "xml"
@@ -165,5 +178,26 @@ def _paged(sheet: Sheet, sheet_no: int, rows_per_sheet: int) -> tuple[DataFrame,
     return placed, lengths
 
 
+def _numbered_singly(rows: DataFrame, order: SortOrder, long_books: Lookup) -> DataFrame:
+    continued = numbered(long_books.join(rows, "left_semi"), [BOOK], list(chain(*order)), "_row_no")
+    return long_books.join(rows, "left_anti").withColumn("_row_no", F.lit(1)).unionByName(continued)
+
+
+def _numbered_in_blocks(rows: DataFrame, order: SortOrder, long_books: Lookup, rows_per_sheet: int) -> DataFrame:
+    """Give each row a number within its part. Only the counts of blocks are sorted, and not the wide rows."""
+    texts, numbers = order
+    rows = rows.withColumn("_block", F.struct(*texts, *(F.floor(F.col(it) / _BLOCK_ROWS).alias(it) for it in numbers)))
+    keys = [BOOK, "_block"]
+    sizes = long_books.join(rows.groupBy(keys).agg(F.count("*").alias("_size")), "left_semi")
+    blocks = Lookup(running(sizes, [BOOK], ["_block"], {"_last": F.col("_size")}), keys)
+    before = F.col("_last") - F.col("_size")
+    is_cut = F.ceil((before + 1) / rows_per_sheet) != F.ceil(F.col("_last") / rows_per_sheet)
+    whole = blocks.join(rows, "left").where(~is_cut.eqNullSafe(True))
+    # At most one block per part is cut by its end, and only those rows are numbered one by one.
+    in_block = F.row_number().over(Window.partitionBy(keys).orderBy(*numbers))
+    cut = join_lookup(rows, blocks.table.where(is_cut), keys).withColumn("_row_no", before + in_block)
+    return whole.withColumn("_row_no", F.coalesce("_last", F.lit(1))).unionByName(cut)
+
+
 def _header_xml(headers: Sequence[str]) -> Column:
     return cells.writable(F.array_join(F.transform(F.lit(list(headers)), cells.text_cell), ""))

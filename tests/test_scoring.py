@@ -8,11 +8,14 @@ from pillarcard.operators.scope import Scope, in_scope
 from pillarcard.operators.scoring import score_pillars, status_summary
 from pillarcard.operators.weights import flatten
 from pillarcard.plans.score import read_directorate, score, score_directorates, score_requests
+from pillarcard.plans.workflow import first_scorecard
 from pillarcard.runtime import literal_frame
 from pillarcard.schema import HEADERS
+from pillarcard.sinks.tables import check_inputs_survive
 from pillarcard.sources.tables import load_measurements
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import PILLARS, data_files, hierarchy, measurements, save_files
+from tests.faults import with_read_count
+from tests.samples import PILLARS, data_files, hierarchy, measurements, owner_list, save_files
 
 FILE_B = "in/DIR B_squads_atualizadas.xlsx"
 ROWS = [
@@ -136,6 +139,31 @@ def test_a_folder_of_other_files_is_not_replaced(spark, rows, tmp_path):
     assert (tmp_path / "weights/mine.json").exists()
 
 
+def test_a_table_that_no_job_wrote_is_not_replaced(spark, rows, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "pillars"))
+    with pytest.raises(InputError, match="no earlier output"):
+        score(spark, rows, hierarchy(spark), str(tmp_path))
+
+
+def test_one_input_among_a_thousand_is_noticed_inside_the_output(spark, tmp_path):
+    save_files(tmp_path, {f"in/{n}.txt": "x" for n in range(1000)} | {"é 1/filtered/a b.txt": "x", "é 1/z.txt": "x"})
+    frame = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    check_inputs_survive(spark, f"{tmp_path}/é 1", ["filter", "pillars"], frame)
+    with pytest.raises(InputError, match="a b.txt lies in a table"):
+        check_inputs_survive(spark, f"{tmp_path}/é 1", ["filtered"], frame)
+
+
+def test_scoring_reads_its_input_twice_and_the_workflow_three_times(spark, rows, tmp_path):
+    watched, fetched = with_read_count(rows)
+    score(spark, watched, hierarchy(spark), f"{tmp_path}/report")
+    assert fetched.value == 2 * len(ROWS)
+    first_scorecard(spark, watched, owner_list(spark), f"{tmp_path}/first")
+    assert fetched.value == 5 * len(ROWS)
+    (listed,) = (tmp_path / "first/inventory_csv").glob("*.csv")
+    header, *records = listed.read_text().splitlines()
+    assert header == "Indicador,Requisito,n_rows" and records and records == sorted(records)
+
+
 def test_tables_under_spreadsheet_headers_are_combined_by_name(spark, tmp_path):
     headed = measurements(spark, {}).drop("source_path", "note").withColumns({"quantity": F.lit(4), "a.b": F.lit(1)})
     headed.withColumnsRenamed(HEADERS).toPandas().to_parquet(tmp_path / "DIR A+B 100%.parquet", coerce_timestamps="us")
