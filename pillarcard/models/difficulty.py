@@ -2,87 +2,73 @@
 
 A result is modelled as the overall mean plus a team effect plus a requirement effect, with a ridge penalty on
 all effects. A team's best effect follows from the requirement effects, so the teams, whose number grows with the
-data, are eliminated by aggregation. What remains is one linear equation per requirement.
+data, are eliminated by aggregation. What remains is one linear equation per requirement. These are solved by
+conjugate gradients, with every vector a column of one frame.
 """
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.functions.numbers import capped_pct, result_pct
-from pillarcard.operators.cooccurrence import cooccurrence
 from pillarcard.operators.joins import join_lookup
-from pillarcard.operators.ordering import numbered
-from pillarcard.runtime import materialize, run_together
+from pillarcard.runtime import broadcast_bytes, materialize
 from pillarcard.schema import PAIR, TEAM
 
-# Up to this many requirements, the equations are at most 32 MB and are solved directly.
-DIRECT_SOLVE_LIMIT = 2000
-
 _TOLERANCE = 1e-8
-_MAX_STEPS = 1000
+_BROADCAST_BYTES_PER_PAIR = 48
 
 
-def requirement_difficulty(
-    summary: DataFrame, penalty: float = 10.0, direct_solve_limit: int = DIRECT_SOLVE_LIMIT
-) -> DataFrame:
+def requirement_difficulty(summary: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Per pair: its teams, their mean result, and the result that an average team would be expected to get."""
     results = materialize(summary.select(*TEAM, *PAIR, capped_pct(result_pct()).alias("result")))
     means = results.groupBy(*PAIR).agg(F.count("*").alias("n_teams"), F.avg("result").alias("mean_pct"))
-    pairs = materialize(numbered(means, [], [F.desc("n_teams"), *PAIR], "item"))
+    pairs = materialize(means.withColumn("item", F.monotonically_increasing_id()))
     n_pairs, mean = pairs.agg(F.count("*"), F.sum(F.col("mean_pct") * F.col("n_teams")) / F.sum("n_teams")).first()
     if n_pairs == 0:
         return pairs.drop("item").withColumn("adjusted_pct", F.col("mean_pct"))
 
     observations = join_lookup(results, pairs.select(*PAIR, "item"), PAIR)
-    observations = materialize(_with_team_residual(observations, F.col("result") - mean, penalty))
-    targets = observations.groupBy("item").agg(F.sum("residual").alias("target"), F.count("*").alias("n_teams"))
-    solve = _solve_directly if n_pairs <= direct_solve_limit else _solve_iteratively
-    effects = solve(observations, targets, penalty)
+    observations = materialize(observations.select(*TEAM, "item", (F.col("result") - mean).alias("value")))
+    effects = _solve(observations, n_pairs, penalty)
     return pairs.join(effects, "item").withColumn("adjusted_pct", mean + F.col("effect")).drop("item", "effect")
 
 
-def _with_team_residual(observations: DataFrame, value: Column, penalty: float) -> DataFrame:
-    """What is left of each value after its team's best effect, which is the team's total times `weight`."""
-    valued = observations.select(*TEAM, "item", value.alias("value"))
-    teams = valued.groupBy(*TEAM).agg(F.sum("value").alias("total"), (1 / (F.count("*") + penalty)).alias("weight"))
-    residual = F.col("value") - F.col("total") * F.col("weight")
-    return join_lookup(valued, teams, TEAM).select(*TEAM, "item", "weight", residual.alias("residual"))
-
-
-def _solve_directly(observations: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
-    spark = observations.sparkSession
-    shared, known = run_together(spark, lambda: cooccurrence(observations, TEAM).toArrow(), targets.toArrow)
-    known = known.sort_by("item")
-    overlap = np.zeros((len(known), len(known)))
-    a, b = shared["a"].to_numpy() - 1, shared["b"].to_numpy() - 1
-    overlap[a, b] = overlap[b, a] = shared["together"].to_numpy()
-    effects = np.linalg.solve(np.diag(known["n_teams"].to_numpy() + penalty) - overlap, known["target"].to_numpy())
-    return spark.createDataFrame(pa.table({"item": known["item"], "effect": effects}))
+def _team_residuals(observations: DataFrame, penalty: float) -> DataFrame:
+    """Per observation its `item`, and the `residual` of its `value` after its team's best effect."""
+    teams = observations.groupBy(*TEAM).agg(
+        (F.sum("value") / (F.count("*") + penalty)).alias("team_effect"),
+        F.collect_list(F.struct("item", "value")).alias("own"),
+    )
+    return teams.select("team_effect", F.inline("own")).selectExpr("item", "value - team_effect AS residual")
 
 
-def _solve_iteratively(observations: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients, with every vector a column of one frame."""
-    gap, direction = F.col("gap"), F.col("direction")
-    scaled_gap = gap / (F.col("n_teams") + penalty)
-    state = targets.select("item", "n_teams", F.col("target").alias("gap")).withColumns(
-        {"effect": F.lit(0.0), "direction": F.lit(0.0)}
-    )
-    previous_size = None
-    for step in count():
-        size, largest = state.agg(F.sum(gap * scaled_gap), F.max(F.abs(scaled_gap))).first()
+def _solve(observations: DataFrame, n_pairs: int, penalty: float) -> DataFrame:
+    """The form of Chronopoulos and Gear (1989), in which a step takes one pass and one sum."""
+    fits = n_pairs * _BROADCAST_BYTES_PER_PAIR <= broadcast_bytes(observations.sparkSession)
+    gap = F.col("gap")
+    scaled = gap / (F.col("n_teams") + penalty)
+    image = F.col("residual") + penalty * scaled
+    targets = _team_residuals(observations, penalty).groupBy("item")
+    state = materialize(targets.agg(F.sum("residual").alias("gap"), F.count("*").alias("n_teams")))
+    state = state.withColumns(dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0)))
+    previous_size = length = float("inf")
+    while True:
+        values = state.select("item", scaled.alias("value"))
+        spread = observations.drop("value").join(F.broadcast(values) if fits else values.hint("merge"), "item")
+        both = state.unionByName(_team_residuals(spread, penalty), allowMissingColumns=True)
+        state = materialize(both.groupBy("item").agg(*(F.sum(name).alias(name) for name in both.columns[1:])))
+        size, curvature, largest = state.agg(F.sum(gap * scaled), F.sum(image * scaled), F.max(F.abs(scaled))).first()
         if largest < _TOLERANCE:
             return state.select("item", "effect")
-        if step == _MAX_STEPS:
-            raise ArithmeticError(f"The requirement effects did not converge in {_MAX_STEPS} steps")
-        carried = size / previous_size if previous_size else 0.0
-        state = state.withColumn("direction", scaled_gap + carried * direction)
-        spread = join_lookup(observations, state.select("item", "direction"), ["item"])
-        images = _with_team_residual(spread, direction, penalty).groupBy("item").agg(F.sum("residual").alias("image"))
-        state = materialize(state.join(images, "item").withColumn("image", F.col("image") + penalty * direction))
-        length = size / state.agg(F.sum(direction * F.col("image"))).first()[0]
-        moves = {"effect": F.col("effect") + length * direction, "gap": gap - length * F.col("image")}
-        state, previous_size = state.withColumns(moves).drop("image"), size
+        if not curvature > 0:
+            raise ArithmeticError("The requirement effects have no unique solution; the penalty must be positive")
+        carried = size / previous_size
+        length, previous_size = size / (curvature - carried * size / length), size
+        state = state.withColumns(
+            {
+                "direction": scaled + carried * F.col("direction"),
+                "direction_image": image + carried * F.col("direction_image"),
+            }
+        )
+        effect = F.col("effect") + length * F.col("direction")
+        state = state.withColumns({"effect": effect, "gap": gap - length * F.col("direction_image")}).drop("residual")

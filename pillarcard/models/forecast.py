@@ -25,6 +25,7 @@ from pillarcard.sinks.tables import write_table
 
 log = logging.getLogger(__name__)
 
+_MAX_PASSES = 1000
 _EVEN_ODDS = 0.5
 
 # A rate is smoothed as if this many further cases had failed at the rate of the broader group.
@@ -54,7 +55,9 @@ def train_and_evaluate(rows: DataFrame, month: str, output: str) -> Forecast:
     if failing_share is None:
         failing_share, predicted = _EVEN_ODDS, held_out.withColumn("probability", F.lit(_EVEN_ODDS))
     else:
-        model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-5).fit(_with_features(earlier))
+        model = LogisticRegression(maxIter=_MAX_PASSES, regParam=1e-4, tol=1e-5).fit(_with_features(earlier))
+        if model.summary.totalIterations >= _MAX_PASSES:
+            raise ArithmeticError(f"The model did not converge in {_MAX_PASSES} passes")
         predicted = _predicted(model, held_out)
         actions.append(lambda: model.save(f"{output}/model"))
 

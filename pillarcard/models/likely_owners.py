@@ -1,14 +1,17 @@
 """Guessing the team behind the rows that stay unidentified after repair.
 
 Rows whose team is known vote for it under several clues, from the same check down to the same directorate. An
-unresolved row takes the leading team of whichever of its clues is the most decisive. Votes are counted before
+unresolved row takes the leading team of whichever of its clues is the most reliable. Votes are counted before
 anything is joined and only each clue's leader is kept, so a row meets one candidate per clue.
+
+Reliability is learnt by cross-validation on the same votes. What is held out is all that a row would lack if it had
+to fall back on the clue: its whole check for the clues of its system, and its whole system for its surroundings.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarcard.functions import filenames
@@ -29,21 +32,20 @@ _SURROUNDINGS = {
     "directorate and indicator": ("source_file", "community", "indicator"),
     "directorate": ("source_file",),
 }
-_CLUE_FAMILIES = (_CHECK, _SYSTEM, _SURROUNDINGS)
-_CLUES = {name: columns for family in _CLUE_FAMILIES for name, columns in family.items()}
+_CLUES = {**_CHECK, **_SYSTEM, **_SURROUNDINGS}
 _SIMILAR_ACRONYM = "similar acronym"
 
-# Added to a clue's votes, so that a few unanimous rows do not make a certainty. Rows that merely share their
-# surroundings need many more to agree than rows of the same check or system.
-_DOUBT, _DOUBT_OF_SURROUNDINGS = 0.1, 20.0
-
-# How far a listed acronym one typing slip away is trusted, shared among them if there are several.
-_SIMILAR_CONFIDENCE = 0.95
+_FOLDS = 5
+# The checks of unresolved rows have too few known rows to hold any out, so one in this many others is tried too.
+_TRIAL_CHECKS = 50
+# A clue's accuracy at one strength is drawn towards its overall accuracy as if by this many trials.
+_SMOOTHING_TRIALS = 20
 
 
 def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per unresolved sheet row, with the likely team, a `confidence` from 0 to 1 and the `clue` used.
 
+    The confidence is how often a clue of that kind and strength was right about rows whose team is known.
     The team and the clue are null, and the confidence 0, where nothing points to any team.
     """
     lookup = materialize(lookup)
@@ -57,7 +59,7 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         .distinct()
     )
     guesses = run_together(
-        rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, lookup)
+        rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, rows, lookup)
     )
     candidates = unresolved.select(*SHEET_ROW, "acronym", F.lit(0.0).alias("confidence"))
     for guess in guesses:
@@ -86,36 +88,67 @@ def _clue_keys(clues: dict[str, Sequence[str]]) -> Column:
     return F.array(*keys)
 
 
+def _of_known_teams(counts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Row counts by some keys and the stripped team, without the rows that name none."""
+    totals = counts.groupBy(*keys, *(stripped(name).alias(name) for name in TEAM)).agg(F.sum("count").alias("count"))
+    return totals.where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
+
+
 def _by_votes(unresolved: DataFrame, repaired: DataFrame) -> DataFrame:
-    clues = F.explode(F.map_from_arrays(F.lit(list(_CLUES)), "keys")).alias("clue", "key")
-    asked = unresolved.select(*SHEET_ROW, "acronym", clues).dropna(subset="key")
-    wanted = Lookup(asked.select("key").distinct(), ["key"])
-    ballots = []
-    for family in _CLUE_FAMILIES:
-        columns = sorted({*TEAM, *(column for columns in family.values() for column in columns)})
-        # Few rows share a check, so counting them first would shuffle nearly every row for nothing.
-        counts = repaired.withColumn("count", F.lit(1)) if family is _CHECK else repaired.groupBy(*columns).count()
-        ballots.append(wanted.join(counts.select(*TEAM, "count", F.explode(_clue_keys(family)).alias("key"))))
-    votes = (
-        materialize(reduce(DataFrame.union, ballots).groupBy("key", *TEAM).agg(F.sum("count").alias("count")))
-        .groupBy("key", *(stripped(name).alias(name) for name in TEAM))
-        .agg(F.sum("count").alias("count"))
-        .where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
-    )
-    leader = F.max(F.struct("count", *TEAM))
-    leaders = votes.groupBy("key").agg(leader.alias("leader"), F.sum("count").alias("n_votes"))
-    doubt = F.when(F.col("clue").isin(*_SURROUNDINGS), _DOUBT_OF_SURROUNDINGS).otherwise(_DOUBT)
-    confidence = (F.col("leader.count") / (F.col("n_votes") + doubt)).alias("confidence")
-    team = (f"leader.{name}" for name in TEAM)
-    return join_lookup(asked, leaders, ["key"]).select(*SHEET_ROW, "acronym", *team, confidence, "clue")
-
-
-def _by_spelling(unresolved: DataFrame, lookup: DataFrame) -> DataFrame:
-    near = one_edit_apart(unresolved.select("acronym").dropna().distinct(), lookup)
-    first = F.min(F.struct(*TEAM))
-    owners = (
-        near.join(lookup.withColumnRenamed("acronym", "candidate"), "candidate")
-        .groupBy("acronym")
-        .agg(*(first[name].alias(name) for name in TEAM), (_SIMILAR_CONFIDENCE / F.count("*")).alias("confidence"))
-    )
-    return join_lookup(unresolved.drop("keys"), owners, ["acronym"]).withColumn("clue", F.lit(_SIMILAR_ACRONYM))
+    def named(clues: dict, keys: Column | str) -> Column:
+        return F.explode(F.map_from_arrays(F.lit(list(clues)), keys)).alias("clue", "key")
+
+    def ballots(counts: DataFrame, family: dict, *held_out: Column | str) -> DataFrame:
+        fold = F.pmod(F.xxhash64(*held_out), F.lit(_FOLDS)).alias("fold")
+        return counts.select(*TEAM, "count", fold, named(family, _clue_keys(family)))
+
+    asked = unresolved.select(*SHEET_ROW, "acronym", named(_CLUES, "keys")).dropna(subset="key")
+    wanted = Lookup(asked.select("key", F.lit(True).alias("wanted")).distinct(), ["key"])
+    # Few rows share a check, so counting them first would shuffle nearly every row for nothing.
+    by_check = ballots(repaired.withColumn("count", F.lit(1)), _CHECK, *SHEET_ROW)
+    check_fold = F.pmod(F.xxhash64("source_path", "measured_at", *PAIR), F.lit(_FOLDS)).alias("fold")
+    by_system = repaired.groupBy(*TEAM, "acronym", "month_no", check_fold).count()
+    places = repaired.groupBy(*TEAM, "acronym", "source_file", "community", "indicator").count()
+    cast = [
+        wanted.join(by_check, "left").where(F.col("wanted") | (F.col("key") % _TRIAL_CHECKS == 0)),
+        wanted.join(by_system.select(*TEAM, "count", "fold", named(_SYSTEM, _clue_keys(_SYSTEM)))),
+        wanted.join(ballots(places, _SURROUNDINGS, _cleaned("acronym"))),
+    ]
+    totals = reduce(DataFrame.union, cast).groupBy("clue", "key", "fold", *TEAM).agg(F.sum("count").alias("count"))
+    votes = materialize(_of_known_teams(totals, "clue", "key", "fold"))
+
+    other_folds = F.explode(F.array_remove(F.lit(list(range(_FOLDS))).cast("array<long>"), F.col("fold")))
+    trials = _leaders(votes.withColumn("fold", other_folds), "key", "fold").join(votes, ["clue", "key", "fold"])
+    leaders = _with_confidence(_leaders(votes, "key"), trials).drop("clue")
+    return join_lookup(asked, leaders, ["key"]).drop("key")
+
+
+def _by_spelling(unresolved: DataFrame, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The owners of listed acronyms one typing slip away, tried on the identified rows of other unlisted acronyms."""
+    reported = _of_known_teams(rows.groupBy("acronym", *TEAM).count(), _cleaned("acronym").alias("acronym"))
+    unlisted = materialize(reported.join(lookup, "acronym", "left_anti"))
+    near = one_edit_apart(unresolved.select("acronym").union(unlisted.select("acronym")).dropna().distinct(), lookup)
+    votes = near.join(lookup.withColumnRenamed("acronym", "candidate"), "candidate")
+    leaders = materialize(_leaders(votes.withColumns({"clue": F.lit(_SIMILAR_ACRONYM), "count": F.lit(1)}), "acronym"))
+    owners = _with_confidence(leaders, leaders.join(unlisted, "acronym"))
+    return join_lookup(unresolved.drop("keys"), owners, ["acronym"])
+
+
+def _leaders(votes: DataFrame, *keys: str) -> DataFrame:
+    """Per clue and keys, the team with the most votes as `leader`, and its share in fifths as `strength`."""
+    teams = votes.groupBy("clue", *keys, F.struct(*TEAM).alias("team")).agg(F.sum("count").alias("count"))
+    strength = F.floor(5 * F.max("count") / F.sum("count")).alias("strength")
+    return teams.groupBy("clue", *keys).agg(F.max(F.struct("count", "team"))["team"].alias("leader"), strength)
+
+
+def _with_confidence(leaders: DataFrame, trials: DataFrame) -> DataFrame:
+    """The leading teams, each with the share of held-out rows that leaders of its clue and strength got right."""
+    hits = F.sum(F.when(F.col("leader") == F.struct(*TEAM), F.col("count")).otherwise(0))
+    record = trials.groupBy("clue", "strength").agg(hits.alias("hits"), F.sum("count").alias("n"))
+    record = leaders.select("clue", "strength").distinct().join(record, ["clue", "strength"], "full").fillna(0)
+    of_clue = Window.partitionBy("clue")
+    overall = (F.sum("hits").over(of_clue) + 1) / (F.sum("n").over(of_clue) + 2)
+    confidence = (F.col("hits") + _SMOOTHING_TRIALS * overall) / (F.col("n") + _SMOOTHING_TRIALS)
+    # There are seven clues of six strengths.
+    rates = F.broadcast(record.select("clue", "strength", confidence.alias("confidence")))
+    return leaders.join(rates, ["clue", "strength"]).select("*", "leader.*").drop("leader", "strength")

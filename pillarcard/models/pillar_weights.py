@@ -13,7 +13,7 @@ from pillarcard.schema import TEAM
 
 FIT_SCHEMA = "pillar string, learned_weight double, n_examples bigint, rmse double"
 
-_MAX_MOVES = 200_000
+_MAX_MOVES_PER_PILLAR = 50_000
 _GRADIENT_TOLERANCE = 1e-9
 
 
@@ -50,14 +50,15 @@ def with_learned_weights(weights: DataFrame, fitted: DataFrame) -> DataFrame:
 def _best_shares(products: np.ndarray) -> np.ndarray:
     """Minimize w'Pw over shares that add up to 1, by moving weight from the worst pillar to the best."""
     shares = np.full(len(products), 1 / len(products))
-    for _ in range(_MAX_MOVES):
-        gradient = products @ shares
+    gradient = products @ shares
+    for _ in range(_MAX_MOVES_PER_PILLAR * len(products)):
         giver, taker = np.where(shares > 0, gradient, -np.inf).argmax(), gradient.argmin()
         advantage = gradient[giver] - gradient[taker]
         if advantage <= _GRADIENT_TOLERANCE:
-            break
+            return shares
         curvature = products[giver, giver] + products[taker, taker] - 2 * products[giver, taker]
         moved = min(shares[giver], advantage / curvature) if curvature > 0 else shares[giver]
         shares[giver] -= moved
         shares[taker] += moved
-    return shares
+        gradient += moved * (products[taker] - products[giver])
+    raise ArithmeticError("The pillar weights did not converge")

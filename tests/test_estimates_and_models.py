@@ -101,16 +101,7 @@ def test_the_audit_sample_is_complete_even_and_repeatable(spark, folder):
     assert_same_rows(audit_sample(rows.union(rows).repartition(7)), sample)
 
 
-@pytest.mark.parametrize(
-    ("folder", "limit"),
-    [
-        ("medium_folder", difficulty.DIRECT_SOLVE_LIMIT),
-        ("odd_folder", difficulty.DIRECT_SOLVE_LIMIT),
-        ("odd_folder", 0),
-    ],
-    indirect=["folder"],
-)
-def test_difficulty_equals_dense_ridge_regression(spark, folder, limit):
+def test_difficulty_equals_dense_ridge_regression(spark, folder):
     observed = exact(folder, f"SELECT {sql.TEAM}, indicator, requirement, {sql.RESULT_PCT} FROM team_summary")
     results = np.clip([row[4] for row in observed], 0, 100)
     teams, pairs = list({row[:2] for row in observed}), list({row[2:4] for row in observed})
@@ -120,7 +111,7 @@ def test_difficulty_equals_dense_ridge_regression(spark, folder, limit):
         (*pair, design[:, n].sum(), np.average(results, weights=design[:, n]), results.mean() + effects[n])
         for n, pair in enumerate(pairs)
     ]
-    found = difficulty.requirement_difficulty(Tables(spark, folder).summary(), direct_solve_limit=limit)
+    found = difficulty.requirement_difficulty(Tables(spark, folder).summary())
     assert_same_rows(found, expected, tolerance=1e-7)
 
 
@@ -177,6 +168,16 @@ def test_few_profiles_give_as_many_clusters(spark):
     assert_same_rows(clustering.clusters, [(1, 2, "P", 100), (2, 1, "P", 0)])
 
 
+def test_six_hundred_pillars_can_be_fitted(spark):
+    results = np.random.default_rng(0).uniform(0, 100, (6, 600))
+    rows = [("RT", str(team), f"P{pillar}", value) for (team, pillar), value in np.ndenumerate(results)]
+    pillars = literal_frame(spark, rows, PILLAR_RESULTS)
+    ratings = pillars.where("pillar = 'P599'").withColumnRenamed("pillar_result_pct", "rating")
+    fitted = pillar_weights.fit_pillar_weights(pillars, pillars, ratings).collect()
+    assert len(fitted) == 600 and fitted[0].rmse < 1e-3
+    assert clusters.cluster_teams(pillars, pillars).clusters.count() == 5 * 600
+
+
 def test_a_centre_without_teams_is_replaced(spark, monkeypatch):
     monkeypatch.setattr(clusters, "_best_centres", lambda *_: [[1.0], [1.0]])
     pillars = literal_frame(spark, [("RT", str(it), "P", it) for it in (0.0, 2.0, 90.0)], PILLAR_RESULTS)
@@ -233,6 +234,24 @@ def test_hidden_owners_are_recovered(spark, medium_folder):
     assert confidence == pytest.approx(without_acronym, abs=0.1)
 
 
+@pytest.mark.parametrize(
+    ("whole", "one_in", "accuracy"),
+    [(["source_path", "measured_at", "indicator", "requirement"], 30, 0.9), (["upper(trim(acronym))"], 5, 0.1)],
+    ids=["checks", "systems"],
+)
+def test_confidence_matches_accuracy_on_held_out(spark, medium_folder, whole, one_in, accuracy):
+    rows = Tables(spark, medium_folder)["measurements"]
+    rows = rows.where(F.col("squad").rlike("^SQUAD (?!.*IDENTIFICADA)") & F.col("acronym").rlike(r"^\w+$"))
+    hidden = F.xxhash64(*map(F.expr, whole)) % one_in == 0
+    masked = rows.withColumn("squad", F.when(hidden, UNIDENTIFIED).otherwise(F.col("squad")))
+    truth = rows.where(hidden).select("source_path", "source_row", F.trim("squad").alias("true"))
+    guesses = likely_owners.infer_owners(masked, ownership_lookup(owner_list(spark)))
+    hit = (F.col("squad") == F.col("true")).cast("int")
+    right, confidence = guesses.join(truth, ["source_path", "source_row"]).agg(F.avg(hit), F.avg("confidence")).first()
+    assert right > accuracy
+    assert confidence == pytest.approx(right, abs=0.1)
+
+
 def test_every_unresolved_row_gets_an_answer_even_without_a_clue(spark):
     rows = measurements(spark, *({"squad": UNIDENTIFIED, "acronym": it} for it in ("ABCDEF", None)))
     guesses = likely_owners.infer_owners(
@@ -241,11 +260,12 @@ def test_every_unresolved_row_gets_an_answer_even_without_a_clue(spark):
     assert_same_rows(guesses.select("source_row", "squad", "clue"), [(2, "Owner", "similar acronym"), (3, None, None)])
 
 
-def test_planted_groups_of_indicators_are_found(spark):
+@pytest.mark.parametrize("one_team_in", [1, 10])
+def test_planted_groups_of_indicators_are_found(spark, one_team_in):
     draw, planted = random.Random(5), [("alpha", "bravo"), ("delta", "echo", "golf"), ("kilo", "mike")]
     rows = [{"indicator": "ALPHA ", "status": None}, {"indicator": "kilos", "status": None}]
-    for team in range(40):
-        for group in planted:
+    for team in range(100):
+        for group in planted if team % one_team_in == 0 else planted[:2]:
             skill = draw.uniform(20, 80)
             rows += [
                 {
