@@ -31,12 +31,17 @@ def cooccurrence(
     basket = list(basket)
     tile = F.floor(F.col("item") / tile_size).alias("tile_a")
     strips = materialize(members.groupBy(*basket, "weight", tile).agg(F.collect_set("item").alias("items_a")))
+    # Each strip asks for its partners by tile, so that the join deals even one very large basket over many tasks.
+    own_tiles = strips.groupBy(*basket).agg(F.collect_list("tile_a").alias("own_tiles"))
+    listed = materialize(strips.join(own_tiles, basket).repartition(*basket, "tile_a"))
+    later_tiles = F.filter("own_tiles", lambda other: other >= F.col("tile_a"))
+    requests = listed.withColumn("tile_b", F.explode(later_tiles)).drop("own_tiles")
     partners = strips.select(*basket, F.col("tile_a").alias("tile_b"), F.col("items_a").alias("items_b"))
-    blocks = strips.join(partners, basket).where(F.col("tile_a") <= F.col("tile_b"))
+    blocks = requests.join(partners, [*basket, "tile_b"])
 
     tiles = ["tile_a", "tile_b"]
     shard_size = min(_MAX_SHARD_BASKETS, task_rows(members.sparkSession))
-    loads = blocks.groupBy(*tiles).agg(
+    loads = requests.groupBy(*tiles).agg(
         F.ceil(F.count("*") / shard_size).alias("n_shards"), F.sum("weight").alias("at_most")
     )
     # A shard that holds all the baskets of its tiles has final totals, and can drop the small ones itself.

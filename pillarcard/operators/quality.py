@@ -138,6 +138,10 @@ def quantity_outliers(rows: DataFrame, min_group: int = 8, spreads: float = 3.0)
         .where((F.col("status_class") != PERCENTAGE) & number("quantity").isNotNull())
         .select(*SHEET_ROW, *group, "amount")
     )
+    # Totals that need no sorting rule most groups out, whether or not their rows are repeated.
+    sizes = counts.groupBy(*group).agg(F.count("*").alias("n"), (F.max("amount") - F.min("amount")).alias("range"))
+    possible = sizes.where((F.col("n") >= min_group) & (F.col("range") >= spreads)).select(*group)
+    counts = materialize(join_lookup(counts, possible, group, "left_semi").distinct())
     places = {
         "lowest": lambda n: F.lit(1),
         "q1": lambda n: F.ceil(n / 4),
@@ -147,12 +151,12 @@ def quantity_outliers(rows: DataFrame, min_group: int = 8, spreads: float = 3.0)
     margin = spreads * F.greatest(F.col("q3") - F.col("q1"), F.lit(1.0))
     floor, ceiling = F.col("q1") - margin, F.col("q3") + margin
     suspect_groups = (
-        order_statistics(counts.distinct(), group, "amount", places)
+        order_statistics(counts, group, "amount", places)
         .where((F.col("n") >= min_group) & ((F.col("lowest") < floor) | (F.col("highest") > ceiling)))
         .select(*group, "q1", "q3", F.col("n").alias("n_group"))
     )
     outliers = join_lookup(counts, suspect_groups, group).where(~F.col("amount").between(floor, ceiling))
-    return outliers.drop(*group).distinct()
+    return outliers.drop(*group)
 
 
 def cleanup_impact(rows: DataFrame, weights: DataFrame) -> DataFrame:
