@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from inspect import signature
 
 from pillarcard.errors import InputError
-from pillarcard.plans import repair, score, spreadsheets, suggest, workflow
+from pillarcard.plans import deliveries, repair, score, spreadsheets, suggest, workflow
 from pillarcard.runtime import build_session
 
 JOBS: dict[str, Callable] = {
@@ -22,12 +22,15 @@ JOBS: dict[str, Callable] = {
     "inventory-workbooks": spreadsheets.suggest_weights_from_workbooks,
     "score-workbooks": spreadsheets.score_workbooks,
     "workbook-workflow": workflow.workbook_workflow,
+    "check-delivery": deliveries.check_delivery,
+    "repair-in-place": deliveries.repair_in_place,
 }
 
 # A job's options are the parameters of its function, which also gives their defaults.
 _INPUTS = {
     "inputs": "Parquet tables of measurements",
     "workbooks": ".xlsx files, or folders that hold them",
+    "deliveries": "files, or folders whose every file is to be checked",
 }
 _OPTIONS = {
     "output": {"help": "folder to write to"},
@@ -40,7 +43,10 @@ _OPTIONS = {
     "table_format": {"choices": list(score.TABLE_FORMATS), "help": "format of the tables (default: %(default)s)"},
     "name": {"help": "name of the report, before '_filtrado.xlsx'"},
     "rows_per_sheet": {"type": int, "help": "rows after which a sheet continues in a further workbook"},
-    "waves": {"type": int, "help": "commit the files in this many steps (default: %(default)s)"},
+    "waves": {"type": int, "help": "commit the files in this many steps (default: up to 16, by size)"},
+    "copies_to": {"help": "folder for the repaired copies (default: beside their originals)"},
+    "csv_folder": {"help": "subfolder whose files are the CSV ones (default: those that end in .csv)"},
+    "any_extension": {"action": "store_true", "help": "take every file of a folder for a workbook"},
     "skip_invalid": {"action": "store_true", "help": "list unusable workbooks and go on without them"},
 }
 

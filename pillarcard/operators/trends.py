@@ -12,7 +12,7 @@ from pillarcard.functions.text import normalized
 from pillarcard.operators.cooccurrence import cooccurrence
 from pillarcard.operators.inventory import stripped_pair
 from pillarcard.operators.joins import Lookup
-from pillarcard.operators.ordering import numbered
+from pillarcard.operators.ordering import numbered, running
 from pillarcard.operators.scoring import (
     counted,
     merge_summaries,
@@ -112,6 +112,30 @@ def failing_streaks(rows: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def time_to_fix(rows: DataFrame) -> DataFrame:
+    """Per pair and length in `days`, how many episodes of failure ended, and the Kaplan-Meier share fixed by then.
+
+    An episode is a run of failing checks of one system. The next check fixes it; without one it is known only to have
+    lasted until its last check, and counts as at risk for that long.
+    """
+    checks = of_named_systems(dated_checks(rows)).groupBy(*SYSTEM_PAIR, "measured_at")
+    checks, passes = checks.agg(F.max(is_failure()).alias("fails")), (~F.col("fails")).cast("long")
+    # The failing checks of an episode and the check that ends it all have as many passes before them.
+    in_order = running(checks, SYSTEM_PAIR, ["measured_at"], {"passes": passes})
+    day = F.col("measured_at").cast("date")
+    episodes = in_order.groupBy(*SYSTEM_PAIR, F.col("passes") - passes).agg(
+        F.datediff(F.max(day), F.min(F.when(F.col("fails"), day))).alias("days"), F.min("fails").alias("unfixed")
+    )
+    lengths = episodes.dropna(subset="days").groupBy(*PAIR, "days")
+    lengths = lengths.agg(F.count_if(~F.col("unfixed")).alias("n_fixed"), F.count_if("unfixed").alias("n_unfixed"))
+    # The calendar bounds a pair's rows from here on.
+    of_pair = Window.partitionBy(*PAIR)
+    at_risk = F.sum(F.col("n_fixed") + F.col("n_unfixed")).over(of_pair.orderBy(F.desc("days")))
+    still_failing = F.product(1 - F.col("n_fixed") / F.col("n_at_risk")).over(of_pair.orderBy("days"))
+    table = lengths.select(*PAIR, "days", at_risk.alias("n_at_risk"), "n_fixed", "n_unfixed")
+    return table.withColumn("fixed_share", 1 - still_failing)
+
+
 def inventory_drift(rows: DataFrame) -> DataFrame:
     """Pairs that appear or vanish from one month with measurements to the next."""
     spellings = dated(rows).groupBy("month_no", *PAIR).count()

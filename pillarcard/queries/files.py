@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pillarcard.functions.filenames import repaired_name
+from pillarcard.operators import ownership
+from pillarcard.operators.inventory import take_inventory
+from pillarcard.operators.ordering import numbered
 from pillarcard.operators.scope import in_scope
 from pillarcard.operators.scoring import status_summary
-from pillarcard.plans import intake, score, spreadsheets, workflow
+from pillarcard.plans import deliveries, intake, repair, score, spreadsheets, suggest, workflow
 from pillarcard.queries.tables import Tables
-from pillarcard.runtime import scratch_folder
+from pillarcard.runtime import new_folder, run_together, scratch_folder
 from pillarcard.schema import CELL_HEADERS, REPORT_SHEETS, SHEET_ROW
-from pillarcard.sinks.workbooks import MAX_DATA_ROWS, WrittenWorkbooks
+from pillarcard.sinks.workbooks import MAX_DATA_ROWS, WrittenWorkbooks, save_bodies
 from pillarcard.sources import workbooks
 
 # Sheets well below the format's limit let many tasks write a large report side by side.
@@ -111,6 +114,41 @@ def report_workbooks_by_train(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_folder_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the workbooks and CSV exports out as files, and account for each file that is then found in the folder."""
+    tables, root = Tables(spark, folder), new_folder(spark, "delivery")
+    save_bodies(tables["workbooks"], f"{root}/xlsx")
+    save_bodies(tables["csv_exports"], f"{root}/_csv")
+    listed = deliveries.check_delivery(spark, root, scratch_folder(spark, "gate"), skip_invalid=True, csv_folder="_csv")
+    return listed.drop("missing", "available")
+
+
+def repair_beside_originals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay the workbooks out as files, save a repaired copy beside each, and return what became of every one."""
+    tables, root, output = Tables(spark, folder), new_folder(spark, "delivery"), scratch_folder(spark, "findings")
+    save_bodies(tables["workbooks"], root)
+    owners = tables["acronym_owners"]
+    return deliveries.repair_in_place(spark, root, owners, output, skip_invalid=True, any_extension=True)
+
+
+def findings_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the unmatched acronyms and the inventory as sorted CSV, and return their records as the files hold them."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "findings")
+    tally = ownership.tally_repairs(tables["measurements"], tables.lookup())
+    lists = run_together(
+        spark,
+        lambda: _records("unmatched_acronyms", repair.export_unmatched(ownership.unmatched_acronyms(tally), output)),
+        lambda: _records("requirement_inventory", suggest.export_inventory(take_inventory(tables.scoped()), output)),
+    )
+    both = lists[0].unionByName(lists[1], allowMissingColumns=True)
+    return both.select("list_name", "record_no", "source_path", "acronym", "indicator", "requirement", "n_rows")
+
+
+def _records(list_name: str, read_back: DataFrame) -> DataFrame:
+    placed = read_back.withColumns({"file": F.input_file_name(), "place": F.monotonically_increasing_id()})
+    return numbered(placed, [], ["file", "place"], "record_no").withColumn("list_name", F.lit(list_name))
+
+
 def _admitted_sheets(spark: SparkSession, folder: str) -> workbooks.Sheets:
     output = scratch_folder(spark, "workbook-intake")
     return intake.admit_workbooks(spark, Tables(spark, folder)["workbooks"], output, skip_invalid=True)

@@ -77,6 +77,11 @@ def failing_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return trends.failing_streaks(Tables(spark, folder).scoped())
 
 
+def time_to_fix(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each requirement's failures that is fixed within so many days, allowing for those still open."""
+    return trends.time_to_fix(Tables(spark, folder).scoped())
+
+
 def cofailing_requirements(spark: SparkSession, folder: str) -> DataFrame:
     """Requirements that tend to fail together."""
     return trends.cofailing_requirements(Tables(spark, folder).scoped())

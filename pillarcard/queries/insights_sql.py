@@ -196,3 +196,25 @@ INVENTORY_DRIFT = statement(
         SELECT month, lag(month) OVER (ORDER BY month) AS previous FROM (SELECT DISTINCT month FROM seen)
         QUALIFY previous IS NOT NULL""",
 )
+
+TIME_TO_FIX = statement(
+    """
+    SELECT *, 1 - product(1 - n_fixed / n_at_risk) OVER (PARTITION BY indicator, requirement ORDER BY days)
+        AS fixed_share
+    FROM (
+        SELECT indicator, requirement, days,
+            (sum(count(*)) OVER (PARTITION BY indicator, requirement ORDER BY days DESC))::BIGINT AS n_at_risk,
+            count(fixed_at) AS n_fixed, count(*) - count(fixed_at) AS n_unfixed
+        FROM episodes GROUP BY indicator, requirement, days)""",
+    system_checks=f"""
+        SELECT {normalized("acronym")} AS system_key, indicator, requirement, measured_at,
+            bool_or(status_class = 'FAILED' AND amount > 0) AS fails
+        FROM counted WHERE status_class <> 'Percentual obtido' AND measured_at IS NOT NULL AND system_key <> ''
+        GROUP BY 1, 2, 3, 4""",
+    episodes="""
+        SELECT *, date_diff('day', measured_at::DATE, coalesce(fixed_at, last_at)::DATE)::INTEGER AS days FROM (
+            SELECT *, min(measured_at) FILTER (NOT fails) OVER later AS fixed_at, max(measured_at) OVER later AS last_at
+            FROM system_checks
+            WINDOW later AS (PARTITION BY system_key, indicator, requirement ORDER BY measured_at DESC)
+            QUALIFY fails AND lead(fails) OVER later IS NOT TRUE)""",
+)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarcard.functions.text import stripped
-from pillarcard.operators import scope, scoring
+from pillarcard.operators import corrections, scope, scoring
 from pillarcard.operators.inventory import stripped_pair
-from pillarcard.plans import diagnostics, revisions, score, workflow
+from pillarcard.plans import diagnostics, history, revisions, score, workflow
 from pillarcard.queries.tables import Tables
 from pillarcard.runtime import materialize, run_together, scratch_folder
 from pillarcard.schema import PAIR
@@ -64,6 +64,19 @@ def incremental_score_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("pillars")
 
 
+def resent_files_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected file added, removed or changed against the version before it."""
+    tables = Tables(spark, folder)
+    return corrections.compare_revisions(tables["measurements"], tables["resent_measurements"])
+
+
+def score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each team's pillar scores, month's end by month's end, and return the stored history."""
+    tables, store = Tables(spark, folder), Store(spark, scratch_folder(spark, "score-history"))
+    history.close_months(store, tables["measurements"], tables["resent_measurements"], tables.weights())
+    return history.stored_history(store)
+
+
 def source_provenance(spark: SparkSession, folder: str) -> DataFrame:
     """Each input file's name, directorate, output names and row counts."""
     return scope.file_provenance(Tables(spark, folder)["measurements"])

@@ -5,6 +5,7 @@ from pillarcard.queries.tables_sql import (
     FILE_NAME,
     STEM,
     TEAM,
+    amount,
     counted_rows,
     indicators_of,
     normalized,
@@ -113,3 +114,50 @@ RUN_COUNTS = statement(
         (SELECT count(DISTINCT indicator) FROM listed_pairs) AS n_indicators,
         (SELECT count(*) FROM listed_pairs) AS n_pairs"""
 )
+
+_ENTRY = f"community, {TEAM}, acronym, indicator, requirement, status, measured_at"
+
+RESENT_FILES_DIFF = statement(
+    f"""
+    SELECT source_path, revision, {_ENTRY},
+        CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'changed' ELSE 'removed' END AS outcome,
+        count(*) FILTER (NOT is_new) AS n_before, count(*) FILTER (is_new) AS n_after,
+        sum(CASE WHEN is_new THEN 0 ELSE {amount("quantity")} END) AS amount_before,
+        sum(CASE WHEN is_new THEN {amount("quantity")} ELSE 0 END) AS amount_after
+    FROM both_sides GROUP BY source_path, revision, {_ENTRY}
+    HAVING list_sort(list(quantity) FILTER (is_new)) IS DISTINCT FROM list_sort(list(quantity) FILTER (NOT is_new))""",
+    file_versions="""
+        SELECT *, lag(revision) OVER (PARTITION BY source_path ORDER BY revision) AS earlier
+        FROM (SELECT DISTINCT source_path, revision FROM resent_measurements)""",
+    every_row="SELECT *, NULL::INTEGER AS revision FROM measurements UNION SELECT * FROM resent_measurements",
+    both_sides="""
+        SELECT r.* REPLACE (v.revision AS revision), coalesce(r.revision = v.revision, false) AS is_new
+        FROM every_row r JOIN file_versions v USING (source_path)
+        WHERE r.revision = v.revision OR r.revision IS NOT DISTINCT FROM v.earlier""",
+)
+
+SCORE_HISTORY = statement(
+    f"""
+    SELECT {TEAM}, pillar, pillar_weight, min(closing) AS valid_from,
+        arg_max_null(next_closing, closing) AS valid_to,
+        arg_min(pillar_result_pct, closing) AS pillar_result_pct, arg_min(pillar_score, closing) AS pillar_score
+    FROM (
+        SELECT *, count(*) FILTER (unchanged IS NOT TRUE) OVER (
+            PARTITION BY {TEAM}, pillar, pillar_weight ORDER BY closing) AS version
+        FROM compared)
+    GROUP BY {TEAM}, pillar, pillar_weight, version""",
+    every_row="""
+        SELECT *, strftime(delivered_at, '%Y-%m') AS arrival
+        FROM (SELECT *, NULL::INTEGER AS revision FROM measurements UNION SELECT * FROM resent_measurements)""",
+    closings="""
+        SELECT arrival AS closing, lead(arrival) OVER (ORDER BY arrival) AS next_closing
+        FROM every_row GROUP BY arrival""",
+    in_force="""
+        SELECT * FROM every_row JOIN closings ON arrival <= closing
+        QUALIFY revision IS NOT DISTINCT FROM max(revision) OVER (PARTITION BY closing, source_path)""",
+    compared=f"""
+        SELECT *, lag(next_closing) OVER own = closing
+            AND abs(lag(pillar_result_pct) OVER own - pillar_result_pct) <= 0.000001 AS unchanged
+        FROM ({pillars_of(f"({counted_rows('in_force')})", f"closing, {TEAM}")}) JOIN closings USING (closing)
+        WINDOW own AS (PARTITION BY {TEAM}, pillar, pillar_weight ORDER BY closing)""",
+)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from pillarcard.errors import InputError, MissingColumnsError
 from pillarcard.kernels.unpack import read_blocks
+from pillarcard.plans.deliveries import check_delivery
 from pillarcard.plans.intake import admit_exports, admit_workbooks
 from pillarcard.queries import files
 from pillarcard.runtime import literal_frame
@@ -127,6 +129,49 @@ def test_sheets_are_picked_by_position_or_by_exact_name(spark):
     assert Sheets.open(given_files, sheet=1).rows().count() == 2
 
 
+def test_a_sound_tab_is_found_after_a_damaged_one(spark):
+    # The damage is made up for the test.
+    sound, damaged = sheet_xml(ALL_HEADERS, cells(), cells()), "<row><c>"
+    given_files = bodies(spark, {"a": workbook({"A": "", "B": damaged, "C": sound}), "b": workbook({"B": damaged})})
+    found = resolve_sheets(given_files, literal_frame(spark, [("B",), ("C",), ("-1",)], "selector string"))
+    assert_same_rows(found, [("a", "B", "B", None, None), ("a", "C", "C", 9, 2), ("a", "-1", "C", 9, 2)])
+
+
+@pytest.mark.parametrize(
+    ("admit", "extension", "good"),
+    [(admit_workbooks, "xlsx", simple_workbook(ALL_HEADERS, cells())), (admit_exports, "csv", f"{CSV_HEADER}\na")],
+    ids=["xlsx", "csv"],
+)
+def test_hidden_and_empty_files_get_a_verdict(spark, tmp_path, output, admit, extension, good):
+    contents = {"A": good, "_B": good, "_old/.C": good, "EMPTY": b""}
+    folder = save_files(tmp_path / "in", {f"{name}.{extension}": body for name, body in contents.items()})
+    admitted = admit(spark, [folder, f"{folder}/_B.{extension}"], output, skip_invalid=True)
+    assert_same_rows(admitted.rows().select("directorate"), [("A",), ("_B",), (".C",)])
+    assert rows_of(admitted.rejected().select("source_path")) == [(f"file:{folder}/EMPTY.{extension}",)]
+    with pytest.raises(InputError, match=f"EMPTY.{extension} cannot be read"):
+        admit(spark, f"{folder}/EMPTY.{extension}", output)
+
+
+def test_the_delivery_check_lists_every_file_before_it_fails(spark, tmp_path):
+    contents = {"_a/A+1 %.xlsx": simple_workbook(ALL_HEADERS), ".b.csv": f"{CSV_HEADER}\nx\ny"}
+    contents |= {"c.csv": "Squad", "d": ""}
+    with pytest.raises(InputError, match="2 of the delivered files"):
+        check_delivery(spark, save_files(tmp_path / "in", contents), f"{tmp_path}/out")
+    listed = spark.read.parquet(f"{tmp_path}/out/delivered_files").orderBy("file_path").collect()
+    assert {row.file_path: row.n_bytes for row in listed} == {name: len(body) for name, body in contents.items()}
+    verdicts = [(row.usable, row.n_rows, bool(row.reason)) for row in listed]
+    assert verdicts == [(True, 2, False), (True, 0, False), (False, 0, True), (False, 0, True)]
+    assert listed[2].available == "Squad"
+
+
+def test_every_delivered_file_is_accounted_for(spark, medium_folder, first_sheets, csv_sheets, delivered_books):
+    listed = files.delivery_folder_gate(spark, medium_folder).collect()
+    assert len(listed) == len(delivered_books) + len(csv_sheets)
+    places = {"xlsx": first_sheets, "_csv": csv_sheets}
+    sizes = Counter(f"{place}/{row[0]}" for place in places for row in plain_readers.measurement_rows(places[place]))
+    assert {row.file_path: row.n_rows for row in listed if row.n_rows} == sizes
+
+
 def test_a_folder_of_workbooks_is_admitted_strictly_or_with_a_list_of_rejects(spark, tmp_path, output, caplog):
     good = simple_workbook(ALL_HEADERS, cells())
     contents = {"x=1/DIR Ç+D [100%].XLSX": good, "b/lacking.xlsx": simple_workbook(ALL_HEADERS[:-1]), "notes.txt": "?"}
@@ -141,8 +186,6 @@ def test_a_folder_of_workbooks_is_admitted_strictly_or_with_a_list_of_rejects(sp
         admit_workbooks(spark, [f"{folder}/x=1", f"{folder}/notes.txt"], output)
     with pytest.raises(InputError, match="sheet does not exist"):
         admit_workbooks(spark, f"{folder}/x=1/DIR Ç+D [100%].XLSX", output, sheet="Other")
-    with pytest.raises(InputError, match="would skip"):
-        admit_workbooks(spark, f"{save_files(tmp_path, {'_A.xlsx': good})}/_A.xlsx", output)
     with pytest.raises(InputError, match="no file"):
         admit_exports(spark, folder, output)
 

@@ -1,15 +1,20 @@
 """The store, and the jobs that take corrected files into it."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from pillarcard.filesystem import literal
+from pillarcard.operators.corrections import compare_revisions
 from pillarcard.operators.weights import flatten
-from pillarcard.plans import revisions
+from pillarcard.plans import history, revisions
 from pillarcard.runtime import literal_frame
 from pillarcard.sinks import store as store_module
 from pillarcard.sinks.store import Store
 from tests.comparison import assert_same_rows
-from tests.faults import Stop, stopped_at_commit
+from tests.faults import Stop, buckets_in, recorded_reads, stopped_at_commit
 from tests.samples import data_files, hierarchy, measurements
 
 
@@ -18,7 +23,7 @@ def resent(spark, revision, *rows):
 
 
 def test_upserts_removals_and_compaction_behave_like_a_dict(spark, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 3)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_BUCKET", 2)
     store, expected = Store(spark, output), {}
     for step, (written, removed) in enumerate([("abc", ""), ("b", "c"), ("", "a"), ("cd", "d"), ("a", "b")]):
         rows = literal_frame(spark, [(key, step) for key in written * 2], "key string, step int")
@@ -26,7 +31,31 @@ def test_upserts_removals_and_compaction_behave_like_a_dict(spark, output, monke
             changes.upsert("t", rows, ["key"], literal_frame(spark, [(key,) for key in removed], "key string"))
         expected = {key: n for key, n in expected.items() if key not in removed} | dict.fromkeys(written, step)
         assert_same_rows(Store(spark, output).read("t"), list(expected.items()) * 2)
-    assert len(store.live_folders()) == 2
+    assert len(store.live_folders()) <= 2 * len(buckets_in(store.live_folders(), "t"))
+
+
+def test_many_updates_of_one_key_leave_the_other_buckets_alone(spark, output):
+    store = Store(spark, output)
+    with store.transaction() as changes:
+        changes.replace("t", spark.range(300).withColumn("step", F.lit(0)), ["id"])
+    first = set(store.live_folders())
+    with recorded_reads() as paths:
+        for step in range(1, 41):
+            with store.transaction() as changes:
+                changes.upsert("t", literal_frame(spark, [(7, step)], "id int, step int"), ["id"])
+    assert len(buckets_in(paths, "t")) == len(first - set(store.live_folders())) == 1
+    assert len(store.live_folders()) < len(first) + store_module.FOLDERS_PER_BUCKET
+    assert_same_rows(Store(spark, output).read("t"), [(n, 40 * (n == 7)) for n in range(300)])
+
+
+def test_commits_do_not_grow_with_the_appends(spark, output, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_COMMIT", 2)
+    for n in range(7):
+        with Store(spark, output).transaction() as changes:
+            changes.append("t", literal_frame(spark, [(n,)], "n int"))
+    sizes = [path.stat().st_size for path in sorted(Path(output, "commits").glob("*.json"))]
+    assert max(sizes) == sizes[1]
+    assert_same_rows(Store(spark, output).read("t"), [(n,) for n in range(7)])
 
 
 def test_later_writes_may_lack_or_add_columns(spark, output):
@@ -76,7 +105,12 @@ def test_a_refresh_rescores_touched_teams_only_and_only_once(spark, output):
         revisions.refresh_report(Store(spark, output), corrected)
 
     store = Store(spark, output)
-    revisions.refresh_report(store, corrected)
+    stored = {name: [it for it in store.live_folders() if f"/{name}/" in it] for name in ("filtered", "file_summaries")}
+    with recorded_reads() as paths:
+        revisions.refresh_report(store, corrected)
+    assert not {literal(folder) for folder in stored["filtered"]} & set(paths)
+    touched = buckets_in(set(store.live_folders()) - set(stored["file_summaries"]), "file_summaries")
+    assert buckets_in(paths, "file_summaries") == touched < buckets_in(store.live_folders(), "file_summaries")
     expected = [("S1", True, 21), ("new", True, 21), ("untouched", False, 21)]
     assert_same_rows(store.read("pillars").select("squad", "refreshed", "pillar_score"), expected)
     assert [store.read(name).count() for name in ("filtered", "requirements", "indicators")] == [3, 3, 3]
@@ -84,3 +118,43 @@ def test_a_refresh_rescores_touched_teams_only_and_only_once(spark, output):
     before = data_files(output)
     revisions.refresh_report(store, corrected)
     assert data_files(output) == before
+
+
+def test_each_revision_is_compared_with_the_one_before_it(spark):
+    first = measurements(spark, {"quantity": "5"}, {"squad": None}, {"squad": "gone"}, {"source_path": "other"})
+    second = resent(spark, 2, {"squad": None, "note": "moved up"}, {"quantity": "5.0"})
+    third = resent(spark, 7, {"squad": "", "quantity": "2"}, {"quantity": "5.0"})
+    found = compare_revisions(first.union(first), third.union(second).union(third))
+    assert_same_rows(
+        found.select("revision", "squad", *found.columns[-5:]),
+        [
+            (2, "S1", "changed", 1, 1, 5, 5),
+            (2, "gone", "removed", 1, 0, 1, 0),
+            (7, None, "removed", 1, 0, 1, 0),
+            (7, "", "added", 0, 1, 0, 2),
+        ],
+    )
+
+
+def test_a_history_can_be_extended_closing_by_closing(spark, output):
+    def sent(month, path, squad, status="PASSED"):
+        return {"delivered_at": datetime(2025, month, 9), "source_path": path, "squad": squad, "status": status}
+
+    rows = measurements(spark, sent(1, "a", "steady"), sent(1, "b", "gap"), sent(2, "c", "steady"))
+    corrected = resent(spark, 1, sent(4, "b", "steady", "FAILED")).union(resent(spark, 2, sent(5, "b", "gap")))
+    store = Store(spark, output)
+    for until in ("2025-01", "2025-04", None):
+        history.close_months(store, rows, corrected, flatten(hierarchy(spark)), until)
+    assert_same_rows(
+        history.stored_history(store).select("squad", "valid_from", "valid_to", "pillar_score"),
+        [
+            ("steady", "2025-01", "2025-04", 21),
+            ("steady", "2025-04", "2025-05", 14),
+            ("steady", "2025-05", None, 21),
+            ("gap", "2025-01", "2025-04", 21),
+            ("gap", "2025-05", None, 21),
+        ],
+    )
+    assert_same_rows(history.scores_as_of(store, "2025-04").select("squad", "pillar_score"), [("steady", 14)])
+    history.close_months(store, rows, corrected, flatten(hierarchy(spark)), "2025-05")
+    assert store.version == 3

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from pillarcard.cli import main
 from pillarcard.kernels import pack
+from pillarcard.plans.deliveries import repair_in_place
 from pillarcard.plans.score import score_to_train_workbooks
-from pillarcard.plans.spreadsheets import repair_workbooks
+from pillarcard.plans.spreadsheets import repair_workbooks, score_workbooks
 from pillarcard.queries import files, owners_sql, scores_sql, weights_sql
 from pillarcard.queries.tables_sql import statement
 from pillarcard.schema import CELL_HEADERS
+from pillarcard.sinks import workbooks as workbook_sink
 from tests import plain_readers
-from tests.comparison import add_measurements, assert_matches_sql, connect, rows_of
+from tests.comparison import add_measurements, assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.faults import Stop
 from tests.samples import (
     ALL_HEADERS,
@@ -50,6 +52,10 @@ def opened(folder, file: str) -> dict:
     return plain_readers.read_workbook(Path(folder, file).read_bytes())
 
 
+def workbooks_in(folder) -> list[str]:
+    return sorted(str(path.relative_to(folder)) for path in Path(folder).rglob("*.xlsx"))
+
+
 def test_scoring_delivered_workbooks(spark, medium_folder, database_of_workbooks):
     database = database_of_workbooks(plain_readers.SCORE_HEADERS)
     assert_matches_sql(files.score_workbooks(spark, medium_folder), database, scores_sql.SCORE_REPORT)
@@ -131,7 +137,7 @@ def test_long_sheets_continue_in_order_and_any_text_survives(spark, output, at_b
         ("rt1/", [1, 1, 1, 1, 3]),
         ("rt1/", [0, 0, 0, 0, 2]),
     ]
-    assert sorted(row.file for row in listed) == sorted(path.name for path in Path(output).glob("*_filtrado.xlsx"))
+    assert sorted(row.file for row in listed) == workbooks_in(output)
     books = [opened(output, row.file) for row in listed[:3]]
     assert all(list(book) == SHEETS for book in books)
     filtered, pillars = ([row for book in books for row in book[name][1:]] for name in (SHEETS[0], SHEETS[3]))
@@ -139,14 +145,72 @@ def test_long_sheets_continue_in_order_and_any_text_survives(spark, output, at_b
     assert [(row[1], row[9]) for row in pillars] == [(("text", f"S{n}"), ("number", "21")) for n in range(3, 10)]
 
 
-def test_a_shorter_rerun_replaces_its_workbooks_and_names_those_left_over(spark, output, caplog):
-    weights = hierarchy(spark)
-    score_to_train_workbooks(spark, measurements(spark, *[{}] * 6), weights, output, rows_per_sheet=5)
-    written = score_to_train_workbooks(spark, measurements(spark, {}), weights, output).output
+def test_filtered_rows_are_paged_without_being_stored_on_the_way(spark, output, monkeypatch):
+    rows, stored = measurements(spark, *({"source_path": f"{n // 6}.xlsx", "note": f"n{n}"} for n in range(14))), []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    monkeypatch.setattr(workbook_sink, "_BLOCK_ROWS", 2)
+    written = score_to_train_workbooks(spark, rows, hierarchy(spark), output, rows_per_sheet=5).output
+
+    assert "note" not in stored
+    parts = [opened(output, row.file)[SHEETS[0]][1:] for row in written.files.orderBy("part").collect()]
+    assert [len(part) for part in parts] == [5, 5, 4]
+    assert [row[11][1] for part in parts for row in part] == [f"n{n}" for n in range(14)]
+
+
+def test_no_part_of_an_earlier_report_stands_among_those_of_a_shorter_rerun(spark, output, caplog):
+    save_files(Path(output), {"mine.txt": "unrelated"})
+    for n_rows in (11, 6):
+        rows = measurements(spark, *[{}] * n_rows)
+        written = score_to_train_workbooks(spark, rows, hierarchy(spark), output, rows_per_sheet=5).output
+
+    latest = {Path(output, file) for (file,) in rows_of(written.files.select("file"))}
+    assert len(latest) == 2
+    assert {other for path in latest for other in path.parent.glob("*.xlsx")} == latest
+    assert "_part3_filtrado.xlsx" in caplog.text
+    assert Path(output, "mine.txt").exists()
+
+
+def test_only_the_latest_repaired_copies_are_scored(spark, tmp_path, output):
+    def delivery(percentage):
+        return simple_workbook(ALL_HEADERS, cells(status="Percentual obtido", quantity=percentage))
 
-    ((file,),) = rows_of(written.files.select("file"))
-    assert len(opened(output, file)[SHEETS[0]]) == 2
-    assert file.replace("_filtrado", "_part2_filtrado") in caplog.text
+    save_files(tmp_path / "v1", {"DIR A.xlsx": delivery(40), "late/DIR B.xlsx": delivery(5)})
+    save_files(tmp_path / "v2", {"DIR A.xlsx": delivery(50)})
+    for version in ("v1", "v2/DIR A.xlsx"):
+        repair_workbooks(spark, tmp_path / version, owner_list(spark), output)
+    assert workbooks_in(output) == ["DIR A_squads_atualizadas.xlsx", "late/DIR B_squads_atualizadas.xlsx"]
+
+    score_workbooks(spark, output, hierarchy(spark), f"{tmp_path}/report", name="all")
+    pillars = opened(tmp_path, "report/all_filtrado.xlsx")[SHEETS[3]]
+    assert plain_readers.records_of(pillars)[2]["Percentual obtido"] == ("number", "50")
+
+
+def test_copies_are_saved_beside_their_originals_unless_names_clash(spark, tmp_path, output):
+    good = simple_workbook(ALL_HEADERS, cells(squad=UNIDENTIFIED), [], cells())
+    names = ["é+1 %/A.xlsx", "B.xlsx", "B_squads_atualizadas.xlsx", "C.xlsx", "C.XLSX"]
+    home = save_files(tmp_path / "in", dict.fromkeys(names, good) | {"D.xlsx": b""})
+    owners = owner_list(spark, ("AAA", "S", "RT"))
+    copies = ["A_squads_atualizadas.xlsx", f"B{'_squads_atualizadas' * 2}.xlsx"]
+    expected = [(names[0], "written", f"é+1 %/{copies[0]}", 2, 1), (names[2], "written", copies[1], 2, 1)]
+    expected += [(name, "name_clash", None, None, None) for name in (names[1], *names[3:])]
+    for _ in range(2):
+        outcomes = repair_in_place(spark, home, owners, output, skip_invalid=True)
+        assert_same_rows(outcomes, [*expected, ("D.xlsx", "unreadable", None, None, None)])
+    assert len(workbooks_in(home)) == 7
+    assert all(Path(home, name).read_bytes() == good for name in names)
+
+    repair_in_place(spark, [f"{home}/{names[0]}", f"{home}/{names[2]}"], owners, output, copies_to=f"{tmp_path}/flat")
+    assert workbooks_in(tmp_path / "flat") == copies
+
+
+def test_findings_come_back_from_csv_whole_and_in_order(spark, odd_folder):
+    expected = f"""
+        SELECT 'unmatched_acronyms' AS list_name, row_number() OVER (ORDER BY source_path, acronym) AS record_no,
+            source_path, acronym, NULL AS indicator, NULL AS requirement, n_rows FROM ({owners_sql.UNMATCHED_ACRONYMS})
+        UNION ALL SELECT 'requirement_inventory', row_number() OVER (ORDER BY indicator, requirement),
+            NULL, NULL, indicator, requirement, n_rows FROM ({weights_sql.REQUIREMENT_INVENTORY})"""
+    assert_matches_sql(files.findings_csv_export(spark, odd_folder), connect(odd_folder), expected)
 
 
 def test_a_task_that_is_lost_midway_leaves_the_earlier_workbook_whole(tmp_path):
