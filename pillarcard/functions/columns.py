@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def mapped(key: Column, table: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
 
 
+def constant(values: Sequence, kind: str) -> Column:
+    """Nested lists and dicts as one literal, where `lit` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a column of its own.
 
