@@ -1,24 +1,35 @@
 """Token ids for many texts at once."""
 
-import sys
-from collections.abc import Sequence
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pillarcard.llm.arrays import Texts, binaries, bounds_of, text_bytes
+from pillarcard.llm.arrays import Texts, binaries, bounds_of, portions, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 400_000
+_MERGED_BYTES = 1_000
+
+# The last two UTF-8 bytes of the white space characters outside ASCII.
+_WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(128, 0x3001) if chr(code).isspace()]
+# Byte-level vocabularies spell the bytes that Latin-1 does not show with the characters from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+_NULL_BYTE = chr(_BYTE_SPELLING[0])
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 
 class Encoder:
     """Encodes as a `tokenizers` definition does without special tokens added.
 
-    A plain byte-level tokenizer never joins white space to the visible character before it. Its texts are therefore
+    A plain byte-level tokenizer never joins a word to the white space or punctuation after it. Its texts are therefore
     cut there, and each distinct word is encoded once. Any other tokenizer is given whole texts.
     """
 
@@ -32,45 +43,59 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(not token.rstrip and token.content.split() == [token.content] for token in added)
+            and all(not token.rstrip and re.fullmatch(r"<[^\s.,]+", token.content) for token in added)
+            and [token for token in tokenizer.get_vocab() if _NULL_BYTE in token] == [_NULL_BYTE]
         )
-        self._known: dict[str, bytes] = {}
+        self._merger = Tokenizer(tokenizer.model)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound them."""
         if not self._by_word:
-            ids, bounds = text_bytes(pa.array(self._encoded(texts.to_pylist()), pa.binary()))
+            ids, bounds = text_bytes(self._encoded(texts))
             return ids.view(ID_TYPE), bounds // ID_TYPE.itemsize
         data, text_bounds = text_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
         words = binaries(data, cuts).view(pa.string()).dictionary_encode()
-        ids, bounds = text_bytes(self._looked_up(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        ids, bounds = text_bytes(self._looked_up(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
-    def _looked_up(self, words: np.ndarray) -> pa.Array:
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.fromiter(self._encoded(words[new].tolist()), object, len(new))
-        if len(self._known) < _CACHED_WORDS:
-            self._known.update(zip(words[new], ids[new], strict=True))
-        return pa.array(ids, pa.binary())
-
-    def _encoded(self, texts: Sequence[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.array([token for text in ids for token in text], ID_TYPE)
-        return binaries(flat, bounds_of([len(text) for text in ids])).to_numpy(zero_copy_only=False).tolist()
-
-
-# The last two UTF-8 bytes of the white space characters outside ASCII.
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(space.encode()[-2:]) for space in filter(str.isspace, map(chr, range(128, sys.maxunicode + 1)))
-]
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        places, wanted = np.full(len(words), -1), pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._merged(plain), self._encoded(others)])
+        self._words, self._ids = pa.concat_arrays([self._words, plain, others])[:_CACHED_WORDS], ids[:_CACHED_WORDS]
+        return ids.take(places)
+
+    def _encoded(self, texts: Texts) -> pa.Array:
+        ids = [it.ids for it in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return binaries(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids))))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids of words that the splitter would leave whole, at a third of the cost.
+
+        They go straight to the merges, many at a time, parted by a byte that merges with nothing.
+        """
+        data, bounds = text_bytes(pc.binary_join_element_wise(words, "", "\0"))
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        lines = [spelled[bounds[first] : bounds[last]] for first, last in portions(bounds[:-1], _MERGED_BYTES)]
+        ids = np.fromiter(chain.from_iterable(self._merger.encode_batch_fast([it])[0].ids for it in lines), ID_TYPE)
+        ends = np.flatnonzero(ids == self._merger.token_to_id(_NULL_BYTE))
+        return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line feed that surely follows a visible character."""
+    """The bounds of the texts, and places inside them at which a token surely ends."""
+    cuts, letters = np.zeros(len(data) + 1, bool), (data | 32) - np.uint8(97) < 26
     gaps = np.flatnonzero(((data[2:] == 32) | (data[2:] == 10)) & (data[1:-1] > 32)) + 2
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[gaps] = ~np.isin(data[gaps - 2].astype(np.int32) << 8 | data[gaps - 1], _WIDE_SPACE_ENDINGS)
+    cuts[gaps], wide = True, gaps[data[gaps - 1] > 127]
+    cuts[wide] = ~np.isin(data[wide - 2].astype(np.int32) << 8 | data[wide - 1], _WIDE_SPACE_ENDINGS)
+    after_line_feed = cuts[:-2] & (data[:-1] == 10) & letters[1:]
+    before_punctuation = letters[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts[1:-1] |= after_line_feed | before_punctuation
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

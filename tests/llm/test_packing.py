@@ -32,7 +32,7 @@ def encoders(request):
     return Encoder(definition(request.param)), Tokenizer.from_str(definition(request.param))
 
 
-AWKWARD = st.sampled_from([*"ab1.'sé😀  \n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u180e", "<|endoftext|>", "'ll"])
+AWKWARD = st.sampled_from([*"abZíà×1.,'sé😀  \n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u180e", "<|endoftext|>", "'ll"])
 
 
 @settings(deadline=None, max_examples=300)
