@@ -20,6 +20,8 @@ DICTIONARY = tuple(
 _PATHS = ("", "crawl", "src/app.py", "web/main.js", "config/prod.yaml", ".env", "docs/setup.md", "tests/test_api.py")
 _SECRET_LEADS = ("password=", 'password = "', "pwd: ", 'token = "', "API_KEY=", '"secret": "', "Bearer ", "db://app:")
 _HARMLESS_LEADS = ("commit ", "sha256: ", "md5 ", 'etag: "', "request_id=", "revision ", 'checksum = "', "", "")
+# How often a provider key, a random value, a placeholder, an identifier and a blanked key are drawn.
+_CASES = [1, 2, 3, 4] * 3 + [5]
 
 
 def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
@@ -29,7 +31,7 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
     are digests, identifiers, paths and numbers, and placeholders or code where a secret would be assigned.
     """
 
-    def draw(purpose: str, choices: int) -> Column:
+    def draw(purpose: Column | str, choices: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), "id"), F.lit(choices)).cast("int")
 
     def one_of(purpose: str, *choices: Column | str) -> Column:
@@ -51,7 +53,7 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         F.translate(encoded, "+/", "").alias("mixed"),
         F.translate(encoded, "+/QqZz", "!#$%&*").alias("typed"),
         F.translate(digest, "abcdef", "").alias("digits"),
-        F.array(*(dictionary[draw(f"word {n}", len(DICTIONARY))] for n in range(8))).alias("words"),
+        F.transform(F.lit(list("abcdefgh")), lambda slot: dictionary[draw(slot, len(DICTIONARY))]).alias("words"),
     )
     words = [F.col("words")[n] for n in range(8)]
     provider_key = one_of(
@@ -86,18 +88,18 @@ def starter_findings(spark: SparkSession, count: int = 6_000) -> DataFrame:
         F.concat_ws("/", words[0], part("digits", 2, 4), *words[1:4]),
         F.concat_ws("_", *words[:4], part("digits", 1, 4)),
     )
-    secret_lead, harmless_lead = one_of("lead", *_SECRET_LEADS), one_of("lead", *_HARMLESS_LEADS)
-    any_lead = one_of("with lead", secret_lead, "", "", "key_id = ")
-    cases = [
-        *[(provider_key, any_lead, True), (random_value, secret_lead, True)] * 3,
-        *[(placeholder, secret_lead, False), (identifier, harmless_lead, False)] * 3,
-        (masked_key, any_lead, False),
-    ]
-    values, leads, verdicts = zip(*cases, strict=True)
-    return material.select(
-        one_of("case", *values).alias("value"),
-        F.concat_ws(" ", *words[4:6], one_of("case", *leads)).alias("before"),
+    drawn = material.withColumns(
+        {
+            "case": F.lit(_CASES)[draw("case", len(_CASES))],
+            "secret_lead": one_of("lead", *_SECRET_LEADS),
+            "any_lead": one_of("with lead", one_of("lead", *_SECRET_LEADS), "", "", "key_id = "),
+        }
+    )
+    lead = F.elt("case", "any_lead", "secret_lead", "secret_lead", one_of("lead", *_HARMLESS_LEADS), "any_lead")
+    return drawn.select(
+        F.elt("case", provider_key, random_value, placeholder, identifier, masked_key).alias("value"),
+        F.concat_ws(" ", *words[4:6], lead).alias("before"),
         F.concat_ws(" ", F.lit(""), *words[6:]).alias("after"),
         one_of("path", *_PATHS).alias("path"),
-        F.array(*map(F.lit, verdicts))[draw("case", len(cases))].alias("is_secret"),
+        (F.col("case") <= 2).alias("is_secret"),
     )

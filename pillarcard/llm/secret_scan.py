@@ -1,22 +1,20 @@
 """Finding credentials with Spark's own functions: a loose pattern proposes, a random forest removes false alarms.
 
-The forest is trained by MLlib and then written out as CASE expressions. It so judges candidates inside the row of
-their document, and a scan needs no shuffle.
+The forest is trained by MLlib and then walked as an array of nodes. It so judges candidates inside the row of their
+document, and a scan needs no shuffle.
 """
 
-import operator
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarcard.functions.columns import computed_once
-from pillarcard.llm.corpus import bounded_sample, id_of, text_of
+from pillarcard.functions.columns import computed_once, constant
+from pillarcard.llm.corpus import bounded_sample, id_of, text_of, working_tables
 from pillarcard.llm.secret_examples import DICTIONARY, starter_findings
 from pillarcard.llm.spans import let, masked, matches
 
@@ -34,26 +32,35 @@ _CANDIDATE = (
     r"|:(?<=://[\w.-]{1,32}:)[^\s:@/]{6,}+(?=@)"
     rf"|(?<![\w+/-])(?=[\w+/-]{{10}})(?:{_PROVIDER_KEY}|(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{{20,}}+(?:==?(?![^\s\"']))?)"
 )
+_NODES = "array<struct<feature: int, threshold: double, below: int, above: int, vote: double>>"
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Decision trees over `features`. A tree is a vote of 0 or 1, or (feature, threshold, tree below, tree above)."""
+    """Decision trees over `features`. A node leads to that `below` or `above` its threshold, a leaf to itself."""
 
-    trees: tuple
+    nodes: Sequence[dict]
+    roots: Sequence[int]
+    depth: int
     dictionary: Sequence[str]
 
     def score(self, finding: Column, path: Column) -> Column:
         """The share of trees that take a struct of `value`, `before` and `after` for a secret."""
 
-        def vote(tree: tuple | float, values: Column) -> Column:
-            if not isinstance(tree, tuple):
-                return F.lit(tree)
-            feature, threshold, below, above = tree
-            return F.when(values[feature] <= threshold, vote(below, values)).otherwise(vote(above, values))
+        def votes(nodes: Column, values: Column) -> Column:
+            def child(node: Column) -> Column:
+                return F.when(values[node["feature"]] <= node["threshold"], node["below"]).otherwise(node["above"])
 
-        values = features(finding["value"], finding["before"], finding["after"], path, self.dictionary)
-        return let(values, lambda x: reduce(operator.add, (vote(tree, x) for tree in self.trees)) / len(self.trees))
+            leaves = F.aggregate(
+                F.array_repeat(F.lit(0), self.depth),
+                constant(self.roots, "array<int>"),
+                lambda reached, _: F.transform(reached, lambda number: child(nodes[number])),
+            )
+            return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + nodes[leaf]["vote"])
+
+        seen = features(finding["value"], finding["before"], finding["after"], path, self.dictionary)
+        both = F.struct(constant(self.nodes, _NODES).alias("nodes"), seen.alias("values"))
+        return let(both, lambda bound: votes(bound["nodes"], bound["values"])) / len(self.roots)
 
 
 def features(value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]) -> Column:
@@ -98,18 +105,19 @@ def train_forest(
 
     At most `max_findings` rows are used. Those without a value or verdict are left out; other nulls are empty texts.
     """
-    parts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
-    sample = bounded_sample(findings.dropna(subset=["value", "is_secret"]), max_findings, *parts)
-    vectors = array_to_vector(features(*parts, dictionary)).alias("features")
-    examples = sample.select(vectors, F.col("is_secret").cast("double").alias("label")).cache()
+    names = ("value", "before", "after", "path")
+    reviewed = findings.dropna(subset=["value", "is_secret"]).select(*names, "is_secret").fillna("")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=1)
-    try:
-        if examples.select("label").distinct().count() < 2:
+    with working_tables(findings.sparkSession) as store:
+        sample = bounded_sample(store(reviewed), max_findings, *names)
+        values = features(*map(F.col, names), dictionary).alias("values")
+        examples = store(sample.select(values, F.col("is_secret").cast("double").alias("label")))
+        if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0, 1):
             raise ValueError("The findings must include both secrets and false alarms")
-        model = learner.fit(examples)
-    finally:
-        examples.unpersist()
-    return SecretForest(tuple(_tree(iter(tree.toDebugString.splitlines()[1:])) for tree in model.trees), dictionary)
+        model = learner.fit(examples.withColumn("features", array_to_vector("values")))
+    nodes = []
+    roots = [_add_tree(iter(tree.toDebugString.splitlines()[1:]), nodes) for tree in model.trees]
+    return SecretForest(nodes, roots, depth, dictionary)
 
 
 def scan_secrets(
@@ -160,11 +168,14 @@ def _with_candidates(
     )
 
 
-def _tree(lines: Iterator[str]) -> tuple | float:
-    """A tree from MLlib's description of it, which is the only view of its nodes that Python has."""
-    line = next(lines)
-    if not (split := re.search(r"feature (\d+) <= (\S+)\)", line)):
-        return float(line.split(":")[1])
-    below = _tree(lines)
-    next(lines)
-    return int(split[1]), float(split[2]), below, _tree(lines)
+def _add_tree(lines: Iterator[str], nodes: list[dict]) -> int:
+    """Add a tree from MLlib's description, the only view of its nodes that Python has, and give its root's number."""
+    number, line = len(nodes), next(lines)
+    nodes.append(node := {"feature": 0, "threshold": 0.0, "below": number, "above": number})
+    if split := re.search(r"feature (\d+) <= (\S+)\)", line):
+        node.update(feature=int(split[1]), threshold=float(split[2]), below=_add_tree(lines, nodes))
+        next(lines)
+        node["above"] = _add_tree(lines, nodes)
+    else:
+        node["vote"] = float(line.split(":")[1])
+    return number
