@@ -20,6 +20,7 @@ BLOCK_BYTES = 8 << 20
 ROW_BITS = 24
 
 _ROW_OVERHEAD_BYTES = 64
+_TASKS_PER_CORE = _BLOCKS_PER_TASK = 64
 _TALLIES = "block int, sender int, keys binary, counts binary"
 _HALF = np.uint64(32)
 
@@ -28,7 +29,7 @@ Counts = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a `block` number below `count`. Each block is one task's work."""
+    """Rows with a `block` number below `count`. A task holds one block in memory at a time."""
 
     rows: DataFrame
     count: int
@@ -64,7 +65,10 @@ class Blocks:
         return self.map_with(totals, lambda block, own: work(block, _lookup(own, count)), schema)
 
     def _grouped(self, rows: DataFrame):
-        return rows.repartitionById(self.count, "block").groupBy("block")
+        # Beyond this many tasks, more of them would only make the shuffles' bookkeeping grow.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        enough = max(_TASKS_PER_CORE * cores, self.count // _BLOCKS_PER_TASK)
+        return rows.repartitionById(min(self.count, enough), "block").groupBy("block")
 
 
 def numbered(block: pa.Table) -> pa.Table:

@@ -9,8 +9,8 @@ from pillarcard.llm.corpus import Store
 def least_reachable(links: DataFrame, store: Store) -> DataFrame:
     """For links between integer nodes (a, b): each `node` with the smaller `root` that is the least it can reach.
 
-    The number of steps is logarithmic in the size of a component, and none is needed for stars around their least
-    node. Hubs are aggregated, and adaptive execution splits the joins on them.
+    Each step about halves the length of a chain, and none is needed for stars around their least node.
+    Hubs are aggregated, and adaptive execution splits the joins on them.
     """
     edges = store(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
     while not _are_stars(edges):

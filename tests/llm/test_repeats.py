@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pillarcard.llm import queries
+from pillarcard.llm import blocks, queries
 from pillarcard.llm.arrays import suffix_array
 from pillarcard.llm.phrase_dedup import remove_repeated_phrases
 from pillarcard.llm.suffix_dedup import previous_factors, remove_repeated_bytes
@@ -62,6 +62,13 @@ def test_repeated_phrases_match_brute_force(docs, group_size):
     assert found(result, "text") == Counter((*row[:3], b" ".join(row[3]).decode()) for row in expected)
 
 
+def test_a_task_can_take_several_blocks(docs, monkeypatch):
+    monkeypatch.setattr(blocks, "_TASKS_PER_CORE", 1)
+    expected = brute_force(in_corpus_order(docs), 200, keep_first=True)
+    result = remove_repeated_bytes(docs, block_bytes=5_000)
+    assert found(result, "kept") == Counter((*row[:3], bytes(row[3])) for row in expected)
+
+
 def test_texts_of_two_letters_where_nearly_everything_collides(spark):
     chance = random.Random(5)
     docs = frame(spark, [(n, " ".join(chance.choices("ab", k=chance.randrange(60)))) for n in range(80)])
