@@ -1,11 +1,13 @@
 """Loading measurement tables and the owner list."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pillarcard import filesystem
 from pillarcard.errors import InputError, MissingColumnsError
 from pillarcard.functions.columns import quoted
 from pillarcard.operators.ownership import ownership_lookup
@@ -26,8 +28,12 @@ def load_measurements(spark: SparkSession, inputs: Source, jobs: Sequence[str])
     """
     if isinstance(inputs, DataFrame):
         return _conformed(inputs, "The input", jobs)
-    paths = existing_paths(spark, inputs)
-    return union_by_name([_conformed(_read_with_path(spark, path), path, jobs) for path in paths])
+    # Files with the same columns share a scan, so the plan does not grow with their number.
+    alike: dict[StructType, list[str]] = {}
+    for path in existing_paths(spark, inputs):
+        alike.setdefault(spark.read.parquet(for_spark(spark, path)).schema, []).append(path)
+    scans = (scan for schema, paths in alike.items() for scan in _scans(spark, schema, paths))
+    return union_by_name([_conformed(_with_path(table), path, jobs) for path, table in scans])
 
 
 def require_columns(frame: DataFrame, names: Sequence[str], source: str) -> None:
@@ -78,8 +84,16 @@ def _read_owner_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(for_spark(spark, path))
 
 
-def _read_with_path(spark: SparkSession, path: str) -> DataFrame:
-    table = spark.read.parquet(for_spark(spark, path))
+def _scans(spark: SparkSession, schema: StructType, paths: list[str]) -> Iterator[tuple[str, DataFrame]]:
+    """One scan of all the files, and one of each folder, which may have partitions of its own."""
+    files, folders = [], []
+    for path in paths:
+        (folders if filesystem.is_folder(spark, path) else files).append(path)
+    for group in filter(None, [files, *([folder] for folder in folders)]):
+        yield group[0], spark.read.schema(schema).parquet(*map(filesystem.literal, group))
+
+
+def _with_path(table: DataFrame) -> DataFrame:
     if "source_path" in table.columns:
         return table
     # The path comes percent-encoded but with '+' left as it is, which URL decoding would take for a space.
