@@ -35,7 +35,6 @@ _BYTE_CLASSES = (
 )
 _N_FEATURES = len(_BYTE_CLASSES) + 5
 _SCORE_STEPS = 1000
-_WEIGHT_DECAY = 1e-5
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ def fit_quality_model(described: DataFrame, trusted: DataFrame, max_examples: in
 
     def logistic_gradient(weights: np.ndarray) -> np.ndarray:
         pull = sigmoid(mixed @ weights) @ mixed / len(mixed) - sigmoid(-good @ weights) @ good / len(good)
-        return pull + weights / len(good)
+        return pull + _shrinkage(weights, good)
 
     first = descend(logistic_gradient, np.zeros(good.shape[1]), steps=200, rate=0.1)
     prior = _estimate_prior(distinct, model(first, 0.5))
@@ -106,7 +105,12 @@ def non_negative_risk_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.
     bad_slope = (on_mixed * (1 - on_mixed)) @ mixed / len(mixed) - good_slope
     if on_mixed.mean() < prior * on_good.mean():
         return -bad_slope
-    return bad_slope - good_slope + _WEIGHT_DECAY * weights
+    return bad_slope - good_slope + _shrinkage(weights, good)
+
+
+def _shrinkage(weights: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """The fewer the trusted documents, the harder all weights but the bias are pulled towards zero."""
+    return np.append(weights[:-1], 0) / len(good)
 
 
 def _estimate_prior(sides: DataFrame, ranking: QualityModel) -> float:
