@@ -45,8 +45,8 @@ _SMOOTHING_TRIALS = 20
 def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per unresolved sheet row, with the likely team, a `confidence` from 0 to 1 and the `clue` used.
 
-    The confidence is how often a clue of that kind and strength was right about rows whose team is known.
-    The team and the clue are null, and the confidence 0, where nothing points to any team.
+    The confidence is how often a clue of that kind and strength was right about rows whose team is known, or one
+    half if it could not be tried on any. Where nothing points to a team, team and clue are null and the confidence 0.
     """
     lookup = materialize(lookup)
     check = F.when(F.col("measured_at").isNotNull(), F.xxhash64("source_path", "measured_at", *PAIR))
