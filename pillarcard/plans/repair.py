@@ -36,7 +36,7 @@ _FILE = ["source_path"]
 _WAVE = "repair_wave"
 _USUAL_WAVES = 16
 
-# The log decides what is finished, so tasks may move their own files into place and spare the driver that work.
+# The log decides what is finished, so each task may move its own files into place, in parallel with the others.
 _TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
