@@ -6,8 +6,9 @@ not broadcast but sharded: each block is sent the phrases that recur in it. It c
 streams its whole documents through these to locate every occurrence.
 """
 
+from collections.abc import Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -33,6 +34,7 @@ from pillarcard.llm.fragments import GROUP_SIZE, PLACE, RepeatSearch, Shard, byt
 _SHARD_BYTES = 300_000
 # An automaton takes about 80 bytes for each byte of its phrases.
 _AUTOMATON_BYTES = 1_500_000
+_MATCHES_AT_ONCE = 250_000
 
 
 def remove_repeated_phrases(
@@ -84,46 +86,51 @@ def _confirm_phrases(shard: Shard) -> tuple[pa.Table, np.ndarray]:
     # Consecutive windows whose first occurrences are consecutive too make one longer phrase.
     later, origins = windows[has_earlier], origins[has_earlier]
     heads = changes(later - np.arange(len(later))) | changes(later - origins)
+    # Periodic text matches a phrase of every length at every word, so the lengths are kept few.
+    heads = (np.arange(len(later)) - np.flatnonzero(heads)[np.cumsum(heads) - 1]) % shard.window == 0
     ends = later[np.roll(heads, -1)] + shard.window
     return shard.findings(later[heads], ends, with_text=True, origins=origins[heads]), has_earlier
 
 
-def _occurrences(words: _SpacedWords, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The phrase and the end, in words, of every match in the texts taken as one."""
+def _occurrences(words: _SpacedWords, phrases: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The phrase and the end, in words, of every match in the texts taken as one, a bounded number at a time."""
     data, offsets = words.line
     stream = " " + data.tobytes().decode("latin-1")
-    found = [np.zeros(0, np.int64)]
     for first, last in portions(text_bytes(phrases["text"])[1][:-1], _AUTOMATON_BYTES):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, phrase in enumerate(phrases["text"][first:last].to_pylist(), first):
             automaton.add_word(" " + phrase.decode("latin-1"), number)
         automaton.make_automaton()
-        found.append(np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64))
-    last_bytes, numbers = np.concatenate(found).reshape(-1, 2).T
-    return numbers, np.searchsorted(offsets, last_bytes)
+        matches = automaton.iter(stream)
+        while len(found := np.fromiter(chain.from_iterable(islice(matches, _MATCHES_AT_ONCE)), np.int64)):
+            yield found[1::2], np.searchsorted(offsets, found[::2])
+        del matches, automaton
 
 
-def _later_copies(block: pa.Table, words: _SpacedWords, phrases: pa.Table) -> tuple[np.ndarray, ...]:
-    """Row, first word and end of each occurrence that comes after the first occurrence of its phrase."""
+def _later_copies(block: pa.Table, words: _SpacedWords, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The word ranges under the occurrences that come after the first of their phrase.
+
+    A spare position between documents keeps their ranges from being merged.
+    """
     phrases = phrases.take(np.argsort(place_ranks(phrases))).combine_chunks()
     texts = phrases["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     phrases = phrases.take(np.unique(texts, return_index=True)[1])
-    numbers, ends = _occurrences(words, phrases)
-    starts = ends - phrases["length"].to_numpy()[numbers]
-    rows = owners(words.bounds, starts)
-    places = block.select(PLACE[:-1]).take(rows).append_column("start", pa.array(starts - words.bounds[rows]))
-    ranks = place_ranks(pa.concat_tables([phrases.select(PLACE), places], promote_options="default"))
-    later = (ranks[len(phrases) :] > ranks[numbers]) & (ends <= words.bounds[rows + 1])
-    return rows[later], starts[later], ends[later]
+    low = high = np.zeros(0, np.int64)
+    for numbers, ends in _occurrences(words, phrases):
+        starts = ends - phrases["length"].to_numpy()[numbers]
+        rows = owners(words.bounds, starts)
+        places = block.select(PLACE[:-1]).take(rows).append_column("start", pa.array(starts - words.bounds[rows]))
+        ranks = place_ranks(pa.concat_tables([phrases.select(PLACE), places], promote_options="default"))
+        later = (ranks[len(phrases) :] > ranks[numbers]) & (ends <= words.bounds[rows + 1])
+        low, high = merged(np.append(low, (starts + rows)[later]), np.append(high, (ends + rows)[later]))
+    return low, high
 
 
 def _without_later_copies(keep_spacing: bool, block: pa.Table, phrases: pa.Table) -> pa.Table:
     block = numbered(block)
     words = _SpacedWords(block["text"])
-    rows, starts, ends = _later_copies(block, words, phrases)
-    # A spare position between documents keeps their ranges from being merged.
+    starts, ends = _later_copies(block, words, phrases)
     apart = words.bounds + np.arange(len(words.bounds))
-    starts, ends = merged(starts + rows, ends + rows)
     rows, firsts = owners(apart, starts), np.searchsorted(starts, apart)
 
     if keep_spacing:

@@ -80,6 +80,12 @@ def test_texts_of_two_letters_where_nearly_everything_collides(spark):
     assert found(result, "text") == Counter((*row[:3], b" ".join(row[3]).decode()) for row in expected)
 
 
+def test_periodic_texts_of_many_lengths(spark):
+    docs = frame(spark, [(n, "la " * (20 + n)) for n in range(500)])
+    result = remove_repeated_phrases(docs, keep_spacing=False)
+    assert rows_of(result.where("text != ''").select("doc_id", "text")) == [(0, " ".join(["la"] * 20))]
+
+
 def test_remaining_texts_stay_readable(spark):
     docs = frame(spark, [(1, "one two three é"), (2, " new\n\none  two\tthree end\n"), (3, "x\none two three è")])
     assert dict(rows_of(remove_repeated_phrases(docs, 3).select("doc_id", "text"))) == {
