@@ -7,7 +7,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice
@@ -45,6 +45,7 @@ TABS = pa.schema(
 _BLANK_HEADER = (1, [], "")
 _BLOCK_ROWS = 1000
 _BATCH_BYTES = 8 << 20
+_HELD_BYTES = 32 << 20
 
 # What damaged bytes can raise. A file is in memory by then, so an OSError too comes from its content.
 _DAMAGE = (
@@ -70,11 +71,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn (source_path, body, sheet_key) into `BLOCKS`. Every file gives a row 1, if only beside a problem."""
     pending, size = [], 0
     for path, body, key in _records(batches):
-        try:
-            blocks = list(_sheet_blocks(path, body, key))
-        except _DAMAGE as error:
-            blocks = [_block(source_path=path, rows=[_BLANK_HEADER], problem=f"{type(error).__name__}: {error}")]
-        for block in blocks:
+        for block in _checked_blocks(path, body, key):
             pending.append(block)
             size += block.nbytes
             if size > _BATCH_BYTES:
@@ -118,6 +115,22 @@ def _block(**fields) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([fields], BLOCKS)
 
 
+def _checked_blocks(path: str, body: bytes, key: str) -> Iterable[pa.RecordBatch]:
+    """The blocks of a sheet, or only its problem if it is damaged anywhere.
+
+    A sheet that is too large to hold is decoded twice: to check it, and then to pass it on a block at a time.
+    """
+    held, size = [], 0
+    try:
+        for block in _sheet_blocks(path, body, key):
+            size += block.nbytes
+            if size <= _HELD_BYTES:
+                held.append(block)
+    except _DAMAGE as error:
+        return [_block(source_path=path, rows=[_BLANK_HEADER], problem=f"{type(error).__name__}: {error}")]
+    return held if size <= _HELD_BYTES else _sheet_blocks(path, body, key)
+
+
 def _sheet_blocks(path: str, body: bytes, key: str) -> Iterator[pa.RecordBatch]:
     book = _Workbook(body)
     name, part = next(((name, part) for keys, name, part in book.tabs if key in keys), (None, None))

@@ -115,6 +115,19 @@ def test_no_damaged_byte_stops_the_decoder():
     assert sum(map(len, read_blocks([batch]))) == len(damaged)
 
 
+def test_a_sheet_too_large_to_hold_gives_the_same_rows_and_none_if_its_end_is_damaged(monkeypatch):
+    rows = [ALL_HEADERS, *(cells(quantity=n) for n in range(2_500))]
+    # The last cell is corrupted on purpose: it names a shared string that does not exist.
+    books = {"sound": simple_workbook(*rows), "damaged": simple_workbook(*rows, ['<c t="s"><v>7</v></c>'])}
+    batch = pa.record_batch({"source_path": list(books), "body": list(books.values()), "sheet_key": ["#0"] * 2})
+    held = pa.Table.from_batches(read_blocks([batch]))
+    monkeypatch.setattr("pillarcard.kernels.unpack._HELD_BYTES", 1)
+    streamed = pa.Table.from_batches(read_blocks([batch]))
+    assert streamed == held
+    blocks = [(block["source_path"], len(block["rows"]), bool(block["problem"])) for block in streamed.to_pylist()]
+    assert blocks == [("sound", 1001, False), ("sound", 1000, False), ("sound", 500, False), ("damaged", 1, True)]
+
+
 def test_sheets_are_picked_by_position_or_by_exact_name(spark):
     body = workbook({"2024": sheet_xml(["cover"]), "Data": sheet_xml(ALL_HEADERS, [], ['<c t="e"><v>#N/A</v></c>'])})
     cover, data, nothing = ("2024", 1, 0), ("Data", 9, 2), (None, None, None)
