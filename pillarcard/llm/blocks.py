@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.llm.arrays import binaries, changes, sorted_with_order, text_bytes
-from pillarcard.llm.corpus import id_and_text, text_hash
+from pillarcard.llm.corpus import document_key, stored, text_of
+from pillarcard.operators.joins import Lookup
 
 BLOCK_BYTES = 8 << 20
 ROW_BITS = 24
@@ -36,12 +37,19 @@ class Blocks:
 
     @classmethod
     def of_documents(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Deal `doc_id`, `text` and `text_hash` out evenly, whatever the sources and groups of copies."""
-        docs = id_and_text(docs)
-        size = docs.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-        count = max(-(-size // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count)).cast("int")
-        return cls(docs.select("*", text_hash(docs)).withColumn("block", block), count)
+        """Deal `doc_id`, `text` and `text_hash` out evenly, whatever the sources, copies and repeated rows."""
+        rows = docs.select(document_key(docs), text_of(docs).alias("text"), F.lit(0).alias("shift"))
+        sizes = rows.groupBy("key").agg(
+            F.count("*").alias("copies"), F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES).alias("size")
+        )
+        overflows = (F.col("copies") > 1) & (F.col("size") > block_bytes)
+        size, n_overflowing = sizes.agg(F.sum("size"), F.count_if(overflows)).first()
+        count = max(-(-(size or 0) // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        if n_overflowing:
+            rows = _spread(rows, Lookup(sizes.where(overflows).drop("size"), ["key"]), count)
+        home = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
+        rows = rows.select("key.doc_id", "text", "key.text_hash", "shift")
+        return cls(rows.withColumn("block", ((home + F.col("shift")) % count).cast("int")).drop("shift"), count)
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return self._grouped(self.rows).applyInArrow(lambda block: work(block), schema)
@@ -78,6 +86,24 @@ def numbered(block: pa.Table) -> pa.Table:
     return block.append_column("serial", pa.array(serials))
 
 
+def _spread(rows: DataFrame, repeated: Lookup, count: int) -> DataFrame:
+    """The same rows, with the `copies` of each `repeated` key given every `shift` below `count` in turn.
+
+    Nothing in equal rows tells them apart, and a random number would differ each time they are read. So one of them
+    is kept and multiplied again, in steps, so that no task makes all the copies.
+    """
+    n_lanes = min(count, rows.sparkSession.sparkContext.defaultParallelism)
+
+    def numbers(first: Column, end: Column, step: int) -> Column:
+        return F.explode(F.sequence(first, F.least("copies", end) - 1, F.lit(step)))
+
+    once = stored(repeated.join(rows).dropDuplicates(["key"]))
+    lanes = once.withColumn("lane", numbers(F.lit(0), F.lit(n_lanes), 1)).repartition(n_lanes, "key", "lane")
+    shifted = lanes.withColumn("shift", numbers(F.col("lane"), F.lit(count), n_lanes))
+    copies = shifted.withColumn("copy", numbers(F.col("shift"), F.col("copies"), count))
+    return repeated.join(rows, "left_anti").unionByName(copies.select(rows.columns))
+
+
 def _shortened(fingerprints: np.ndarray, count: int) -> np.ndarray:
     """The number of the task that adds a fingerprint up, followed by its low 32 bits."""
     task = (fingerprints >> _HALF) * np.uint64(count) >> _HALF

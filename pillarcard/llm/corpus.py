@@ -36,6 +36,11 @@ def text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(text_of(docs)).alias("text_hash")
 
 
+def document_key(docs: DataFrame) -> Column:
+    """`doc_id` and `text_hash` as one `key`, which joins even where the id is null. Only repeated rows share one."""
+    return F.struct(id_of(docs), text_hash(docs)).alias("key")
+
+
 def same_document(docs: DataFrame, findings: DataFrame) -> Column:
     """The condition that joins documents to rows with their `doc_id` and `text_hash`."""
     return docs["doc_id"].eqNullSafe(findings["doc_id"]) & (text_hash(docs) == findings["text_hash"])

@@ -24,7 +24,7 @@ from pillarcard.llm.arrays import (
     small_batches,
     struct_lists,
 )
-from pillarcard.llm.corpus import id_of, same_document, stored, text_hash, text_of, working_tables
+from pillarcard.llm.corpus import document_key, id_of, same_document, stored, text_hash, text_of, working_tables
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -103,7 +103,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, settings: LeakSe
     """
     leaks = find_leaks(docs, benchmark, settings).groupBy(F.struct("doc_id", "text_hash").alias("key"))
     best = F.min(F.struct(-F.col("similarity"), "item_id", "similarity"))
-    keys = docs.select(F.struct(id_of(docs), text_hash(docs)).alias("key"))
+    keys = docs.select(document_key(docs))
     return keys.join(leaks.agg(F.count("*").alias("n_leaks"), best.alias("best")), "key", "left").select(
         "key.doc_id",
         F.col("n_leaks").isNotNull().alias("contaminated"),

@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarcard.llm.arrays import Texts, Words, bounds_of, changes, gram_hashes, ranges, scrambled, struct_lists
 from pillarcard.llm.blocks import BLOCK_BYTES, Blocks, Counts, numbered
 from pillarcard.llm.components import least_reachable
-from pillarcard.llm.corpus import Store, id_of, stored, text_hash, working_tables
-from pillarcard.operators.joins import join_lookup
+from pillarcard.llm.corpus import Store, document_key, stored, working_tables
+from pillarcard.operators.joins import Lookup, join_lookup
 
 # A node is a document's serial below a measure of how rare its shingles are, so the least node is the most typical.
 _SERIAL_BITS, _RARITY_BITS = 50, 13
@@ -124,13 +124,19 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings | None = None, every
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings | None = None) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `near_duplicates` keeps: one of each group."""
-    dropped = near_duplicates(docs, settings).documents.where(~F.col("kept"))
-    dropped = dropped.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.count("*").alias("n_dropped"))
-    rows = docs.select(F.struct(id_of(docs), text_hash(docs)).alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    rows = rows.join(dropped, "key", "left").withColumn("copy", copy)
-    return rows.where(F.col("copy") > F.coalesce("n_dropped", F.lit(0))).select("row.*")
+    """The rows of `docs`, with all their columns, that `near_duplicates` keeps: one of each group.
+
+    Of rows that are equal in id and text, any one may stay. While the list of documents to drop is within the
+    session's broadcast limit, the other texts are not shuffled.
+    """
+    verdicts = near_duplicates(docs, settings).documents.groupBy(F.struct("doc_id", "text_hash").alias("key"))
+    verdicts = verdicts.agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
+    thinned = Lookup(verdicts.where(~F.col("all_stay")).drop("all_stay"), ["key"])
+    rows = docs.select(document_key(docs), F.struct("*").alias("row"))
+    kept, repeated = thinned.join(rows, "left_anti"), thinned.table.where("one_stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(join_lookup(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
