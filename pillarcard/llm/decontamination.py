@@ -58,12 +58,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
     Words are compared in lower case and without punctuation. A passage is aligned with each item with which it
     shares two seeds. Returns `doc_id`, `text_hash`, `item_id`, the words from `start` to exclusive `end`, the `score`
     (2 a match, -1 a change or gap) and its `similarity`; of equal alignments in a passage, the last. Null and empty
-    texts, and items of fewer than four words, match nothing. Null ids are carried. Repeated rows give one finding.
+    texts, and items of fewer than four words, match nothing. Null ids are carried. Repeated rows give one finding,
+    and items with the same words count as one, under their least id.
     """
     settings, context = settings or LeakSettings(), docs.sparkSession.sparkContext
     texts = docs.select(id_of(docs), text_hash(docs), F.make_valid_utf8(text_of(docs)).alias("text"))
     with working_tables(docs.sparkSession) as store:
         items = benchmark.select("item_id", _word_hashes(F.make_valid_utf8(text_of(benchmark))).alias("item"))
+        # Copies of an item would make each other's n-grams look common, and would each be aligned.
+        items = items.groupBy("item").agg(F.min("item_id").alias("item_id"))
         items = store(items.withColumn("item_no", F.monotonically_increasing_id()))
         seeds = store(_rare_seeds(items, context.broadcast(_word_bits(texts, items)), settings))
         passages = texts.mapInArrow(
@@ -73,12 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
         passages = store(passages.withColumn("passage_no", F.monotonically_increasing_id()))
 
         hits = passages.select("passage_no", F.inline("hits")).join(seeds, "seed")
-        candidates = hits.groupBy("passage_no", "item_no").agg(
-            F.count("*").alias("n_seeds"),
-            F.greatest(F.min("at") - settings.reach, F.lit(0)).alias("low"),
-            (F.max("at") + settings.seed_words + settings.reach).alias("high"),
-        )
-        pairs = candidates.where(F.col("n_seeds") >= _MIN_SEEDS_PER_MATCH).join(passages.drop("hits"), "passage_no")
+        pairs = _chains(hits, settings).join(passages.drop("hits"), "passage_no")
         pairs = pairs.withColumn("words", F.slice("words", F.col("low") + 1, F.col("high") - F.col("low")))
         aligned = pairs.join(items, "item_no").withColumn("best", _aligned("item", "words"))
         perfect, offset = MATCH * F.size("item"), F.col("first") + F.col("low")
@@ -134,6 +132,22 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best // unit, best % unit, end
 
 
+def _chains(hits: DataFrame, settings: LeakSettings) -> DataFrame:
+    """The words from `low` to `high` around each run of one item's seeds that lie within reach of each other.
+
+    A page that lists a whole benchmark is one long passage. Each item is aligned with its own places in it, and not
+    with everything between them.
+    """
+    in_order = Window.partitionBy("passage_no", "item_no").orderBy("at")
+    hits = hits.withColumn("opens", F.col("at") - F.lag("at").over(in_order) > settings.reach)
+    chains = hits.withColumn("chain", F.count_if("opens").over(in_order)).groupBy("passage_no", "item_no", "chain")
+    return chains.agg(
+        F.count("*").alias("n_seeds"),
+        F.greatest(F.min("at") - settings.reach, F.lit(0)).alias("low"),
+        (F.max("at") + settings.seed_words + settings.reach).alias("high"),
+    ).where(F.col("n_seeds") >= _MIN_SEEDS_PER_MATCH)
+
+
 def _word_hashes(text: Column) -> Column:
     @F.arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:

@@ -51,6 +51,21 @@ def test_an_item_in_most_documents_is_found_in_all_of_them(spark):
     assert rows_of(leaks.groupBy("start", "end", "score", "similarity").count()) == [(10, 30, 40, 1.0, 400)]
 
 
+def test_an_item_that_the_benchmark_repeats_keeps_all_its_seeds(spark):
+    item = prose(500, 300)
+    docs = frame(spark, [(n, " ".join(item.split()[15 * n : 15 * n + 15])) for n in range(20)])
+    leaks = find_leaks(docs, benchmark_of(spark, [(n, item.upper() if n % 2 else item) for n in range(7, 47)]))
+    assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == [(n, 7) for n in range(20)]
+
+
+def test_a_page_that_lists_the_benchmark_twice_shows_each_item_in_both_places(spark):
+    items = [(n, prose(500 + n, 20)) for n in range(200)]
+    page = " ".join(text for _, text in items * 2)
+    leaks = find_leaks(frame(spark, [(1, page)]), benchmark_of(spark, items))
+    expected = [(20 * place, 20 * place + 20, place % 200) for place in range(400)]
+    assert sorted(rows_of(leaks.select("start", "end", "item_id"))) == expected
+
+
 def test_empty_tables_give_no_leak(spark):
     some = [(1, prose(1, 30))]
     assert contamination_report(frame(spark, []), benchmark_of(spark, some)).collect() == []
