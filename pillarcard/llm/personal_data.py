@@ -8,11 +8,24 @@ from pyspark.sql import functions as F
 
 from pillarcard.functions.columns import computed_once
 from pillarcard.llm.corpus import id_and_text
-from pillarcard.llm.spans import let, masked, matches
+from pillarcard.llm.spans import let, masked, matches, surroundings
 
 _CONTEXT_WEIGHT = 0.3
 # Words that mark a number as something other than a person's.
 _IMPERSONAL = "version|build|release|order|invoice|tracking|serial|isbn|sku|part|ticket"
+# The countries whose IBANs end in a full group of four, by length. Only that tells them from a word or number after.
+_EVEN_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_ACCOUNTS = (
+    *(f"(?<=(?:{countries})..)(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" for length, countries in _EVEN_IBANS.items()),
+    "[A-Z0-9]{11,30}",
+    "(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?",
+)
 
 
 @dataclass(frozen=True)
@@ -98,7 +111,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(_IBAN_ACCOUNTS)})(?!\w)",
         passes_mod_97,
         0.8,
         "iban|account|bank|transfer",
@@ -145,17 +158,20 @@ def find_personal_data(
 
 
 def _spans(text: Column, recognizer: Recognizer, min_score: float) -> Column:
-    def scored(match: Column) -> Column:
-        supported = F.concat_ws(" ", match["before"], match["after"]).rlike(rf"(?i)\b(?:{recognizer.context})\b")
-        doubted = match["before"].rlike(rf"(?i)\b(?:{_IMPERSONAL})\b(?:\W+\w+)?\W*$")
-        score = recognizer.score + _CONTEXT_WEIGHT * (supported.cast("int") - doubted.cast("int"))
-        return F.struct(
+    def score(near: Column) -> Column:
+        supported = F.concat_ws(" ", near["before"], near["after"]).rlike(rf"(?i)\b(?:{recognizer.context})\b")
+        doubted = near["before"].rlike(rf"(?i)\b(?:{_IMPERSONAL})\b(?:\W+\w+)?\W*$")
+        return recognizer.score + _CONTEXT_WEIGHT * (supported.cast("int") - doubted.cast("int"))
+
+    def if_confirmed(found: Column, i: Column) -> Column:
+        span = F.struct(
             F.lit(recognizer.kind).alias("kind"),
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            F.least(F.round(score, 2), F.lit(1.0)).alias("score"),
+            found[i]["start"].alias("start"),
+            found[i]["end"].alias("end"),
+            F.least(F.round(let(surroundings(found, i), score), 2), F.lit(1.0)).alias("score"),
             F.lit(recognizer.certain).alias("certain"),
         )
+        return F.when(recognizer.confirms(found[i]["value"]), span)
 
-    confirmed = F.filter(matches(text, recognizer.pattern), lambda match: recognizer.confirms(match["value"]))
-    return F.filter(F.transform(confirmed, scored), lambda span: span["certain"] | (span["score"] >= min_score))
+    spans = let(matches(text, recognizer.pattern), lambda it: F.transform(it, lambda _, i: if_confirmed(it, i)))
+    return F.filter(spans, lambda span: span["certain"] | (span["score"] >= min_score))

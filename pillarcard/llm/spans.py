@@ -41,6 +41,18 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
+def surroundings(found: Column, i: Column) -> Column:
+    """The 40 characters `before` and `after` number `i` of some `matches`, those of its neighbours included."""
+    # No match is empty, so that many neighbours always supply enough characters.
+    first = F.greatest(i - _CONTEXT_CHARS, F.lit(0))
+    earlier = F.transform(F.slice(found, first + 1, i - first), lambda it: F.concat(it["before"], it["value"]))
+    later = F.transform(F.slice(found, i + 2, _CONTEXT_CHARS), lambda it: F.concat(it["value"], it["after"]))
+    return F.struct(
+        F.right(F.concat_ws("", earlier, found[i]["before"]), F.lit(_CONTEXT_CHARS)).alias("before"),
+        F.left(F.concat_ws("", found[i]["after"], later), F.lit(_CONTEXT_CHARS)).alias("after"),
+    )
+
+
 def listed(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")

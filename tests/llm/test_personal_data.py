@@ -74,3 +74,24 @@ def test_the_scan_runs_no_python_and_no_shuffle(spark, small_folder, capsys):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert find_personal_data(frame(spark, [])).collect() == []
+
+
+def test_a_context_word_reaches_past_a_neighbouring_number_but_not_past_40_characters(spark):
+    # The numbers are made up for the test.
+    cases = {
+        "Phone: 415-555-0100 or 415-555-0101": "Phone: [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "219-09-9999, 078-05-1120 (SSN)": "[SSN], [SSN] (SSN)",
+        "SSN" + " 219-09-9999" * 5: "SSN" + " [SSN]" * 4 + " 219-09-9999",
+    }
+    found = find_personal_data(frame(spark, list(enumerate(cases)))).collect()
+    assert {row.doc_id: row.text for row in found} == dict(enumerate(cases.values()))
+
+
+def test_a_spaced_account_number_ends_before_the_capitals_or_digits_after_it(spark):
+    # These are published sample numbers, not real accounts.
+    accounts = ("BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32")
+    endings = ("", " BIC", " 2025", " 100 EUR")
+    text = "; ".join(account + ending for account in accounts for ending in endings)
+    spans = find_personal_data(frame(spark, [(1, text)])).first().spans
+    found = [text[span.start : span.end] for span in spans if span.kind == "iban"]
+    assert found == [account for account in accounts for _ in endings]
