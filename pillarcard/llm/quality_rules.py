@@ -5,8 +5,9 @@ noise above. Short texts compress worse than long ones, so the band depends on t
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ CHUNK_BYTES = 1024
 _LEVEL = 3
 _CLASSES_PER_DOUBLING = 2
 _RATIO_STEPS = 1000
+# No string in Spark is longer.
+_MAX_BYTES = 1 << 31
+# The ratio of prose is about a constant plus this slope over the square root of its length.
+_USUAL_SLOPE = 4
+# The share by which the slope may be off where it carries ratios to another length.
+_SLOPE_DOUBT = 0.25
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -35,7 +42,7 @@ class Bands:
 
     def limits(self, n_bytes: int) -> tuple[float, float]:
         # The frame and the code tables weigh less the longer the text is.
-        overhead = 4 / math.sqrt(n_bytes)
+        overhead = _USUAL_SLOPE / math.sqrt(n_bytes)
         low, high = self.fitted.get(_length_class(n_bytes), (0, math.inf))
         return max(low, min(0.12 + overhead, 0.5)), min(high, 0.62 + overhead + 8 / n_bytes)
 
@@ -54,8 +61,11 @@ def fit_bands(docs: DataFrame, deviations: float = 4.0, min_width: float = 0.09,
     """Bands around the median ratio of each length class, from all distinct texts.
 
     A band reaches `deviations` robust standard deviations below the median, and at least the share `min_width` of
-    it. Above it reaches twice as far, since mixed languages and rare words raise the ratio of sound prose. A class
-    with fewer than `min_texts` texts within the wide limits keeps those.
+    it. Above it reaches twice as far, since mixed languages and rare words raise the ratio of sound prose.
+
+    Only texts within the wide limits count. A class with fewer than `min_texts` of them, or none, is pooled with
+    the nearest classes until it has as many, and their ratios are carried to its length along the corpus's curve.
+    Its band widens with the distance carried, and with what the whole corpus lacks of `min_texts`.
     """
 
     @F.arrow_udf("length_class int, step int")
@@ -70,17 +80,21 @@ def fit_bands(docs: DataFrame, deviations: float = 4.0, min_width: float = 0.09,
     # Copies count once, or a large group of them would pull the band of its length onto itself.
     texts = docs.select(text_of(docs).alias("text")).where(F.col("text") != "")
     cells = texts.select(F.xxhash64("text"), profile("text").alias("cell")).distinct().select("cell.*")
-    histograms = defaultdict(list)
-    for length_class, step, count in cells.groupBy("length_class", "step").count().collect():
-        if step is not None:
-            histograms[length_class].append((step / _RATIO_STEPS, count))
-    fitted = {}
-    for length_class, histogram in histograms.items():
-        ratios, counts = np.array(histogram).T
-        if counts.sum() >= min_texts:
-            median = _median(ratios, counts)
-            width = max(deviations * 1.4826 * _median(np.abs(ratios - median), counts), min_width * median)
-            fitted[length_class] = (median - width, median + 2 * width)
+    histogram = cells.groupBy("length_class", "step").count().collect()
+    if not (histogram := [cell for cell in histogram if cell.step is not None]):
+        return Bands()
+    classes, steps, counts = np.array(histogram).T
+    ratios, fitted = steps / _RATIO_STEPS, {}
+    slope = _slope(classes, ratios, counts, min_texts)
+    for length_class in range(_length_class(_MAX_BYTES) + 1):
+        pool = _nearest(np.abs(classes - length_class), counts, min_texts)
+        shifts = slope * (_shortness(length_class) - _shortness(classes[pool]))
+        carried, weights = ratios[pool] + shifts, counts[pool]
+        median = _median(carried, weights)
+        width = max(deviations * 1.4826 * _median(np.abs(carried - median), weights), min_width * median)
+        width *= math.sqrt(max(min_texts / weights.sum(), 1))
+        width += _SLOPE_DOUBT * _median(np.abs(shifts), weights)
+        fitted[length_class] = (median - width, median + 2 * width)
     return Bands(fitted)
 
 
@@ -177,5 +191,27 @@ def _length_class(n_bytes: int) -> int:
     return round(_CLASSES_PER_DOUBLING * math.log2(n_bytes))
 
 
+def _shortness(length_class: int | np.ndarray) -> float | np.ndarray:
+    """One over the square root of the length in the middle of a class."""
+    return np.exp2(-length_class / (2 * _CLASSES_PER_DOUBLING))
+
+
+def _slope(classes: np.ndarray, ratios: np.ndarray, counts: np.ndarray, min_texts: int) -> float:
+    """How the ratio grows with `_shortness`: the median of the usual slope and those between well-filled classes.
+
+    Thin classes have no say, or a lone long text would bend the curve to itself.
+    """
+    filled = [it for it in np.unique(classes) if counts[classes == it].sum() >= min_texts]
+    points = [(_shortness(it), _median(ratios[classes == it], counts[classes == it])) for it in filled]
+    slopes = [(y1 - y0) / (x1 - x0) for (x0, y0), (x1, y1) in combinations(points, 2)]
+    return max(float(np.median([_USUAL_SLOPE, *slopes])), 0.0)
+
+
+def _nearest(distances: np.ndarray, counts: np.ndarray, min_texts: int) -> np.ndarray:
+    """Marks the cells within the least distance that takes in `min_texts` texts, or all if there are fewer."""
+    within = np.bincount(distances, counts).cumsum()
+    return distances <= np.searchsorted(within, max(min_texts, 1))
+
+
 def _median(values: np.ndarray, counts: np.ndarray) -> float:
     return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))

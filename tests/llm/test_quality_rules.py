@@ -2,6 +2,8 @@ import base64
 import random
 from collections import Counter
 
+import pytest
+
 from pillarcard.llm import queries
 from pillarcard.llm.quality_rules import Bands, Rules, fit_bands, judge_quality
 from tests.comparison import rows_of
@@ -49,6 +51,19 @@ def test_bands_follow_the_length_and_ignore_copies(spark):
     assert judge_quality(frame(spark, documents), Rules(bands=bands)).where("NOT kept").count() == 0
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [[150] * 60 + [1_200] * 60, [150] * 60, range(100, 2_100, 25), range(300, 1_500, 30)],
+    ids=["two filled classes", "one filled class", "only thin classes", "a small corpus"],
+)
+def test_a_lone_long_text_is_rejected_if_repetitive_and_kept_if_clean(spark, sizes):
+    # Made up for the test: a passage recurs too far apart to show in a chunk, and in under half of the words.
+    repetitive = " ".join(f"{prose(300 + n, 600)} {prose(299, 400)}" for n in range(20))
+    documents = [(n, prose(n, size)) for n, size in enumerate(sizes)] + [(-1, repetitive), (-2, prose(298, 40_000))]
+    rejected = judge_quality(frame(spark, documents)).where("NOT kept")
+    assert rows_of(rejected.select("doc_id", "reason")) == [(-1, "repetitive")]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert judge_quality(frame(spark, [])).collect() == []
 
