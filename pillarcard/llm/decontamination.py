@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, even reworded: rare n-grams as seeds, then Smith-Waterman alignment.
 
 An n-gram is rare if its words are, by their counts in the whole corpus. Its own count would not do, since the items
-that leaked most often would then lose their seeds.
+that leaked most often would then lose their seeds. Nor does it matter how many items hold it: questions on one
+reading text share most of their words. Such a shared stretch is looked up and aligned for all its items together.
 """
 
 from collections.abc import Iterator
@@ -36,8 +37,9 @@ _MIN_SEEDS_PER_MATCH = 2
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """Seeds are an item's n-grams of `seed_words` words that carry `min_seed_bits` of information and occur in at
-    most `max_seed_items` items, and in any case its eight rarest. Seeds up to `reach` words apart lie in one passage.
+    """Seeds are an item's n-grams of `seed_words` words that carry `min_seed_bits` of information, however many items
+    hold them, and in any case its eight rarest and the eight that it shares with the fewest items. Seeds up to
+    `reach` words apart lie in one passage.
 
     An alignment counts if it reaches `min_similarity` of the item's best possible score and is worth `min_words`
     matching words, or the whole of a shorter item. One worth `sure_words` counts however long the item is.
@@ -45,7 +47,6 @@ class LeakSettings:
 
     seed_words: int = 3
     min_seed_bits: float = 24.0
-    max_seed_items: int = 16
     reach: int = 32
     min_similarity: float = 0.5
     min_words: int = 8
@@ -75,13 +76,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings | N
         )
         passages = store(passages.withColumn("passage_no", F.monotonically_increasing_id()))
 
-        hits = passages.select("passage_no", F.inline("hits")).join(seeds, "seed")
-        pairs = _chains(hits, settings).join(passages.drop("hits"), "passage_no")
+        hits = passages.select("passage_no", F.inline("hits"))
+        pairs = _chains(hits, seeds, settings).join(passages.drop("hits"), "passage_no")
         pairs = pairs.withColumn("words", F.slice("words", F.col("low") + 1, F.col("high") - F.col("low")))
-        aligned = pairs.join(items, "item_no").withColumn("best", _aligned("item", "words"))
+        # The items of a passage come in one batch, where they share alignments.
+        pairs = pairs.join(items, "item_no").sortWithinPartitions("passage_no", "low")
         perfect, offset = MATCH * F.size("item"), F.col("first") + F.col("low")
         needed = F.greatest(perfect * settings.min_similarity, F.lit(MATCH * settings.min_words))
         enough = F.least(needed, perfect, F.lit(MATCH * settings.sure_words))
+        aligned = pairs.withColumn("best", _aligned("item", "words", enough))
         leaks = aligned.where(F.col("best.score") >= enough).select(
             "doc_id",
             "text_hash",
@@ -132,20 +135,56 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best // unit, best % unit, end
 
 
-def _chains(hits: DataFrame, settings: LeakSettings) -> DataFrame:
+def best_alignment(item: np.ndarray, passage: np.ndarray, enough: float, known: dict) -> tuple[int, int, int]:
+    """What `smith_waterman` gives if that scores `enough`, and otherwise some lower score.
+
+    An item's word costs a point if the passage lacks it, and no best alignment begins or ends at a loss. That parts
+    the item into stretches which no best alignment crosses. The first item to bring a stretch is aligned, and
+    `known` keeps the result for the others.
+    """
+    present = np.isin(item, passage)
+    totals = np.append(0, np.where(present, MATCH, max(MISMATCH, GAP)).cumsum())
+    most_until = totals[1:] - np.minimum.accumulate(totals[:-1])
+    most_from = np.maximum.accumulate(totals[:0:-1])[::-1] - totals[:-1]
+    edges = np.flatnonzero(np.diff((most_until >= 0) & (most_from >= 0), prepend=False, append=False))
+    results, found = known.setdefault(passage.tobytes(), {}), []
+    for first, last in edges.reshape(-1, 2):
+        within = totals[first : last + 1]
+        if (within - np.minimum.accumulate(within)).max() >= enough:
+            stretch, matching = item[first:last], present[first:last]
+            if (key := (stretch[matching].tobytes(), matching.tobytes())) not in results:
+                results[key] = smith_waterman(stretch, passage)
+            found.append(results[key])
+    return max(found, key=lambda result: result[:2], default=(0, 0, 0))
+
+
+def _chains(hits: DataFrame, seeds: DataFrame, settings: LeakSettings) -> DataFrame:
     """The words from `low` to `high` around each run of one item's seeds that lie within reach of each other.
 
     A page that lists a whole benchmark is one long passage. Each item is aligned with its own places in it, and not
-    with everything between them.
+    with everything between them. Seeds that the same items hold are made into runs first, so that a shared stretch
+    gives each of its items one row, and not one for every seed.
     """
-    in_order = Window.partitionBy("passage_no", "item_no").orderBy("at")
-    hits = hits.withColumn("opens", F.col("at") - F.lag("at").over(in_order) > settings.reach)
-    chains = hits.withColumn("chain", F.count_if("opens").over(in_order)).groupBy("passage_no", "item_no", "chain")
-    return chains.agg(
-        F.count("*").alias("n_seeds"),
-        F.greatest(F.min("at") - settings.reach, F.lit(0)).alias("low"),
-        (F.max("at") + settings.seed_words + settings.reach).alias("high"),
-    ).where(F.col("n_seeds") >= _MIN_SEEDS_PER_MATCH)
+    groups = seeds.groupBy("seed").agg(F.bit_xor(F.xxhash64("item_no")).alias("group"))
+    holders = seeds.join(groups, "seed").select("group", "item_no").distinct()
+    hits = hits.join(groups, "seed").withColumns({"head": F.col("at"), "tail": F.col("at"), "n_seeds": F.lit(1)})
+    chains = _runs(_runs(hits, "group", settings.reach).join(holders, "group"), "item_no", settings.reach)
+    return chains.where(F.col("n_seeds") >= _MIN_SEEDS_PER_MATCH).select(
+        "passage_no",
+        "item_no",
+        F.greatest(F.col("head") - settings.reach, F.lit(0)).alias("low"),
+        (F.col("tail") + settings.seed_words + settings.reach).alias("high"),
+    )
+
+
+def _runs(spans: DataFrame, owner: str, reach: int) -> DataFrame:
+    """Merge an owner's spans of `n_seeds` seeds from `head` to `tail` that lie within reach in one passage."""
+    in_order = Window.partitionBy("passage_no", owner).orderBy("head")
+    reached = F.max("tail").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("opens", F.col("head") - reached > reach)
+    runs = spans.withColumn("run", F.count_if("opens").over(in_order)).groupBy("passage_no", owner, "run")
+    merged = runs.agg(F.min("head").alias("head"), F.max("tail").alias("tail"), F.sum("n_seeds").alias("n_seeds"))
+    return merged.drop("run")
 
 
 def _word_hashes(text: Column) -> Column:
@@ -157,14 +196,15 @@ def _word_hashes(text: Column) -> Column:
     return hashed(text)
 
 
-def _aligned(item: str, passage: str) -> Column:
+def _aligned(item: str, passage: str, enough: Column) -> Column:
     @F.arrow_udf("score long, start long, end long")
-    def align(items: pa.Array, passages: pa.Array) -> pa.Array:
-        best = [smith_waterman(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(items, passages, strict=True)]
+    def align(items: pa.Array, passages: pa.Array, needs: pa.Array) -> pa.Array:
+        known, rows = {}, zip(items, passages, needs.to_pylist(), strict=True)
+        best = [best_alignment(a.values.to_numpy(), b.values.to_numpy(), need, known) for a, b, need in rows]
         return pa.array(best, pa.struct([(name, pa.int64()) for name in ("score", "start", "end")]))
 
     # Declared so that the optimizer does not run it once for the filter and again for the result.
-    return align.asNondeterministic()(item, passage)
+    return align.asNondeterministic()(item, passage, enough)
 
 
 def _word_bits(texts: DataFrame, items: DataFrame) -> np.ndarray:
@@ -202,9 +242,11 @@ def _rare_seeds(items: DataFrame, word_bits: Broadcast, settings: LeakSettings)
 
     grams = items.select("item_no", "item").mapInArrow(cut, "item_no long, seed long, bits float").distinct()
     grams = grams.join(grams.groupBy("seed").agg(F.count("*").alias("n_items")), "seed")
-    place = F.row_number().over(Window.partitionBy("item_no").orderBy("n_items", F.desc("bits"), "seed"))
-    rare = (F.col("bits") >= settings.min_seed_bits) & (F.col("n_items") <= settings.max_seed_items)
-    seeds = grams.withColumn("place", place).where(rare | (F.col("place") <= _MIN_SEEDS_PER_ITEM))
+    of_item = Window.partitionBy("item_no")
+    by_rarity = F.row_number().over(of_item.orderBy(F.desc("bits"), "seed"))
+    by_sharing = F.row_number().over(of_item.orderBy("n_items", F.desc("bits"), "seed"))
+    grams = grams.withColumn("place", F.least(by_rarity, by_sharing))
+    seeds = grams.where((F.col("bits") >= settings.min_seed_bits) | (F.col("place") <= _MIN_SEEDS_PER_ITEM))
     return seeds.select("seed", "item_no")
 
 

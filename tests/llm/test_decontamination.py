@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pillarcard.llm import queries
+from pillarcard.llm import decontamination, queries
 from pillarcard.llm.decontamination import contamination_report, find_leaks, smith_waterman
 from tests.comparison import rows_of
 from tests.llm.corpora import edited, frame, odd_documents, prose
@@ -58,6 +59,40 @@ def test_an_item_that_the_benchmark_repeats_keeps_all_its_seeds(spark):
     assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == [(n, 7) for n in range(20)]
 
 
+@pytest.mark.parametrize("n_items", [17, 300])
+def test_a_passage_that_many_items_share_is_found_for_each_of_them(spark, n_items):
+    passage = prose(500, 59)
+    items = [(n, " ".join([passage, *(f"q{n}w{at}" for at in range(12))])) for n in range(n_items)]
+    reworded = " ".join(f"q5w{at}" if at % 2 else "else" for at in range(12))
+    quotes = [passage, f"{passage} {reworded}", items[9][1], " ".join(passage.split()[:6])]
+    docs = frame(spark, [(n, f"{prose(n, 50)} {quote} {prose(n + 20, 50)}") for n, quote in enumerate(quotes)])
+    expected = {(doc_id, n): (50, 109, 118) for doc_id in range(3) for n in range(n_items)}
+    expected |= {(1, 5): (50, 121, 124), (2, 9): (50, 121, 142)}
+    leaks = find_leaks(docs, benchmark_of(spark, items)).select("doc_id", "item_id", "start", "end", "score")
+    assert sorted(rows_of(leaks)) == [(*pair, *found) for pair, found in expected.items()]
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.lists(st.integers(0, 9), max_size=30), max_size=5),
+    st.lists(st.integers(0, 3), max_size=30),
+    st.integers(1, 10),
+)
+def test_aligning_by_stretches_equals_aligning_whole_items(items, passage, enough):
+    known, passage = {}, np.array(passage)
+    for item in map(np.array, items):
+        whole, found = smith_waterman(item, passage), decontamination.best_alignment(item, passage, enough, known)
+        assert found == whole if whole[0] >= enough else found[0] < enough
+
+
+def test_a_shared_stretch_is_aligned_once(monkeypatch):
+    calls, known = [], {}
+    monkeypatch.setattr(decontamination, "smith_waterman", lambda *pair: calls.append(pair) or smith_waterman(*pair))
+    items = [np.array([-n] * n + [*range(10, 40)] + [-n] * 5 + [n]) for n in range(1, 30)]
+    assert {decontamination.best_alignment(item, np.arange(50), 26, known) for item in items} == {(60, 10, 40)}
+    assert len(calls) == 1
+
+
 def test_a_page_that_lists_the_benchmark_twice_shows_each_item_in_both_places(spark):
     items = [(n, prose(500 + n, 20)) for n in range(200)]
     page = " ".join(text for _, text in items * 2)
