@@ -35,10 +35,10 @@ BLOCKS = pa.schema(
 TABS = pa.schema(
     [
         ("source_path", pa.string()),
+        ("body_hash", pa.int64()),
         ("keys", pa.list_(pa.string())),
         ("sheet_name", pa.string()),
-        ("n_headers", pa.int32()),
-        ("n_rows", pa.int64()),
+        ("rows", pa.list_(_ROW)),
     ]
 )
 
@@ -81,28 +81,29 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(pending)
 
 
-def measure_tabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (source_path, body) into `TABS`.
+def read_tabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn (source_path, body_hash, body) into `TABS`: the blocks of every tab, from its row 1 on.
 
-    A damaged tab has a name but no size. A file whose first tab is damaged is unreadable and gives no row.
+    A damaged tab ends in a block whose rows are null. A file that cannot be opened gives no block.
     """
-    for path, body in _records(batches):
+    for path, body_hash, body in _records(batches):
         try:
             book = _Workbook(body)
         except _DAMAGE:
             continue
-        tabs = [(path, keys, name, *_tab_size(book, part)) for keys, name, part in book.tabs]
-        if tabs[0][-1] is not None:
-            yield pa.RecordBatch.from_struct_array(pa.array(tabs, pa.struct(TABS)))
+        for keys, name, part in book.tabs:
+            for rows in _tab_blocks(book, part):
+                yield pa.RecordBatch.from_struct_array(pa.array([(path, body_hash, keys, name, rows)], pa.struct(TABS)))
 
 
-def _tab_size(book: "_Workbook", part: str) -> tuple[int | None, int | None]:
+def _tab_blocks(book: "_Workbook", part: str) -> Iterator[list | None]:
     try:
         rows = book.rows(part)
-        _, headers, _ = next(rows, _BLANK_HEADER)
-        return sum(map(bool, headers)), sum(1 for _ in rows)
+        yield [next(rows, _BLANK_HEADER), *islice(rows, _BLOCK_ROWS)]
+        while chunk := list(islice(rows, _BLOCK_ROWS)):
+            yield chunk
     except _DAMAGE:
-        return None, None
+        yield None
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:

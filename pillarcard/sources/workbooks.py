@@ -7,7 +7,7 @@ dates are then resolved by column expressions, once per block where possible, wi
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -142,8 +142,7 @@ def validate(workbooks: DataFrame, sheet: str | int = FIRST_SHEET) -> DataFrame:
 
 def resolve_sheets(workbooks: DataFrame, selectors: DataFrame) -> DataFrame:
     """For each readable workbook and distinct `selector`: the sheet that it picks and its size, or nulls."""
-    bodies = spread(workbooks.select("source_path", "body"))
-    tabs = materialize(bodies.mapInArrow(unpack.measure_tabs, from_arrow_schema(unpack.TABS)))
+    tabs = materialize(_tab_sizes(workbooks))
     found = (
         tabs.withColumn("key", F.explode("keys"))
         .join(selectors.withColumn("key", sheet_key(F.col("selector"))), "key")
@@ -153,6 +152,28 @@ def resolve_sheets(workbooks: DataFrame, selectors: DataFrame) -> DataFrame:
     return found.unionByName(not_found, allowMissingColumns=True)
 
 
+def _tab_sizes(workbooks: DataFrame) -> DataFrame:
+    """Each tab's `keys`, `sheet_name`, `n_headers` and `n_rows`, once for every copy of its file.
+
+    A damaged tab has a name but no size. A file whose first tab is damaged is unreadable and gives no row.
+    """
+    bodies = spread(workbooks.select("source_path", "body")).select("source_path", F.xxhash64("body"), "body")
+    blocks = bodies.mapInArrow(unpack.read_tabs, from_arrow_schema(unpack.TABS))
+    first, last = F.element_at("rows", 1), F.element_at("rows", -1)
+    has_header = first["source_row"] == 1
+    n_headers = F.when(has_header, F.size(F.filter(first["cells"], lambda text: text != "")))
+    n_damaged = F.count_if(F.col("rows").isNull())
+    tabs = blocks.groupBy("source_path", "body_hash", "keys", "sheet_name").agg(
+        F.when(n_damaged == 0, F.max(n_headers)).alias("n_headers"),
+        F.when(n_damaged == 0, F.max(last["source_row"]) - 1).alias("n_rows"),
+        F.greatest(F.count_if(has_header), n_damaged).alias("n_copies"),
+    )
+    starts_soundly = F.array_contains("keys", "#0") & F.col("n_rows").isNotNull()
+    tabs = tabs.withColumn("readable", F.bool_or(starts_soundly).over(Window.partitionBy("source_path", "body_hash")))
+    copies = tabs.where("readable").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    return copies.select("source_path", "keys", "sheet_name", "n_headers", "n_rows")
+
+
 def _shown(text: Column, kind: Column) -> Column:
     """A raw cell with dates and booleans spelled out."""
     as_boolean = (text == "1").cast("string")

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pillarcard.errors import InputError, MissingColumnsError
-from pillarcard.kernels.unpack import read_blocks
+from pillarcard.kernels.unpack import read_blocks, read_tabs
 from pillarcard.plans.deliveries import check_delivery
 from pillarcard.plans.intake import admit_exports, admit_workbooks
 from pillarcard.queries import files
@@ -150,6 +150,20 @@ def test_a_sound_tab_is_found_after_a_damaged_one(spark):
     assert_same_rows(found, [("a", "B", "B", None, None), ("a", "C", "C", 9, 2), ("a", "-1", "C", 9, 2)])
 
 
+def test_tabs_are_measured_from_their_decoded_blocks(spark):
+    long = sheet_xml(ALL_HEADERS, *[cells()] * 2_500)
+    # The damage is made up for the test.
+    body = workbook({"A": long, "B": f"{long}<row><c>"})
+    decoded = read_tabs([pa.record_batch({"source_path": ["a"], "body_hash": [0], "body": [body]})])
+    blocks = pa.Table.from_batches(decoded).to_pylist()
+    assert [len(block["rows"]) for block in blocks if block["sheet_name"] == "A"] == [1_001, 1_000, 500]
+    twice, namesake = bodies(spark, {"a": body}), bodies(spark, {"a": workbook({"A": "", "B": ""})})
+    selectors = literal_frame(spark, [("A",), ("B",)], "selector string")
+    expected = [("a", "A", "A", 9, 2_500), ("a", "B", "B", None, None)] * 2
+    expected += [("a", "A", "A", 0, 0), ("a", "B", "B", 0, 0)]
+    assert_same_rows(resolve_sheets(twice.union(twice).union(namesake), selectors), expected)
+
+
 @pytest.mark.parametrize(
     ("admit", "extension", "good"),
     [(admit_workbooks, "xlsx", simple_workbook(ALL_HEADERS, cells())), (admit_exports, "csv", f"{CSV_HEADER}\na")],
