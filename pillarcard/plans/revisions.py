@@ -14,8 +14,9 @@ from pillarcard.errors import InputError
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope, in_scope, with_provenance
 from pillarcard.operators.scoring import build_report, merge_summaries, status_summary
-from pillarcard.runtime import materialize, run_together
-from pillarcard.schema import TEAM
+from pillarcard.operators.sieve import distinct_rows
+from pillarcard.runtime import bounded_tasks, materialize, run_together
+from pillarcard.schema import SHEET_ROW, TEAM
 from pillarcard.sinks.store import Store
 
 _FILE = ["source_path"]
@@ -49,10 +50,12 @@ def store_report(store: Store, rows: DataFrame, weights: DataFrame, scope: Scope
     That is the scope, each team's summary file by file, and the teams of each file.
     """
     _require_empty(store)
-    with store.transaction() as changes:
+    with bounded_tasks(store.spark), store.transaction() as changes:
         changes.properties["scope"] = asdict(scope)
-        filtered = changes.replace("filtered", with_provenance(in_scope(rows, scope).distinct()), _FILE)
-        parts = changes.upsert("file_summaries", status_summary(filtered, _TEAM_IN_FILE), _TEAM_IN_FILE, bucket_by=TEAM)
+        sheet_rows = distinct_rows(in_scope(rows, scope), SHEET_ROW)
+        filtered = changes.replace("filtered", with_provenance(sheet_rows), _FILE, bulk=True)
+        summaries = status_summary(filtered, _TEAM_IN_FILE)
+        parts = changes.upsert("file_summaries", summaries, _TEAM_IN_FILE, bucket_by=TEAM, bulk=True)
         scores = _score_tables(parts, weights, refreshed=False)
         run_together(
             store.spark,
@@ -72,7 +75,7 @@ def refresh_report(store: Store, resent: DataFrame) -> None:
     if revisions.isEmpty():
         return
     scope = Scope(**store.properties["scope"])
-    with store.transaction() as changes:
+    with bounded_tasks(store.spark), store.transaction() as changes:
         outgoing = materialize(store.look_up("file_teams", revisions))
         corrected = with_provenance(_rows_of(in_scope(resent, scope), revisions).drop("revision"))
         summaries = status_summary(changes.upsert("filtered", corrected, _FILE, touched=revisions), _TEAM_IN_FILE)

@@ -1,12 +1,13 @@
 """Stopping a job after its data is written and before it is committed, and watching what it reads."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from pillarcard import filesystem
 
@@ -69,3 +70,18 @@ def with_read_count(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
             yield batch
 
     return frame.mapInArrow(counting, frame.schema), fetched
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves behind in a local session."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, total = files(), 0
+    action()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total

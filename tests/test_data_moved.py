@@ -1,11 +1,33 @@
 """How much the jobs shuffle, sort and hand to one task."""
 
+from random import Random
+
+import pytest
 from pyspark.sql import functions as F
 
+from pillarcard.operators import sieve
+from pillarcard.operators.weights import flatten
+from pillarcard.plans import revisions
 from pillarcard.runtime import TASK_ROWS_SETTING, session_settings
+from pillarcard.sinks.store import Store
 from pillarcard.sinks.tables import write_csv
 from tests.comparison import assert_same_rows, rows_of
-from tests.samples import measurements
+from tests.faults import shuffled_bytes
+from tests.samples import hierarchy, measurements
+
+N_ROWS, TEXT_BYTES = 500, 4000
+ALL_TEXT_BYTES = N_ROWS * TEXT_BYTES
+
+
+def noise(seed):
+    """A text that does not compress, made up for the test."""
+    return Random(seed).randbytes(TEXT_BYTES // 2).hex()
+
+
+@pytest.fixture(scope="module")
+def wide_rows(spark):
+    """Rows that each have a long text of their own. The first is loaded twice."""
+    return measurements(spark, *({"acronym": noise(n), "source_row": n + 2} for n in [*range(N_ROWS), 0]))
 
 
 def test_a_long_csv_table_continues_in_order_in_further_files(spark, output):
@@ -15,3 +37,21 @@ def test_a_long_csv_table_continues_in_order_in_further_files(spark, output):
     assert_same_rows(written, rows)
     files = written.groupBy(F.input_file_name().alias("file")).agg(F.min("source_row"), F.max("source_row"))
     assert [file[1:] for file in sorted(rows_of(files))] == [(2, 5), (6, 9), (10, 11)]
+
+
+def test_storing_a_report_shuffles_only_rows_that_may_repeat(spark, wide_rows, output):
+    store, weights = Store(spark, output), flatten(hierarchy(spark))
+    assert shuffled_bytes(spark, lambda: revisions.store_report(store, wide_rows, weights)) < ALL_TEXT_BYTES / 4
+    assert_same_rows(store.read("filtered").select(wide_rows.columns), wide_rows.distinct())
+
+
+@pytest.mark.parametrize("keys", [["source_path", "source_row"], ["absent"]])
+def test_distinct_rows_keep_different_rows_that_share_a_key(spark, keys):
+    cells = [(2, "a"), (2, "a"), (2, "b"), (None, None), (None, None), (None, ""), (3, "a")]
+    rows = measurements(spark, *({"source_row": number, "note": note} for number, note in cells))
+    assert_same_rows(sieve.distinct_rows(rows, keys), rows.distinct())
+
+
+def test_an_overfull_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", 16)
+    assert_same_rows(sieve.distinct_rows(spark.range(1000).union(spark.range(300)), ["id"]), spark.range(1000))
