@@ -10,8 +10,9 @@ from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.ordering import order_statistics
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope
 from pillarcard.operators.scoring import counted, merge_summaries, of_named_systems, status_summary, total_scores
+from pillarcard.operators.sieve import Sieve
 from pillarcard.operators.weights import with_near_pair
-from pillarcard.runtime import materialize
+from pillarcard.runtime import bounded_tasks, materialize
 from pillarcard.schema import FAILED, PAIR, PASSED, PERCENTAGE, SHEET_ROW, TEAM
 
 LABEL_COLUMNS = ("community", *TEAM, "acronym", *PAIR)
@@ -76,10 +77,11 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     are grouped on the cells themselves, so hashes that collide cannot change the result.
     """
     cells = list(MEASUREMENT_CELLS)
-    hashed = rows.select(*cells, *SHEET_ROW, F.xxhash64(*cells).alias("fingerprint"))
-    repeated = hashed.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    fingerprint = F.xxhash64(*cells)
+    with bounded_tasks(rows.sparkSession):
+        repeated = Sieve.of_repeats(rows, fingerprint)
     per_file = (
-        join_lookup(hashed, repeated, ["fingerprint"], "left_semi")
+        repeated.passing(rows.select(*cells, *SHEET_ROW), fingerprint)
         .groupBy(*cells, "source_path")
         .agg(
             F.count("*").alias("n_rows"),

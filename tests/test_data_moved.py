@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pillarcard.operators import sieve
+from pillarcard.operators import quality, sieve
 from pillarcard.operators.weights import flatten
 from pillarcard.plans import revisions
 from pillarcard.runtime import TASK_ROWS_SETTING, session_settings
@@ -55,3 +55,10 @@ def test_distinct_rows_keep_different_rows_that_share_a_key(spark, keys):
 def test_an_overfull_sieve_loses_no_row(spark, monkeypatch):
     monkeypatch.setattr(sieve, "_MAX_WORDS", 16)
     assert_same_rows(sieve.distinct_rows(spark.range(1000).union(spark.range(300)), ["id"]), spark.range(1000))
+
+
+def test_finding_duplicates_does_not_shuffle_unique_rows(spark, wide_rows, scaled_out):
+    groups = []
+    moved = shuffled_bytes(spark, lambda: groups.extend(quality.duplicate_groups(wide_rows).collect()))
+    assert [(it.first_row, it.n_rows, it.n_sheet_rows, it.n_files) for it in groups] == [(2, 2, 1, 1)]
+    assert moved < ALL_TEXT_BYTES / 4
