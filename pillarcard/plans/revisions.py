@@ -27,8 +27,9 @@ _SCORE_TABLES = ("requirements", "indicators", "pillars")
 def store_measurements(store: Store, rows: DataFrame) -> None:
     """Store first deliveries as the `measurements` table at revision 0. Rows loaded twice are kept once."""
     _require_empty(store)
-    with store.transaction() as changes:
-        changes.replace("measurements", rows.distinct().withColumn("revision", F.lit(0)), _FILE)
+    with bounded_tasks(store.spark), store.transaction() as changes:
+        sheet_rows = distinct_rows(rows, SHEET_ROW)
+        changes.replace("measurements", sheet_rows.withColumn("revision", F.lit(0)), _FILE, bulk=True)
 
 
 def merge_resent_files(store: Store, resent: DataFrame) -> None:

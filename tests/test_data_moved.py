@@ -62,3 +62,9 @@ def test_finding_duplicates_does_not_shuffle_unique_rows(spark, wide_rows, scale
     moved = shuffled_bytes(spark, lambda: groups.extend(quality.duplicate_groups(wide_rows).collect()))
     assert [(it.first_row, it.n_rows, it.n_sheet_rows, it.n_files) for it in groups] == [(2, 2, 1, 1)]
     assert moved < ALL_TEXT_BYTES / 4
+
+
+def test_storing_measurements_shuffles_only_rows_that_may_repeat(spark, wide_rows, output):
+    store = Store(spark, output)
+    assert shuffled_bytes(spark, lambda: revisions.store_measurements(store, wide_rows)) < ALL_TEXT_BYTES / 4
+    assert_same_rows(store.read("measurements").drop("revision"), wide_rows.distinct())
