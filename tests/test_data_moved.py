@@ -3,12 +3,13 @@
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pillarcard.operators import quality, sieve
 from pillarcard.operators.weights import flatten
-from pillarcard.plans import revisions
-from pillarcard.runtime import TASK_ROWS_SETTING, session_settings
+from pillarcard.plans import revisions, score
+from pillarcard.runtime import TASK_ROWS_SETTING, literal_frame, session_settings
 from pillarcard.sinks.store import Store
 from pillarcard.sinks.tables import write_csv
 from tests.comparison import assert_same_rows, rows_of
@@ -68,3 +69,20 @@ def test_storing_measurements_shuffles_only_rows_that_may_repeat(spark, wide_row
     store = Store(spark, output)
     assert shuffled_bytes(spark, lambda: revisions.store_measurements(store, wide_rows)) < ALL_TEXT_BYTES / 4
     assert_same_rows(store.read("measurements").drop("revision"), wide_rows.distinct())
+
+
+def test_the_rows_of_all_requests_are_written_side_by_side_without_a_sort(spark, output, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def recording(writer, path, **options):
+        open_files[path] = int(spark.conf.get(setting))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    schema = "request_id bigint, directorate string, community string"
+    requests = literal_frame(spark, [(1, None, None), (2, "", "")], schema)
+    rows = measurements(spark, {}, {"community": "OTHER"})
+    report = score.score_requests(spark, rows, hierarchy(spark), requests, output)
+    assert_same_rows(report.filtered.select("request_id", "source_row"), [(1, 2), (2, 2), (2, 3)])
+    assert open_files[f"{output}/filtered"] > requests.count()
+    assert spark.conf.get(setting) == "0"
