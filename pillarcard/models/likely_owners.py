@@ -18,10 +18,11 @@ from pillarcard.functions import filenames
 from pillarcard.functions.months import month_no
 from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized, stripped
-from pillarcard.operators.joins import Lookup, join_lookup
+from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.owner_review import one_edit_apart
 from pillarcard.operators.ownership import repair
-from pillarcard.runtime import materialize, run_together
+from pillarcard.operators.sieve import Sieve
+from pillarcard.runtime import bounded_tasks, materialize, run_together
 from pillarcard.schema import PAIR, SHEET_ROW, TEAM
 
 # The columns that two rows must share for each clue to link them. The clues of one family are counted together.
@@ -58,9 +59,10 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         .select(*SHEET_ROW, _cleaned("acronym").alias("acronym"), _clue_keys(_CLUES).alias("keys"))
         .distinct()
     )
-    guesses = run_together(
-        rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, rows, lookup)
-    )
+    with bounded_tasks(rows.sparkSession):
+        guesses = run_together(
+            rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, rows, lookup)
+        )
     candidates = unresolved.select(*SHEET_ROW, "acronym", F.lit(0.0).alias("confidence"))
     for guess in guesses:
         candidates = candidates.unionByName(guess, allowMissingColumns=True)
@@ -88,9 +90,10 @@ def _clue_keys(clues: dict[str, Sequence[str]]) -> Column:
     return F.array(*keys)
 
 
-def _of_known_teams(counts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Row counts by some keys and the stripped team, without the rows that name none."""
-    totals = counts.groupBy(*keys, *(stripped(name).alias(name) for name in TEAM)).agg(F.sum("count").alias("count"))
+def _of_known_teams(counts: DataFrame, *keys: Column | str, extras: Sequence[Column] = ()) -> DataFrame:
+    """Row counts and any `extras` by some keys and the stripped team, without the rows that name none."""
+    teams = counts.groupBy(*keys, *(stripped(name).alias(name) for name in TEAM))
+    totals = teams.agg(F.sum("count").alias("count"), *extras)
     return totals.where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
 
 
@@ -103,26 +106,42 @@ def _by_votes(unresolved: DataFrame, repaired: DataFrame) -> DataFrame:
         return counts.select(*TEAM, "count", fold, named(family, _clue_keys(family)))
 
     asked = unresolved.select(*SHEET_ROW, "acronym", named(_CLUES, "keys")).dropna(subset="key")
-    wanted = Lookup(asked.select("key", F.lit(True).alias("wanted")).distinct(), ["key"])
-    # Few rows share a check, so counting them first would shuffle nearly every row for nothing.
-    by_check = ballots(repaired.withColumn("count", F.lit(1)), _CHECK, *SHEET_ROW)
-    check_fold = F.pmod(F.xxhash64("source_path", "measured_at", *PAIR), F.lit(_FOLDS)).alias("fold")
-    by_system = repaired.groupBy(*TEAM, "acronym", "month_no", check_fold).count()
+    wanted = materialize(asked.select("key", F.lit(True).alias("wanted")).distinct())
+    sieve, key = Sieve(wanted.select("key")), F.col("key")
+    is_trial = F.col("clue").isin(*_CHECK) & (key % _TRIAL_CHECKS == 0)
+    # Few checks and systems are asked about, so counting first would shuffle nearly every row for nothing.
+    singly = repaired.withColumn("count", F.lit(1))
     places = repaired.groupBy(*TEAM, "acronym", "source_file", "community", "indicator").count()
     cast = [
-        wanted.join(by_check, "left").where(F.col("wanted") | (F.col("key") % _TRIAL_CHECKS == 0)),
-        wanted.join(by_system.select(*TEAM, "count", "fold", named(_SYSTEM, _clue_keys(_SYSTEM)))),
-        wanted.join(ballots(places, _SURROUNDINGS, _cleaned("acronym"))),
+        sieve.passing(ballots(singly, _CHECK, *SHEET_ROW), key, anyway=is_trial),
+        sieve.passing(ballots(singly, _SYSTEM, "source_path", "measured_at", *PAIR), key),
+        sieve.passing(ballots(places, _SURROUNDINGS, _cleaned("acronym")), key),
     ]
-    totals = reduce(DataFrame.union, cast).groupBy("clue", "key", "fold", *TEAM).agg(F.sum("count").alias("count"))
-    votes = materialize(_of_known_teams(totals, "clue", "key", "fold"))
+    polls = _polls(reduce(DataFrame.union, cast)).join(wanted, "key", "left")
+    polls = materialize(polls.where(F.col("wanted") | is_trial).drop("wanted"))
 
-    other_folds = F.explode(F.array_remove(F.lit(list(range(_FOLDS))).cast("array<long>"), F.col("fold")))
-    trials = _leaders(votes.withColumn("fold", other_folds), "key", "fold").join(votes, ["clue", "key", "fold"])
-    leaders = _with_confidence(_leaders(votes, "key"), trials).drop("clue")
+    trials = polls.select("clue", F.inline("trials")).where("n > 0 AND strength IS NOT NULL")
+    leaders = _with_confidence(polls.drop("trials"), trials).drop("clue")
     return join_lookup(asked, leaders, ["key"]).drop("key")
 
 
+def _polls(ballots: DataFrame) -> DataFrame:
+    """Per clue and key: its `leader` and `strength`, and the `trials` of each fold against the leader of the others.
+
+    The folds are columns, so that no vote is copied for every fold that it helps to predict.
+    """
+    folds = {f"fold_{n}": F.when(F.col("fold") == n, F.col("count")).otherwise(0) for n in range(_FOLDS)}
+    votes = _of_known_teams(ballots, "clue", "key", extras=[F.sum(it).alias(name) for name, it in folds.items()])
+
+    def trial(fold: str) -> Column:
+        others = F.when(F.col("count") > F.col(fold), F.col("count") - F.col(fold))
+        hits = F.max(F.struct(others, *TEAM, fold))[fold]
+        return F.struct(_strength(others), hits.alias("hits"), F.sum(fold).alias("n"))
+
+    teams = votes.withColumn("team", F.struct(*TEAM))
+    return teams.groupBy("clue", "key").agg(*_lead(), F.array(*map(trial, folds)).alias("trials"))
+
+
 def _by_spelling(unresolved: DataFrame, rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """The owners of listed acronyms one typing slip away, tried on the identified rows of other unlisted acronyms."""
     reported = _of_known_teams(rows.groupBy("acronym", *TEAM).count(), _cleaned("acronym").alias("acronym"))
@@ -130,21 +149,29 @@ def _by_spelling(unresolved: DataFrame, rows: DataFrame, lookup: DataFrame) -> D
     near = one_edit_apart(unresolved.select("acronym").union(unlisted.select("acronym")).dropna().distinct(), lookup)
     votes = near.join(lookup.withColumnRenamed("acronym", "candidate"), "candidate")
     leaders = materialize(_leaders(votes.withColumns({"clue": F.lit(_SIMILAR_ACRONYM), "count": F.lit(1)}), "acronym"))
-    owners = _with_confidence(leaders, leaders.join(unlisted, "acronym"))
+    hits = F.when(F.col("leader") == F.struct(*TEAM), F.col("count")).otherwise(0)
+    trials = leaders.join(unlisted, "acronym").withColumns({"hits": hits, "n": F.col("count")})
+    owners = _with_confidence(leaders, trials)
     return join_lookup(unresolved.drop("keys"), owners, ["acronym"])
 
 
 def _leaders(votes: DataFrame, *keys: str) -> DataFrame:
     """Per clue and keys, the team with the most votes as `leader`, and its share in fifths as `strength`."""
     teams = votes.groupBy("clue", *keys, F.struct(*TEAM).alias("team")).agg(F.sum("count").alias("count"))
-    strength = F.floor(5 * F.max("count") / F.sum("count")).alias("strength")
-    return teams.groupBy("clue", *keys).agg(F.max(F.struct("count", "team"))["team"].alias("leader"), strength)
+    return teams.groupBy("clue", *keys).agg(*_lead())
+
+
+def _lead() -> list[Column]:
+    return [F.max(F.struct("count", "team"))["team"].alias("leader"), _strength(F.col("count"))]
+
+
+def _strength(votes: Column) -> Column:
+    return F.floor(5 * F.max(votes) / F.sum(votes)).alias("strength")
 
 
 def _with_confidence(leaders: DataFrame, trials: DataFrame) -> DataFrame:
     """The leading teams, each with the share of held-out rows that leaders of its clue and strength got right."""
-    hits = F.sum(F.when(F.col("leader") == F.struct(*TEAM), F.col("count")).otherwise(0))
-    record = trials.groupBy("clue", "strength").agg(hits.alias("hits"), F.sum("count").alias("n"))
+    record = trials.groupBy("clue", "strength").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
     record = leaders.select("clue", "strength").distinct().join(record, ["clue", "strength"], "full").fillna(0)
     of_clue = Window.partitionBy("clue")
     overall = (F.sum("hits").over(of_clue) + 1) / (F.sum("n").over(of_clue) + 2)

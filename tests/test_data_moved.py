@@ -1,20 +1,22 @@
 """How much the jobs shuffle, sort and hand to one task."""
 
+from datetime import datetime
 from random import Random
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pillarcard.operators import quality, sieve
+from pillarcard.models.likely_owners import infer_owners
+from pillarcard.operators import ownership, quality, sieve
 from pillarcard.operators.weights import flatten
 from pillarcard.plans import revisions, score
-from pillarcard.runtime import TASK_ROWS_SETTING, literal_frame, session_settings
+from pillarcard.runtime import BROADCAST_SETTING, TASK_ROWS_SETTING, literal_frame, session_settings
 from pillarcard.sinks.store import Store
 from pillarcard.sinks.tables import write_csv
 from tests.comparison import assert_same_rows, rows_of
 from tests.faults import shuffled_bytes
-from tests.samples import hierarchy, measurements
+from tests.samples import UNIDENTIFIED, hierarchy, measurements, owner_list
 
 N_ROWS, TEXT_BYTES = 500, 4000
 ALL_TEXT_BYTES = N_ROWS * TEXT_BYTES
@@ -86,3 +88,16 @@ def test_the_rows_of_all_requests_are_written_side_by_side_without_a_sort(spark,
     assert_same_rows(report.filtered.select("request_id", "source_row"), [(1, 2), (2, 2), (2, 3)])
     assert open_files[f"{output}/filtered"] > requests.count()
     assert spark.conf.get(setting) == "0"
+
+
+def test_votes_on_checks_that_nobody_asks_about_are_not_shuffled(spark):
+    n_rows, number = 200_000, F.col("id")
+    others = spark.range(n_rows).join(F.broadcast(measurements(spark, {"source_path": "in/DIR B.xlsx"})))
+    others = others.withColumns({"source_row": number, "requirement": number.cast("string")}).drop("id")
+    asked = {"acronym": "LONE", "release_train": "RT-L"}
+    rows = measurements(spark, {**asked, "squad": UNIDENTIFIED}, {**asked, "squad": "Lone"}).unionByName(others)
+    lookup, guesses = ownership.ownership_lookup(owner_list(spark)), []
+    with session_settings(spark, {BROADCAST_SETTING: "-1"}):
+        moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows, lookup).collect()))
+    assert [(it.source_row, it.release_train, it.squad) for it in guesses] == [(2, "RT-L", "Lone")]
+    assert moved < 8 * n_rows
