@@ -11,7 +11,8 @@ from pillarcard.functions.months import month_label, month_no
 from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.scope import DEFAULT_SCOPE, Scope, in_scope
 from pillarcard.operators.scoring import counted, merge_summaries, score_pillars, status_totals
-from pillarcard.runtime import materialize, run_together
+from pillarcard.operators.sieve import distinct_rows
+from pillarcard.runtime import bounded_tasks, materialize, run_together, task_rows
 from pillarcard.schema import PAIR, TEAM
 from pillarcard.sinks.store import Store
 
@@ -37,7 +38,7 @@ def close_months(
     """
     first = rows.withColumn("revision", F.lit(_FIRST_DELIVERY))
     delivered = first.unionByName(resent, allowMissingColumns=True).withColumn("month", month_no("delivered_at"))
-    deliveries = materialize(delivered.select(_DELIVERY).distinct())
+    deliveries = materialize(delivered.groupBy(_DELIVERY).count())
     # The calendar bounds this list, whatever the number of rows.
     months = deliveries.select("month", month_label("month")).distinct().collect()
     last = store.properties.get("last_closing", "")
@@ -45,10 +46,11 @@ def close_months(
     if not closings and store.has("open"):
         return
     numbers, labels = ([closing[n] for closing in closings] for n in (0, 1))
-    reports = _reports(in_scope(delivered, scope), deliveries, weights, numbers)
-    if store.has("open"):
-        reports = reports.unionByName(store.read("open").withColumn("step", F.lit(-1)))
-    versions = materialize(_versions(reports, labels))
+    with bounded_tasks(store.spark):
+        reports = _reports(in_scope(delivered, scope), deliveries, weights, numbers)
+        if store.has("open"):
+            reports = reports.unionByName(store.read("open").withColumn("step", F.lit(-1)))
+        versions = materialize(_versions(reports, labels))
     with store.transaction() as changes:
         changes.properties["last_closing"] = max(labels, default=last)
         run_together(
@@ -76,9 +78,13 @@ def _reports(delivered: DataFrame, deliveries: DataFrame, weights: DataFrame, mo
     arrivals = deliveries.groupBy("source_path", "revision").agg(F.min("month").alias("month"))
     ends = arrivals.select("source_path", "revision", F.min("month").over(higher).alias("replaced")).dropna()
 
-    sheet_rows = counted(delivered).select(*_DELIVERY, "source_row", *TEAM, *PAIR, "status_class", "amount").distinct()
+    amounts = counted(delivered).select(*_DELIVERY, "source_row", *TEAM, *PAIR, "status_class", "amount")
+    sheet_rows = distinct_rows(amounts, [*_DELIVERY, "source_row"])
     periods = join_lookup(sheet_rows, ends, ["source_path", "revision"], "left")
     parts = periods.groupBy("month", "replaced", *TEAM, *PAIR).agg(*status_totals())
+    # The totals are dealt out by team before they are copied for each closing, so that no copy is shuffled.
+    spark, n_rows = delivered.sparkSession, deliveries.agg(F.sum("count")).first()[0] or 0
+    parts = parts.repartition(max(n_rows // task_rows(spark), spark.sparkContext.defaultParallelism), *TEAM)
     in_force = parts.select("*", F.posexplode(F.lit(months).cast("array<int>")).alias("step", "closing")).where(
         "month <= closing AND (replaced IS NULL OR closing < replaced)"
     )

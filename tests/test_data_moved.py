@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pillarcard.models.likely_owners import infer_owners
 from pillarcard.operators import ownership, quality, sieve
 from pillarcard.operators.weights import flatten
-from pillarcard.plans import revisions, score
+from pillarcard.plans import history, revisions, score
 from pillarcard.runtime import BROADCAST_SETTING, TASK_ROWS_SETTING, literal_frame, session_settings
 from pillarcard.sinks.store import Store
 from pillarcard.sinks.tables import write_csv
@@ -101,3 +101,13 @@ def test_votes_on_checks_that_nobody_asks_about_are_not_shuffled(spark):
         moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows, lookup).collect()))
     assert [(it.source_row, it.release_train, it.squad) for it in guesses] == [(2, "RT-L", "Lone")]
     assert moved < 8 * n_rows
+
+
+def test_totals_are_not_shuffled_again_for_every_closing(spark, output):
+    first = ({"squad": noise(n), "delivered_at": datetime(2025, 1, 1)} for n in range(N_ROWS))
+    rows = measurements(spark, *first, *({"delivered_at": datetime(2025, month, 1)} for month in range(2, 13)))
+    resent = rows.limit(0).withColumn("revision", F.lit(1))
+    store, weights = Store(spark, output), flatten(hierarchy(spark))
+    moved = shuffled_bytes(spark, lambda: history.close_months(store, rows, resent, weights))
+    assert history.stored_history(store).where("valid_from = '2025-01' AND valid_to IS NULL").count() == N_ROWS
+    assert moved < 2.5 * ALL_TEXT_BYTES
