@@ -9,12 +9,12 @@ to fall back on the clue: its whole check for the clues of its system, and its w
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarcard.functions import filenames
+from pillarcard.functions.columns import computed_once
 from pillarcard.functions.months import month_no
 from pillarcard.functions.status import is_unidentified
 from pillarcard.functions.text import normalized, stripped
@@ -25,18 +25,21 @@ from pillarcard.operators.sieve import Sieve
 from pillarcard.runtime import bounded_tasks, materialize, run_together
 from pillarcard.schema import PAIR, SHEET_ROW, TEAM
 
-# The columns that two rows must share for each clue to link them. The clues of one family are counted together.
-_CHECK = {"same check": ("check",)}
+_CHECK, _DIRECTORATE = "same check", "directorate"
+_TRAIN_TOPIC, _DIRECTORATE_TOPIC = "train and indicator", "directorate and indicator"
+# The traits that two rows must share for each clue to link them.
 _SYSTEM = {"system and month": ("acronym", "month_no"), "system": ("acronym",)}
-_SURROUNDINGS = {
-    "train and indicator": ("release_train", "community", "indicator"),
-    "directorate and indicator": ("source_file", "community", "indicator"),
-    "directorate": ("source_file",),
+_CLUES = {
+    _CHECK: ("check",),
+    **_SYSTEM,
+    _TRAIN_TOPIC: ("release_train", "topic"),
+    _DIRECTORATE_TOPIC: ("directorate", "topic"),
+    _DIRECTORATE: ("directorate",),
 }
-_CLUES = {**_CHECK, **_SYSTEM, **_SURROUNDINGS}
 _SIMILAR_ACRONYM = "similar acronym"
 
 _FOLDS = 5
+_FOLD_COUNTS = [f"fold_{n}" for n in range(_FOLDS)]
 # The checks of unresolved rows have too few known rows to hold any out, so one in this many others is tried too.
 _TRIAL_CHECKS = 50
 # A clue's accuracy at one strength is drawn towards its overall accuracy as if by this many trials.
@@ -50,18 +53,14 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     half if it could not be tried on any. Where nothing points to a team, team and clue are null and the confidence 0.
     """
     lookup = materialize(lookup)
-    check = F.when(F.col("measured_at").isNotNull(), F.xxhash64("source_path", "measured_at", *PAIR))
-    repaired = repair(rows, lookup).withColumns(
-        {"check": check, "month_no": month_no(), "source_file": filenames.file_name()}
-    )
-    unresolved = materialize(
-        repaired.where(is_unidentified() & ~F.col("repaired"))
-        .select(*SHEET_ROW, _cleaned("acronym").alias("acronym"), _clue_keys(_CLUES).alias("keys"))
-        .distinct()
-    )
     with bounded_tasks(rows.sparkSession):
+        # Repair changes only unidentified rows, so only those meet the owner list, and only once.
+        unidentified = materialize(_traits(repair(rows.where(is_unidentified()), lookup), "repaired"))
+        voters = _traits(rows.where(~is_unidentified())).unionByName(unidentified.where("repaired").drop("repaired"))
+        keys = F.array(*map(_clue_key, _CLUES)).alias("keys")
+        unresolved = materialize(unidentified.where(~F.col("repaired")).select(*SHEET_ROW, "acronym", keys).distinct())
         guesses = run_together(
-            rows.sparkSession, lambda: _by_votes(unresolved, repaired), lambda: _by_spelling(unresolved, rows, lookup)
+            rows.sparkSession, lambda: _by_votes(unresolved, voters), lambda: _by_spelling(unresolved, rows, lookup)
         )
     candidates = unresolved.select(*SHEET_ROW, "acronym", F.lit(0.0).alias("confidence"))
     for guess in guesses:
@@ -70,68 +69,101 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return best.select(*SHEET_ROW, "acronym", *(f"best.{name}" for name in (*TEAM, "confidence", "clue")))
 
 
-def _cleaned(name: str) -> Column:
-    """A column in the form in which clues compare it."""
-    if name == "acronym":
-        return F.nullif(normalized(name), F.lit(""))
-    if name == "source_file":
-        return normalized(filenames.directorate(name))
-    return F.col(name) if name in ("check", "month_no") else normalized(name)
+def _acronym() -> Column:
+    return F.nullif(normalized("acronym"), F.lit("")).alias("acronym")
+
+
+def _traits(rows: DataFrame, *kept: str) -> DataFrame:
+    """The rows in the form in which clues compare them. A `topic` is an indicator within a community."""
+    occasion = F.xxhash64("source_path", "measured_at", *PAIR)
+    return rows.select(
+        *SHEET_ROW,
+        *TEAM,
+        *kept,
+        _acronym(),
+        occasion.alias("occasion"),
+        F.when(F.col("measured_at").isNotNull(), occasion).alias("check"),
+        month_no().alias("month_no"),
+        F.xxhash64(normalized(filenames.directorate())).alias("directorate"),
+        F.xxhash64(normalized("community"), normalized("indicator")).alias("topic"),
+    )
+
+
+def _clue_key(clue: str) -> Column:
+    """A hash of the traits of a clue; null for a row that lacks one of them."""
+    traits = _CLUES[clue]
+    key = F.xxhash64(F.lit(clue), *(normalized(name) if name in TEAM else name for name in traits))
+    for name in {"check", "acronym", "month_no"}.intersection(traits):
+        key = F.when(F.col(name).isNotNull(), key)
+    return key
+
 
+def _keyed(clue: str) -> list[Column]:
+    return [F.lit(clue).alias("clue"), _clue_key(clue).alias("key")]
 
-def _clue_keys(clues: dict[str, Sequence[str]]) -> Column:
-    """A hash for each clue of a row; null for a clue that it lacks a value for."""
-    keys = []
-    for name, columns in clues.items():
-        key = F.xxhash64(F.lit(name), *map(_cleaned, columns))
-        for column in {"check", "acronym", "month_no"}.intersection(columns):
-            key = F.when(_cleaned(column).isNotNull(), key)
-        keys.append(key)
-    return F.array(*keys)
+
+def _is_trial() -> Column:
+    return (F.col("clue") == _CHECK) & (F.col("key") % _TRIAL_CHECKS == 0)
 
 
 def _of_known_teams(counts: DataFrame, *keys: Column | str, extras: Sequence[Column] = ()) -> DataFrame:
     """Row counts and any `extras` by some keys and the stripped team, without the rows that name none."""
     teams = counts.groupBy(*keys, *(stripped(name).alias(name) for name in TEAM))
     totals = teams.agg(F.sum("count").alias("count"), *extras)
-    return totals.where(~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != ""))
-
+    is_known = ~is_unidentified() & (F.col("squad") != "") & (F.col("release_train") != "")
+    return totals.withColumn("is_known", computed_once(is_known)).where("is_known").drop("is_known")
 
-def _by_votes(unresolved: DataFrame, repaired: DataFrame) -> DataFrame:
-    def named(clues: dict, keys: Column | str) -> Column:
-        return F.explode(F.map_from_arrays(F.lit(list(clues)), keys)).alias("clue", "key")
 
-    def ballots(counts: DataFrame, family: dict, *held_out: Column | str) -> DataFrame:
-        fold = F.pmod(F.xxhash64(*held_out), F.lit(_FOLDS)).alias("fold")
-        return counts.select(*TEAM, "count", fold, named(family, _clue_keys(family)))
-
-    asked = unresolved.select(*SHEET_ROW, "acronym", named(_CLUES, "keys")).dropna(subset="key")
+def _by_votes(unresolved: DataFrame, voters: DataFrame) -> DataFrame:
+    named = F.explode(F.map_from_arrays(F.lit(list(_CLUES)), "keys")).alias("clue", "key")
+    asked = unresolved.select(*SHEET_ROW, "acronym", named).dropna(subset="key")
     wanted = materialize(asked.select("key", F.lit(True).alias("wanted")).distinct())
-    sieve, key = Sieve(wanted.select("key")), F.col("key")
-    is_trial = F.col("clue").isin(*_CHECK) & (key % _TRIAL_CHECKS == 0)
-    # Few checks and systems are asked about, so counting first would shuffle nearly every row for nothing.
-    singly = repaired.withColumn("count", F.lit(1))
-    places = repaired.groupBy(*TEAM, "acronym", "source_file", "community", "indicator").count()
-    cast = [
-        sieve.passing(ballots(singly, _CHECK, *SHEET_ROW), key, anyway=is_trial),
-        sieve.passing(ballots(singly, _SYSTEM, "source_path", "measured_at", *PAIR), key),
-        sieve.passing(ballots(places, _SURROUNDINGS, _cleaned("acronym")), key),
-    ]
-    polls = _polls(reduce(DataFrame.union, cast)).join(wanted, "key", "left")
-    polls = materialize(polls.where(F.col("wanted") | is_trial).drop("wanted"))
+    polls = _polls(_tallies(voters, Sieve(wanted.select("key")))).join(wanted, "key", "left")
+    polls = materialize(polls.where(F.col("wanted") | _is_trial()).drop("wanted"))
 
     trials = polls.select("clue", F.inline("trials")).where("n > 0 AND strength IS NOT NULL")
     leaders = _with_confidence(polls.drop("trials"), trials).drop("clue")
     return join_lookup(asked, leaders, ["key"]).drop("key")
 
 
-def _polls(ballots: DataFrame) -> DataFrame:
+def _tallies(voters: DataFrame, sieve: Sieve) -> DataFrame:
+    """The votes of each raw team in each fold, for the keys that may be wanted.
+
+    The folds are columns, so that no vote is copied for every fold that it helps to predict. Both clues of a topic
+    are read from one count per team, directorate and topic, which does not grow with a team's systems or spellings.
+    """
+
+    def ballot(clue: str, held_out: Column, by_topic: bool = False) -> Column:
+        name, key = _keyed(clue)
+        place = (F.when(F.lit(by_topic), F.col(it)).alias(it) for it in ("directorate", "topic"))
+        fold = F.pmod(held_out, F.lit(_FOLDS)).alias("fold")
+        return F.struct(name, F.when(F.lit(not by_topic), key).alias("key"), *place, fold)
+
+    system = F.xxhash64("acronym")
+    ballots = F.array(
+        ballot(_CHECK, F.xxhash64(*SHEET_ROW)),
+        *(ballot(clue, F.col("occasion")) for clue in _SYSTEM),
+        ballot(_DIRECTORATE, system),
+        ballot(_DIRECTORATE_TOPIC, system, by_topic=True),
+    )
+    key, has_topic = F.col("key"), F.col("topic").isNotNull()
+    # Few checks and systems are asked about, so counting first would shuffle nearly every row for nothing.
+    cast = sieve.passing(voters.select(*TEAM, F.inline(ballots)), key, anyway=has_topic | _is_trial())
+    folds = (F.count_if(F.col("fold") == n).alias(name) for n, name in enumerate(_FOLD_COUNTS))
+    counts = cast.groupBy(*TEAM, "clue", "key", "directorate", "topic").agg(*folds)
+
+    of_topic = F.array(*(F.struct(*_keyed(clue)) for clue in (_TRAIN_TOPIC, _DIRECTORATE_TOPIC)))
+    clues = F.when(has_topic, of_topic).otherwise(F.array(F.struct("clue", "key")))
+    return sieve.passing(counts.select(*TEAM, *_FOLD_COUNTS, F.inline(clues)), key, anyway=_is_trial())
+
+
+def _polls(tallies: DataFrame) -> DataFrame:
     """Per clue and key: its `leader` and `strength`, and the `trials` of each fold against the leader of the others.
 
-    The folds are columns, so that no vote is copied for every fold that it helps to predict.
+    The tallies are totals already, so one shuffle by key serves both groupings.
     """
-    folds = {f"fold_{n}": F.when(F.col("fold") == n, F.col("count")).otherwise(0) for n in range(_FOLDS)}
-    votes = _of_known_teams(ballots, "clue", "key", extras=[F.sum(it).alias(name) for name, it in folds.items()])
+    gathered = tallies.repartition("key").withColumn("count", sum(map(F.col, _FOLD_COUNTS)))
+    votes = _of_known_teams(gathered, "clue", "key", extras=[F.sum(name).alias(name) for name in _FOLD_COUNTS])
 
     def trial(fold: str) -> Column:
         others = F.when(F.col("count") > F.col(fold), F.col("count") - F.col(fold))
@@ -139,12 +171,12 @@ def _polls(ballots: DataFrame) -> DataFrame:
         return F.struct(_strength(others), hits.alias("hits"), F.sum(fold).alias("n"))
 
     teams = votes.withColumn("team", F.struct(*TEAM))
-    return teams.groupBy("clue", "key").agg(*_lead(), F.array(*map(trial, folds)).alias("trials"))
+    return teams.groupBy("key", "clue").agg(*_lead(), F.array(*map(trial, _FOLD_COUNTS)).alias("trials"))
 
 
 def _by_spelling(unresolved: DataFrame, rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """The owners of listed acronyms one typing slip away, tried on the identified rows of other unlisted acronyms."""
-    reported = _of_known_teams(rows.groupBy("acronym", *TEAM).count(), _cleaned("acronym").alias("acronym"))
+    reported = _of_known_teams(rows.groupBy("acronym", *TEAM).count(), _acronym())
     unlisted = materialize(reported.join(lookup, "acronym", "left_anti"))
     near = one_edit_apart(unresolved.select("acronym").union(unlisted.select("acronym")).dropna().distinct(), lookup)
     votes = near.join(lookup.withColumnRenamed("acronym", "candidate"), "candidate")

@@ -111,3 +111,15 @@ def test_totals_are_not_shuffled_again_for_every_closing(spark, output):
     moved = shuffled_bytes(spark, lambda: history.close_months(store, rows, resent, weights))
     assert history.stored_history(store).where("valid_from = '2025-01' AND valid_to IS NULL").count() == N_ROWS
     assert moved < 2.5 * ALL_TEXT_BYTES
+
+
+def test_a_teams_votes_on_an_indicator_are_not_shuffled_system_by_system(spark):
+    n_rows, n_systems, number = 200_000, 500, F.col("id")
+    others = spark.range(n_rows).join(F.broadcast(measurements(spark, {"release_train": "RT-W", "squad": "Wide"})))
+    labels = {"acronym": (number % n_systems).cast("string"), "indicator": F.floor(number / n_systems).cast("string")}
+    others = others.withColumns({"source_row": number + 10, **labels}).drop("id")
+    rows = measurements(spark, {"acronym": None, "indicator": "7", "squad": UNIDENTIFIED, "measured_at": None})
+    lookup, guesses = ownership.ownership_lookup(owner_list(spark)), []
+    moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows.unionByName(others), lookup).collect()))
+    assert [(it.source_row, it.release_train, it.squad) for it in guesses] == [(2, "RT-W", "Wide")]
+    assert moved < n_rows
