@@ -1,6 +1,8 @@
 """Column expressions that render values as spreadsheet cells in XML."""
 
 import sys
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,24 +23,13 @@ _MARKUP = {
 }
 _EMPTY_CELL = "<c/>"
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
-
-# Characters that XML cannot hold, and text that a reader would mistake for the escape of one.
-_UNWRITABLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]|_(?=x\p{XDigit}{4})"
-_ORDINARY_TEXT = r"\A[ -\x{D7FF}]*+\z"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 
 def cell(content: Column, kind: Column | str) -> Column:
-    """The cell for content of a kind; an empty cell for null. A row of cells must then go through `writable`."""
+    """The cell for content of a kind; an empty cell for null."""
     text = content.cast("string")
-    if isinstance(kind, str):
-        opening, closing = map(F.lit, _MARKUP[kind])
-    else:
-        opening, closing = (mapped(kind, {key: ends[side] for key, ends in _MARKUP.items()}) for side in (0, 1))
-    if not isinstance(kind, str) or kind == TEXT:
-        for character, entity in _ENTITIES.items():
-            text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.coalesce(F.concat(opening, text, closing), F.lit(_EMPTY_CELL))
+    return _marked_up(_escaped(text) if not isinstance(kind, str) or kind == TEXT else text, kind)
 
 
 def text_cell(content: Column) -> Column:
@@ -53,17 +44,23 @@ def typed_cell(value: Column, data_type: T.DataType) -> Column:
         elapsed = value.cast("timestamp_ntz") - F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
         return cell(elapsed.cast("decimal(18, 6)").cast("double") / SECONDS_PER_DAY, DATE)
     if not isinstance(data_type, T.NumericType):
-        return text_cell(value)
+        # Few cells hold any markup, and looking for a character takes a fraction of the time of replacing it.
+        text = value.cast("string")
+        has_markup = reduce(or_, map(text.contains, _ENTITIES))
+        return _marked_up(F.when(has_markup, _escaped(text)).otherwise(text), TEXT)
     overflow = F.abs(value.cast("double")) > sys.float_info.max
     return F.when(overflow, "#NUM!".join(_MARKUP[ERROR])).otherwise(cell(value, NUMBER))
 
 
-def writable(xml: Column) -> Column:
-    """A row of cells with the characters that XML cannot hold spelled as '_xHHHH_'."""
+def _escaped(text: Column) -> Column:
+    for character, entity in _ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
 
-    def with_first_coded(piece: Column) -> Column:
-        coded = F.concat(F.format_string("_x%04X_", F.ascii(piece)), F.substr(piece, F.lit(2)))
-        return F.when(piece.rlike(rf"\A(?:{_UNWRITABLE})"), coded).otherwise(piece)
 
-    coded = F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), with_first_coded), "")
-    return F.when(xml.rlike(_ORDINARY_TEXT) & ~xml.contains("_x"), xml).otherwise(coded)
+def _marked_up(text: Column, kind: Column | str) -> Column:
+    if isinstance(kind, str):
+        opening, closing = map(F.lit, _MARKUP[kind])
+    else:
+        opening, closing = (mapped(kind, {key: ends[side] for key, ends in _MARKUP.items()}) for side in (0, 1))
+    return F.coalesce(F.concat(opening, text, closing), F.lit(_EMPTY_CELL))
