@@ -8,8 +8,10 @@ Reliability is learnt by cross-validation on the same votes. What is held out is
 to fall back on the clue: its whole check for the clues of its system, and its whole system for its surroundings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from pillarcard.operators.joins import join_lookup
 from pillarcard.operators.owner_review import one_edit_apart
 from pillarcard.operators.ownership import repair
 from pillarcard.operators.sieve import Sieve
-from pillarcard.runtime import bounded_tasks, materialize, run_together
+from pillarcard.runtime import bounded_tasks, materialize, run_together, shuffles_sized_for, stage
 from pillarcard.schema import PAIR, SHEET_ROW, TEAM
 
 _CHECK, _DIRECTORATE = "same check", "directorate"
@@ -44,6 +46,11 @@ _FOLD_COUNTS = [f"fold_{n}" for n in range(_FOLDS)]
 _TRIAL_CHECKS = 50
 # A clue's accuracy at one strength is drawn towards its overall accuracy as if by this many trials.
 _SMOOTHING_TRIALS = 20
+# What a ballot is counted under, and how many ballots a task holds before it counts them.
+_TALLY_KEYS = [*TEAM, "key", "topic", "clue", "directorate"]
+_HELD_BALLOTS = 250_000
+# Neighbouring rows share most of their clues and guesses, which compress if runs of this many go to the same task.
+_RUN_ROWS = 4096
 
 
 def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -52,34 +59,52 @@ def infer_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     The confidence is how often a clue of that kind and strength was right about rows whose team is known, or one
     half if it could not be tried on any. Where nothing points to a team, team and clue are null and the confidence 0.
     """
-    lookup = materialize(lookup)
-    with bounded_tasks(rows.sparkSession):
-        # Repair changes only unidentified rows, so only those meet the owner list, and only once.
-        unidentified = materialize(_traits(repair(rows.where(is_unidentified()), lookup), "repaired"))
-        voters = _traits(rows.where(~is_unidentified())).unionByName(unidentified.where("repaired").drop("repaired"))
-        keys = F.array(*map(_clue_key, _CLUES)).alias("keys")
-        unresolved = materialize(unidentified.where(~F.col("repaired")).select(*SHEET_ROW, "acronym", keys).distinct())
+    spark, lookup = rows.sparkSession, materialize(lookup)
+    with bounded_tasks(spark), shuffles_sized_for(rows):
+        # Repair changes only unidentified rows. They are set aside, since a long owner list makes it read them thrice.
+        unidentified = stage(_traits(rows.where(is_unidentified())), "unidentified")
+        outcomes = stage(repair(unidentified, lookup), "repair-outcomes")
+        voters = _traits(rows.where(~is_unidentified())).unionByName(outcomes.where("repaired").drop("repaired"))
+        unresolved = _numbered_with_keys(outcomes.where(~F.col("repaired")))
         guesses = run_together(
-            rows.sparkSession, lambda: _by_votes(unresolved, voters), lambda: _by_spelling(unresolved, rows, lookup)
+            spark, lambda: _by_votes(unresolved, voters), lambda: _by_spelling(unresolved, rows, lookup)
         )
-    candidates = unresolved.select(*SHEET_ROW, "acronym", F.lit(0.0).alias("confidence"))
+        # Left to the caller's action, the last join and grouping would run outside the bounds of this block.
+        return stage(_most_confident(unresolved, guesses), "likely-owners")
+
+
+def _numbered_with_keys(traits: DataFrame) -> DataFrame:
+    """Each sheet row once, with the `keys` of its clues and a `row_no` that stands for it until its team is chosen."""
+    keys = F.array(*map(_clue_key, _CLUES)).alias("keys")
+    runs = traits.select(_run_of("source_row"), *SHEET_ROW, "acronym", keys).repartition("source_path", "run")
+    distinct = runs.groupBy("run", *SHEET_ROW, "acronym").agg(F.flatten(F.collect_set("keys")).alias("keys"))
+    return materialize(distinct.drop("run").withColumn("row_no", F.monotonically_increasing_id()))
+
+
+def _most_confident(unresolved: DataFrame, guesses: Sequence[DataFrame]) -> DataFrame:
+    candidates = unresolved.drop("keys").withColumn("confidence", F.lit(0.0))
     for guess in guesses:
         candidates = candidates.unionByName(guess, allowMissingColumns=True)
-    best = candidates.groupBy(*SHEET_ROW, "acronym").agg(F.max(F.struct("confidence", "clue", *TEAM)).alias("best"))
+    runs = candidates.select(_run_of("row_no"), "*").repartition("run")
+    names = (F.max(name).alias(name) for name in (*SHEET_ROW, "acronym"))
+    best = runs.groupBy("row_no", "run").agg(*names, F.max(F.struct("confidence", "clue", *TEAM)).alias("best"))
     return best.select(*SHEET_ROW, "acronym", *(f"best.{name}" for name in (*TEAM, "confidence", "clue")))
 
 
+def _run_of(number: str) -> Column:
+    return F.floor(F.col(number) / _RUN_ROWS).alias("run")
+
+
 def _acronym() -> Column:
     return F.nullif(normalized("acronym"), F.lit("")).alias("acronym")
 
 
-def _traits(rows: DataFrame, *kept: str) -> DataFrame:
+def _traits(rows: DataFrame) -> DataFrame:
     """The rows in the form in which clues compare them. A `topic` is an indicator within a community."""
     occasion = F.xxhash64("source_path", "measured_at", *PAIR)
     return rows.select(
         *SHEET_ROW,
         *TEAM,
-        *kept,
         _acronym(),
         occasion.alias("occasion"),
         F.when(F.col("measured_at").isNotNull(), occasion).alias("check"),
@@ -115,46 +140,74 @@ def _of_known_teams(counts: DataFrame, *keys: Column | str, extras: Sequence[Col
 
 
 def _by_votes(unresolved: DataFrame, voters: DataFrame) -> DataFrame:
-    named = F.explode(F.map_from_arrays(F.lit(list(_CLUES)), "keys")).alias("clue", "key")
-    asked = unresolved.select(*SHEET_ROW, "acronym", named).dropna(subset="key")
+    asked = unresolved.select("row_no", F.explode("keys").alias("key")).dropna(subset="key")
     wanted = materialize(asked.select("key", F.lit(True).alias("wanted")).distinct())
     polls = _polls(_tallies(voters, Sieve(wanted.select("key")))).join(wanted, "key", "left")
     polls = materialize(polls.where(F.col("wanted") | _is_trial()).drop("wanted"))
 
     trials = polls.select("clue", F.inline("trials")).where("n > 0 AND strength IS NOT NULL")
-    leaders = _with_confidence(polls.drop("trials"), trials).drop("clue")
+    leaders = _with_confidence(polls.drop("trials"), trials)
     return join_lookup(asked, leaders, ["key"]).drop("key")
 
 
 def _tallies(voters: DataFrame, sieve: Sieve) -> DataFrame:
     """The votes of each raw team in each fold, for the keys that may be wanted.
 
-    The folds are columns, so that no vote is copied for every fold that it helps to predict. Both clues of a topic
-    are read from one count per team, directorate and topic, which does not grow with a team's systems or spellings.
+    The folds are columns, so that no vote is copied for every fold that it helps to predict. The three clues of a
+    row's surroundings are read from one count per team, directorate and topic. A team's counts in a directorate are
+    shuffled side by side to one task, so that its names compress away however many teams and partitions there are.
     """
 
-    def ballot(clue: str, held_out: Column, by_topic: bool = False) -> Column:
-        name, key = _keyed(clue)
-        place = (F.when(F.lit(by_topic), F.col(it)).alias(it) for it in ("directorate", "topic"))
-        fold = F.pmod(held_out, F.lit(_FOLDS)).alias("fold")
-        return F.struct(name, F.when(F.lit(not by_topic), key).alias("key"), *place, fold)
+    def ballot(clue: str, held_out: Column) -> Column:
+        place = (F.when(F.lit(clue == _DIRECTORATE), F.col(it)).alias(it) for it in ("directorate", "topic"))
+        return F.struct(*_keyed(clue), *place, F.pmod(held_out, F.lit(_FOLDS)).alias("fold"))
 
-    system = F.xxhash64("acronym")
     ballots = F.array(
         ballot(_CHECK, F.xxhash64(*SHEET_ROW)),
         *(ballot(clue, F.col("occasion")) for clue in _SYSTEM),
-        ballot(_DIRECTORATE, system),
-        ballot(_DIRECTORATE_TOPIC, system, by_topic=True),
+        ballot(_DIRECTORATE, F.xxhash64("acronym")),
     )
     key, has_topic = F.col("key"), F.col("topic").isNotNull()
     # Few checks and systems are asked about, so counting first would shuffle nearly every row for nothing.
     cast = sieve.passing(voters.select(*TEAM, F.inline(ballots)), key, anyway=has_topic | _is_trial())
-    folds = (F.count_if(F.col("fold") == n).alias(name) for n, name in enumerate(_FOLD_COUNTS))
-    counts = cast.groupBy(*TEAM, "clue", "key", "directorate", "topic").agg(*folds)
+    counts = _counted_in_tasks(cast).repartition(*TEAM, "key").groupBy(*_TALLY_KEYS).agg(*_fold_totals())
+
+    own, of_topic = F.struct("clue", "key"), (F.struct(*_keyed(clue)) for clue in (_TRAIN_TOPIC, _DIRECTORATE_TOPIC))
+    clues = F.when(has_topic, F.array(own, *of_topic)).otherwise(F.array(own))
+    votes = counts.select(*TEAM, key.alias("ballot_key"), *_FOLD_COUNTS, F.inline(clues))
+    # The topics of a directorate are added up in the task that holds them already.
+    totals = sieve.passing(votes, key, anyway=_is_trial()).groupBy(*TEAM, "ballot_key", "clue", "key")
+    return totals.agg(*_fold_totals()).drop("ballot_key")
+
+
+def _counted_in_tasks(ballots: DataFrame) -> DataFrame:
+    """Partial counts per fold, in the order of their teams. Nothing is shuffled."""
+
+    def counted(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches)
+        for n, name in enumerate(_FOLD_COUNTS):
+            held = held.append_column(name, pc.equal(held["fold"], n).cast(pa.int8()))
+        counts = held.group_by(_TALLY_KEYS, use_threads=False).aggregate([(name, "sum") for name in _FOLD_COUNTS])
+        counts = counts.rename_columns({f"{name}_sum": name for name in _FOLD_COUNTS})
+        return counts.select(schema.names).sort_by([(name, "ascending") for name in _TALLY_KEYS]).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_held += len(batch)
+            if n_held >= _HELD_BALLOTS:
+                yield from counted(held)
+                held, n_held = [], 0
+        if held:
+            yield from counted(held)
+
+    schema = ballots.select(*_TALLY_KEYS, *(F.lit(None).cast("long").alias(name) for name in _FOLD_COUNTS)).schema
+    return ballots.mapInArrow(count, schema)
+
 
-    of_topic = F.array(*(F.struct(*_keyed(clue)) for clue in (_TRAIN_TOPIC, _DIRECTORATE_TOPIC)))
-    clues = F.when(has_topic, of_topic).otherwise(F.array(F.struct("clue", "key")))
-    return sieve.passing(counts.select(*TEAM, *_FOLD_COUNTS, F.inline(clues)), key, anyway=_is_trial())
+def _fold_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _FOLD_COUNTS]
 
 
 def _polls(tallies: DataFrame) -> DataFrame:
@@ -163,7 +216,7 @@ def _polls(tallies: DataFrame) -> DataFrame:
     The tallies are totals already, so one shuffle by key serves both groupings.
     """
     gathered = tallies.repartition("key").withColumn("count", sum(map(F.col, _FOLD_COUNTS)))
-    votes = _of_known_teams(gathered, "clue", "key", extras=[F.sum(name).alias(name) for name in _FOLD_COUNTS])
+    votes = _of_known_teams(gathered, "clue", "key", extras=_fold_totals())
 
     def trial(fold: str) -> Column:
         others = F.when(F.col("count") > F.col(fold), F.col("count") - F.col(fold))
@@ -176,15 +229,17 @@ def _polls(tallies: DataFrame) -> DataFrame:
 
 def _by_spelling(unresolved: DataFrame, rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """The owners of listed acronyms one typing slip away, tried on the identified rows of other unlisted acronyms."""
-    reported = _of_known_teams(rows.groupBy("acronym", *TEAM).count(), _acronym())
-    unlisted = materialize(reported.join(lookup, "acronym", "left_anti"))
-    near = one_edit_apart(unresolved.select("acronym").union(unlisted.select("acronym")).dropna().distinct(), lookup)
+    systems = materialize(rows.select(_acronym()).distinct())
+    near = one_edit_apart(systems.dropna().join(lookup, "acronym", "left_anti"), lookup)
     votes = near.join(lookup.withColumnRenamed("acronym", "candidate"), "candidate")
     leaders = materialize(_leaders(votes.withColumns({"clue": F.lit(_SIMILAR_ACRONYM), "count": F.lit(1)}), "acronym"))
+    # Few acronyms are a slip away from a listed one, and only their rows are counted by team.
+    tried = Sieve(leaders.select(F.xxhash64("acronym"))).passing(rows.select(_acronym(), *TEAM), F.xxhash64("acronym"))
+    reported = _of_known_teams(tried.groupBy("acronym", *TEAM).count(), "acronym")
     hits = F.when(F.col("leader") == F.struct(*TEAM), F.col("count")).otherwise(0)
-    trials = leaders.join(unlisted, "acronym").withColumns({"hits": hits, "n": F.col("count")})
+    trials = leaders.join(materialize(reported), "acronym").withColumns({"hits": hits, "n": F.col("count")})
     owners = _with_confidence(leaders, trials)
-    return join_lookup(unresolved.drop("keys"), owners, ["acronym"])
+    return join_lookup(unresolved.select("row_no", "acronym"), owners, ["acronym"])
 
 
 def _leaders(votes: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pillarcard import runtime
 from pillarcard.models.likely_owners import infer_owners
 from pillarcard.operators import ownership, quality, sieve
 from pillarcard.operators.weights import flatten
@@ -123,3 +124,35 @@ def test_a_teams_votes_on_an_indicator_are_not_shuffled_system_by_system(spark):
     moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows.unionByName(others), lookup).collect()))
     assert [(it.source_row, it.release_train, it.squad) for it in guesses] == [(2, "RT-W", "Wide")]
     assert moved < n_rows
+
+
+@pytest.mark.parametrize("label", ["indicator", "acronym"])
+def test_a_teams_name_is_not_shuffled_again_for_every(spark, label):
+    n_teams, n_labels, name_bytes, number = 1000, 200, 128, F.col("id")
+    others = spark.range(n_teams * n_labels).join(F.broadcast(measurements(spark, {"measured_at": None})))
+    # Digests serve as made-up names that do not compress.
+    labels = {"squad": F.sha2((number % n_teams).cast("string"), 512), label: F.floor(number / n_teams).cast("string")}
+    others = others.withColumns({"source_row": number + 10, **labels}).drop("id")
+    rows = measurements(spark, {"acronym": None, "squad": UNIDENTIFIED})
+    lookup, guesses = ownership.ownership_lookup(owner_list(spark)), []
+    moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows.unionByName(others), lookup).collect()))
+    assert [(it.source_row, it.squad) for it in guesses] == [(2, others.agg(F.max("squad")).first()[0])]
+    assert moved < n_teams * n_labels * name_bytes / 4
+
+
+def test_an_unresolved_rows_path_is_not_shuffled_again_for_every_clue(spark):
+    asked = [{"source_path": f"{noise(n)}/DIR A.xlsx", "squad": UNIDENTIFIED} for n in range(N_ROWS)]
+    rows, lookup, guesses = measurements(spark, *asked, {}), ownership.ownership_lookup(owner_list(spark)), []
+    with session_settings(spark, {BROADCAST_SETTING: "0"}):
+        moved = shuffled_bytes(spark, lambda: guesses.extend(infer_owners(rows, lookup).collect()))
+    assert sorted((it.source_path, it.squad) for it in guesses) == sorted((it["source_path"], "S1") for it in asked)
+    assert moved < 2.5 * ALL_TEXT_BYTES
+
+
+@pytest.mark.parametrize(("n_rows", "n_partitions"), [(10, 4), (9_000_000, 9)])
+def test_shuffles_get_more_partitions_as_the_rows_grow(spark, n_rows, n_partitions):
+    setting = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with runtime.shuffles_sized_for(spark.range(n_rows)):
+            assert spark.range(100).groupBy(F.col("id") % 50).count().rdd.getNumPartitions() == n_partitions
+        assert spark.conf.get(setting) == "4"

@@ -17,7 +17,7 @@ from pillarcard.operators.ownership import ownership_lookup
 from pillarcard.queries import estimates
 from pillarcard.queries import tables_sql as sql
 from pillarcard.queries.tables import Tables
-from pillarcard.runtime import literal_frame, materialize
+from pillarcard.runtime import literal_frame, materialize, session_settings
 from pillarcard.sources.weight_files import load_weights
 from tests.comparison import assert_same_rows, connect, rows_of
 from tests.samples import UNIDENTIFIED, measurements, owner_list
@@ -260,6 +260,15 @@ def test_every_unresolved_row_gets_an_answer_even_without_a_clue(spark):
     assert_same_rows(guesses.select("source_row", "squad", "clue"), [(2, "Owner", "similar acronym"), (3, None, None)])
 
 
+def test_ballots_that_a_task_counts_in_several_parts_add_up(spark, monkeypatch):
+    monkeypatch.setattr(likely_owners, "_HELD_BALLOTS", 3)
+    squads = ["Most", "Next", "Next", "Most", "Other", "Other", "Most", UNIDENTIFIED]
+    rows = measurements(spark, *({"squad": it, "acronym": None, "measured_at": None} for it in squads))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        guesses = likely_owners.infer_owners(rows.coalesce(1), ownership_lookup(owner_list(spark)))
+    assert_same_rows(guesses.select("source_row", "squad"), [(9, "Most")])
+
+
 @pytest.mark.parametrize("one_team_in", [1, 10])
 def test_planted_groups_of_indicators_are_found(spark, one_team_in):
     draw, planted = random.Random(5), [("alpha", "bravo"), ("delta", "echo", "golf"), ("kilo", "mike")]
