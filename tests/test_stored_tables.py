@@ -66,6 +66,17 @@ def test_later_writes_may_lack_or_add_columns(spark, output):
     assert_same_rows(store.read("t"), [(1, "x", None), (2, None, "y")])
 
 
+def test_rows_written_ahead_appear_only_when_their_part_is_appended(spark, output):
+    store, rows = Store(spark, output), spark.range(4)
+    folders = store.write_ahead("t", rows, F.col("id") % 2)
+    assert not Store(spark, output).has("t")
+    for part, visible in ((0, [0, 2]), (1, range(4))):
+        with store.transaction() as changes:
+            changes.append("t", rows.where(F.col("id") % 2 == part), folders[part])
+        assert_same_rows(Store(spark, output).read("t"), [(n,) for n in visible])
+    assert store.live_folders() == [f"{output}/{folders[part]}" for part in (0, 1)]
+
+
 def test_the_second_of_two_writers_fails(spark, output):
     first, second = Store(spark, output), Store(spark, output)
     with first.transaction() as changes:
