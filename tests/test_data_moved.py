@@ -3,6 +3,7 @@
 from datetime import datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -91,6 +92,34 @@ def test_the_rows_of_all_requests_are_written_side_by_side_without_a_sort(spark,
     assert spark.conf.get(setting) == "0"
 
 
+def test_a_task_sorts_only_a_small_part_of_a_large_directorates_rows(spark, tmp_path, output):
+    n_rows, landed = 3000, str(tmp_path / "landed.parquet")
+    cells = ({"source_path": f"DIR {'A' if n % 10 else 'B'}.xlsx", "note": noise(n)} for n in range(n_rows))
+    pq.write_table(measurements(spark, *cells).toArrow(), landed, row_group_size=100)
+    # As with a large input, no idle core is a reason to cut it smaller.
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        report = score.score_directorates(spark, landed, hierarchy(spark), output)
+    rows_per_file = [n for _, n in rows_of(report.filtered.groupBy(F.input_file_name()).count())]
+    assert sum(rows_per_file) == n_rows
+    assert max(rows_per_file) * TEXT_BYTES < 5 << 20
+
+
+def test_directorates_are_totalled_in_more_partitions_as_their_rows_grow(spark, output, monkeypatch):
+    monkeypatch.setattr(runtime, "_PARTITION_ROWS", 2)
+    summaries = []
+
+    def recording(frame):
+        summaries.append(runtime.materialize(frame))
+        return summaries[-1]
+
+    monkeypatch.setattr(score, "materialize", recording)
+    rows = measurements(spark, *({"squad": f"S{n}"} for n in range(14)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        score.score_directorates(spark, rows, hierarchy(spark), output)
+    assert [summary.rdd.getNumPartitions() for summary in summaries] == [7]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_votes_on_checks_that_nobody_asks_about_are_not_shuffled(spark):
     n_rows, number = 200_000, F.col("id")
     others = spark.range(n_rows).join(F.broadcast(measurements(spark, {"source_path": "in/DIR B.xlsx"})))

@@ -188,6 +188,16 @@ def test_rerunning_one_directorate_replaces_only_its_own_output(spark, rows, out
     assert others.items() <= data_files(output).items()
 
 
+def test_directorate_reports_keep_null_and_repeated_rows_and_can_be_empty(spark, output):
+    rows = measurements(spark, *[{"source_row": 2}] * 2, {"squad": None}, {"source_path": None}, {"community": None})
+    report = score_directorates(spark, rows, hierarchy(spark), output)
+    assert_same_rows(report.filtered.select(rows.columns), rows.where("community IS NOT NULL"))
+    assert_same_rows(report.pillars.select("report_directorate", "passed"), [("DIR A", 2.0), ("", 1.0)])
+
+    report = score_directorates(spark, rows.limit(0), hierarchy(spark), output)
+    assert all(table.isEmpty() for table in report.tables().values())
+
+
 def test_a_request_without_rows_gets_a_warning_with_the_available_values(spark, rows, tmp_path):
     requests = literal_frame(
         spark, [(1, None, None), (2, "", "gone")], "request_id bigint, directorate string, community string"
